@@ -4,6 +4,8 @@ Spark's ``from_csv`` silently repairs stray and unclosed quotes. A load has to n
 they mark a record that was damaged or cut off on its way.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,9 +46,10 @@ def split_record(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_FORMED), quoted_fields)
 
 
-def cell_value(field: Column) -> Column:
-    """The text that a field of :func:`split_record` stands for, or null for a missing-value token."""
-    return F.when(~field.isin(*MISSING_VALUE_TOKENS), F.replace(field, F.lit('""'), F.lit('"')))
+def cell_values(fields: Iterable[Column]) -> list[Column]:
+    """The text that each field of :func:`split_record` stands for, or null for a missing-value token."""
+    tokens, doubled_quote, quote = F.lit(list(MISSING_VALUE_TOKENS)), F.lit('""'), F.lit('"')
+    return [F.when(~F.array_contains(tokens, field), F.replace(field, doubled_quote, quote)) for field in fields]
 
 
 def has_unpaired_quote(line: Column) -> Column:

@@ -26,6 +26,11 @@ _DAMPING = 0.6
 # No more than doubling or halving from month to month is carried forward.
 _MAX_GROWTH = 2.0
 
+# With fewer past errors of its own size, a forecast takes its range from those of all sizes.
+_MIN_ERRORS_PER_SIZE = 20
+
+SEGMENT = ("country", "industry")
+
 
 def _damped_trend(series: str, steps: int, segment: Sequence[str]) -> Column:
     """The latest value, continued at a fading share of its growth over the last two months."""
@@ -54,14 +59,15 @@ def _history(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Each segment's ``total`` and the ``overall`` total per calendar month. A net negative month is 0."""
     months = calendar_months(facts, segment).withColumn("total", F.greatest("monthly_total", F.lit(0.0)))
     overall = months.groupBy("month_number").agg(F.sum("total").alias("overall"))
-    return months.join(F.broadcast(overall), "month_number").select(*segment, "month_number", "total", "overall")
+    # The calendar bounds the number of months.
+    return months.drop("monthly_total").join(F.broadcast(overall), "month_number")
 
 
 def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) -> DataFrame:
     """What would have been forecast at the end of each month, beside the ``actual`` total once it is known.
 
     The method for each forecast is the one with the smallest squared one-month errors until then, so no
-    forecast knows anything of its future. A segment takes part from its first month with events.
+    forecast knows anything of its future.
     """
     in_time = Window.partitionBy(*segment).orderBy("month_number")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
@@ -97,7 +103,7 @@ def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) ->
 
 
 def forecast_monthly_layoffs(
-    facts: DataFrame, segment: Sequence[str] = ("country", "industry"), horizon: int = 3, coverage: float = 0.8
+    facts: DataFrame, segment: Sequence[str] = SEGMENT, horizon: int = 3, coverage: float = 0.8
 ) -> DataFrame:
     """Each segment's expected layoffs in the ``horizon`` months after the last month of the facts.
 
@@ -112,7 +118,9 @@ def forecast_monthly_layoffs(
     # The square root evens out errors between the larger and the smaller forecasts of a class.
     error = F.sqrt("actual") - F.sqrt(forecast)
     tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2])
-    by_size = forecasts.groupBy("horizon", "size").agg(F.when(F.count(error) >= 20, tails).alias("of_size"))
+    # Both tables have at most one row per horizon and power of two.
+    trusted_tails = F.when(F.count(error) >= _MIN_ERRORS_PER_SIZE, tails)
+    by_size = forecasts.groupBy("horizon", "size").agg(trusted_tails.alias("of_size"))
     by_horizon = forecasts.groupBy("horizon").agg(tails.alias("of_horizon"))
     errors = F.coalesce("of_size", "of_horizon")
 
@@ -133,3 +141,17 @@ def forecast_monthly_layoffs(
             bound(errors[1], errors[1] > 0).alias("upper"),
         )
     )
+
+
+def forecast_accuracy(facts: DataFrame, segment: Sequence[str] = SEGMENT, horizon: int = 3) -> DataFrame:
+    """Per horizon, the mean absolute error of all past forecasts and that of repeating the last month."""
+    past = rolling_forecasts(facts, segment, horizon).where(F.col("actual").isNotNull())
+
+    def mean_error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - F.col("actual")))
+
+    return past.groupBy("horizon").agg(
+        F.count("*").alias("forecasts"),
+        mean_error("forecast").alias("mean_error"),
+        mean_error("last_total").alias("mean_error_of_repeating"),
+    )

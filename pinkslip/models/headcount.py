@@ -1,60 +1,64 @@
 """Estimating the jobs cut in events that give no count, which every report has to leave out.
 
-The logarithm of the count is modelled in two parts. A ridge regression explains what it can from the share
-of staff cut, the funding, the stage, the industry and the country. What remains is mostly the size of the
-company, so each company gets the mean of its residuals, drawn toward zero if it has few events.
+The logarithm of the count is modelled as a sum of three parts, each fitted to what the others before it
+leave unexplained: a regression on the share of staff cut and on the funding, an offset for the peer group
+of one industry and stage, and an offset for the company, which is mostly its size. An offset is a mean
+residual that is drawn toward zero if few events back it, and is zero for a group that was never seen.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinkslip.functions.text import match_key, strip
 from pinkslip.models.holdout import split_by_time
-from pinkslip.scaling.joins import join_lookup
+from pinkslip.scaling.joins import fits_broadcast, join_lookup
 from pinkslip.scaling.reuse import checkpointed
-from pinkslip.schemas import CATEGORIES
 
-# Hashing needs no pass to list the categories and has a place for any that training never saw.
-_CATEGORY_BUCKETS = 512
 _RIDGE_PENALTY = 0.01
 
-# A company's own events are weighed against this many made-up ones with a residual of zero.
-_PRIOR_EVENTS = 1.0
+# Events whose logarithmic inputs agree to within this step share one weighted row of the regression.
+_GRID_STEP = 0.25
 
+# A group's own events are weighed against this many imagined ones with a residual of zero.
+_PRIOR_EVENTS = {"peer_group": 10, "company_key": 1}
 
-def _numeric_inputs() -> dict[str, Column]:
+
+def _inputs() -> list[Column]:
+    """The logarithms of the share cut and of the funding, or 0, and whether each of them is lacking."""
     stated = F.col("percentage_laid_off")
     # Some reports give the share on a scale of 100.
-    share = F.when(stated > 1, stated / 100).otherwise(stated)
-    logs = {"share": F.log(share), "funds": F.log(F.col("funds_raised"))}
-    return {
-        **{f"log_{name}": F.coalesce(value, F.lit(0.0)) for name, value in logs.items()},
-        **{f"lacks_{name}": value.isNull().cast("double") for name, value in logs.items()},
-    }
+    logs = [F.log(F.when(stated > 1, stated / 100).otherwise(stated)), F.log("funds_raised")]
+    return [F.coalesce(value, F.lit(0.0)) for value in logs] + [value.isNull().cast("double") for value in logs]
 
 
-def _category_inputs() -> dict[str, Column]:
-    return {f"{name}_key": strip(F.col(name)) for name in CATEGORIES}
+def _with_groups(events: DataFrame) -> DataFrame:
+    peer_group = F.concat_ws("/", strip(F.col("industry")), strip(F.col("stage")))
+    return events.withColumns(
+        {"peer_group": peer_group, "company_key": F.nullif(match_key(F.col("company")), F.lit(""))}
+    )
 
 
-def _with_inputs(events: DataFrame) -> DataFrame:
-    company = {"company_key": F.nullif(match_key(F.col("company")), F.lit(""))}
-    return events.withColumns(_numeric_inputs() | _category_inputs() | company)
+def _fit_regression(training: DataFrame, inputs: Sequence[Column]) -> Column:
+    """The regression's expected logarithm of the count, as a plain expression over an event."""
+    cells = training.groupBy(*(F.rint(value / _GRID_STEP) for value in inputs)).agg(
+        array_to_vector(F.array(*map(F.avg, inputs))).alias("features"),
+        F.avg(F.log("total_laid_off")).alias("label"),
+        F.count("*").alias("events"),
+    )
+    regression = LinearRegression(weightCol="events", regParam=_RIDGE_PENALTY, solver="normal")
+    model = regression.fit(checkpointed(cells.select("features", "label", "events")))
+    terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients, strict=True))
+    return sum(terms, F.lit(model.intercept))
 
 
-def _regression() -> Pipeline:
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(_category_inputs()), outputCol="hashed", numFeatures=_CATEGORY_BUCKETS),
-            VectorAssembler(inputCols=[*_numeric_inputs(), "hashed"], outputCol="features"),
-            LinearRegression(labelCol="log_count", regParam=_RIDGE_PENALTY, solver="normal"),
-        ]
-    )
+def _add_offsets(rows: DataFrame, offsets: DataFrame, group: str, fits: bool) -> DataFrame:
+    adjusted = F.col("expected") + F.coalesce("offset", F.lit(0.0))
+    return join_lookup(rows, offsets, [group], "left", fits).withColumn("expected", adjusted).drop("offset")
 
 
 def estimate_missing_headcount(raw: DataFrame, cutoff: datetime) -> DataFrame:
@@ -65,16 +69,23 @@ def estimate_missing_headcount(raw: DataFrame, cutoff: datetime) -> DataFrame:
     """
     count = F.col("total_laid_off")
     known, asked = split_by_time(raw, count.isNotNull(), cutoff)
-    training = _with_inputs(known.where(count > 0)).withColumn("log_count", F.log(count))
+    training = known.where(count > 0)
     smallest, largest = training.agg(F.min(count), F.max(count)).first()
     if smallest == largest:
         return asked.withColumn("estimate", F.lit(smallest).cast("double"))
 
-    model = _regression().fit(training)
-    residuals = F.sum(F.col("log_count") - F.col("prediction"))
-    offsets = model.transform(training).groupBy("company_key").agg(
-        (residuals / (F.count("*") + _PRIOR_EVENTS)).alias("offset")
+    expected = _fit_regression(training, _inputs())
+    means = training.groupBy("company", "industry", "stage").agg(
+        F.count("*").alias("events"), F.avg(F.log(count)).alias("observed"), F.avg(expected).alias("expected")
     )
-    scored = model.transform(join_lookup(_with_inputs(asked), checkpointed(offsets), ["company_key"], "left"))
-    estimate = F.exp(F.col("prediction") + F.coalesce("offset", F.lit(0.0)))
-    return scored.select(*raw.columns, F.least(F.greatest(estimate, F.lit(smallest)), F.lit(largest)).alias("estimate"))
+    fitted = checkpointed(_with_groups(means))
+    scored = _with_groups(asked).withColumn("expected", expected)
+    residuals = F.sum(F.col("events") * (F.col("observed") - F.col("expected")))
+    for group, prior_events in _PRIOR_EVENTS.items():
+        offset = (residuals / (F.sum("events") + prior_events)).alias("offset")
+        offsets = checkpointed(fitted.groupBy(group).agg(offset))
+        fits = fits_broadcast(offsets)
+        fitted, scored = (_add_offsets(rows, offsets, group, fits) for rows in (fitted, scored))
+
+    estimate = F.least(F.greatest(F.exp("expected"), F.lit(smallest)), F.lit(largest))
+    return scored.select(*raw.columns, estimate.alias("estimate"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import moment, parse_date
 from pinkslip.operators.cleaning import drop_duplicate_rows
-from pinkslip.scaling.reuse import checkpointed, with_columns_once
+from pinkslip.scaling.reuse import staged, with_columns_once
 
 
 def split_by_time(raw: DataFrame, is_known: Column, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -16,7 +16,8 @@ def split_by_time(raw: DataFrame, is_known: Column, cutoff: datetime) -> tuple[D
     A model learns from the events before ``cutoff`` whose answer is known. It answers for all others: the
     gaps, and the recent events, on which it can be checked because it has never seen them.
     """
-    events = with_columns_once(drop_duplicate_rows(raw), _is_early=parse_date(F.col("date")) < moment(cutoff))
-    dated = checkpointed(events.where(F.col("_is_early").isNotNull()))
+    is_early = parse_date(F.col("date")) < moment(cutoff)
+    events = with_columns_once(drop_duplicate_rows(raw), {"_is_early": is_early})
+    dated = staged(events.where(F.col("_is_early").isNotNull()), "dated-events")
     teaches = F.col("_is_early") & F.coalesce(is_known, F.lit(False))
     return dated.where(teaches).drop("_is_early"), dated.where(~teaches).drop("_is_early")

@@ -74,7 +74,7 @@ def parse_dates(rows: DataFrame, column: str = "date", other_formats: Sequence[s
     """Turn a column into timestamps. Text that is no valid date becomes null, and its row stays."""
     if column not in _text_columns(rows):
         return rows.withColumn(column, named(column).cast("timestamp_ntz"))
-    return with_columns_once(rows, **{column: parse_date(named(column), other_formats)})
+    return with_columns_once(rows, {column: parse_date(named(column), other_formats)})
 
 
 def strip_strings(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ industry or country overrides the slicer on that column while it obeys all other
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,9 +32,9 @@ class Filters:
     conditions: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def picking(cls, **picked: Collection[object] | None) -> Filters:
+    def picking(cls, **picked: list[object] | None) -> Filters:
         """Restrict columns to lists of values. An empty or missing list restricts nothing."""
-        return cls({column: F.col(column).isin(*values) for column, values in picked.items() if values})
+        return cls({column: F.col(column).isin(values) for column, values in picked.items() if values})
 
     def overriding(self, column: str, value: object) -> Filters:
         """These filters with one column fixed to a value, whatever its slicer says."""

@@ -26,6 +26,11 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_columns(deliveries.open_delivery(spark, data_dir).files)
 
 
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text delivered as a number, with how often it occurs and the number that it is read as, if any."""
+    return deliveries.number_readings(deliveries.open_delivery(spark, data_dir))
+
+
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many records are malformed, hold junk numbers or bad dates, or are usable."""
     return deliveries.delivery_quality(deliveries.open_delivery(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinkslip.models import headcount, industry
 from pinkslip.operators import sketches
 from pinkslip.plans.inputs import raw, reported
-from pinkslip.scaling.reuse import fresh_folder
+from pinkslip.scaling.reuse import staged
 
 # Later events are held back, so that the models can be checked on them.
 LEARN_BEFORE = datetime(2025, 1, 1)
@@ -20,10 +20,8 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_companies_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated companies for each choice of industry and year, combined from stored sketches."""
-    folder = fresh_folder(spark, "company-sketches")
-    cells = sketches.company_sketches(reported(spark, data_dir))
-    cells.write.parquet(folder)
-    return sketches.approx_companies_affected(spark.read.schema(cells.schema).parquet(folder))
+    stored = staged(sketches.company_sketches(reported(spark, data_dir)), "company-sketches")
+    return sketches.approx_companies_affected(stored)
 
 
 def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:

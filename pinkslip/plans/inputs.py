@@ -1,7 +1,9 @@
 """A data folder's events at each stage that queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pinkslip.functions.dates import parse_date
 from pinkslip.operators.cleaning import clean_for_analysis, clean_for_reporting
 from pinkslip.operators.views import fact_view
 from pinkslip.sources.tables import RAW_EVENTS
@@ -22,6 +24,12 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_view(clean(spark, data_dir))
 
 
+def facts_of_years(spark: SparkSession, data_dir: str, year_start: int, year_end: int) -> DataFrame:
+    """The facts of some years. Copies share their date, so other years are dropped ahead of the shuffle."""
+    wanted = F.year(parse_date(F.col("date"))).isin(*range(year_start, year_end + 1))
+    return fact_view(clean_for_analysis(raw(spark, data_dir).where(wanted)))
+
+
 def reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after the reporting flow."""
     return clean_for_reporting(raw(spark, data_dir))

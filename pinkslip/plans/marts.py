@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pinkslip.operators import marts
 from pinkslip.plans.inputs import reported
 from pinkslip.scaling.reuse import fresh_folder
-from pinkslip.sources.csv_marts import load_mart, write_mart
+from pinkslip.sources.csv_marts import load_marts, write_marts
 
 
 def mart_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact mart as the report receives it: written as CSV and read back with its declared types."""
     folder = fresh_folder(spark, "marts")
-    write_mart(marts.mart_fact(reported(spark, data_dir)), folder, "mart_fact")
-    return load_mart(spark, folder, "mart_fact")
+    write_marts({"mart_fact": marts.mart_fact(reported(spark, data_dir))}, folder)
+    return load_marts(spark, folder, ["mart_fact"])["mart_fact"]
 
 
 def mart_company_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pinkslip.plans.inputs import clean, raw
 from pinkslip.scaling.reuse import fresh_folder
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of the raw table."""
+    return profiling.table_shape(raw(spark, data_dir))
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the raw table, and each column's position, type and number of values."""
     return profiling.column_info(raw(spark, data_dir))

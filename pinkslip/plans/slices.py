@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip.operators import saved_requests, slices
-from pinkslip.plans.inputs import facts
+from pinkslip.plans.inputs import facts, facts_of_years
 from pinkslip.sources.tables import SLICE_REQUESTS
 
+YEARS = (2022, 2023)
+
 
 def slice_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten Hardware companies with the most layoffs."""
@@ -14,17 +16,17 @@ def slice_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layoffs in the United States by industry, for 2022 and 2023."""
-    return slices.slice_by_region(facts(spark, data_dir), "United States", 2022, 2023)
+    return slices.slice_by_region(facts_of_years(spark, data_dir, *YEARS), "United States", *YEARS)
 
 
 def slice_by_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layoffs and companies affected by industry, for each quarter of 2022 and 2023."""
-    return slices.slice_by_timeline(facts(spark, data_dir), 2022, 2023)
+    return slices.slice_by_timeline(facts_of_years(spark, data_dir, *YEARS), *YEARS)
 
 
 def slice_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company totals for each quarter of 2022 and 2023, in the countries whose name begins with United."""
-    return slices.slice_combined(facts(spark, data_dir), "%", "united%", 2022, 2023)
+    return slices.slice_combined(facts_of_years(spark, data_dir, *YEARS), "%", "united%", *YEARS)
 
 
 def slice_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:

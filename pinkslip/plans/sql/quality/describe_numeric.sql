@@ -8,6 +8,6 @@ SELECT
     quantile_cont(value, 0.5) AS p50,
     quantile_cont(value, 0.75) AS p75,
     max(value) AS max
-FROM layoffs_raw
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (total_laid_off, percentage_laid_off, funds_raised))
+FROM (VALUES ('total_laid_off'), ('percentage_laid_off'), ('funds_raised')) AS numbers (column_name)
+LEFT JOIN (UNPIVOT layoffs_raw ON total_laid_off, percentage_laid_off, funds_raised) ON name = column_name
 GROUP BY column_name

@@ -25,3 +25,8 @@ def industry_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_monthly_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three months of each country and industry pair, with 80% ranges."""
     return forecast.forecast_monthly_layoffs(facts(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far past forecasts would have been off, beside simply repeating the last month."""
+    return forecast.forecast_accuracy(facts(spark, data_dir))

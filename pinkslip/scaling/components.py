@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinkslip.functions.rows import fields, one_row_each
-from pinkslip.scaling.joins import join_lookup
+from pinkslip.scaling.joins import fits_broadcast, join_lookup
 from pinkslip.scaling.reuse import checkpointed
 
 
@@ -21,8 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     directed = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = checkpointed(directed.where(F.col("high") != F.col("low")).distinct())
+    # Every lookup below is a subset of the links, which only get fewer, so one measurement covers them all.
+    fits = fits_broadcast(links)
     while not _is_star_forest(links):
-        links = checkpointed(_large_star(checkpointed(_small_star(links))))
+        links = checkpointed(_large_star(_small_star(links, fits), fits))
     return links.toDF("node", "component")
 
 
@@ -30,16 +32,16 @@ def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, fits: bool) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
-    joined = join_lookup(links, _smallest_neighbours(links, "high"), ["high"])
+    joined = join_lookup(links, _smallest_neighbours(links, "high"), ["high"], fits=fits)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, fits: bool) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    joined = join_lookup(links, _smallest_neighbours(links, "low"), ["low"], "left")
+    joined = join_lookup(links, _smallest_neighbours(links, "low"), ["low"], "left", fits)
     return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 

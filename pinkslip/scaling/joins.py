@@ -14,18 +14,32 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 1024 * 1024, KEY_ROWS_SETTING: 250_00
 _MAX_HOT_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is within ``spark.pinkslip.maxBroadcastBytes``.
+
+    Its size in Spark's row format is taken to be a word per column plus its values as text.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= _setting(table, BROADCAST_BYTES_SETTING)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", fits: bool | None = None
+) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending a frequent key's rows to one task.
 
-    The lookup table is measured first, so it should be cheap to read twice. It is broadcast if it is within
-    ``spark.pinkslip.maxBroadcastBytes``. Otherwise both sides are shuffled, and each key with more than
-    ``spark.pinkslip.maxRowsPerKey`` rows is split over as many tasks as it needs.
+    The lookup table is broadcast if it ``fits``. Unless the caller has measured that, it is measured here,
+    so it should be cheap to read twice. If it does not fit, both sides are shuffled, and each key with more
+    than ``spark.pinkslip.maxRowsPerKey`` rows is split over as many tasks as it needs.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if _size_in_bytes(lookup) <= _setting(rows, BROADCAST_BYTES_SETTING):
+    if fits is None:
+        fits = fits_broadcast(lookup)
+    if fits:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, on, how)
 
@@ -34,12 +48,6 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """About the size of the table in Spark's row format: a word per column, plus the values as text."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Deal each hot key's rows into parts by their content, and give every part the key's lookup rows."""
     key_hash = F.xxhash64(*on)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder as Parquet. Unlike a checkpoint, it can be read column by column."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""
@@ -50,7 +57,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions that later filters refer to.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once for each

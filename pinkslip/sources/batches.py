@@ -6,11 +6,11 @@ replaces that batch. So a half-written batch is never read, and a replayed one i
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinkslip.scaling.joins import join_lookup
+from pinkslip.scaling.joins import fits_broadcast
 from pinkslip.sources import filesystem
 
 _MARKER = "_BATCH_"
@@ -103,9 +103,9 @@ class UpsertTable:
         unfolded = (number for number in self._changes.numbers(before) if number >= folded)
         return self._base.read_batches(cycles).unionByName(self._changes.read_batches(unfolded))
 
-    def _newest(self, rows: DataFrame, name: str) -> DataFrame:
-        newest = F.max_by(F.struct(*self._columns), F.struct(*self._version))
-        return rows.groupBy(self._key).agg(newest.alias(name))
+    def _newest(self, among: Column) -> Column:
+        """The aggregate that picks the row with the greatest version, of those that meet a condition."""
+        return F.max_by(F.struct(*self._columns), F.when(among, F.struct(*self._version)))
 
     def next_number(self) -> int:
         """The number for the next batch."""
@@ -114,17 +114,23 @@ class UpsertTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The row in force for each key now, or before the latest batch."""
         stored = self._stored(self.next_number() if before is None else before)
-        return self._newest(stored, "row").select("row.*")
+        return stored.groupBy(self._key).agg(self._newest(F.lit(True)).alias("row")).select("row.*")
 
     def replacements(self, offered: DataFrame, number: int) -> DataFrame:
         """Each ``new`` row that would take effect as batch ``number``, beside the ``old`` row of its key.
 
-        Only the stored rows of the offered keys are shuffled, unless the offer is too large to broadcast.
+        Offered and stored rows meet in an aggregation, so a key that is offered very often is no burden on
+        any one task. If the offered keys fit a broadcast, only their stored rows are shuffled.
         """
-        touched = join_lookup(self._stored(number), offered.select(self._key).distinct(), [self._key], "semi")
-        pairs = self._newest(offered, "new").join(self._newest(touched, "old"), self._key, "left")
+        stored, keys = self._stored(number), offered.select(self._key)
+        if number > 0 and fits_broadcast(keys):
+            stored = stored.join(F.broadcast(keys), self._key, "semi")
+        both = offered.withColumn("_offered", F.lit(True)).unionByName(stored.withColumn("_offered", F.lit(False)))
+        pairs = both.groupBy(self._key).agg(
+            self._newest(F.col("_offered")).alias("new"), self._newest(~F.col("_offered")).alias("old")
+        )
         new, old = (F.struct(*(f"{side}.{name}" for name in self._version)) for side in ("new", "old"))
-        return pairs.where(F.col("old").isNull() | (new > old)).select("new", "old")
+        return pairs.where(F.col("old").isNull() | (F.col("new").isNotNull() & (new > old))).select("new", "old")
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store changed rows, at most one per key, as a batch. No number may be left out."""

@@ -60,7 +60,8 @@ def register_views(spark: SparkSession, table: str, temporary: bool = False) ->
     The views hold no data. They are kept in the table's database, or in this session if ``temporary``.
     """
     *database, _ = table_name = table.split(".")
-    home, kind = ([], "TEMPORARY VIEW") if temporary else (database, "VIEW")
+    home = [] if temporary else database or [spark.catalog.currentDatabase()]
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
     definitions = view_definitions(_quoted(*table_name), spark.table(table).columns, _quoted(*home, FACT_VIEW))
     for name, definition in definitions.items():
         spark.sql(f"CREATE OR REPLACE {kind} {_quoted(*home, name)} AS {definition}")

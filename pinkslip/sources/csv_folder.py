@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pinkslip.functions.cells import ends_inside_quotes, has_unpaired_quote
 from pinkslip.scaling.reuse import checkpointed
 
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}", "recursiveFileLookup": "true"}
+CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
 # A quote that is never closed makes the rest of its file one broken record. It comes in pieces this long.
 _LINES_PER_PIECE = 100_000
@@ -27,16 +27,19 @@ _BLOCK = ["file_id", "block"]
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_id`` and ``path`` of each CSV file at or below a path, without reading any."""
-    return spark.read.format("binaryFile").options(**_CSV_FILES).load(path).select(_file_id(), "path")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
+    return files.select(_file_id(), "path")
 
 
-def scan_csv_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The CSV files at or below the paths, and their records.
+def scan_csv_files(
+    spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES
+) -> tuple[DataFrame, DataFrame]:
+    """The files at or below the paths whose names match a glob, and their records.
 
     A ``file_id`` is a hash of the file's path, and a ``record_id`` is the line of its file on which the
     record begins. Finding no file is an error, so that a mistyped path cannot pass for an empty delivery.
     """
-    lines = _read_lines(spark, paths)
+    lines = _mark_lines(spark.read.text(list(paths), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
     blocks = checkpointed(_summarize_blocks(lines))
     if blocks.isEmpty():
         raise FileNotFoundError(f"no CSV files in {', '.join(paths)}")
@@ -62,9 +65,8 @@ def _in_block() -> WindowSpec:
     return Window.partitionBy(*_BLOCK).orderBy("order")
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All lines. Those with an ``unpaired`` quote are marked, and ``closes`` if they cannot open a field."""
-    lines = spark.read.options(**_CSV_FILES).text(list(paths), lineSep="\n")
+def _mark_lines(lines: DataFrame) -> DataFrame:
+    """Mark the lines with an ``unpaired`` quote. Such a line ``closes`` a field if it cannot open one."""
     return lines.select(
         _file_id(),
         F.col("_metadata.file_block_start").alias("block"),

@@ -4,13 +4,15 @@ Every value survives the trip, with its padding, quotes, backslashes and line br
 empty text, which comes back as null.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip import schemas
 from pinkslip.scaling.concurrency import for_each_table
 from pinkslip.scaling.counting import RowCounter
+from pinkslip.sources import filesystem
 
 # Spark's defaults would escape quotes with a backslash, trim cells and rewrite the line ends inside them.
 _DIALECT = {
@@ -25,26 +27,34 @@ _DIALECT = {
 # A file with quoted line breaks is read by a single task, so files are kept to about 100 MB.
 _MAX_ROWS_PER_FILE = 1_000_000
 
-
-def write_mart(mart: DataFrame, folder: str, name: str) -> int:
-    """Write a mart in place of its earlier output, and return the number of rows written."""
-    written = RowCounter()
-    writer = written.watch(mart.to(schemas.MARTS[name])).write.options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
-    return written.count
+_STAMP = "_EXPORT_"
 
 
 def write_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
-    """Write several marts side by side, and return the number of rows of each."""
-    return for_each_table(marts, lambda name, mart: write_mart(mart, folder, name))
+    """Write marts side by side, each in place of its earlier output, and return their numbers of rows.
+
+    Each finished mart is stamped, so that :func:`load_marts` can tell whether the export was completed.
+    """
+    stamp = f"{_STAMP}{uuid.uuid4().hex}"
+
+    def write(name: str, mart: DataFrame) -> int:
+        written = RowCounter()
+        writer = written.watch(mart.to(schemas.MARTS[name])).write.options(**_DIALECT)
+        writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
+        filesystem.touch(mart.sparkSession, f"{folder}/{name}/{stamp}")
+        return written.count
 
+    return for_each_table(marts, write)
 
-def load_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a mart with its declared types. A wrong header or an unreadable value is an error."""
-    reader = spark.read.schema(schemas.MARTS[name]).options(**_DIALECT)
-    return reader.csv(f"{folder}/{name}", multiLine=True, enforceSchema=False, mode="FAILFAST")
 
+def load_marts(spark: SparkSession, folder: str, names: Iterable[str] = schemas.MARTS) -> dict[str, DataFrame]:
+    """Read marts with their declared types.
 
-def load_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read all six marts, by name."""
-    return {name: load_mart(spark, folder, name) for name in schemas.MARTS}
+    A wrong header or an unreadable value is an error, and so are marts that one export did not all finish.
+    """
+    paths = {name: f"{folder}/{name}" for name in names}
+    stamps = {tuple(filesystem.file_names(spark, path, f"{_STAMP}*")) for path in paths.values()}
+    if len(stamps) > 1 or () in stamps:
+        raise FileNotFoundError(f"{folder} holds no complete export; run the export again")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return {name: reader.csv(path, schemas.MARTS[name]) for name, path in paths.items()}

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinkslip import schemas
-from pinkslip.functions.cells import cell_value, split_record
+from pinkslip.functions.cells import cell_values, split_record
 from pinkslip.functions.dates import parse_date
 from pinkslip.functions.numbers import parse_number, truncate
+from pinkslip.functions.rows import named
 from pinkslip.functions.text import column_name
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed, with_columns_once
 from pinkslip.sources import filesystem
-from pinkslip.sources.csv_folder import list_csv_files, scan_csv_files
+from pinkslip.sources.csv_folder import CSV_NAMES, list_csv_files, scan_csv_files
 from pinkslip.sources.tables import DELIVERED_FILES, DELIVERED_RECORDS
 
 _VERDICT = ("reject_reason", "record_text", "junk_numbers")
@@ -79,12 +80,30 @@ def _layouts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     header = F.col("header_line")
     names = F.transform(F.coalesce(split_record(header), F.split(header, ",")), normalized)
-    places = F.transform(F.lit(list(columns)), lambda column: F.array_position("names", column).cast("int") - 1)
+    places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
     return files.select("file_id", names.alias("names")).select(
         "file_id", F.size("names").alias("width"), places.alias("places")
     )
 
 
+def _read_cells(delivery: Delivery, columns: Sequence[str]) -> DataFrame:
+    """Every record with its ``reject_reason``, if it has one, and the text of each column."""
+    text, cells = F.col("record_text"), F.col("cells")
+    reason = (
+        F.when(F.col("width").isNull(), "unknown file")
+        .when(text == "", "empty record")
+        .when(cells.isNull(), "broken quoting")
+        .when(F.size(cells) > F.col("width"), "too many fields")
+    )
+    values = cell_values(F.get(cells, F.col("places")[index]) for index in range(len(columns)))
+    # Separate steps also keep each generated method short enough for the JVM to compile it.
+    return (
+        join_lookup(delivery.records, _layouts(delivery.files, columns), ["file_id"], "left")
+        .transform(with_columns_once, {"cells": split_record(text)})
+        .transform(with_columns_once, {"reject_reason": reason, **dict(zip(columns, values, strict=True))})
+    )
+
+
 def parse_records(delivery: Delivery, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Every record with its verdict and, if it is accepted, its typed event columns.
 
@@ -95,26 +114,16 @@ def parse_records(delivery: Delivery, extra_columns: Sequence[str] = ()) -> Data
     A malformed record never fails the job. It gets a ``reject_reason`` and keeps its ``record_text``.
     """
     columns = [*schemas.EVENTS.names, *extra_columns]
-    text, cells = F.col("record_text"), F.col("cells")
-    records = join_lookup(delivery.records, _layouts(delivery.files, columns), ["file_id"], "left")
-    reason = (
-        F.when(F.col("width").isNull(), "unknown file")
-        .when(text == "", "empty record")
-        .when(cells.isNull(), "broken quoting")
-        .when(F.size(cells) > F.col("width"), "too many fields")
-    )
-    judged = with_columns_once(records, cells=split_record(text)).withColumn("reject_reason", reason)
-
-    values = {name: cell_value(F.get(cells, F.col("places")[index])) for index, name in enumerate(columns)}
-    numbers = {name: parse_number(values[name]) for name in schemas.NUMBERS}
-    junk = sum((values[name].isNotNull() & number.isNull()).cast("int") for name, number in numbers.items())
-    return judged.select(
+    numbers = {name: parse_number(F.col(name)) for name in schemas.NUMBERS}
+    filled_numbers = sum(F.col(name).isNotNull().cast("int") for name in schemas.NUMBERS)
+    typed = with_columns_once(_read_cells(delivery, columns), {"filled_as_text": filled_numbers, **numbers})
+    return typed.select(
         "record_id",
         "file_id",
         "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), text).alias("record_text"),
-        junk.alias("junk_numbers"),
-        *(value.alias(name) for name, value in (values | numbers).items()),
+        F.when(F.col("reject_reason").isNotNull(), F.col("record_text")).alias("record_text"),
+        (F.col("filled_as_text") - filled_numbers).alias("junk_numbers"),
+        *map(named, columns),
     )
 
 
@@ -128,9 +137,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(*schemas.REJECTS.names)
 
 
-def read_csv(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The raw events of a CSV file, or of all in a folder. Use :func:`rejected` to see what is left out."""
-    return accepted(parse_records(open_delivery(spark, path), extra_columns)).drop("record_id")
+def read_csv(
+    spark: SparkSession, path: str, extra_columns: Sequence[str] = (), names: str = CSV_NAMES
+) -> DataFrame:
+    """The raw events of a CSV file, or of the files in a folder whose names match a glob.
+
+    This is the short way for a look at some files. It leaves malformed records out; the jobs keep them.
+    """
+    delivery = Delivery(*scan_csv_files(spark, [path], names))
+    return accepted(parse_records(delivery, extra_columns)).drop("record_id")
 
 
 def delivery_quality(delivery: Delivery) -> DataFrame:
@@ -138,7 +153,7 @@ def delivery_quality(delivery: Delivery) -> DataFrame:
 
     A row is usable if the reporting flow keeps it.
     """
-    parsed = with_columns_once(parse_records(delivery), dated=parse_date(F.col("date")).isNotNull())
+    parsed = with_columns_once(parse_records(delivery), {"dated": parse_date(F.col("date")).isNotNull()})
     sound, dated = F.col("reject_reason").isNull(), F.col("dated")
     counts = parsed.groupBy("file_id").agg(
         F.count("*").alias("records"),
@@ -148,3 +163,11 @@ def delivery_quality(delivery: Delivery) -> DataFrame:
         F.count_if(sound & dated & truncate(F.col("total_laid_off")).isNotNull()).alias("usable"),
     )
     return delivery.files.select("file_id").join(counts, "file_id", "left").fillna(0)
+
+
+def number_readings(delivery: Delivery) -> DataFrame:
+    """Each distinct text in the numeric cells of accepted records, how often it occurs and what it gives."""
+    cells = _read_cells(delivery, schemas.NUMBERS).where(F.col("reject_reason").isNull())
+    texts = cells.unpivot([], list(schemas.NUMBERS), "column_name", "number_text").dropna()
+    counted = texts.groupBy("column_name", "number_text").agg(F.count("*").alias("cell_count"))
+    return counted.withColumn("parsed", parse_number(F.col("number_text")))

@@ -7,13 +7,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State without a watermark only grows, so it is kept on disk and checkpointed as changes, not as a whole.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """State without a watermark only grows, so it is kept on disk and checkpointed as changes.
+
+    Its partitions are fixed at the first start and never coalesced. Spark's 200 are too many for one machine
+    and too few for a large cluster.
+    """
+    context = spark.sparkContext
+    fewest_partitions = 1 if context.master.startswith("local") else 200
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Keeping the number of rows up to date would cost a read before every write.
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest_partitions)),
+    }
 
 
 @contextmanager
@@ -64,7 +74,7 @@ class LiveTable(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with _session_defaults(self.spark, _state_defaults(self.spark)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
