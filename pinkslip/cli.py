@@ -182,8 +182,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pinkslip").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("pinkslip").config(map=_SESSION_DEFAULTS | dict(args.conf)).getOrCreate()
-    result = args.run(spark, args)
+    session = SparkSession.builder.appName("pinkslip").config(map=_SESSION_DEFAULTS | dict(args.conf))
+    result = args.run(session.getOrCreate(), args)
     if result is None:
         return
     if args.save:

@@ -48,8 +48,8 @@ def split_record(record: Column) -> Column:
 
 def cell_values(fields: Iterable[Column]) -> list[Column]:
     """The text that each field of :func:`split_record` stands for, or null for a missing-value token."""
-    tokens, doubled_quote, quote = F.lit(list(MISSING_VALUE_TOKENS)), F.lit('""'), F.lit('"')
-    return [F.when(~F.array_contains(tokens, field), F.replace(field, doubled_quote, quote)) for field in fields]
+    tokens, doubled, single = F.lit(list(MISSING_VALUE_TOKENS)), F.lit('""'), F.lit('"')
+    return [F.when(~F.array_contains(tokens, field), F.replace(field, doubled, single)) for field in fields]
 
 
 def has_unpaired_quote(line: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 Rounding = Callable[[Column, int], Column]
 
-# The analysis flow rounds halves away from zero; the reporting flow rounds them to even.
+# Halves go away from zero in the analysis flow, and to the even neighbour in the reporting flow.
 HALF_AWAY: Rounding = F.round
 HALF_EVEN: Rounding = F.bround
 
@@ -29,6 +29,11 @@ def truncate(number: Column) -> Column:
     return number.try_cast("long")
 
 
+def clamp(number: Column, lowest: float, highest: float) -> Column:
+    """The number, or the nearer bound if it lies outside them. It must not be null."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, or null if that is zero.
 

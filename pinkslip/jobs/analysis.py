@@ -34,7 +34,7 @@ def run_analysis(
     """Take a delivery all the way to the answers behind the charts.
 
     ``output_folder`` receives the files of ``table`` in ``clean``, the malformed records in ``rejects``, and
-    one Parquet table for each result under ``profile``, ``audit`` and ``reports``. All replace earlier output.
+    a Parquet table per result under ``profile``, ``audit`` and ``reports``. All replace earlier output.
     """
     with intake(spark, input_folder, f"{output_folder}/rejects", extra_columns) as source:
         profile = _deliver(_raw_profile(source.raw), f"{output_folder}/profile")

@@ -10,7 +10,7 @@ from pinkslip import schemas
 from pinkslip.functions.dates import moment
 from pinkslip.operators.cleaning import clean_for_reporting
 from pinkslip.operators.marts import finish_yearly_trend
-from pinkslip.operators.totals import roll_up, totals_by
+from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import cached
@@ -60,7 +60,7 @@ class IncrementalMarts:
         return self._yearly.read().orderBy("year")
 
     def refresh(self, input_folder: str, received_before: datetime | None = None) -> int:
-        """Load the files that are not loaded yet, up to a cut-off if one is given, and return their number."""
+        """Load the files that are not loaded yet, up to any cut-off, and return their number."""
         load = self._yearly.next_number()
         due = F.lit(True) if received_before is None else F.col("received_at") < moment(received_before)
         delivery = open_new_files(self._spark, input_folder, self.loaded_files(), due)
@@ -86,10 +86,10 @@ class IncrementalMarts:
 
     def _updated_mart(self, load: int) -> DataFrame:
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_COUNTS.items())
-        parts = (
-            self._yearly.read(before=load)
-            .unionByName(totals_by(self._facts.read_batches([load]), ["year"]), allowMissingColumns=True)
-            .unionByName(self._members.read_batches([load]).groupBy("year").agg(*counts), allowMissingColumns=True)
+        parts = stack(
+            self._yearly.read(before=load),
+            totals_by(self._facts.read_batches([load]), ["year"]),
+            self._members.read_batches([load]).groupBy("year").agg(*counts),
         )
         sums = (F.sum(name).alias(name) for name in _DISTINCT_COUNTS.values())
         return finish_yearly_trend(roll_up(parts, ["year"], *sums))

@@ -42,7 +42,8 @@ class LoadReport:
 def store_clean_table(source: Intake, table: str, location: str | None = None) -> LoadReport:
     """Clean raw events for analysis and replace the stored table. A wrong stored count is only a warning."""
     distinct, clean = RowCounter(), RowCounter()
-    save_table(clean.watch(tidy_for_analysis(distinct.watch(drop_duplicate_rows(source.raw)))), table, location)
+    unrepeated = distinct.watch(drop_duplicate_rows(source.raw))
+    save_table(clean.watch(tidy_for_analysis(unrepeated)), table, location)
     stored_rows = source.raw.sparkSession.table(table).count()
 
     report = LoadReport(source.rejected_records, source.raw_rows, distinct.count, clean.count, stored_rows)

@@ -1,104 +1,111 @@
-"""Forecasting each segment's monthly layoffs, with ranges that are taken from its past mistakes.
+"""Forecasting each segment's monthly layoffs, with ranges that are taken from past mistakes.
 
-Several simple methods forecast every month of the history from the months before it. Each segment then uses
-the method that did best on it. Most segments are too thin to show a trend of their own, so one method lends
-them that of all layoffs together. Everything is a window or a grouping over monthly totals.
+Layoffs come in waves that reach all segments together, and most segments are too thin to show a trend of
+their own. By default a segment is therefore expected to keep its share of the overall wave. It gets another
+method only if that has clearly done better on it. Everything is a window or a grouping over monthly totals.
 
-The ranges assume no distribution. They are quantiles of the chosen methods' past errors, pooled over
-forecasts of the same horizon and about the same size, because small forecasts are far less certain.
+The ranges assume no distribution. They are quantiles of the errors that past forecasts would have made,
+pooled over those of the same horizon and about the same size, because small forecasts are far less certain.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import numbered_month_label
-from pinkslip.functions.numbers import ratio_or_zero
+from pinkslip.functions.numbers import clamp
 from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators.totals import trailing
-from pinkslip.operators.trends import calendar_months
+from pinkslip.operators.trends import SEGMENT, calendar_months
 from pinkslip.scaling.reuse import checkpointed
 
-# The part of a month's growth that is expected to carry over into the next month.
-_DAMPING = 0.6
+# The default comes first.
+METHODS = ("share_of_overall_wave", "own_momentum", "mean_of_3_months", "mean_of_12_months")
 
-# No more than doubling or halving from month to month is carried forward.
-_MAX_GROWTH = 2.0
+# The default's squared errors must be this many times those of another method for it to be replaced.
+_CLEAR_LEAD = 1.5
 
 # With fewer past errors of its own size, a forecast takes its range from those of all sizes.
 _MIN_ERRORS_PER_SIZE = 20
 
-SEGMENT = ("country", "industry")
 
+def _in_time(segment: Sequence[str]) -> WindowSpec:
+    """A series in order of time. An aggregate over it sees the current month and all before."""
+    return Window.partitionBy(*segment).orderBy("month_number")
 
-def _damped_trend(series: str, steps: int, segment: Sequence[str]) -> Column:
-    """The latest value, continued at a fading share of its growth over the last two months."""
-    earlier = F.lag(series, 2).over(Window.partitionBy(*segment).orderBy("month_number"))
-    growth = F.when(earlier > 0, F.sqrt(F.try_divide(series, earlier))).otherwise(1.0)
-    tempered = F.least(F.greatest(growth, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
-    return F.col(series) * tempered ** sum(_DAMPING**step for step in range(1, steps + 1))
 
+def _with_momentum(series: DataFrame, value: str, segment: Sequence[str], horizon: int) -> DataFrame:
+    """Add ``VALUE_ahead``, the values to expect in each coming month if the latest growth carries over.
 
-def _methods(steps: int, segment: Sequence[str]) -> dict[str, Column]:
-    """What each method expects ``steps`` months after the current row, from that row and earlier ones."""
+    How much of it does is learned from the series so far, by a ridge regression of each change in the
+    logarithm on the growth before it. It never amounts to more than doubling or halving each month.
+    """
+    in_time = _in_time(segment)
+    logs = F.array(*(F.lag(F.log1p(value), months).over(in_time) for months in range(horizon + 2)))
+    ago = F.col("logs")
+
+    def expected(months: int) -> Column:
+        growth_then, change_since = ago[months] - ago[months + 1], ago[0] - ago[months]
+        products, squares = (F.sum(growth_then * other).over(in_time) for other in (change_since, growth_then))
+        carry_over = products / (squares + 1)
+        change = F.coalesce(carry_over * (ago[0] - ago[1]), F.lit(0.0))
+        return F.col(value) * F.exp(clamp(change, -months * math.log(2), months * math.log(2)))
 
-    def mean(series: str, months: int) -> Column:
-        return F.avg(series).over(trailing("month_number", months, segment))
+    ahead = F.array(*map(expected, range(1, horizon + 1)))
+    return series.withColumn("logs", logs).withColumn(f"{value}_ahead", ahead).drop("logs")
 
-    share = ratio_or_zero(mean("total", 12), mean("overall", 12))
-    return {
-        "share_of_overall_trend": share * _damped_trend("overall", steps, segment),
-        "own_trend": _damped_trend("total", steps, segment),
-        "mean_of_3_months": mean("total", 3),
-        "mean_of_12_months": mean("total", 12),
-    }
 
+def _history(facts: DataFrame, segment: Sequence[str], horizon: int) -> DataFrame:
+    """Each segment's ``total`` per month, beside the ``wave``, which is the number of all events in it.
 
-def _history(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Each segment's ``total`` and the ``overall`` total per calendar month. A net negative month is 0."""
+    A month without any event is a gap in the record and is left out. A negative total counts as zero.
+    """
     months = calendar_months(facts, segment).withColumn("total", F.greatest("monthly_total", F.lit(0.0)))
-    overall = months.groupBy("month_number").agg(F.sum("total").alias("overall"))
-    # The calendar bounds the number of months.
-    return months.drop("monthly_total").join(F.broadcast(overall), "month_number")
+    wave = months.groupBy("month_number").agg(F.sum("layoff_events").alias("wave")).where(F.col("wave") > 0)
+    # The wave has one row per month, so the calendar bounds both its window and its broadcast.
+    history = months.join(F.broadcast(_with_momentum(wave, "wave", [], horizon)), "month_number")
+    return _with_momentum(history, "total", segment, horizon)
 
 
 def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) -> DataFrame:
     """What would have been forecast at the end of each month, beside the ``actual`` total once it is known.
 
-    The method for each forecast is the one with the smallest squared one-month errors until then, so no
-    forecast knows anything of its future.
+    Methods are compared by their one-month errors until then, so no forecast knows anything of its future.
     """
-    in_time = Window.partitionBy(*segment).orderBy("month_number")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    names = list(_methods(1, segment))
-    ahead = range(1, horizon + 1)
-
-    expected = F.array(*(F.array(*_methods(steps, segment).values()) for steps in ahead))
-    tried = _history(facts, segment).withColumn("expected", expected)
-    missed = tried.withColumn("last_expected", F.lag(F.col("expected")[0]).over(in_time))
-    losses = (
-        fields(loss=F.sum((F.col("last_expected")[index] - F.col("total")) ** 2).over(so_far), index=index)
-        for index in range(len(names))
-    )
-    chosen = missed.withColumns(
-        {
-            "best": F.least(*losses)["index"],
-            "actuals": F.array(*(F.lead("total", steps).over(in_time) for steps in ahead)),
-        }
-    )
-    best = F.col("best")
-    by_horizon = one_row_each(
-        fields(horizon=steps, forecast=F.col("expected")[steps - 1][best], actual=F.col("actuals")[steps - 1])
-        for steps in ahead
+    in_time = _in_time(segment)
+
+    def mean(value: str, months: int) -> Column:
+        return F.avg(value).over(trailing("month_number", months, segment))
+
+    def expectations(step: int) -> Column:
+        """What each of the ``METHODS`` expects, in their order."""
+        share_of_wave = F.col("total_12") / F.col("wave_12") * F.col("wave_ahead")[step]
+        return F.array(share_of_wave, F.col("total_ahead")[step], "total_3", "total_12")
+
+    def standing(method: int) -> Column:
+        loss = F.sum((F.col("was_expected")[method] - F.col("total")) ** 2).over(in_time)
+        return fields(loss=loss * (_CLEAR_LEAD if method else 1.0), method=method)
+
+    chosen = (
+        _history(facts, segment, horizon)
+        .withColumns({"total_3": mean("total", 3), "total_12": mean("total", 12), "wave_12": mean("wave", 12)})
+        .withColumn("was_expected", F.lag(expectations(0)).over(in_time))
+        .withColumn("best", F.least(*map(standing, range(len(METHODS))))["method"])
+        .withColumn("actuals", F.array(*(F.lead("total", step + 1).over(in_time) for step in range(horizon))))
     )
+    best, actuals = F.col("best"), F.col("actuals")
     return chosen.select(
         *segment,
         F.col("month_number").alias("origin"),
-        F.col("actuals")[0].isNull().alias("is_latest"),
+        actuals[0].isNull().alias("is_latest"),
         F.col("total").alias("last_total"),
-        F.lit(names)[best].alias("method"),
-        by_horizon,
+        F.lit(list(METHODS))[best].alias("method"),
+        one_row_each(
+            fields(horizon=step + 1, forecast=expectations(step)[best], actual=actuals[step])
+            for step in range(horizon)
+        ),
     )
 
 
@@ -117,29 +124,25 @@ def forecast_monthly_layoffs(
 
     # The square root evens out errors between the larger and the smaller forecasts of a class.
     error = F.sqrt("actual") - F.sqrt(forecast)
-    tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2])
-    # Both tables have at most one row per horizon and power of two.
+    tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2], 1000)
     trusted_tails = F.when(F.count(error) >= _MIN_ERRORS_PER_SIZE, tails)
-    by_size = forecasts.groupBy("horizon", "size").agg(trusted_tails.alias("of_size"))
-    by_horizon = forecasts.groupBy("horizon").agg(tails.alias("of_horizon"))
+    # Both tables have at most one row per horizon and power of two.
+    by_size = F.broadcast(forecasts.groupBy("horizon", "size").agg(trusted_tails.alias("of_size")))
+    by_horizon = F.broadcast(forecasts.groupBy("horizon").agg(tails.alias("of_horizon")))
     errors = F.coalesce("of_size", "of_horizon")
 
     def bound(miss: Column, widens: Column) -> Column:
         return F.when(widens, F.greatest(F.sqrt(forecast) + miss, F.lit(0.0)) ** 2).when(~widens, forecast)
 
-    return (
-        forecasts.where("is_latest")
-        .join(F.broadcast(by_size), ["horizon", "size"])
-        .join(F.broadcast(by_horizon), "horizon")
-        .select(
-            *segment,
-            numbered_month_label(F.col("origin") + F.col("horizon")).alias("year_month"),
-            "horizon",
-            "method",
-            "forecast",
-            bound(errors[0], errors[0] < 0).alias("lower"),
-            bound(errors[1], errors[1] > 0).alias("upper"),
-        )
+    latest = forecasts.where("is_latest").join(by_size, ["horizon", "size"]).join(by_horizon, "horizon")
+    return latest.select(
+        *segment,
+        numbered_month_label(F.col("origin") + F.col("horizon")).alias("year_month"),
+        "horizon",
+        "method",
+        "forecast",
+        bound(errors[0], errors[0] < 0).alias("lower"),
+        bound(errors[1], errors[1] > 0).alias("upper"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinkslip.functions.numbers import clamp
 from pinkslip.functions.text import match_key, strip
 from pinkslip.models.holdout import split_by_time
 from pinkslip.scaling.joins import fits_broadcast, join_lookup
@@ -33,7 +34,8 @@ def _inputs() -> list[Column]:
     stated = F.col("percentage_laid_off")
     # Some reports give the share on a scale of 100.
     logs = [F.log(F.when(stated > 1, stated / 100).otherwise(stated)), F.log("funds_raised")]
-    return [F.coalesce(value, F.lit(0.0)) for value in logs] + [value.isNull().cast("double") for value in logs]
+    lacking = [value.isNull().cast("double") for value in logs]
+    return [F.coalesce(value, F.lit(0.0)) for value in logs] + lacking
 
 
 def _with_groups(events: DataFrame) -> DataFrame:
@@ -87,5 +89,4 @@ def estimate_missing_headcount(raw: DataFrame, cutoff: datetime) -> DataFrame:
         fits = fits_broadcast(offsets)
         fitted, scored = (_add_offsets(rows, offsets, group, fits) for rows in (fitted, scored))
 
-    estimate = F.least(F.greatest(F.exp("expected"), F.lit(smallest)), F.lit(largest))
-    return scored.select(*raw.columns, estimate.alias("estimate"))
+    return scored.select(*raw.columns, clamp(F.exp("expected"), smallest, largest).alias("estimate"))

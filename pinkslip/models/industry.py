@@ -18,7 +18,7 @@ from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed
 from pinkslip.schemas import UNKNOWN
 
-# A rule's votes are weighed against this many made-up ones for other labels, so rare words count for less.
+# A rule's votes are weighed against this many imagined ones for other labels, so rare words count for less.
 _PRIOR_VOTES = 2
 
 
@@ -56,8 +56,8 @@ def predict_missing_industry(raw: DataFrame, cutoff: datetime) -> DataFrame:
     commonest = _rules(ballots, []).first().label
 
     # A word gets one vote per company, or a single large company would decide every word of its name.
-    word_ballots = ballots.select("company_key", "label", _each_word()).distinct().withColumn("votes", F.lit(1))
-    word_rules = checkpointed(_rules(word_ballots, ["word"]))
+    word_ballots = ballots.select("company_key", "label", _each_word(), F.lit(1).alias("votes"))
+    word_rules = checkpointed(_rules(word_ballots.distinct(), ["word"]))
     company_rules = checkpointed(_rules(ballots, ["company_key"]))
 
     names = asked.select("company").distinct()

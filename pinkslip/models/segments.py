@@ -24,8 +24,8 @@ def cluster_companies(reported: DataFrame, segments: int = 4, seed: int = 0) ->
         )
     )
     logs = [F.log(trait) for trait in _TRAITS]
-    size, *moments = companies.agg(F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if size == 0:
+    moments = companies.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    if not any(deviation for _, deviation in moments):
         return companies.withColumn("segment", F.lit(0))
 
     def standardized(value: Column, mean: float, deviation: float) -> Column:

@@ -3,8 +3,6 @@
 The company, country and industry reports count an event even if its date is unknown.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from pinkslip.functions.dates import month_label, year_label
 from pinkslip.functions.numbers import HALF_AWAY
 from pinkslip.functions.rows import fields
 from pinkslip.operators.cleaning import require_not_null
-from pinkslip.operators.totals import ROLLING_MONTHS, trailing
+from pinkslip.operators.totals import ROLLING_MONTHS, stack, trailing
 from pinkslip.scaling.ordering import largest_first, position
 from pinkslip.schemas import UNKNOWN
 
@@ -91,7 +89,7 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
         section("yearly_totals", [F.asc("year")], year="label"),
         section("rolling_total", [F.asc("month")], month="label", monthly_layoffs="total_layoffs"),
     ]
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections).select(
+    return stack(*sections).select(
         "report",
         "position",
         "label",

@@ -87,10 +87,11 @@ def double_reported_events(raw: DataFrame) -> DataFrame:
     Reports are taken for one event if they give the same headcount on the same day for the same company,
     whatever its case and padding. ``overcount`` is what all but one of them add to the totals.
     """
-    keys = F.lower(strip(F.col("company"))).alias("company_key"), F.col("date").cast("date").alias("event_day")
+    company = strip(F.col("company"))
+    keys = F.lower(company).alias("company_key"), F.col("date").cast("date").alias("event_day")
     return (
         _dated_and_counted(drop_duplicate_rows(raw))
-        .where(strip(F.col("company")) != "")
+        .where(company != "")
         .groupBy(*keys, "total_laid_off")
         .agg(F.count("*").alias("reports"), F.count_distinct("source_url").alias("sources"))
         .where(F.col("reports") > 1)

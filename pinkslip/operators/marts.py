@@ -5,7 +5,6 @@ totals into the published columns.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pinkslip import schemas
 from pinkslip.functions.dates import month_start
 from pinkslip.functions.numbers import HALF_EVEN, exact_mean_sql, percent
 from pinkslip.operators.cleaning import require_not_null, select_existing
-from pinkslip.operators.totals import avg_per_event, company_count, totals_by, trailing, with_yearly_change
+from pinkslip.operators.totals import avg_per_event, company_count, stack, totals_by, trailing, with_yearly_change
 from pinkslip.scaling.ordering import largest_first, rank_all, rank_short_list, rank_top
 
 TOP_COMPANIES = 30
@@ -148,8 +147,7 @@ def build_marts(reported: DataFrame) -> dict[str, DataFrame]:
 def control_totals(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Each table's name, ``row_count`` and sum of ``total_laid_off``, to see that they agree."""
     figures = F.count("*").alias("row_count"), F.sum("total_laid_off").alias("total_laid_off")
-    rows = (table.agg(F.lit(name).alias(label), *figures) for name, table in tables.items())
-    return reduce(DataFrame.unionByName, rows)
+    return stack(*(table.agg(F.lit(name).alias(label), *figures) for name, table in tables.items()))
 
 
 def top_countries(countries: DataFrame, limit: int = 15) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.labels import one_decimal, signed_one_decimal, with_commas
 from pinkslip.functions.numbers import ratio_or_zero
+from pinkslip.operators.totals import stack
 
 # What the report singles out. These are editorial choices and are not derived from the data.
 PEAK_YEAR = 2023
@@ -210,7 +211,10 @@ def focus_cards(filters: Filters = UNFILTERED) -> list[Column]:
 
 def top_company_cards(filters: Filters = UNFILTERED) -> list[Column]:
     """Company mart: the company ranked first and its total."""
-    return _cards(top_company_name=top_company_name(filters), top_company_layoffs=top_company_layoffs(filters))
+    return _cards(
+        top_company_name=top_company_name(filters),
+        top_company_layoffs=top_company_layoffs(filters),
+    )
 
 
 def yearly_cards(filters: Filters = UNFILTERED) -> list[Column]:
@@ -284,7 +288,5 @@ def all_measures(marts: Mapping[str, DataFrame], filters: Mapping[str, Filters]
         slicers = (filters or {}).get(mart, UNFILTERED)
         return marts[mart].agg(*(card for cards in card_groups[mart] for card in cards(slicers)))
 
-    one_row_per_mart = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True), map(evaluated, card_groups)
-    )
+    one_row_per_mart = stack(*map(evaluated, card_groups))
     return one_row_per_mart.agg(*(F.max(name).alias(name) for name in MEASURE_NAMES))

@@ -80,7 +80,7 @@ def _typo_links(keys: DataFrame) -> DataFrame:
 def resolved_company_rankings(reported: DataFrame, names: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
     """The companies with the most layoffs once all their spellings count together.
 
-    ``names`` is the output of :func:`resolve_company_names`. Both sides of the join have one row per spelling.
+    ``names`` is the output of :func:`resolve_company_names`. Both sides are joined at one row per spelling.
     """
     by_spelling = totals_by(require_not_null(reported, ["company"]), ["company"]).join(names, "company")
     totals = roll_up(by_spelling, ["canonical_company"], F.count("*").alias("spellings"))

@@ -68,10 +68,13 @@ def approx_frequent_companies(raw: DataFrame, min_share: float = 0.005) -> DataF
     name. A second pass counts those candidates alone, which removes the false ones.
     """
     names = require_not_null(raw, ["company"]).select("company")
-    candidates = names.freqItems(["company"], min_share / 2).select(F.explode("company_freqItems").alias("name"))
-    counts = names.join(F.broadcast(candidates), F.col("company") == F.col("name"), "left").groupBy("name").count()
+    summary = names.freqItems(["company"], min_share / 2)
+    candidates = summary.select(F.explode("company_freqItems").alias("name"))
     return (
-        counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
+        names.join(F.broadcast(candidates), F.col("company") == F.col("name"), "left")
+        .groupBy("name")
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
         .where(F.col("name").isNotNull() & (F.col("share") >= min_share))
         .select(F.col("name").alias("company"), F.col("count").alias("estimated_events"))
     )

@@ -13,7 +13,7 @@ from pinkslip.functions.numbers import ratio_or_zero
 from pinkslip.operators import measures
 from pinkslip.operators.cleaning import require_not_null
 from pinkslip.operators.marts import TOP_COMPANIES, company_order
-from pinkslip.operators.totals import roll_up, totals_by
+from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.ordering import rank_top
 
@@ -44,7 +44,8 @@ def _pair_with_states(totals: DataFrame, states: DataFrame, always_seen: Sequenc
 
     any_industry = F.lit("*")
     picked = F.array_union("picked_industries", F.lit(list(always_seen)).cast("array<string>"))
-    state_keys = F.when(_is_unset("picked_industries"), F.array(any_industry)).otherwise(F.transform(picked, key))
+    sees_all = _is_unset("picked_industries")
+    state_keys = F.when(sees_all, F.array(any_industry)).otherwise(F.transform(picked, key))
     return join_lookup(
         totals.withColumn("industry_key", F.explode(F.array(key(F.col("industry")), any_industry))),
         states.withColumn("industry_key", F.explode(state_keys)),
@@ -89,7 +90,7 @@ def focus_kpis(reported: DataFrame, states: DataFrame) -> DataFrame:
     """The cards of :func:`~pinkslip.operators.measures.focus_cards` under each state."""
     paired = _pair_with_states(totals_by(reported, list(SLICERS)), states, [measures.FOCUS_INDUSTRY])
     # The bare states add nothing to any sum. They give a row to the states that see no event.
-    every_state = paired.unionByName(states, allowMissingColumns=True)
+    every_state = stack(paired, states)
     return every_state.groupBy("state_id").agg(*measures.focus_cards(_state_filters()))
 
 

@@ -17,6 +17,13 @@ def totals_by(events: DataFrame, keys: Sequence[str | Column], *more: Column) ->
     )
 
 
+def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of all the tables. A column that a table lacks is null in its rows, so sums ignore it."""
+    for table in others:
+        first = first.unionByName(table, allowMissingColumns=True)
+    return first
+
+
 def roll_up(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Add up the output of :func:`totals_by` to wider groups."""
     sums = (F.sum(name).alias(name) for name in ("total_laid_off", "layoff_events"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import month_number, numbered_month_label
@@ -11,13 +11,15 @@ from pinkslip.operators.totals import totals_by, trailing, with_yearly_change
 from pinkslip.scaling.ordering import largest_first, position
 from pinkslip.scaling.reuse import checkpointed
 
+SEGMENT = ("country", "industry")
+
 
 def _with_rolling_mean(monthly: DataFrame, month: str, segment: Sequence[str]) -> DataFrame:
     mean = F.avg("monthly_total").over(trailing(month, within=segment))
     return monthly.withColumn("rolling_3m_avg", HALF_AWAY(mean, 0))
 
 
-def segment_rolling_trends(facts: DataFrame, segment: Sequence[str] = ("country", "industry")) -> DataFrame:
+def segment_rolling_trends(facts: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """Each segment's layoffs per month with their mean over three months present, its peaks flagged."""
     monthly = facts.groupBy(*segment, "year_month").agg(F.sum("total_laid_off").alias("monthly_total"))
     is_peak = F.col("rolling_3m_avg") == F.max("rolling_3m_avg").over(Window.partitionBy(*segment))
@@ -25,26 +27,30 @@ def segment_rolling_trends(facts: DataFrame, segment: Sequence[str] = ("country"
 
 
 def calendar_months(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Each segment's ``monthly_total`` for every ``month_number`` that the facts span, 0 in quiet months.
+    """Each segment's ``monthly_total`` and ``layoff_events`` for every ``month_number`` that the facts span.
 
     Each month with events emits itself and the quiet months after it, and a segment's first also those
     before it, so no grid of segments and months has to be built and joined.
     """
-    monthly = checkpointed(
-        facts.groupBy(*segment, month_number(F.col("date")).alias("busy")).agg(
-            F.sum("total_laid_off").alias("total")
-        )
-    )
+    monthly = checkpointed(totals_by(facts, [*segment, month_number(F.col("date")).alias("busy")]))
     first_month, last_month = (monthly.agg(bound("busy")).scalar() for bound in (F.min, F.max))
     in_time = Window.partitionBy(*segment).orderBy("busy")
-    neighbours = monthly.withColumns({"before": F.lag("busy").over(in_time), "after": F.lead("busy").over(in_time)})
     start = F.when(F.col("before").isNull(), first_month).otherwise(F.col("busy"))
     stop = F.coalesce(F.col("after") - 1, last_month)
-    total = F.when(F.col("month_number") == F.col("busy"), F.col("total")).otherwise(0.0)
+
+    def zero_if_quiet(figure: str) -> Column:
+        return F.when(F.col("month_number") == F.col("busy"), F.col(figure)).otherwise(0)
+
     return (
-        neighbours.withColumn("months", F.sequence(start, stop))
+        monthly.withColumns({"before": F.lag("busy").over(in_time), "after": F.lead("busy").over(in_time)})
+        .withColumn("months", F.sequence(start, stop))
         .withColumn("month_number", F.explode("months"))
-        .select(*segment, "month_number", total.alias("monthly_total"))
+        .select(
+            *segment,
+            "month_number",
+            zero_if_quiet("total_laid_off").alias("monthly_total"),
+            zero_if_quiet("layoff_events").alias("layoff_events"),
+        )
     )
 
 

@@ -89,8 +89,8 @@ def view_definitions(table: str, columns: Sequence[str], fact_view_name: str = F
 
 
 def _apply(statement: str, rows: DataFrame) -> DataFrame:
-    # Spark uncaches a DataFrame that it was handed this way, so it gets a projection of it instead.
-    return rows.sparkSession.sql(statement, rows=rows.select("*"))
+    # Spark uncaches a DataFrame that it was handed this way, so it gets a derived one instead.
+    return rows.sparkSession.sql(statement, rows=rows.where("true"))
 
 
 def fact_view(clean: DataFrame) -> DataFrame:

@@ -36,9 +36,11 @@ def slice_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requested_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading companies of each saved request's industry, as many as it asks for."""
-    return saved_requests.requested_sector_leaders(facts(spark, data_dir), SLICE_REQUESTS.read(spark, data_dir))
+    requests = SLICE_REQUESTS.read(spark, data_dir)
+    return saved_requests.requested_sector_leaders(facts(spark, data_dir), requests)
 
 
 def requested_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, companies and layoffs that each saved request covers."""
-    return saved_requests.requested_slice_totals(facts(spark, data_dir), SLICE_REQUESTS.read(spark, data_dir))
+    requests = SLICE_REQUESTS.read(spark, data_dir)
+    return saved_requests.requested_slice_totals(facts(spark, data_dir), requests)

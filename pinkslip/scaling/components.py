@@ -48,5 +48,5 @@ def _large_star(links: DataFrame, fits: bool) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = one_row_each([fields(node=F.col("high"), is_leaf=True), fields(node=F.col("low"), is_leaf=False)])
-    nodes = links.select(ends).groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("edges"))
-    return nodes.where(F.col("is_leaf") & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = (F.max("is_leaf") & (F.count("*") > 1)).alias("is_unsettled")
+    return links.select(ends).groupBy("node").agg(is_unsettled).where("is_unsettled").isEmpty()

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side."""
+"""Keeping all cores busy when a single table or action would not."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 Result = TypeVar("Result")
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal the rows out to all cores ahead of costly work. Rows that already fill them are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, unique_key)
+
+
 def for_each_table(
     tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
 ) -> dict[str, Result]:

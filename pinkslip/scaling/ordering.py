@@ -50,7 +50,8 @@ def with_running_sum(
     each range is summed on its own, and only one subtotal per range is carried forward. Spark picks the
     range bounds from a sample, so a checkpoint fixes them for both passes.
     """
-    ranged = checkpointed(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*within, *order)
+    ranged = checkpointed(in_ranges.withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*within, "_range").alias("_piece")
 
     group = Window.partitionBy(*within)

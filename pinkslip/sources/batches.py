@@ -29,7 +29,8 @@ class BatchTable:
         self._slots = slots
 
     def _path(self, number: int) -> str:
-        return f"{self.folder}/slot-{number % self._slots}" if self._slots else f"{self.folder}/batch-{number}"
+        name = f"slot-{number % self._slots}" if self._slots else f"batch-{number}"
+        return f"{self.folder}/{name}"
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows as the batch with this number."""
@@ -125,12 +126,15 @@ class UpsertTable:
         stored, keys = self._stored(number), offered.select(self._key)
         if number > 0 and fits_broadcast(keys):
             stored = stored.join(F.broadcast(keys), self._key, "semi")
-        both = offered.withColumn("_offered", F.lit(True)).unionByName(stored.withColumn("_offered", F.lit(False)))
-        pairs = both.groupBy(self._key).agg(
-            self._newest(F.col("_offered")).alias("new"), self._newest(~F.col("_offered")).alias("old")
+        pairs = (
+            offered.withColumn("_offered", F.lit(True))
+            .unionByName(stored.withColumn("_offered", F.lit(False)))
+            .groupBy(self._key)
+            .agg(self._newest(F.col("_offered")).alias("new"), self._newest(~F.col("_offered")).alias("old"))
+            .where(F.col("new").isNotNull())
         )
         new, old = (F.struct(*(f"{side}.{name}" for name in self._version)) for side in ("new", "old"))
-        return pairs.where(F.col("old").isNull() | (F.col("new").isNotNull() & (new > old))).select("new", "old")
+        return pairs.where(F.col("old").isNull() | (new > old)).select("new", "old")
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store changed rows, at most one per key, as a batch. No number may be left out."""

@@ -50,8 +50,8 @@ def reconcile_load(clean: DataFrame, table: str) -> DataFrame:
     """One row with the number of clean rows, the number of stored rows and whether they are equal."""
     stored = clean.sparkSession.table(table)
     both = clean.select(F.lit(False).alias("stored")).union(stored.select(F.lit(True)))
-    counts = both.agg(F.count_if(~F.col("stored")).alias("clean_rows"), F.count_if("stored").alias("stored_rows"))
-    return counts.withColumn("counts_match", F.col("clean_rows") == F.col("stored_rows"))
+    cleaned, kept = F.count_if(~F.col("stored")), F.count_if("stored")
+    return both.agg(cleaned.alias("clean_rows"), kept.alias("stored_rows"), (cleaned == kept).alias("counts_match"))
 
 
 def register_views(spark: SparkSession, table: str, temporary: bool = False) -> list[str]:

@@ -39,7 +39,8 @@ def scan_csv_files(
     A ``file_id`` is a hash of the file's path, and a ``record_id`` is the line of its file on which the
     record begins. Finding no file is an error, so that a mistyped path cannot pass for an empty delivery.
     """
-    lines = _mark_lines(spark.read.text(list(paths), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
+    text = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    lines = _mark_lines(text)
     blocks = checkpointed(_summarize_blocks(lines))
     if blocks.isEmpty():
         raise FileNotFoundError(f"no CSV files in {', '.join(paths)}")
@@ -136,10 +137,12 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     line, start = F.col("line"), F.col("record_id")
     stands_alone = (line == start) & ~F.col("unpaired")
     text = F.array_join(F.sort_array(F.collect_list(F.struct(line, "text")))["text"], "\n")
+    # A later piece begins inside the quotes. They are opened again, so that it cannot pass for a record.
+    reopened = F.when(F.min(line) > F.min(start), '"').otherwise("")
     joined = (
         lines.where(~stands_alone)
         .groupBy("file_id", (line - (line - start) % _LINES_PER_PIECE).alias("record_id"))
-        .agg(text.alias("text"))
+        .agg(F.concat(reopened, text).alias("text"))
     )
     records = lines.where(stands_alone).select(*joined.columns).unionByName(joined)
     return records.select("record_id", "file_id", _without_line_end(F.col("text")).alias("record_text"))

@@ -14,10 +14,11 @@ from pinkslip.scaling.concurrency import for_each_table
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.sources import filesystem
 
-# Spark's defaults would escape quotes with a backslash, trim cells and rewrite the line ends inside them.
+# Spark's defaults would escape with a backslash, trim cells, and alter line ends and NULs inside them.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -16,6 +16,7 @@ from pinkslip.functions.dates import parse_date
 from pinkslip.functions.numbers import parse_number, truncate
 from pinkslip.functions.rows import named
 from pinkslip.functions.text import column_name
+from pinkslip.scaling.concurrency import spread
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed, with_columns_once
 from pinkslip.sources import filesystem
@@ -40,7 +41,8 @@ def _is_landed(spark: SparkSession, folder: str) -> bool:
 def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The landed delivery tables of a folder if it has them, and otherwise its CSV files."""
     if _is_landed(spark, folder):
-        return Delivery(DELIVERED_FILES.read(spark, folder), DELIVERED_RECORDS.read(spark, folder))
+        records = spread(DELIVERED_RECORDS.read(spark, folder), "record_id")
+        return Delivery(DELIVERED_FILES.read(spark, folder), records)
     return Delivery(*scan_csv_files(spark, [folder]))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip import schemas
 from pinkslip.operators.cleaning import clean_for_reporting
+from pinkslip.scaling.concurrency import spread
 from pinkslip.scaling.reuse import cached
 from pinkslip.sources.batches import BatchTable
 from pinkslip.sources.deliveries import Delivery, accepted, parse_records, rejected
@@ -29,7 +30,7 @@ class LiveDeliveredFacts(LiveTable):
 
     def store(self, batch: DataFrame, number: int) -> None:
         files = DELIVERED_FILES.read(self.spark, self._data_dir)
-        with cached(parse_records(Delivery(files, batch))) as parsed:
+        with cached(parse_records(Delivery(files, spread(batch, "record_id")))) as parsed:
             self._rejects.write(rejected(parsed), number)
             self._facts.write(clean_for_reporting(accepted(parsed)), number)
 

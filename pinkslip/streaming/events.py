@@ -7,7 +7,7 @@ from pinkslip import schemas
 from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators import marts
 from pinkslip.operators.cleaning import clean_for_reporting, tidy_for_analysis
-from pinkslip.operators.totals import roll_up
+from pinkslip.operators.totals import roll_up, stack
 from pinkslip.scaling.reuse import cached
 from pinkslip.sources.batches import BatchTable, SnapshotTable, UpsertTable
 from pinkslip.streaming.arrivals import batch_time, first_arrivals
@@ -82,7 +82,7 @@ class LiveCountrySummary(LiveTable):
 
     def store(self, batch: DataFrame, number: int) -> None:
         added = batch.withColumn("companies", F.col("company").isNotNull().cast("long"))
-        parts = self._mart.read(before=number).unionByName(added, allowMissingColumns=True)
+        parts = stack(self._mart.read(before=number), added)
         totals = roll_up(parts, ["country"], F.sum("companies").alias("companies"))
         self._mart.write(marts.finish_country_summary(totals), number)
 

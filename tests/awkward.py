@@ -16,7 +16,7 @@ _CHOICES = {
     "company": [
         *["Northwind Labs"] * 12,
         *(f"Firm {number}" for number in range(34)),
-        *(" Northwind Labs", "NORTHWIND LABS ", "Northwind Lab", "Nortwind Lab", "Northwind-Labs."),
+        *(" Northwind Labs", "NORTHWIND LABS\xa0", "Northwind Lab", "Nortwind Lab", "Northwind-Labs."),
         *("Café Européen", "Cafe\u0301 Européen", "CAFÉ EUROPÉEN", "Cafe Européen", "Ромашка", "РОМАШКА"),
         *("Rocket 🚀 Works", "Rocket Works", "Ａcme", "🚀", 'Say "Hi", Inc.', "Back\\slash\\", "#1"),
         *("Two\nLines", "Two\r\nLines", "Car\rriage", "NA", "Unknown", "...", "---", "", " ", None, None),

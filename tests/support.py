@@ -1,11 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pinkslip import schemas
-from pinkslip.sources import tables
+from pinkslip.plans.expected import expected_sql
+from pinkslip.sources import filesystem, tables
 
 TABLES = (
     tables.RAW_EVENTS,
@@ -32,6 +36,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 InputRow = Mapping[str, object] | Sequence[object]
 
 
@@ -63,10 +69,12 @@ def events(spark: SparkSession, rows: Iterable[InputRow]) -> DataFrame:
 
 
 def write_table(data_dir: Path, table: tables.InputTable, rows: Iterable[InputRow]) -> None:
-    """Add a file with the rows to an input table."""
+    """Add a file with the rows to an input table. A running stream cannot see it before it is complete."""
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table.schema, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    hidden = folder / "_incoming"
+    pq.write_table(_arrow(table.schema, rows), hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def read_table(data_dir: str, table: tables.InputTable) -> list[dict]:
@@ -101,6 +109,20 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | list[tuple], order
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} instead of {other}"
 
 
+def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
+    """Compare columns, types and rows with those of a query's SQL, and the order too if that sets one."""
+    statement = expected_sql(query)
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            path = Path(table.path(data_dir))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        expected = connection.sql(statement)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        ends_with_order = re.search(r"^ORDER BY[^()]*\Z", statement, re.MULTILINE) is not None
+        assert_same_rows(result, expected.fetchall(), ordered=ends_with_order)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changed}
@@ -118,3 +140,17 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 class Stopped(Exception):
     """Stands in for a job that is killed halfway."""
+
+
+@contextmanager
+def stopping_before_commit(folder_name: str) -> Iterator[None]:
+    """Stop a job after it has written data below a folder of this name, and before it marks it complete."""
+    touch = filesystem.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if folder_name in Path(path).parts:
+            raise Stopped(path)
+        touch(spark, path)
+
+    with mock.patch.object(filesystem, "touch", touch_or_stop):
+        yield

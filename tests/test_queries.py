@@ -1,14 +1,12 @@
 """Every query with an exact result returns what its SQL says, on ordinary, awkward and empty tables."""
 
-import re
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
-from pinkslip.plans.expected import expected_sql, has_expected_sql
+from pinkslip.plans.expected import has_expected_sql
 from pinkslip.plans.index import QUERIES
-from tests.support import AS_IF_LARGE, TABLES, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 EXACT = [name for name in QUERIES if has_expected_sql(name)]
 
@@ -27,27 +25,19 @@ SIZE_DEPENDENT = [
     "incremental_mart_refresh",
 ]
 
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-
 
 def check_against_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    statement = expected_sql(name)
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(table.path(data_dir))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
-        expected = connection.sql(statement)
-        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        ends_with_order = re.search(r"^ORDER BY[^()]*\Z", statement, re.MULTILINE) is not None
-        assert_same_rows(result, expected.fetchall(), ordered=ends_with_order)
-
-
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, data):
-    check_against_sql(spark, name, request.getfixturevalue(data))
+def test_query_matches_its_sql(spark, subtests, name, small_data, awkward_data, empty_data):
+    folders = {"small": small_data, "awkward": awkward_data, "empty": empty_data}
+    with ThreadPoolExecutor() as pool:
+        checks = {data: pool.submit(check_against_sql, spark.newSession(), name, folders[data]) for data in folders}
+    for data, check in checks.items():
+        with subtests.test(data):
+            check.result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
