@@ -14,7 +14,7 @@ from pinkslip.jobs.analysis import run_analysis
 from pinkslip.jobs.export import export_marts, refresh_report
 from pinkslip.jobs.incremental import IncrementalMarts
 from pinkslip.jobs.load import load_clean_table
-from pinkslip.jobs.merge import merge_corrections
+from pinkslip.jobs.merge import current_reports, merge_corrections
 from pinkslip.jobs.publish import publish_views
 from pinkslip.operators.analysis import stack_reports
 from pinkslip.operators.measures import Filters
@@ -45,7 +45,7 @@ _STREAMS = {
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered CSV files for analysis, replace the stored table and verify the load."""
-    load_clean_table(spark, args.input, args.table, args.location, args.extra_column)
+    load_clean_table(spark, args.input, args.table, args.folder, args.extra_column)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -55,13 +55,13 @@ def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Define the five views over the stored table in the catalog."""
-    catalog.attach_table(spark, args.table, args.location)
+    catalog.attach_table(spark, args.table, args.folder)
     return publish_views(spark, args.table)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement with named parameters against the stored table and its views."""
-    catalog.attach_table(spark, args.table, args.location)
+    catalog.attach_table(spark, args.table, args.folder)
     catalog.register_views(spark, args.table, temporary=True)
     return catalog.run_sql(spark, args.statement, {name: _json_or_text(value) for name, value in args.param})
 
@@ -84,9 +84,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return marts.yearly_trend()
 
 
-def _merge(spark: SparkSession, args: Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a batch of the editors' changes into the stored table of current reports."""
     merge_corrections(spark.read.schema(schemas.FEED).parquet(args.changes), args.store)
+    return current_reports(spark, args.store)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,7 +133,7 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL with :name parameters"},
     "stream": {"choices": _STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the list command shows"},
-    "--location": {"help": "the folder of the table's files, by default in the warehouse"},
+    "--folder": {"help": "the folder that holds the table, by default in the warehouse"},
     "--extra-column": _repeatable("a further CSV column to carry along as text"),
     "--param": _repeatable("a parameter, as JSON or else as text", type=_assignment, metavar="NAME=VALUE"),
     "--industry": _repeatable("an industry to pick"),
@@ -147,14 +148,14 @@ _ARGUMENTS = {
 
 _RESULT = ("--rows", "--save")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "load": (_load, ("input", "table", "--location", "--extra-column")),
+    "load": (_load, ("input", "table", "--folder", "--extra-column")),
     "analyse": (_analyse, ("input", "output", "table", "--extra-column", *_RESULT)),
-    "publish": (_publish, ("table", "--location", *_RESULT)),
-    "sql": (_sql, ("table", "statement", "--param", "--location", *_RESULT)),
+    "publish": (_publish, ("table", "--folder", *_RESULT)),
+    "sql": (_sql, ("table", "statement", "--param", "--folder", *_RESULT)),
     "export": (_export, ("input", "output")),
     "report": (_report, ("marts", "--industry", "--year", "--country", *_RESULT)),
     "refresh": (_refresh, ("input", "store", "--received-before", *_RESULT)),
-    "merge": (_merge, ("changes", "store")),
+    "merge": (_merge, ("changes", "store", *_RESULT)),
     "stream": (_stream, ("stream", "data_dir", "store", "--every", *_RESULT)),
     "query": (_query, ("query", "data_dir", *_RESULT)),
 }

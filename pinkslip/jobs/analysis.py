@@ -29,26 +29,29 @@ class AnalysisResult:
 
 
 def run_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, table: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    table: str = "layoffs",
+    extra_columns: Sequence[str] = (),
 ) -> AnalysisResult:
     """Take a delivery all the way to the answers behind the charts.
 
     ``output_folder`` receives the files of ``table`` in ``clean``, the malformed records in ``rejects``, and
     a Parquet table per result under ``profile``, ``audit`` and ``reports``. All replace earlier output.
     """
-    with intake(spark, input_folder, f"{output_folder}/rejects", extra_columns) as source:
+    with intake(spark, input_folder, output_folder, extra_columns) as source:
         profile = _deliver(_raw_profile(source.raw), f"{output_folder}/profile")
-        load = store_clean_table(source, table, f"{output_folder}/clean")
+        load = store_clean_table(source, table, output_folder)
     clean = read_table(spark, table)
     audit = _deliver(_final_audit(clean, load), f"{output_folder}/audit")
     reports = _deliver(standard_reports(clean), f"{output_folder}/reports")
     return AnalysisResult(load, profile, audit, reports)
 
 
-def audit_missing_metrics(raw: DataFrame, examples_folder: str) -> DataFrame:
+def audit_missing_metrics(raw: DataFrame, output_folder: str) -> DataFrame:
     """Count the rows that have neither figure, and store ten of them for someone to look at."""
-    profiling.all_null_examples(raw).write.parquet(examples_folder, mode="overwrite")
-    log.info("examples of rows without figures are in %s", examples_folder)
+    _deliver({"missing_metrics_examples": profiling.all_null_examples(raw)}, output_folder)
     return profiling.all_null_audit(raw)
 
 
@@ -80,6 +83,7 @@ def _final_audit(clean: DataFrame, load: LoadReport) -> dict[str, DataFrame]:
 def _deliver(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     def write(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+        log.info("delivered %s/%s", folder, name)
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     return for_each_table(tables, write)

@@ -32,7 +32,7 @@ def export_marts(spark: SparkSession, input_folder: str, output_folder: str) ->
     Each mart gets a folder of its name in ``output_folder``, and the malformed records go to ``rejects``.
     """
     with (
-        intake(spark, input_folder, f"{output_folder}/rejects") as source,
+        intake(spark, input_folder, output_folder) as source,
         cached(mart_fact(clean_for_reporting(source.raw))) as reported,
     ):
         # Counting also fills the cache, before six writers ask for it at the same time.

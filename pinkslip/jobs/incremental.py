@@ -12,7 +12,7 @@ from pinkslip.operators.cleaning import clean_for_reporting
 from pinkslip.operators.marts import finish_yearly_trend
 from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.counting import RowCounter
-from pinkslip.scaling.joins import join_lookup
+from pinkslip.scaling.joins import narrow_if_cheap
 from pinkslip.scaling.reuse import cached
 from pinkslip.sources.batches import BatchTable, SnapshotTable
 from pinkslip.sources.deliveries import accepted, open_new_files, parse_records, rejected
@@ -30,6 +30,7 @@ class IncrementalMarts:
     Each run is one numbered load that adds a batch to every table. The mart is written last, and a load
     counts only once its mart is there. The next run after a stop therefore takes the same number and the
     same files again, and replaces whatever the stopped one left. Only one run may be active at a time.
+    A file is known by its id or path, so it must not change once it has been delivered.
 
     Distinct counts cannot be added up, so the companies and countries already counted for each year are kept
     as well. With them the mart is updated without reading earlier facts.
@@ -80,9 +81,11 @@ class IncrementalMarts:
 
     def _store_new_members(self, load: int) -> None:
         named = self._facts.read_batches([load]).unpivot("year", list(_DISTINCT_COUNTS), "kind", "name")
-        with cached(named.where(F.col("name").isNotNull()).distinct()) as members:
-            known = join_lookup(self._members.read(before=load), members, _MEMBERS.names, "semi")
-            self._members.write(members.join(known, _MEMBERS.names, "anti"), load)
+        members = named.where(F.col("name").isNotNull())
+        known = narrow_if_cheap(self._members.read(before=load), members).withColumn("is_known", F.lit(True))
+        # Spark would run an anti-join ahead of any deduplication, with all events of a company in one task.
+        is_new = (F.count("is_known") == 0).alias("is_new")
+        self._members.write(stack(members, known).groupBy(*_MEMBERS.names).agg(is_new).where("is_new"), load)
 
     def _updated_mart(self, load: int) -> DataFrame:
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_COUNTS.items())

@@ -25,12 +25,13 @@ class Intake:
 
 @contextmanager
 def intake(
-    spark: SparkSession, input_folder: str, rejects_folder: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession, input_folder: str, output_folder: str, extra_columns: Sequence[str] = ()
 ) -> Iterator[Intake]:
     """Read a delivery and keep its events cached for the length of a block.
 
-    The malformed records are written to ``rejects_folder`` as Parquet, in place of those of the last run.
+    The malformed records go to ``rejects`` in the output folder, in place of those of the last run.
     """
+    rejects_folder = f"{output_folder}/rejects"
     with cached(parse_records(open_delivery(spark, input_folder), extra_columns)) as parsed:
         records, rejects = RowCounter(), RowCounter()
         rejects.watch(rejected(records.watch(parsed))).write.parquet(rejects_folder, mode="overwrite")

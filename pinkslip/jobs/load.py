@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pinkslip.jobs.intake import Intake, intake
 from pinkslip.operators.cleaning import drop_duplicate_rows, tidy_for_analysis
 from pinkslip.scaling.counting import RowCounter
-from pinkslip.sources.catalog import default_location, save_table
+from pinkslip.sources.catalog import save_table, table_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,11 @@ class LoadReport:
         ]
 
 
-def store_clean_table(source: Intake, table: str, location: str | None = None) -> LoadReport:
+def store_clean_table(source: Intake, table: str, folder: str | None = None) -> LoadReport:
     """Clean raw events for analysis and replace the stored table. A wrong stored count is only a warning."""
     distinct, clean = RowCounter(), RowCounter()
     unrepeated = distinct.watch(drop_duplicate_rows(source.raw))
-    save_table(clean.watch(tidy_for_analysis(unrepeated)), table, location)
+    save_table(clean.watch(tidy_for_analysis(unrepeated)), table, folder)
     stored_rows = source.raw.sparkSession.table(table).count()
 
     report = LoadReport(source.rejected_records, source.raw_rows, distinct.count, clean.count, stored_rows)
@@ -60,14 +60,13 @@ def load_clean_table(
     spark: SparkSession,
     input_folder: str,
     table: str,
-    location: str | None = None,
+    folder: str | None = None,
     extra_columns: Sequence[str] = (),
 ) -> LoadReport:
     """Replace ``table`` with the delivery in ``input_folder``, cleaned for analysis.
 
-    The table's files go to ``location``, by default in the warehouse folder, and the malformed records to a
-    folder beside it whose name ends in ``_rejects``.
+    ``folder``, by default in the warehouse, receives the table's files in ``clean`` and the malformed records
+    in ``rejects``.
     """
-    location = (location or default_location(spark, table)).rstrip("/")
-    with intake(spark, input_folder, f"{location}_rejects", extra_columns) as source:
-        return store_clean_table(source, table, location)
+    with intake(spark, input_folder, table_folder(spark, table, folder), extra_columns) as source:
+        return store_clean_table(source, table, folder)

@@ -89,4 +89,6 @@ def estimate_missing_headcount(raw: DataFrame, cutoff: datetime) -> DataFrame:
         fits = fits_broadcast(offsets)
         fitted, scored = (_add_offsets(rows, offsets, group, fits) for rows in (fitted, scored))
 
-    return scored.select(*raw.columns, clamp(F.exp("expected"), smallest, largest).alias("estimate"))
+    # Rounding hides the last digits, which depend on the order in which the sums were taken.
+    estimate = clamp(F.exp(F.rint(F.col("expected") * 1e6) / 1e6), smallest, largest)
+    return scored.select(*raw.columns, estimate.alias("estimate"))

@@ -11,6 +11,11 @@ from pinkslip.scaling.reuse import checkpointed
 _TRAITS = ("layoff_events", "avg_per_event")
 
 
+def _deviation(value: Column) -> Column:
+    """The standard deviation, which for a constant is exactly 0 and not some rounding error."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+
+
 def cluster_companies(reported: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each named company's number of events, their mean size and its k-means ``segment``.
 
@@ -24,7 +29,7 @@ def cluster_companies(reported: DataFrame, segments: int = 4, seed: int = 0) ->
         )
     )
     logs = [F.log(trait) for trait in _TRAITS]
-    moments = companies.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    moments = companies.agg(*(F.array(F.avg(value), _deviation(value)) for value in logs)).first()
     if not any(deviation for _, deviation in moments):
         return companies.withColumn("segment", F.lit(0))
 

@@ -44,6 +44,15 @@ def join_lookup(
     return _salted_join(rows, lookup, on, how)
 
 
+def narrow_if_cheap(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys if those fit a broadcast, and otherwise all rows.
+
+    It goes ahead of a shuffle that would drop the other rows anyway, and spares it most of its input when a
+    small batch meets a large stored table.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinkslip.scaling.joins import fits_broadcast
+from pinkslip.scaling.joins import narrow_if_cheap
 from pinkslip.sources import filesystem
 
 _MARKER = "_BATCH_"
@@ -121,11 +121,11 @@ class UpsertTable:
         """Each ``new`` row that would take effect as batch ``number``, beside the ``old`` row of its key.
 
         Offered and stored rows meet in an aggregation, so a key that is offered very often is no burden on
-        any one task. If the offered keys fit a broadcast, only their stored rows are shuffled.
+        any one task.
         """
-        stored, keys = self._stored(number), offered.select(self._key)
-        if number > 0 and fits_broadcast(keys):
-            stored = stored.join(F.broadcast(keys), self._key, "semi")
+        stored = self._stored(number)
+        if number > 0:
+            stored = narrow_if_cheap(stored, offered.select(self._key))
         pairs = (
             offered.withColumn("_offered", F.lit(True))
             .unionByName(stored.withColumn("_offered", F.lit(False)))

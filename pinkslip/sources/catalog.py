@@ -11,24 +11,31 @@ from pinkslip.sources import filesystem
 # The stored table has this one column more than the clean rows, so that a slice reads only its own years.
 PARTITION_COLUMN = "year"
 
+# The start and length of each strftime field in the text 'yyyy-MM-dd HH:mm:ss'.
+_STRFTIME_FIELDS = {"%Y": (1, 4), "%m": (6, 2), "%d": (9, 2), "%H": (12, 2), "%M": (15, 2), "%S": (18, 2)}
+
 
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def default_location(spark: SparkSession, table: str) -> str:
-    """The folder for a table's files unless the caller names one."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+def table_folder(spark: SparkSession, table: str, folder: str | None = None) -> str:
+    """The folder for all that belongs to a table: the one given, or else one in the warehouse."""
+    return filesystem.absolute(spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}")
+
 
+def _location(spark: SparkSession, table: str, folder: str | None) -> str:
+    """The table's files get a subfolder of their own, because a load replaces everything in it."""
+    return f"{table_folder(spark, table, folder)}/clean"
 
-def save_table(clean: DataFrame, table: str, location: str | None = None) -> None:
+
+def save_table(clean: DataFrame, table: str, folder: str | None = None) -> None:
     """Store clean events as a catalog table, replacing whatever it held.
 
-    The location is always spelled out. Spark refuses to create a managed table on the files that a stopped
-    run has left behind, but it overwrites those of an external one.
+    The table is an external one. Spark would refuse to create a managed table on the files that a stopped
+    run has left behind.
     """
-    spark = clean.sparkSession
-    path = filesystem.absolute(spark, location or default_location(spark, table))
+    path = _location(clean.sparkSession, table, folder)
     writer = clean.withColumn(PARTITION_COLUMN, F.year("date")).write.partitionBy(PARTITION_COLUMN)
     writer.options(path=path, partitionOverwriteMode="static").saveAsTable(table, "parquet", "overwrite")
 
@@ -38,11 +45,10 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop(PARTITION_COLUMN)
 
 
-def attach_table(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Enter stored files into the catalog if it does not know the table, as when it is not a lasting one."""
+def attach_table(spark: SparkSession, table: str, folder: str | None = None) -> None:
+    """Enter a saved table into a catalog that does not know it, such as that of a new local session."""
     if not spark.catalog.tableExists(table):
-        path = filesystem.absolute(spark, location or default_location(spark, table))
-        spark.catalog.createTable(table, path, "parquet")
+        spark.catalog.createTable(table, _location(spark, table, folder), "parquet")
         spark.catalog.recoverPartitions(table)
 
 
@@ -59,15 +65,27 @@ def register_views(spark: SparkSession, table: str, temporary: bool = False) ->
 
     The views hold no data. They are kept in the table's database, or in this session if ``temporary``.
     """
-    *database, _ = table_name = table.split(".")
-    home = [] if temporary else database or [spark.catalog.currentDatabase()]
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    table_name = table.split(".")
+    database = table_name[:-1] or [spark.catalog.currentDatabase()]
+    home, kind = ([], "TEMPORARY VIEW") if temporary else (database, "VIEW")
     definitions = view_definitions(_quoted(*table_name), spark.table(table).columns, _quoted(*home, FACT_VIEW))
     for name, definition in definitions.items():
         spark.sql(f"CREATE OR REPLACE {kind} {_quoted(*home, name)} AS {definition}")
     return [".".join([*home, name]) for name in definitions]
 
 
+def _register_strftime(spark: SparkSession) -> None:
+    text = "pattern"
+    for field, (start, length) in _STRFTIME_FIELDS.items():
+        text = f"replace({text}, '{field}', substr(string(moment), {start}, {length}))"
+    spark.sql(f"CREATE TEMPORARY FUNCTION strftime(pattern STRING, moment TIMESTAMP_NTZ) RETURN {text}")
+
+
 def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a statement with ``:name`` parameters. The values are bound as data and never become SQL text."""
+    """Run a statement with ``:name`` parameters. The values are bound as data and never become SQL text.
+
+    Statements that analysts bring from other databases may go on using ``strftime('%Y-%m', date)``.
+    """
+    if "strftime" in statement.lower() and not spark.catalog.functionExists("strftime"):
+        _register_strftime(spark)
     return spark.sql(statement, args=dict(parameters or {}))

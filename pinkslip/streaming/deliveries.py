@@ -11,8 +11,6 @@ from pinkslip.sources.deliveries import Delivery, accepted, parse_records, rejec
 from pinkslip.sources.tables import DELIVERED_FILES
 from pinkslip.streaming.live_table import LiveTable
 
-_FACTS = schemas.layout(schemas.RECORDS["record_id"], *schemas.MART_FACT)
-
 
 class LiveDeliveredFacts(LiveTable):
     """The fact mart with each row's ``record_id``, and the malformed records beside it.
@@ -22,20 +20,19 @@ class LiveDeliveredFacts(LiveTable):
     and a micro-batch is stored once.
     """
 
+    schema = schemas.layout(schemas.RECORDS["record_id"], *schemas.MART_FACT)
+    stored_as = BatchTable
+
     def __init__(self, spark: SparkSession, folder: str, data_dir: str) -> None:
         super().__init__(spark, folder)
         self._data_dir = data_dir
-        self._facts = BatchTable(spark, f"{folder}/facts", _FACTS)
         self._rejects = BatchTable(spark, f"{folder}/rejects", schemas.REJECTS)
 
     def store(self, batch: DataFrame, number: int) -> None:
         files = DELIVERED_FILES.read(self.spark, self._data_dir)
         with cached(parse_records(Delivery(files, spread(batch, "record_id")))) as parsed:
             self._rejects.write(rejected(parsed), number)
-            self._facts.write(clean_for_reporting(accepted(parsed)), number)
-
-    def read(self) -> DataFrame:
-        return self._facts.read()
+            self.table.write(clean_for_reporting(accepted(parsed)), number)
 
     def rejects(self) -> DataFrame:
         """The records that were set aside, with the reason for each."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pinkslip import schemas
 from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators import marts
-from pinkslip.operators.cleaning import clean_for_reporting, tidy_for_analysis
+from pinkslip.operators.cleaning import clean_for_reporting, drop_all_null, tidy_for_analysis
 from pinkslip.operators.totals import roll_up, stack
 from pinkslip.scaling.reuse import cached
-from pinkslip.sources.batches import BatchTable, SnapshotTable, UpsertTable
+from pinkslip.sources.batches import BatchTable, UpsertTable
 from pinkslip.streaming.arrivals import batch_time, first_arrivals
 from pinkslip.streaming.live_table import LiveTable
 
@@ -17,39 +17,26 @@ from pinkslip.streaming.live_table import LiveTable
 class LiveCleanTable(LiveTable):
     """The output of the analysis flow. The state holds each distinct row that has a figure."""
 
+    schema = schemas.CLEAN_EVENTS
+    stored_as = BatchTable
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._table = BatchTable(spark, f"{folder}/clean", schemas.CLEAN_EVENTS)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tidy_for_analysis(first_arrivals(stream, schemas.EVENTS.names))
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._table.write(batch, number)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        return tidy_for_analysis(first_arrivals(drop_all_null(stream), schemas.EVENTS.names))
 
 
 class LiveRollingTrend(LiveTable):
     """The monthly mart. The state holds one total per month, from which the mart is derived anew."""
 
+    schema = schemas.MART_ROLLING_TREND
+    order = ("year_month",)
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._mart = SnapshotTable(spark, f"{folder}/mart", schemas.MART_ROLLING_TREND)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return marts.monthly_totals(clean_for_reporting(stream))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._mart.write(marts.finish_rolling_trend(batch), number)
-
-    def read(self) -> DataFrame:
-        return self._mart.read().orderBy("year_month")
+        self.table.write(marts.finish_rolling_trend(batch), number)
 
 
 class LiveCountrySummary(LiveTable):
@@ -59,12 +46,10 @@ class LiveCountrySummary(LiveTable):
     companies that are new, and those are added to the mart before it.
     """
 
+    schema = schemas.MART_COUNTRY_SUMMARY
+    order = ("rank",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._mart = SnapshotTable(spark, f"{folder}/mart", schemas.MART_COUNTRY_SUMMARY)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Keyed by the batch, the sums are new each time. Keyed by its name, a company is new only once.
         entries = one_row_each(
@@ -82,12 +67,9 @@ class LiveCountrySummary(LiveTable):
 
     def store(self, batch: DataFrame, number: int) -> None:
         added = batch.withColumn("companies", F.col("company").isNotNull().cast("long"))
-        parts = stack(self._mart.read(before=number), added)
+        parts = stack(self.table.read(before=number), added)
         totals = roll_up(parts, ["country"], F.sum("companies").alias("companies"))
-        self._mart.write(marts.finish_country_summary(totals), number)
-
-    def read(self) -> DataFrame:
-        return self._mart.read().orderBy("rank")
+        self.table.write(marts.finish_country_summary(totals), number)
 
 
 class LiveCompanyRankings(LiveTable):
@@ -98,11 +80,12 @@ class LiveCompanyRankings(LiveTable):
     the profiles are also stored, and are then all ranked.
     """
 
+    schema = schemas.MART_COMPANY_RANKINGS
+    order = ("rank",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._mart = SnapshotTable(spark, f"{folder}/mart", schemas.MART_COMPANY_RANKINGS)
         self._profiles = UpsertTable(
             spark, f"{folder}/profiles", schemas.COMPANY_PROFILES, key="company", version=["layoff_events"]
         )
@@ -113,15 +96,13 @@ class LiveCompanyRankings(LiveTable):
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as changed:
             self._profiles.write(changed, number)
-            self._mart.write(marts.finish_company_rankings(self._contenders(changed, number)), number)
+            self.table.write(marts.finish_company_rankings(self._contenders(changed, number)), number)
 
     def _contenders(self, changed: DataFrame, number: int) -> DataFrame:
-        leaders = self._mart.read(before=number).select(*changed.columns)
+        """The profiles among which the new leaders are. Both broadcasts hold only former leaders."""
+        leaders = self.table.read(before=number).select(*changed.columns)
         former_totals = leaders.select("company", F.col("total_laid_off").alias("former_total"))
         changed_leaders = changed.join(F.broadcast(former_totals), "company")
         if not changed_leaders.where(F.col("total_laid_off") < F.col("former_total")).isEmpty():
             return self._profiles.read()
         return changed.unionByName(leaders.join(F.broadcast(changed_leaders), "company", "anti"))
-
-    def read(self) -> DataFrame:
-        return self._mart.read().orderBy("rank")

@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinkslip import schemas
 from pinkslip.functions.dates import parse_date
 from pinkslip.jobs.merge import report_table
 from pinkslip.operators.cleaning import all_null
 from pinkslip.operators.corrections import total_adjustments
 from pinkslip.operators.totals import roll_up
 from pinkslip.scaling.reuse import cached
-from pinkslip.schemas import DAY, INT, LONG, TEXT
-from pinkslip.sources.batches import SnapshotTable
+from pinkslip.schemas import DAY, INT, LONG, TEXT, layout
 from pinkslip.streaming.arrivals import first_arrivals
 from pinkslip.streaming.live_table import LiveTable
 
-_TOTALS = schemas.layout(industry=TEXT, year=INT, layoff_events=LONG, total_laid_off=LONG)
-_DAILY_COUNTS = schemas.layout(
-    change_day=DAY, changes=LONG, retractions=LONG, no_figures=LONG, undated=LONG, no_company=LONG
-)
-
 
 class LiveCorrectedTotals(LiveTable):
     """Events and layoffs per industry and year over the reports as they now stand.
@@ -28,19 +21,17 @@ class LiveCorrectedTotals(LiveTable):
     again, but adjusted by what the batch took out and put in.
     """
 
+    schema = layout(industry=TEXT, year=INT, layoff_events=LONG, total_laid_off=LONG)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._reports = report_table(spark, f"{folder}/reports")
-        self._totals = SnapshotTable(spark, f"{folder}/totals", _TOTALS)
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(self._reports.replacements(batch, number)) as replacements:
             self._reports.write(replacements.select("new.*"), number)
-            parts = self._totals.read(before=number).unionByName(total_adjustments(replacements))
-            self._totals.write(roll_up(parts, ["industry", "year"]).where(F.col("layoff_events") > 0), number)
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
+            parts = self.table.read(before=number).unionByName(total_adjustments(replacements))
+            self.table.write(roll_up(parts, ["industry", "year"]).where(F.col("layoff_events") > 0), number)
 
 
 class LiveFeedMonitor(LiveTable):
@@ -49,12 +40,10 @@ class LiveFeedMonitor(LiveTable):
     The state holds each ``change_id``, so a change counts once however often it arrives.
     """
 
+    schema = layout(change_day=DAY, changes=LONG, retractions=LONG, no_figures=LONG, undated=LONG, no_company=LONG)
+    order = ("change_day",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._days = SnapshotTable(spark, f"{folder}/days", _DAILY_COUNTS)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         entered = ~F.col("retracted")
         traits = {
@@ -70,9 +59,6 @@ class LiveFeedMonitor(LiveTable):
         return first_arrivals(stream, ["change_id"], day, *counts)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        day, *counts = _DAILY_COUNTS.names
-        parts = self._days.read(before=number).unionByName(batch.drop("change_id"))
-        self._days.write(parts.groupBy(day).agg(*(F.sum(name).alias(name) for name in counts)), number)
-
-    def read(self) -> DataFrame:
-        return self._days.read().orderBy("change_day")
+        day, *counts = self.schema.names
+        parts = self.table.read(before=number).unionByName(batch.drop("change_id"))
+        self.table.write(parts.groupBy(day).agg(*(F.sum(name).alias(name) for name in counts)), number)

@@ -1,11 +1,14 @@
 """What all streamed tables share: their folder, their checkpoint and the way they are started."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from pinkslip.sources.batches import BatchTable, SnapshotTable
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
@@ -39,30 +42,38 @@ def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
-class LiveTable(ABC):
+class LiveTable:
     """A table in ``folder`` that follows a stream.
 
     The stream's checkpoint lies in the same folder, so starting on that folder again resumes it. Spark then
     replays the micro-batch that was under way, under the same number, and :meth:`store` replaces it.
+
+    A subclass names the table's ``schema`` and the ``order`` in which it is read, and says through
+    ``stored_as`` whether a micro-batch gives a whole new version of it or adds rows.
     """
 
-    output_mode = "append"
+    schema: ClassVar[StructType]
+    order: ClassVar[tuple[str, ...]] = ()
+    stored_as: ClassVar[type[BatchTable]] = SnapshotTable
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.table = self.stored_as(spark, f"{folder}/table", self.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, including any that keeps state."""
         return stream
 
-    @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
         """Bring the table up to date with a micro-batch of :meth:`prepare`. Doing so twice changes nothing."""
+        self.table.write(batch, number)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last complete micro-batch."""
+        rows = self.table.read()
+        return rows.orderBy(*self.order) if self.order else rows
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or without one until all is read."""

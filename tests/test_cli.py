@@ -3,7 +3,6 @@
 import pytest
 
 from pinkslip.cli import main
-from pinkslip.jobs.merge import current_reports
 from pinkslip.plans.index import QUERIES
 from pinkslip.sources.tables import CHANGE_FEED
 from tests.support import assert_matches_sql, tuples
@@ -34,11 +33,11 @@ def test_list_describes_every_query(capsys):
 
 
 def test_sql_finds_a_loaded_table_even_without_a_lasting_catalog(spark, run, csv_file, tmp_path):
-    location = ["--location", str(tmp_path / "clean")]
-    main(["load", csv_file, "typed_in", "--extra-column", "desk", *location])
+    folder = ["--folder", str(tmp_path)]
+    main(["load", csv_file, "typed_in", "--extra-column", "desk", *folder])
     spark.sql("DROP TABLE typed_in")
     statement = "SELECT desk FROM typed_in JOIN v_country_summary USING (country) WHERE year = :y OR country = :c"
-    assert tuples(run("sql", "typed_in", statement, "--param", "y=2023", "--param", "c=O'Land", *location)) == [("b",)]
+    assert tuples(run("sql", "typed_in", statement, "--param", "y=2023", "--param", "c=O'Land", *folder)) == [("b",)]
     assert run("publish", "typed_in").count() == 5
 
 
@@ -52,9 +51,9 @@ def test_analyse_and_refresh(run, csv_file, tmp_path):
     assert tuples(run("refresh", csv_file, str(tmp_path / "store")), "year") == [(2022,), (2023,)]
 
 
-def test_merge_and_stream(spark, run, small_data, tmp_path):
-    main(["merge", CHANGE_FEED.path(small_data), str(tmp_path / "reports")])
-    assert_matches_sql(current_reports(spark, str(tmp_path / "reports")), "merge_corrections", small_data)
+def test_merge_and_stream(run, small_data, tmp_path):
+    merged = run("merge", CHANGE_FEED.path(small_data), str(tmp_path / "reports"))
+    assert_matches_sql(merged, "merge_corrections", small_data)
     streamed = run("stream", "delivered_facts", small_data, str(tmp_path / "facts"))
     assert_matches_sql(streamed, "stream_delivered_facts", small_data)
 

@@ -47,13 +47,18 @@ def other_inbox(tmp_path):
 def test_load_reports_each_step_and_replaces_the_table(spark, inbox, other_inbox):
     report = load.load_clean_table(spark, inbox, "loaded")
     assert report == load.LoadReport(rejected_records=1, raw_rows=5, distinct_rows=4, clean_rows=3, stored_rows=3)
-    rejects = spark.read.parquet(catalog.default_location(spark, "loaded") + "_rejects")
+    rejects = spark.read.parquet(catalog.table_folder(spark, "loaded") + "/rejects")
     assert values(rejects, "record_text") == ['Co"ra,India,2023-01-02,5']
 
     load.load_clean_table(spark, other_inbox, "loaded")
     assert values(catalog.read_table(spark, "loaded"), "company") == ["Fern"]
 
 
+def test_load_leaves_other_files_in_its_folder_alone(spark, inbox, tmp_path):
+    load.load_clean_table(spark, inbox, "beside_its_input", str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"inbox", "clean", "rejects"}
+
+
 def test_load_overwrites_the_files_that_a_stopped_run_left(spark, inbox, other_inbox):
     load.load_clean_table(spark, inbox, "interrupted")
     spark.sql("DROP TABLE interrupted")
@@ -61,8 +66,8 @@ def test_load_overwrites_the_files_that_a_stopped_run_left(spark, inbox, other_i
 
 
 def test_a_wrong_stored_count_is_a_warning(spark, inbox, monkeypatch, caplog):
-    def save_twice(clean, table, location):
-        catalog.save_table(clean, table, location)
+    def save_twice(clean, table, folder):
+        catalog.save_table(clean, table, folder)
         spark.table(table).write.insertInto(table)
 
     monkeypatch.setattr(load, "save_table", save_twice)
@@ -84,6 +89,16 @@ def test_published_views_serve_other_sessions_and_follow_the_table(spark, inbox,
     assert tuples(catalog.run_sql(spark, statement, {"country": "x' OR 'a'='a", "top_n": 5})) == []
 
 
+def test_statements_may_use_strftime(spark, inbox):
+    load.load_clean_table(spark, inbox, "formatted")
+    statement = """
+        SELECT strftime('%Y-%m', date) AS month, max(strftime('%d %H:%M:%S', date)) FROM formatted
+        WHERE CAST(strftime('%Y', date) AS INTEGER) = :year GROUP BY strftime('%Y-%m', date) ORDER BY month;
+    """
+    for year, row in {2022: ("2022-05", "01 00:00:00"), 2023: ("2023-01", "02 00:00:00")}.items():
+        assert tuples(catalog.run_sql(spark, statement, {"year": year})) == [row]
+
+
 def test_analysis_delivers_profile_audit_and_reports(spark, inbox, tmp_path):
     result = run_analysis(spark, inbox, str(tmp_path / "out"), "analysed")
     assert tuples(result.profile["missing_metrics"]) == [(5, 1, 20)]
@@ -97,7 +112,7 @@ def test_analysis_delivers_profile_audit_and_reports(spark, inbox, tmp_path):
 
 def test_the_audit_of_missing_figures_stores_examples(spark, example, tmp_path):
     audit_missing_metrics(example, str(tmp_path))
-    assert values(spark.read.parquet(str(tmp_path)), "company") == ["Fern"]
+    assert values(spark.read.parquet(str(tmp_path / "missing_metrics_examples")), "company") == ["Fern"]
 
 
 def test_a_stopped_export_is_not_reported_on_and_a_rerun_replaces_it(spark, inbox, other_inbox, tmp_path):

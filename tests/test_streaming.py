@@ -24,15 +24,15 @@ from tests.support import (
     write_table,
 )
 
-# Each table with its input, the query that it has to equal, and the folder that it writes last.
+# Each table with its input and the query that it has to equal.
 STREAMS = [
-    (LiveCleanTable, RAW_EVENTS, "stream_clean_table", "clean"),
-    (LiveRollingTrend, RAW_EVENTS, "stream_rolling_trend", "mart"),
-    (LiveCountrySummary, RAW_EVENTS, "stream_country_summary", "mart"),
-    (LiveCompanyRankings, RAW_EVENTS, "stream_company_rankings", "mart"),
-    (LiveDeliveredFacts, DELIVERED_RECORDS, "stream_delivered_facts", "facts"),
-    (LiveCorrectedTotals, CHANGE_FEED, "stream_corrected_totals", "totals"),
-    (LiveFeedMonitor, CHANGE_FEED, "stream_feed_monitor", "days"),
+    (LiveCleanTable, RAW_EVENTS, "stream_clean_table"),
+    (LiveRollingTrend, RAW_EVENTS, "stream_rolling_trend"),
+    (LiveCountrySummary, RAW_EVENTS, "stream_country_summary"),
+    (LiveCompanyRankings, RAW_EVENTS, "stream_company_rankings"),
+    (LiveDeliveredFacts, DELIVERED_RECORDS, "stream_delivered_facts"),
+    (LiveCorrectedTotals, CHANGE_FEED, "stream_corrected_totals"),
+    (LiveFeedMonitor, CHANGE_FEED, "stream_feed_monitor"),
 ]
 
 
@@ -42,8 +42,8 @@ def few_state_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize(("kind", "source", "query", "last_folder"), STREAMS, ids=[case[2] for case in STREAMS])
-def test_crashes_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, kind, source, query, last_folder):
+@pytest.mark.parametrize(("kind", "source", "query"), STREAMS, ids=[case[2] for case in STREAMS])
+def test_crashes_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, kind, source, query):
     rows = read_table(awkward_data, source)
     random.Random(0).shuffle(rows)
     headers = [awkward_data] if kind is LiveDeliveredFacts else []
@@ -56,7 +56,7 @@ def test_crashes_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, kin
     before_crash = tuples(catch_up_file_by_file())
 
     write_table(tmp_path, source, rows[1::4])
-    with stopping_before_commit(last_folder), pytest.raises(StreamingQueryException):
+    with stopping_before_commit("table"), pytest.raises(StreamingQueryException):
         catch_up_file_by_file()
     assert_same_rows(kind(spark, str(tmp_path / "store"), *headers).read(), before_crash)
 
