@@ -29,6 +29,8 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets Spark merge the small partitions of what a job caches, so that small input gives few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Each streamed table with the input that it follows.

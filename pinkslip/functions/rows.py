@@ -1,4 +1,4 @@
-"""Building nested values and several output rows from one input row."""
+"""Column references and structs, for making several rows out of one and picking one out of several."""
 
 from collections.abc import Iterable
 
@@ -19,3 +19,8 @@ def fields(**values: object) -> Column:
 def one_row_each(structs: Iterable[Column]) -> Column:
     """The generator that turns each of the structs into a row of its own."""
     return F.inline(F.array(*structs))
+
+
+def highest_scoring(value: Column, score: Column) -> Column:
+    """The aggregate that picks the value with the highest score. Unlike in ``max_by``, ties go to the smallest."""
+    return F.min(fields(handicap=-score, value=value))["value"]

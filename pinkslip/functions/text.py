@@ -20,7 +20,9 @@ def strip(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and all other scripts untouched."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Most text is plain ASCII, for which ``lower`` does the same several times faster.
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def column_name(heading: Column) -> Column:
@@ -29,8 +31,8 @@ def column_name(heading: Column) -> Column:
 
 
 def match_key(name: Column) -> Column:
-    """What is left of a name without white space, ASCII punctuation and ASCII case."""
-    return ascii_lower(F.regexp_replace(name, r"[\p{IsWhite_Space}\p{Punct}]", ""))
+    """What is left of a name without white space, ASCII punctuation and ASCII case; null if nothing is."""
+    return F.nullif(F.regexp_replace(ascii_lower(name), r"[\p{IsWhite_Space}\p{Punct}]", ""), F.lit(""))
 
 
 def pattern_regex(pattern: Column) -> Column:

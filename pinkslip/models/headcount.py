@@ -40,9 +40,7 @@ def _inputs() -> list[Column]:
 
 def _with_groups(events: DataFrame) -> DataFrame:
     peer_group = F.concat_ws("/", strip(F.col("industry")), strip(F.col("stage")))
-    return events.withColumns(
-        {"peer_group": peer_group, "company_key": F.nullif(match_key(F.col("company")), F.lit(""))}
-    )
+    return events.withColumns({"peer_group": peer_group, "company_key": match_key(F.col("company"))})
 
 
 def _fit_regression(training: DataFrame, inputs: Sequence[Column]) -> Column:

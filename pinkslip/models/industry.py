@@ -1,8 +1,13 @@
 """Suggesting an industry for events that lack one, instead of reporting them as unknown.
 
-The model is a decision list. A company that has been seen keeps the industry that most of its events name.
-A new one is judged by the most telling word of its name, such as "Pay" or "Biolabs". Failing both, the
-commonest industry is suggested. The rules grow with the number of companies, so they stay distributed tables.
+The model is a decision list, in which the first rule that applies decides:
+
+1. A company that has been seen keeps the industry that most of its events name.
+2. A new company is judged by the most telling word of its name, such as "Pay" or "Biolabs".
+3. Otherwise the event is taken to be like most others of its city, country and funding stage.
+4. Failing that too, the commonest industry is suggested.
+
+The rules grow with the number of companies, so they stay distributed tables.
 """
 
 from collections.abc import Sequence
@@ -11,37 +16,51 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinkslip.functions.rows import fields
+from pinkslip.functions.rows import highest_scoring
 from pinkslip.functions.text import ascii_lower, match_key, strip
 from pinkslip.models.holdout import split_by_time
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed
 from pinkslip.schemas import UNKNOWN
 
+_SETTING = ["hq_city", "country", "stage"]
+
 # A rule's votes are weighed against this many imagined ones for other labels, so rare words count for less.
 _PRIOR_VOTES = 2
 
 
-def _company_key() -> Column:
-    return F.nullif(match_key(F.col("company")), F.lit("")).alias("company_key")
-
-
 def _each_word() -> Column:
     words = F.regexp_extract_all(ascii_lower(F.col("company")), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
     return F.explode(F.array_distinct(words)).alias("word")
 
 
-def _winner(score: Column) -> Column:
-    """The aggregate that picks the label with the highest score, ties to the first in code point order."""
-    return F.min(fields(handicap=-score, label=F.col("label")))["label"]
-
-
 def _rules(ballots: DataFrame, clue: Sequence[str]) -> DataFrame:
     """Per clue, the ``label`` with the most ``votes`` and the ``confidence`` in it."""
     votes = F.col("votes")
     tally = ballots.groupBy(*clue, "label").agg(F.sum(votes).alias("votes"))
-    confidence = F.max(votes) / (F.sum(votes) + _PRIOR_VOTES)
-    return tally.groupBy(*clue).agg(_winner(votes).alias("label"), confidence.alias("confidence"))
+    return tally.groupBy(*clue).agg(
+        highest_scoring(F.col("label"), votes).alias("label"),
+        (F.max(votes) / (F.sum(votes) + _PRIOR_VOTES)).alias("confidence"),
+    )
+
+
+def _suggestions_by_name(ballots: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``label`` for each of the names that the first two rules apply to."""
+    company_key = match_key(F.col("company")).alias("company_key")
+    by_spelling = ballots.groupBy("company", "label").agg(F.sum("votes").alias("votes"))
+    tally = checkpointed(by_spelling.select("*", company_key))
+    company_rules = checkpointed(_rules(tally, ["company_key"]))
+    judged = checkpointed(join_lookup(names.select("company", company_key), company_rules, ["company_key"], "left"))
+
+    # A word gets one vote per company, or a single large company would decide every word of its name.
+    word_ballots = tally.select("company_key", "label", _each_word(), F.lit(1).alias("votes")).distinct()
+    new_words = judged.where(F.col("label").isNull()).select("company", _each_word())
+    by_word = (
+        join_lookup(new_words, checkpointed(_rules(word_ballots, ["word"])), ["word"])
+        .groupBy("company")
+        .agg(highest_scoring(F.col("label"), F.col("confidence")).alias("label"))
+    )
+    return judged.where(F.col("label").isNotNull()).select("company", "label").unionByName(by_word)
 
 
 def predict_missing_industry(raw: DataFrame, cutoff: datetime) -> DataFrame:
@@ -51,23 +70,15 @@ def predict_missing_industry(raw: DataFrame, cutoff: datetime) -> DataFrame:
     """
     label = strip(F.col("industry"))
     known, asked = split_by_time(raw, ~label.isin("", UNKNOWN), cutoff)
-    spellings = known.groupBy("company", label.alias("label")).agg(F.count("*").alias("votes"))
-    ballots = checkpointed(spellings.select("*", _company_key()))
+    ballots = known.withColumns({"label": label, "votes": F.lit(1)})
+
+    by_name = _suggestions_by_name(ballots, asked.select("company").distinct()).toDF("company", "by_name")
+    by_setting = _rules(ballots, _SETTING).select(*_SETTING, F.col("label").alias("by_setting"))
     commonest = _rules(ballots, []).first().label
 
-    # A word gets one vote per company, or a single large company would decide every word of its name.
-    word_ballots = ballots.select("company_key", "label", _each_word(), F.lit(1).alias("votes"))
-    word_rules = checkpointed(_rules(word_ballots.distinct(), ["word"]))
-    company_rules = checkpointed(_rules(ballots, ["company_key"]))
-
-    names = asked.select("company").distinct()
-    by_company = join_lookup(names.select("company", _company_key()), company_rules, ["company_key"])
-    by_word = join_lookup(names.select("company", _each_word()), word_rules, ["word"])
-    suggestions = (
-        by_company.select("company", "label", F.lit(1.0).alias("confidence"))
-        .unionByName(by_word.drop("word"))
-        .groupBy("company")
-        .agg(_winner(F.col("confidence")).alias("suggestion"))
+    predicted = F.coalesce("by_name", "by_setting", F.lit(commonest)).alias("predicted_industry")
+    return (
+        asked.transform(join_lookup, checkpointed(by_name), ["company"], "left")
+        .transform(join_lookup, checkpointed(by_setting), _SETTING, "left")
+        .select(*raw.columns, predicted)
     )
-    predicted = F.coalesce("suggestion", F.lit(commonest)).alias("predicted_industry")
-    return join_lookup(asked, checkpointed(suggestions), ["company"], "left").select(*raw.columns, predicted)

@@ -8,7 +8,7 @@ other. A group is everything that chains of links connect.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinkslip.functions.rows import fields
+from pinkslip.functions.rows import highest_scoring
 from pinkslip.functions.text import match_key
 from pinkslip.operators.cleaning import require_not_null
 from pinkslip.operators.marts import TOP_COMPANIES, company_order
@@ -34,15 +34,22 @@ def resolve_company_names(raw: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
     keys = spellings.where(F.length("key") >= max(min_typo_length, 1)).select("key").distinct()
     components = connected_components(_typo_links(keys)).toDF("key", "component")
     # A name that is all punctuation has no key. It stands for itself, and so cannot equal any key.
-    group = F.coalesce("component", F.nullif("key", F.lit("")), company).alias("group")
+    group = F.coalesce("component", "key", company).alias("group")
     grouped = join_lookup(spellings, components, ["key"], "left").select("company", "spelling_rows", group)
 
     groups = grouped.groupBy("group").agg(
-        F.min(fields(rarity=-F.col("spelling_rows"), name=company))["name"].alias("canonical_company"),
-        F.count("*").alias("group_spellings"),
-        F.sum("spelling_rows").alias("group_rows"),
+        highest_scoring(company, F.col("spelling_rows")).alias("commonest"),
+        F.count("*").alias("spellings"),
+        F.sum("spelling_rows").alias("rows"),
+    )
+    # Most spellings are alone in their group and have nothing to look up.
+    return join_lookup(grouped, checkpointed(groups.where(F.col("spellings") > 1)), ["group"], "left").select(
+        "company",
+        "spelling_rows",
+        F.coalesce("commonest", company).alias("canonical_company"),
+        F.coalesce("spellings", F.lit(1)).alias("group_spellings"),
+        F.coalesce("rows", "spelling_rows").alias("group_rows"),
     )
-    return join_lookup(grouped, checkpointed(groups), ["group"]).drop("group")
 
 
 def _without_character(key: Column, place: Column) -> Column:
@@ -58,7 +65,8 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     that meet in such a way are tied to one of them, never to each other, so links grow linearly.
 
     Nearly all rests are unique. The large shuffle therefore carries only their hashes, and the text is
-    fetched and compared just for hashes that occur with more than one key.
+    fetched and compared just for hashes that occur with more than one key. Keys are distinct, so no more of
+    them can share a rest than there are characters to insert into it, however often a company occurs.
     """
     numbered = checkpointed(keys.withColumn("key_id", F.monotonically_increasing_id()))
     key, place = F.col("key"), F.col("place")

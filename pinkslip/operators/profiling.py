@@ -103,10 +103,11 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
         )
         for name, value in values.items()
     )
+    quartiles_per_column = _exact_quartiles(rows, values)
     return (
         rows.agg(F.array(*moments).alias("columns"))
         .select(F.inline("columns"))
-        .join(F.broadcast(_exact_quartiles(rows, values)), "column_name", "left")
+        .join(F.broadcast(quartiles_per_column), "column_name", "left")
         .select("column_name", "value_count", "mean", "stddev", "min", *QUARTILES, "max")
     )
 

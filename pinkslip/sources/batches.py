@@ -75,10 +75,10 @@ class SnapshotTable(BatchTable):
 
 
 class UpsertTable:
-    """A table with one row per key: of all that were written, the one with the greatest ``version`` columns.
+    """A table with one row per key, in which a row gives way to one with greater ``version`` columns.
 
-    A batch stores only the rows that it changes. Every ``compact_every`` batches they are folded into a new
-    base, so a read never combines more than that many rows of a key.
+    A batch stores only the rows that it changes. After every cycle of ``compact_every`` batches they are
+    folded into a new base, so the space taken and the rows per key stay bounded.
     """
 
     def __init__(
@@ -97,33 +97,21 @@ class UpsertTable:
         self._version = version
         self._compact_every = compact_every
 
-    def _stored(self, before: int) -> DataFrame:
-        """The rows in force before a batch and some older ones. Base ``n`` folds the first ``n`` cycles."""
-        cycles = self._base.numbers(before // self._compact_every + 1)[-1:]
-        folded = sum(cycles) * self._compact_every
-        unfolded = (number for number in self._changes.numbers(before) if number >= folded)
-        return self._base.read_batches(cycles).unionByName(self._changes.read_batches(unfolded))
-
-    def _newest(self, among: Column) -> Column:
-        """The aggregate that picks the row with the greatest version, of those that meet a condition."""
-        return F.max_by(F.struct(*self._columns), F.when(among, F.struct(*self._version)))
-
     def next_number(self) -> int:
         """The number for the next batch."""
         return self._changes.next_number()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The row in force for each key now, or before the latest batch."""
-        stored = self._stored(self.next_number() if before is None else before)
-        return stored.groupBy(self._key).agg(self._newest(F.lit(True)).alias("row")).select("row.*")
+    def read(self) -> DataFrame:
+        """The row in force for each key."""
+        return self._in_force(before=self.next_number())
 
     def replacements(self, offered: DataFrame, number: int) -> DataFrame:
         """Each ``new`` row that would take effect as batch ``number``, beside the ``old`` row of its key.
 
-        Offered and stored rows meet in an aggregation, so a key that is offered very often is no burden on
-        any one task.
+        Offered and stored rows meet in an aggregation, so a key that is offered very often burdens no task.
         """
-        stored = self._stored(number)
+        base, changes = self._base_and_changes(before=number)
+        stored = base.unionByName(changes)
         if number > 0:
             stored = narrow_if_cheap(stored, offered.select(self._key))
         pairs = (
@@ -137,8 +125,24 @@ class UpsertTable:
         return pairs.where(F.col("old").isNull() | (new > old)).select("new", "old")
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Store changed rows, at most one per key, as a batch. No number may be left out."""
-        cycles = number // self._compact_every
-        if cycles and cycles not in self._base.numbers():
-            self._base.write(self.read(before=cycles * self._compact_every), cycles)
+        """Store rows that are newer than those in force, one per key, as the next batch or the last again."""
+        finished_cycles = number // self._compact_every
+        if finished_cycles and finished_cycles not in self._base.numbers():
+            self._base.write(self._in_force(before=finished_cycles * self._compact_every), finished_cycles)
         self._changes.write(rows, number)
+
+    def _base_and_changes(self, before: int) -> tuple[DataFrame, DataFrame]:
+        """The latest base before a batch, and the changes since. Base ``n`` holds the first ``n`` cycles."""
+        base = self._base.numbers(before // self._compact_every + 1)[-1:]
+        first_unfolded = max(base, default=0) * self._compact_every
+        changes = (number for number in self._changes.numbers(before) if number >= first_unfolded)
+        return self._base.read_batches(base), self._changes.read_batches(changes)
+
+    def _in_force(self, before: int) -> DataFrame:
+        base, changes = self._base_and_changes(before)
+        changed = changes.groupBy(self._key).agg(self._newest(F.lit(True)).alias("row")).select("row.*")
+        return changed.unionByName(base.join(changes, self._key, "anti"))
+
+    def _newest(self, among: Column) -> Column:
+        """The aggregate that picks the row with the greatest version, of those that meet a condition."""
+        return F.max_by(F.struct(*self._columns), F.when(among, F.struct(*self._version)))

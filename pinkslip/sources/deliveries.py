@@ -25,6 +25,9 @@ from pinkslip.sources.tables import DELIVERED_FILES, DELIVERED_RECORDS
 
 _VERDICT = ("reject_reason", "record_text", "junk_numbers")
 
+# The columns that reading or a later step creates.
+_RESERVED_NAMES = {*_VERDICT, *schemas.RECORDS.names, *schemas.EVENTS.names, *schemas.MART_FACT.names}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -111,10 +114,13 @@ def parse_records(delivery: Delivery, extra_columns: Sequence[str] = ()) -> Data
 
     Columns are found by their normalized heading, in any order; of equal headings the first counts. Absent
     columns, missing-value tokens and junk numbers give null. Headings outside the event schema are ignored,
-    unless they are listed in ``extra_columns`` to be carried along as text.
+    unless their normalized names are listed in ``extra_columns``, to be carried along as text.
 
     A malformed record never fails the job. It gets a ``reject_reason`` and keeps its ``record_text``.
     """
+    taken = _RESERVED_NAMES.intersection(extra_columns)
+    if taken:
+        raise ValueError(f"extra columns cannot be named {', '.join(sorted(taken))}")
     columns = [*schemas.EVENTS.names, *extra_columns]
     numbers = {name: parse_number(F.col(name)) for name in schemas.NUMBERS}
     filled_numbers = sum(F.col(name).isNotNull().cast("int") for name in schemas.NUMBERS)

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from pinkslip import schemas
 from pinkslip.sources import filesystem
 
-# How much input a micro-batch takes, so that a long backlog is committed in steps and not all at its end.
-MAX_BYTES_PER_BATCH = 64 * 1024**3
+# Enough input for a micro-batch to fill any cluster, while a long backlog is still committed in steps.
+_BATCH_BYTES_PER_CORE = 1024**3
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,9 @@ class InputTable:
         """All rows."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """The rows of the files that are there, and then of those that are added."""
+    def stream(self, spark: SparkSession, data_dir: str, max_bytes: int | None = None) -> DataFrame:
+        """The rows of the files that are there and of those that are added, ``max_bytes`` at a time."""
+        max_bytes = max_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         # The file source refuses the plain path of a single file. A glob may match a file or a folder.
         glob = f"{filesystem.escape_glob(data_dir)}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes).parquet(glob)

@@ -116,9 +116,9 @@ _STATES = [
 ]
 
 
-def tables() -> list[tuple[inputs.InputTable, list]]:
-    """Each input table with its rows, the same on every call."""
-    rng = random.Random(7)
+def tables(seed: int = 7) -> list[tuple[inputs.InputTable, list]]:
+    """Each input table with its rows, the same for the same seed."""
+    rng = random.Random(seed)
     files, records = _deliveries(rng)
     return [
         (inputs.RAW_EVENTS, _raw_events(rng)),

@@ -77,6 +77,11 @@ def test_the_rest_of_a_file_after_an_unclosed_quote_is_rejected_in_pieces(spark,
     assert sorted(values(deliveries.rejected(parsed), "record_text")) == ['"b\nc\nd', '"e\nf\ng', '"h']
 
 
+def test_an_extra_column_cannot_take_the_name_of_a_derived_one(spark, small_data):
+    with pytest.raises(ValueError, match="year"):
+        deliveries.parse_records(deliveries.open_delivery(spark, small_data), ["year"])
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         deliveries.open_delivery(spark, str(tmp_path))

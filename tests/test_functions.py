@@ -1,4 +1,7 @@
-"""The column expressions, against literal expectations and against Python's own parsers."""
+"""The column expressions, against literal expectations and against Python's own parsers.
+
+The broken dates, numbers and records are made up for the tests.
+"""
 
 import csv
 import io
@@ -102,7 +105,7 @@ def test_headings_become_column_names(spark):
 
 
 def test_match_keys_fold_ascii_only(spark):
-    expected = {" Acme,\xa0Inc. ": "acmeinc", "ÉCO_lab’s": "Écolab’s", "...": ""}
+    expected = {" Acme,\xa0Inc. ": "acmeinc", "ÉCO_lab’s": "Écolab’s", "...": None}
     assert evaluate(spark, text.match_key, expected) == expected
 
 

@@ -82,13 +82,16 @@ def test_industry_suggestions_beat_the_commonest_industry(spark, small_data):
     assert right > 0.6 + statistics.mean(values(checked, label == statistics.mode(taught)))
 
 
-def test_industry_falls_back_from_company_to_words_to_the_commonest(spark):
+def test_industry_falls_back_from_company_to_words_to_setting_to_the_commonest(spark):
     taught = {"Ace Pay": "Finance", "Bo Pay": "Finance ", "Cy Pay": "Gaming", "Dee": "AI", "Eve": "AI", "Flo": "AI"}
-    expected = {"CY-PAY ": "Gaming", "New Pay": "Finance", "Stranger": "AI", "...": "AI", None: "AI"}
     rows = [event(name, industry=industry) for name, industry in taught.items()]
-    rows += [event(name, date=RECENT, industry="Never learned") for name in expected]
+    rows.append(event("Orbit", industry="Space", hq_city="Kourou"))
+
+    in_kourou = {"CY-PAY ": "Gaming", "New Pay": "Finance", "Stranger": "Space", None: "Space"}
+    rows += [event(name, date=RECENT, industry="Never learned", hq_city="Kourou") for name in in_kourou]
+    rows.append(event("...", date=RECENT, industry="Never learned"))
     predicted = predict_missing_industry(events(spark, rows), CUTOFF)
-    assert dict(tuples(predicted, "company", "predicted_industry")) == expected
+    assert dict(tuples(predicted, "company", "predicted_industry")) == in_kourou | {"...": "AI"}
 
 
 def test_no_industry_is_suggested_if_none_was_ever_named(spark):
