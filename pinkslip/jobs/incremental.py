@@ -83,7 +83,7 @@ class IncrementalMarts:
         named = self._facts.read_batches([load]).unpivot("year", list(_DISTINCT_COUNTS), "kind", "name")
         members = named.where(F.col("name").isNotNull())
         known = narrow_if_cheap(self._members.read(before=load), members).withColumn("is_known", F.lit(True))
-        # Spark would run an anti-join ahead of any deduplication, with all events of a company in one task.
+        # One aggregation drops both the repeats and the known members, and merges a frequent name early.
         is_new = (F.count("is_known") == 0).alias("is_new")
         self._members.write(stack(members, known).groupBy(*_MEMBERS.names).agg(is_new).where("is_new"), load)
 

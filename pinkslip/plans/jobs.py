@@ -1,4 +1,7 @@
-"""The batch jobs, each run from nothing into a fresh folder, returning what it has stored."""
+"""The batch jobs, each run from nothing into a fresh folder, returning what it has stored.
+
+Their catalog tables get fresh names too, and their views are temporary, so nothing published is touched.
+"""
 
 import uuid
 from datetime import datetime

@@ -6,7 +6,8 @@ few lines that belong together are joined again.
 
 Only a line with an unpaired quote can begin or end a record of several lines. If no field is open, such a
 line opens one, provided that it looks like the start of a record. In every other case none is open after
-it. So a stray quote spoils its own line and nothing else.
+it. So a stray quote spoils only its own line, while a field that is opened and not closed takes the lines
+up to the next unpaired quote with it into one malformed record.
 """
 
 from collections.abc import Sequence
@@ -81,9 +82,15 @@ def _mark_lines(lines: DataFrame) -> DataFrame:
 
 
 def _summarize_blocks(lines: DataFrame) -> DataFrame:
-    """Per block, its first line and what it passes on to the next. Only marked lines are shuffled singly."""
+    """Per block, its ``first`` line and what later blocks have to know about it.
+
+    That is its number of ``lines`` and of ``marks`` (lines with an unpaired quote), which of the marks was
+    the last to close a field, and on which line the last mark stands. All other lines are merged into one
+    row before the shuffle.
+    """
     first_line = F.struct("order", "text", "file_name", "received_at")
-    marks = lines.groupBy(*_BLOCK, "closes", F.when(F.col("unpaired"), F.col("order")).alias("order")).agg(
+    order_if_marked = F.when(F.col("unpaired"), F.col("order")).alias("order")
+    marks = lines.groupBy(*_BLOCK, "closes", order_if_marked).agg(
         F.count("*").alias("lines"), F.min(first_line).alias("first")
     )
     return (
@@ -100,7 +107,7 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block, the same figures over all earlier blocks of its file."""
+    """Per block, the summary of all earlier blocks of its file taken together."""
     earlier = _before(Window.partitionBy("file_id").orderBy("block"))
     counted = blocks.withColumns(
         {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("lines", "marks")}

@@ -12,7 +12,7 @@ from pinkslip.sources.batches import BatchTable, SnapshotTable
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """State without a watermark only grows, so it is kept on disk and checkpointed as changes.
+    """State without a watermark only grows, so it is kept on disk and not on the heap.
 
     Its partitions are fixed at the first start and never coalesced. Spark's 200 are too many for one machine
     and too few for a large cluster.
@@ -22,7 +22,6 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     store = "spark.sql.streaming.stateStore"
     return {
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         # Keeping the number of rows up to date would cost a read before every write.
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest_partitions)),

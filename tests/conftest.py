@@ -11,6 +11,15 @@ from pinkslip import schemas
 from tests import awkward
 from tests.support import TABLES, frame, write_table
 
+# On a few rows, the time goes into compiling code and into the checksum files beside each written one.
+_QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_QUICK_ON_SMALL_DATA)
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         # Results must not depend on the zone. In this one, some midnights do not exist.

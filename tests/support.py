@@ -138,6 +138,14 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed halfway."""
 

@@ -6,7 +6,7 @@ import pytest
 
 from pinkslip.plans.expected import has_expected_sql
 from pinkslip.plans.index import QUERIES
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, lose_executor_data, settings
 
 EXACT = [name for name in QUERIES if has_expected_sql(name)]
 
@@ -46,6 +46,14 @@ def test_paths_for_large_tables_give_the_same_result(spark, awkward_data, name):
         check_against_sql(spark, name, awkward_data)
 
 
+@pytest.mark.parametrize("name", ["full_company_ranking", "resolve_company_names"])
+def test_intermediate_results_outlive_the_executors(spark, awkward_data, name):
+    with settings(spark, AS_IF_LARGE):
+        result = QUERIES[name](spark, awkward_data)
+        lose_executor_data(spark)
+        assert_matches_sql(result, name, awkward_data)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_estimates_of_empty_tables_are_empty(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
