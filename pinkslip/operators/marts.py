@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from pinkslip import schemas
 from pinkslip.functions.dates import month_start
 from pinkslip.functions.numbers import HALF_EVEN, exact_mean_sql, percent
+from pinkslip.functions.rows import highest_scoring
 from pinkslip.operators.cleaning import require_not_null, select_existing
-from pinkslip.operators.totals import avg_per_event, company_count, stack, totals_by, trailing, with_yearly_change
+from pinkslip.operators.totals import (
+    avg_per_event,
+    company_count,
+    roll_up,
+    stack,
+    totals_by,
+    trailing,
+    with_yearly_change,
+)
 from pinkslip.scaling.ordering import largest_first, rank_all, rank_short_list, rank_top
 
 TOP_COMPANIES = 30
 
-# The longest top list whose names are sent to every executor.
-_MAX_BROADCAST_LEADERS = 10_000
-
 
 def company_order() -> list[Column]:
     """The order of the company rankings."""
@@ -39,16 +45,20 @@ def mart_fact(reported: DataFrame) -> DataFrame:
 def company_profiles(reported: DataFrame) -> DataFrame:
     """Each named company's totals, period, and most frequent industry and country.
 
-    The two are chosen independently of each other, with ties going to the first in code point order.
+    The two are chosen independently of each other, with ties going to the first in code point order. Events
+    are first summed per industry and country, which leaves few rows for even the largest company and takes
+    little more than half the time of Spark's ``mode``.
     """
-    return totals_by(
-        require_not_null(reported, ["company"]),
-        ["company"],
-        F.min("date").alias("first_layoff"),
-        F.max("date").alias("last_layoff"),
-        F.mode("industry", deterministic=True).alias("industry"),
-        F.mode("country", deterministic=True).alias("country"),
+    categories = ["industry", "country"]
+    named = require_not_null(reported, ["company"])
+    cells = totals_by(named, ["company", *categories], F.min("date").alias("first"), F.max("date").alias("last"))
+    # One shuffle by company serves both windows and the aggregation after them.
+    counted = cells.repartition("company").withColumns(
+        {f"in_{name}": F.sum("layoff_events").over(Window.partitionBy("company", name)) for name in categories}
     )
+    usual = (highest_scoring(F.col(name), F.col(f"in_{name}")).alias(name) for name in categories)
+    period = F.min("first").alias("first_layoff"), F.max("last").alias("last_layoff")
+    return roll_up(counted, ["company"], *period, *usual)
 
 
 def finish_company_rankings(profiles: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
@@ -57,20 +67,12 @@ def finish_company_rankings(profiles: DataFrame, limit: int = TOP_COMPANIES) ->
 
 
 def mart_company_rankings(reported: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
-    """The companies with the most layoffs, each with its usual industry and country.
-
-    Finding a most frequent value costs far more than a sum, so the leaders are picked by their sums first
-    and only they are profiled.
-    """
-    if limit > _MAX_BROADCAST_LEADERS:
-        return full_company_ranking(reported).where(F.col("rank") <= limit).orderBy("rank")
-    leaders = leading_companies(reported, limit).select("company")
-    profiles = company_profiles(reported.join(F.broadcast(leaders), "company", "semi"))
-    return finish_company_rankings(profiles, limit)
+    """The companies with the most layoffs, each with its usual industry and country."""
+    return finish_company_rankings(company_profiles(reported), limit)
 
 
 def leading_companies(reported: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
-    """The names, totals and ranks of the company mart, without its other columns."""
+    """The names, totals and ranks of the company mart, without the cost of its other columns."""
     return rank_top(totals_by(require_not_null(reported, ["company"]), ["company"]), company_order(), limit)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pinkslip import schemas
 from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators import marts
-from pinkslip.operators.cleaning import clean_for_reporting, drop_all_null, tidy_for_analysis
-from pinkslip.operators.totals import roll_up, stack
+from pinkslip.operators.cleaning import clean_for_reporting, drop_all_null, require_not_null, tidy_for_analysis
+from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.reuse import cached
 from pinkslip.sources.batches import BatchTable, UpsertTable
 from pinkslip.streaming.arrivals import batch_time, first_arrivals
@@ -91,7 +91,15 @@ class LiveCompanyRankings(LiveTable):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return marts.company_profiles(clean_for_reporting(stream))
+        # Update mode allows a single aggregation, so the usual industry and country have to be part of it.
+        return totals_by(
+            require_not_null(clean_for_reporting(stream), ["company"]),
+            ["company"],
+            F.min("date").alias("first_layoff"),
+            F.max("date").alias("last_layoff"),
+            F.mode("industry", deterministic=True).alias("industry"),
+            F.mode("country", deterministic=True).alias("country"),
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as changed:

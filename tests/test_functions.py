@@ -96,6 +96,7 @@ def test_white_space_is_that_of_unicode(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = "".join(char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in separators)
     expected = {f"{spaces}a b{spaces}": "a b", spaces: "", "\u200ba\x1f": "\u200ba\x1f", None: None}
+    expected |= {padded: "!~" for space in spaces for padded in (f"{space}!~", f"!~{space}")}
     assert evaluate(spark, text.strip, expected) == expected
 
 

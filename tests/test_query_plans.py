@@ -52,7 +52,9 @@ def test_top_lists_per_state_are_cut_ahead_of_the_shuffle(plan):
     assert "row_number(), 30, Partial" in plan("sliced_company_rankings")
 
 
-@pytest.mark.parametrize("name", ["column_info", "cleaning_funnel", "key_findings", "restated_monthly_totals"])
+@pytest.mark.parametrize(
+    "name", ["column_info", "cleaning_funnel", "key_findings", "mart_company_rankings", "restated_monthly_totals"]
+)
 def test_many_figures_come_from_one_scan(plan, name):
     assert plan(name).count("ReadSchema") == 1
 

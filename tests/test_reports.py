@@ -73,8 +73,9 @@ def test_company_mart_keeps_spellings_apart_and_breaks_ties_between_modes(report
     ]
 
 
-def test_a_limit_too_long_to_broadcast_gives_the_same_company_mart(reported):
-    assert_same_rows(marts.mart_company_rankings(reported, 10**6), marts.mart_company_rankings(reported), True)
+def test_the_company_mart_is_the_head_of_the_full_ranking(reported):
+    head = marts.full_company_ranking(reported).orderBy("rank").limit(3)
+    assert_same_rows(marts.mart_company_rankings(reported, 3), head, ordered=True)
 
 
 def test_tied_companies_are_ranked_by_name_with_null_last(spark):
