@@ -1,12 +1,12 @@
-"""Audits of the raw events: what cleaning removes, and what it still counts more than once."""
+"""Audits of the raw events: what cleaning removes, and what it still splits or counts more than once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import month_label, parse_date
 from pinkslip.functions.numbers import truncate
-from pinkslip.functions.rows import fields, one_row_each
-from pinkslip.functions.text import strip
+from pinkslip.functions.rows import fields, highest_scoring, one_row_each
+from pinkslip.functions.text import match_key, strip
 from pinkslip.operators.cleaning import (
     all_null,
     count_copies,
@@ -14,6 +14,8 @@ from pinkslip.operators.cleaning import (
     parse_dates,
     require_not_null,
 )
+from pinkslip.scaling.reuse import checkpointed
+from pinkslip.schemas import CATEGORIES
 
 
 def _dated_and_counted(rows: DataFrame) -> DataFrame:
@@ -57,6 +59,23 @@ def date_readings(raw: DataFrame) -> DataFrame:
     return texts.select("date_text", parsed, F.col("count").alias("row_count"))
 
 
+def category_spellings(raw: DataFrame) -> DataFrame:
+    """The industries, countries and stages that are spelled differently from how most rows spell them.
+
+    Reports take each spelling for a category of its own, so these rows are missing from the totals of their
+    ``usual_spelling``. Spellings belong together if they differ only in case, white space and punctuation.
+    """
+    spelling, category = F.col("spelling"), ["column_name", "key"]
+    counted = (
+        raw.unpivot([], list(CATEGORIES), "column_name", "spelling")
+        .groupBy("column_name", spelling)
+        .agg(F.count("*").alias("row_count"))
+    )
+    spellings = checkpointed(counted.withColumn("key", match_key(spelling)))
+    usual = spellings.groupBy(*category).agg(highest_scoring(spelling, F.col("row_count")).alias("usual_spelling"))
+    return spellings.join(usual, category).where(spelling != F.col("usual_spelling")).drop("key")
+
+
 def flow_reconciliation(raw: DataFrame) -> DataFrame:
     """Why the two flows differ, month by month.
 

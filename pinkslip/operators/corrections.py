@@ -4,6 +4,7 @@ Of a report's changes the one made last counts, and of those made at the same ti
 When a change arrived, and how often, makes no difference.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from pinkslip.operators.cleaning import clean_for_reporting
 
 PRECEDENCE = ("changed_at", "change_id")
 
+# What decides whether a report counts, for which month, and how much.
+_COUNTED = ("retracted", "date", "total_laid_off")
+
 
 def standing(changes: DataFrame) -> DataFrame:
     """The reports that are not withdrawn, given the change that counts for each."""
@@ -27,7 +31,7 @@ def restated_monthly_totals(feed: DataFrame, as_of: datetime) -> DataFrame:
     ``restatement`` is what late reports, corrections and retractions have added since. Both states come out
     of the same shuffle.
     """
-    report, precedence = F.struct("retracted", "date", "total_laid_off"), F.struct(*PRECEDENCE)
+    report, precedence = F.struct(*_COUNTED), F.struct(*PRECEDENCE)
     both_states = feed.groupBy("report_id").agg(
         F.max_by(report, F.when(F.col("changed_at") < moment(as_of), precedence)).alias("then"),
         F.max_by(report, precedence).alias("now"),
@@ -45,6 +49,25 @@ def restated_monthly_totals(feed: DataFrame, as_of: datetime) -> DataFrame:
     return monthly.withColumn("restatement", F.col("total_now") - F.col("total_then")).orderBy("year_month")
 
 
+def reporting_delays(feed: DataFrame, within_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per month of events, how many of today's reports had been entered within some days of the event.
+
+    That tells how long to wait before a month's totals can be trusted. Reports count as in the reporting flow.
+    """
+    reports = feed.groupBy("report_id").agg(
+        F.max_by(F.struct(*_COUNTED), F.struct(*PRECEDENCE)).alias("now"),
+        F.min(F.when(~F.col("retracted"), F.col("changed_at"))).alias("entered_at"),
+    )
+    delay = F.datediff("entered_at", "date")
+    in_time = (F.count_if(delay <= days).alias(f"entered_by_day_{days}") for days in within_days)
+    return (
+        clean_for_reporting(standing(reports.select("entered_at", "now.*")))
+        .groupBy("year_month")
+        .agg(F.count("*").alias("reports"), *in_time, F.max(delay).alias("longest_delay_days"))
+        .orderBy("year_month")
+    )
+
+
 def total_adjustments(replacements: DataFrame) -> DataFrame:
     """What a set of changes does to the events and layoffs of each industry and year, as signed rows.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.numbers import HALF_AWAY
 from pinkslip.operators import views
-from pinkslip.operators.totals import company_count, totals_by, with_yearly_change
+from pinkslip.operators.totals import avg_per_event, company_count, totals_by, with_yearly_change
 from pinkslip.scaling.ordering import largest_first, rank_short_list, rank_top
 
 
@@ -43,6 +43,16 @@ def ranked_industries(facts: DataFrame) -> DataFrame:
     return _rank_categories(views.industry_summary(facts), "industry", "avg_per_event", "avg_pct_laid_off")
 
 
+def ranked_stages(facts: DataFrame) -> DataFrame:
+    """All funding stages, ranked, with their average event and the companies that let all their staff go."""
+    # Some reports give the share on a scale of 100.
+    closing_company = F.when(F.col("percentage_laid_off").isin(1, 100), F.col("company"))
+    closed = F.count_distinct(closing_company).alias("companies_closed")
+    totals = totals_by(facts, ["stage"], company_count().alias("companies"), closed)
+    averaged = totals.withColumn("avg_per_event", avg_per_event(HALF_AWAY))
+    return rank_short_list(averaged, largest_first("total_laid_off", "stage"))
+
+
 def yearly_change(facts: DataFrame) -> DataFrame:
     """Layoffs, events and companies per year, with the change from the year before."""
     yearly = totals_by(facts, ["year"], company_count().alias("companies"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pinkslip.functions.dates import moment
 from pinkslip.jobs import analysis, export, load, merge, publish
 from pinkslip.jobs.incremental import IncrementalMarts
-from pinkslip.operators import corrections
 from pinkslip.operators.analysis import stack_reports
 from pinkslip.operators.marts import control_totals
 from pinkslip.plans.inputs import clean
@@ -108,8 +107,3 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     merge.merge_corrections(feed.where(backlog), folder)
     merge.merge_corrections(feed.where(~backlog), folder)
     return merge.current_reports(spark, folder)
-
-
-def restated_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly totals as known at the end of January 2023, beside today's."""
-    return corrections.restated_monthly_totals(CHANGE_FEED.read(spark, data_dir), datetime(2023, 2, 1))

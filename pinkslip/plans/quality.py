@@ -1,11 +1,14 @@
-"""Profiles and audits of the events, before and after cleaning."""
+"""Profiles and audits: of the events before and after cleaning, and of how late the feed completes them."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip.jobs.analysis import audit_missing_metrics
-from pinkslip.operators import audits, cleaning, profiling
+from pinkslip.operators import audits, cleaning, corrections, profiling
 from pinkslip.plans.inputs import clean, raw
 from pinkslip.scaling.reuse import fresh_folder
+from pinkslip.sources.tables import CHANGE_FEED
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +51,11 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_readings(raw(spark, data_dir))
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of industries, countries and stages, each with its rows and the usual spelling."""
+    return audits.category_spellings(raw(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each step of the two cleaning flows removes."""
     return audits.cleaning_funnel(raw(spark, data_dir))
@@ -71,3 +79,13 @@ def flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_reported_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that differing reports probably tell more than once, and the overcount that they cause."""
     return audits.double_reported_events(raw(spark, data_dir))
+
+
+def restated_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals as known at the end of January 2023, beside today's."""
+    return corrections.restated_monthly_totals(CHANGE_FEED.read(spark, data_dir), datetime(2023, 2, 1))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many reports were entered within a day, a week and 30 days of their event."""
+    return corrections.reporting_delays(CHANGE_FEED.read(spark, data_dir))

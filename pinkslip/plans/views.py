@@ -46,6 +46,11 @@ def ranked_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.ranked_industries(facts(spark, data_dir))
 
 
+def ranked_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All funding stages by rank, with the size of their cuts and the companies that closed."""
+    return rankings.ranked_stages(facts(spark, data_dir))
+
+
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's layoffs and how they changed from the year before."""
     return rankings.yearly_change(facts(spark, data_dir))
