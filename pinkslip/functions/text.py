@@ -15,9 +15,10 @@ WHITE_SPACE = (
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    # Nearly all text begins and ends with visible ASCII, and seeing that is ten times cheaper than trimming.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    # Nearly all text begins and ends with visible ASCII, and seeing that is far cheaper than trimming.
+    encoded = text.cast("binary")
+    ends = F.substring(encoded, 1, 1), F.substring(encoded, -1, 1)
+    is_bare = (F.least(*ends) >= F.lit(b"!")) & (F.greatest(*ends) <= F.lit(b"~"))
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

@@ -84,7 +84,8 @@ def _register_strftime(spark: SparkSession) -> None:
 def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run a statement with ``:name`` parameters. The values are bound as data and never become SQL text.
 
-    Statements that analysts bring from other databases may go on using ``strftime('%Y-%m', date)``.
+    Statements that analysts bring from other databases may go on using ``strftime('%Y-%m', date)``. To sort
+    by it, Spark needs it under a column name.
     """
     if "strftime" in statement.lower() and not spark.catalog.functionExists("strftime"):
         _register_strftime(spark)

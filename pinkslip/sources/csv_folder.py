@@ -6,8 +6,8 @@ few lines that belong together are joined again.
 
 Only a line with an unpaired quote can begin or end a record of several lines. If no field is open, such a
 line opens one, provided that it looks like the start of a record. In every other case none is open after
-it. So a stray quote spoils only its own line, while a field that is opened and not closed takes the lines
-up to the next unpaired quote with it into one malformed record.
+it. So a stray quote spoils only its own line. A field that is opened and never closed does not take the
+complete records after it along either.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pinkslip.functions.cells import ends_inside_quotes, has_unpaired_quote
+from pinkslip.functions.cells import ends_inside_quotes, has_unpaired_quote, split_record
+from pinkslip.functions.rows import fields
 from pinkslip.scaling.reuse import checkpointed
 
 CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
-# A quote that is never closed makes the rest of its file one broken record. It comes in pieces this long.
+# After a quote that is never closed, the rest of a file seems one record. It is gathered in pieces this long.
 _LINES_PER_PIECE = 100_000
 
 _BLOCK = ["file_id", "block"]
@@ -59,6 +60,11 @@ def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _field_count(record: Column) -> Column:
+    """The number of fields, or null if the record is malformed."""
+    return F.array_size(split_record(_without_line_end(record)))
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -107,13 +113,15 @@ def _summarize_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block, the summary of all earlier blocks of its file taken together."""
-    earlier = _before(Window.partitionBy("file_id").orderBy("block"))
+    """Per block, the ``width`` of its file's header and the summary of all earlier blocks taken together."""
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    earlier = _before(in_file)
     counted = blocks.withColumns(
         {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("lines", "marks")}
     )
     return counted.select(
         *_BLOCK,
+        F.first(_field_count(F.col("first.text"))).over(in_file).alias("width"),
         "lines_before",
         "marks_before",
         F.max(F.col("marks_before") + F.col("last_closing_mark")).over(earlier).alias("last_closing_mark"),
@@ -141,15 +149,37 @@ def _place_lines(lines: DataFrame, block_starts: DataFrame) -> DataFrame:
 
 
 def _assemble_records(lines: DataFrame) -> DataFrame:
-    line, start = F.col("line"), F.col("record_id")
-    stands_alone = (line == start) & ~F.col("unpaired")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(line, "text")))["text"], "\n")
+    stands_alone = (F.col("line") == F.col("record_id")) & ~F.col("unpaired")
+    joined = _join_lines(lines.where(~stands_alone))
+    records = lines.where(stands_alone).select(*joined.columns).unionByName(joined)
+    text = _without_line_end(F.col("text")).alias("record_text")
+    return records.select(F.col("line").alias("record_id"), "file_id", text)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The ``text`` and first ``line`` of each record of several lines.
+
+    If that text is malformed, its quote was never meant to span them. Those of its lines that are complete
+    records by themselves are then given back as such.
+    """
+    piece = F.floor((F.col("line") - F.col("record_id")) / _LINES_PER_PIECE).alias("piece")
+    grouped = lines.groupBy("file_id", "width", "record_id", piece).agg(
+        F.sort_array(F.collect_list(F.struct("line", "text"))).alias("lines")
+    )
     # A later piece begins inside the quotes. They are opened again, so that it cannot pass for a record.
-    reopened = F.when(F.min(line) > F.min(start), '"').otherwise("")
-    joined = (
-        lines.where(~stands_alone)
-        .groupBy("file_id", (line - (line - start) % _LINES_PER_PIECE).alias("record_id"))
-        .agg(F.concat(reopened, text).alias("text"))
+    reopened = F.when(F.col("piece") > 0, '"').otherwise("")
+
+    def joined(parts: Column) -> Column:
+        return F.concat(reopened, F.array_join(parts["text"], "\n"))
+
+    def is_given_back(line: Column) -> Column:
+        return F.coalesce(F.col("is_malformed") & (_field_count(line["text"]) == F.col("width")), F.lit(False))
+
+    rest = F.col("rest")
+    record = fields(line=F.get(rest, 0)["line"], text=joined(rest))
+    return (
+        grouped.withColumn("is_malformed", _field_count(joined(F.col("lines"))).isNull())
+        .withColumn("rest", F.filter("lines", lambda line: ~is_given_back(line)))
+        .select("file_id", F.inline(F.array_append(F.filter("lines", is_given_back), record)))
+        .where(F.col("line").isNotNull())
     )
-    records = lines.where(stands_alone).select(*joined.columns).unionByName(joined)
-    return records.select("record_id", "file_id", _without_line_end(F.col("text")).alias("record_text"))

@@ -56,7 +56,7 @@ def test_malformed_records_are_set_aside_with_their_line_and_text(spark, tmp_pat
 def test_records_are_whole_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes):
     pieces = ["plain,line", 'a,"opens', 'closes",b', '",both', 'x","y', '"whole",""', 'str"ay', "", "z" * 70]
     lines = random.Random(block_bytes).choices(pieces, k=150)
-    (tmp_path / "a.csv").write_text("".join(f"{line}\n" for line in ["company", *lines]))
+    (tmp_path / "a.csv").write_text("".join(f"{line}\n" for line in ["company,industry,country", *lines]))
 
     expected, is_open = [], False
     for number, line in enumerate(lines, 2):
@@ -69,11 +69,22 @@ def test_records_are_whole_wherever_the_blocks_are_cut(spark, tmp_path, block_by
         assert records_in(spark, tmp_path) == expected
 
 
-def test_the_rest_of_a_file_after_an_unclosed_quote_is_rejected_in_pieces(spark, tmp_path, monkeypatch):
+def test_a_record_that_is_cut_off_does_not_swallow_the_next_ones(spark, tmp_path):
+    lines = ["company,stage", '"Two', "look,complete", 'Lines",Seed', '"Cut', "off", "A,Seed", '"B",Seed', 'Str"ay']
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    assert records_in(spark, tmp_path) == [
+        (2, '"Two\r\nlook,complete\r\nLines",Seed'),
+        (5, '"Cut\r\noff\r\nStr"ay'),
+        (7, "A,Seed"),
+        (8, '"B",Seed'),
+    ]
+
+
+def test_the_rest_of_a_file_after_an_unclosed_quote_is_handled_in_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folder, "_LINES_PER_PIECE", 3)
-    (tmp_path / "a.csv").write_text('company\nAcme\n"b\nc\nd\ne\nf\ng\nh\n')
+    (tmp_path / "a.csv").write_text('company,stage\nAcme\n"b\nc\nd\ne\nf\ng\n' + "Bolt,Seed\n" * 4 + "h\n")
     parsed = deliveries.parse_records(deliveries.open_delivery(spark, str(tmp_path)))
-    assert values(deliveries.accepted(parsed), "company") == ["Acme"]
+    assert sorted(values(deliveries.accepted(parsed), "company")) == ["Acme", *["Bolt"] * 4]
     assert sorted(values(deliveries.rejected(parsed), "record_text")) == ['"b\nc\nd', '"e\nf\ng', '"h']
 
 
