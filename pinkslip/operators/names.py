@@ -31,7 +31,7 @@ def resolve_company_names(raw: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
     counted = require_not_null(raw, ["company"]).groupBy("company").agg(F.count("*").alias("spelling_rows"))
     spellings = checkpointed(counted.withColumn("key", match_key(company)))
 
-    keys = spellings.where(F.length("key") >= max(min_typo_length, 1)).select("key").distinct()
+    keys = spellings.where(F.length("key") >= min_typo_length).select("key").distinct()
     components = connected_components(_typo_links(keys)).toDF("key", "component")
     # A name that is all punctuation has no key. It stands for itself, and so cannot equal any key.
     group = F.coalesce("component", "key", company).alias("group")

@@ -115,7 +115,7 @@ class UpsertTable:
         if number > 0:
             stored = narrow_if_cheap(stored, offered.select(self._key))
         pairs = (
-            offered.withColumn("_offered", F.lit(True))
+            offered.select(*self._columns, F.lit(True).alias("_offered"))
             .unionByName(stored.withColumn("_offered", F.lit(False)))
             .groupBy(self._key)
             .agg(self._newest(F.col("_offered")).alias("new"), self._newest(~F.col("_offered")).alias("old"))

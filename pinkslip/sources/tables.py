@@ -29,6 +29,8 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, max_bytes: int | None = None) -> DataFrame:
         """The rows of the files that are there and of those that are added, ``max_bytes`` at a time."""
+        if not filesystem.exists(spark, self.path(data_dir)):
+            raise FileNotFoundError(self.path(data_dir))
         max_bytes = max_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         # The file source refuses the plain path of a single file. A glob may match a file or a folder.
         glob = f"{filesystem.escape_glob(data_dir)}/{{{self.name}.parquet}}"

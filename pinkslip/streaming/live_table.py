@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pinkslip.sources import filesystem
 from pinkslip.sources.batches import BatchTable, SnapshotTable
 
 
@@ -76,12 +77,15 @@ class LiveTable:
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or without one until all is read."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not filesystem.exists(self.spark, checkpoint) and self.table.numbers():
+            raise FileNotFoundError(f"{checkpoint} is gone, so the table cannot be continued; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
         with _session_defaults(self.spark, _state_defaults(self.spark)):

@@ -13,7 +13,7 @@ from tests.support import TABLES, frame, write_table
 
 # On a few rows, the time goes into compiling code and into the checksum files beside each written one.
 _QUICK_ON_SMALL_DATA = {
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:-UseG1GC -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

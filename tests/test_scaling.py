@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinkslip.scaling.components import connected_components
-from pinkslip.scaling.concurrency import for_each_table
-from pinkslip.scaling.joins import fits_broadcast, join_lookup
+from pinkslip.scaling.concurrency import for_each_table, spread
+from pinkslip.scaling.joins import fits_broadcast, join_lookup, narrow_if_cheap
 from pinkslip.scaling.ordering import largest_first, rank_all, with_running_sum
 from pinkslip.scaling.reuse import fresh_folder, shared_folder
 from tests.support import AS_IF_LARGE, Stopped, assert_same_rows, frame, settings, tuples, values
@@ -50,6 +50,20 @@ def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark):
         assert not fits_broadcast(frame(spark, "x array<string>", [(["a" * 1000],)]))
 
 
+def test_narrowing_is_skipped_if_the_keys_are_too_many(spark, skewed):
+    keys = frame(spark, "key string", [("hot",), ("hot",)])
+    assert narrow_if_cheap(skewed, keys).count() == 300
+    with settings(spark, AS_IF_LARGE):
+        assert narrow_if_cheap(skewed, keys) is skewed
+
+
+def test_only_rows_in_few_partitions_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000, numPartitions=cores)
+    assert spread(wide, "id") is wide
+    assert spread(spark.range(1000, numPartitions=1), "id").rdd.getNumPartitions() == cores
+
+
 def test_running_sums_carry_across_ranges(spark, skewed):
     expected = []
     for key in set(values(skewed, "key")):

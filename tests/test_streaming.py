@@ -108,6 +108,7 @@ def test_streamed_deliveries_keep_their_rejects(spark, awkward_data, tmp_path):
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     table = LiveRollingTrend(spark, str(tmp_path / "store"))
     session_settings = spark.conf.getAll
+    write_table(tmp_path, RAW_EVENTS, [])
     query = table.start(RAW_EVENTS.stream(spark, str(tmp_path)), every="100 milliseconds")
     try:
         for files in (1, 2):
@@ -117,3 +118,16 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
     finally:
         query.stop()
     assert spark.conf.getAll == session_settings
+    assert any("rocksdb" in progress.json for progress in query.recentProgress)
+
+
+def test_a_missing_input_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        RAW_EVENTS.stream(spark, str(tmp_path))
+
+
+def test_a_table_is_not_continued_without_its_checkpoint(spark, small_data, tmp_path):
+    live = LiveRollingTrend(spark, str(tmp_path))
+    live.table.write(live.table.read(), 7)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        live.start(RAW_EVENTS.stream(spark, small_data))
