@@ -80,12 +80,19 @@ def _with_levels(offers: DataFrame) -> DataFrame:
     return placed.join(starts, run).withColumn("level", F.greatest(before, before + F.col("step")))
 
 
-def _superstep(offers: DataFrame, capacity: int) -> DataFrame:
+def _shortest_admitted(pieces: np.ndarray) -> int:
+    """While pieces of over a quarter of a sequence wait, those under half their length are kept for later gaps."""
+    longest, capacity = int(np.flatnonzero(pieces)[-1]), len(pieces) - 1
+    return longest // 2 + 1 if 4 * longest > capacity else 1
+
+
+def _superstep(offers: DataFrame, capacity: int, shortest: int) -> DataFrame:
     """All pieces, those that found a gap with their ``sequence_id`` and ``offset``, and the gaps that remain."""
     # A level is crossed at most twice for each size, and a sequence holds no more pieces than tokens.
     on_level = Window.partitionBy("level").orderBy("range", "place")
     gap = F.struct("sequence_id", "whole")
-    matched = _with_levels(offers).withColumn("gap", F.when(_is_piece(), F.lag(gap).over(on_level)).otherwise(gap))
+    successor = F.when(F.col("size") >= shortest, F.lag(gap).over(on_level))
+    matched = _with_levels(offers).withColumn("gap", F.when(_is_piece(), successor).otherwise(gap))
     matched = matched.where(F.col("share") == 1).select("row", "copy", "size", "range", "place", "gap.*")
 
     in_sequence = Window.partitionBy(F.coalesce("sequence_id", -1 - F.col("copy")))
@@ -125,7 +132,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         pending = pending.unionByName(empty.withColumn("size", F.lit(capacity)), allowMissingColumns=True)
         gaps[capacity] += opened
         sequences += opened
-        state = checkpointed(_superstep(_offers(pending, waiting, gaps), capacity))
+        state = checkpointed(_superstep(_offers(pending, waiting, gaps), capacity, _shortest_admitted(waiting)))
         placed.append(state.where(is_placed))
 
 
