@@ -15,7 +15,7 @@ from pinkslip.scaling.reuse import checkpointed, with_columns_once
 # A sign or a year tells a copyright line from a sentence that was merely wrapped before that word.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)[ \t]*+\d{4})[^\n]*+"
 _RESERVED_RIGHTS = r"(?:\n\W*+all rights reserved)?"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]++\w)"
+_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=[ \t]++\w)"
 _LINE_PADDING = r"\n[ \t#*/;%>!-]*+"
 _IGNORED = f"{_LINE_PADDING}(?:{_COPYRIGHT_LINE}{_RESERVED_RIGHTS}|{_LIST_NUMBER})"
 
