@@ -2,7 +2,8 @@
 
 A word is embedded by hashing it and its first few bytes into one table, so inflected forms share what is learnt and
 a single collision does little harm. Filters of several widths slide over the whole text. Max pooling keeps the
-strongest responses of each, and a logistic layer turns them into a score.
+strongest responses of each, and a logistic layer turns them into a score. That layer's weights are never negative,
+so harmless text around a passage does not hide it, and no text scores lower than the empty one.
 
 As in Kim's model, one channel of the embeddings is static. Max pooling passes gradients only to the words that it
 picks, so from a random start it would seldom find a rare telling word in a long text. The static channel points it
@@ -30,6 +31,8 @@ _WINDOWS_AT_ONCE = 8192
 # The static channel starts every hash with this many imagined texts of the usual mix.
 _PRIOR_TEXTS = 12.0
 
+_LOGIT_WITHOUT_EVIDENCE = -3.0
+
 
 class Settings(NamedTuple):
     """The shape of the network and how it is trained. ``maxima`` is the number of responses kept for each filter."""
@@ -39,7 +42,7 @@ class Settings(NamedTuple):
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     maxima: int = 3
-    epochs: int = 3
+    epochs: int = 1
     min_steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.01
@@ -121,7 +124,8 @@ def _untrained(settings: Settings, random: np.random.Generator) -> TextCnn:
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
     output = np.full((len(widths), settings.maxima), 0.02, np.float32)
     flat_filters = filters.reshape(len(widths), widths.max(), -1)
-    return TextCnn(table, flat_filters, np.zeros(len(widths), np.float32), output, np.zeros(1, np.float32))
+    output_bias = np.full(1, _LOGIT_WITHOUT_EVIDENCE, np.float32)
+    return TextCnn(table, flat_filters, np.zeros(len(widths), np.float32), output, output_bias)
 
 
 def _evidence(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -162,5 +166,6 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[int], settings: Settings
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             weights -= settings.learning_rate * remaining * direction
         model.filters *= used_weights
+        np.maximum(model.output, 0, out=model.output)
     model.table[:, 0] = _evidence(counts, class_sizes)
     return model

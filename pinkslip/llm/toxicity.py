@@ -75,7 +75,7 @@ def fit_toxicity(
     overall = {0: 0, 1: 0} | dict(labelled.groupBy("toxic").count().collect())
     if len(set(sampled)) < 2:
         model = train([], [], settings)
-        model.output[:] = 0
+        model.output[:] = model.output_bias[:] = 0
     else:
         model = train(list(examples.values()), sampled, settings)
         model.output_bias -= math.log(sampled.count(1) / sampled.count(0))
