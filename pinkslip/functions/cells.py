@@ -40,10 +40,15 @@ _LEFT_OPEN = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^",]*+)"?+,'
 
 
+def is_well_formed(record: Column) -> Column:
+    """Whether the text is a whole record by the quoting rules."""
+    return record.rlike(_WELL_FORMED)
+
+
 def split_record(record: Column) -> Column:
     """The record's fields without their outer quotes, or null if it breaks the quoting rules."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_WELL_FORMED), quoted_fields)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_formed(record), quoted_fields)
 
 
 def cell_values(fields: Iterable[Column]) -> list[Column]:

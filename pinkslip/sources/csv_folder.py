@@ -1,185 +1,217 @@
 """Cutting CSV files into a header and whole, unparsed records.
 
-A quoted field may hold line breaks. Spark's ``multiLine`` reader copes with that by giving each file to a
-single task, however large it is. Here files are read as lines, in blocks of the usual split size, and the
-few lines that belong together are joined again.
-
-Only a line with an unpaired quote can begin or end a record of several lines. If no field is open, such a
-line opens one, provided that it looks like the start of a record. In every other case none is open after
-it. So a stray quote spoils only its own line. A field that is opened and never closed does not take the
-complete records after it along either.
+Lines end in LF, CRLF or CR, and the first that is not blank is the header. A line that leaves a quoted field open
+begins a *span*. If a later line closes the record by the quoting rules, the span is one record, however long. If
+not, the opening line stands alone, to be rejected, and reading goes on with the line after it.
+
+Spark's ``multiLine`` reader gives each file to a single task. Here files are read as lines, in blocks of the usual
+split size. A first pass notes as numbers which lines can open, close or spoil a span, and finds the spans from those
+*marks*. In the second pass only the lines of spans are shuffled; all others go straight on to the parser. A gzip
+file, or one without any LF, is a single block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pinkslip.functions.cells import ends_inside_quotes, has_unpaired_quote, split_record
-from pinkslip.functions.rows import fields
+from pinkslip.functions.cells import ends_inside_quotes, has_unpaired_quote, is_well_formed
+from pinkslip.functions.text import strip
+from pinkslip.scaling.joins import fits_broadcast, join_lookup
 from pinkslip.scaling.reuse import checkpointed
 
 CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
-# After a quote that is never closed, the rest of a file seems one record. It is gathered in pieces this long.
-_LINES_PER_PIECE = 100_000
+# A block is summarized in chunks of 2 ** 20 lines, and spans are looked up by pages of 2 ** 6.
+_CHUNK_BITS, _PAGE_BITS = 20, 6
+_CHUNK = ["file_id", "block", "chunk"]
 
-_BLOCK = ["file_id", "block"]
+# A mark is four times the order of its line, plus these flags. One without a flag spoils an open span.
+_OPENS, _CLOSES = 2, 1
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_id`` and ``path`` of each CSV file at or below a path, without reading any."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
-    return files.select(_file_id(), "path")
+
+def list_csv_files(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> DataFrame:
+    """The ``file_id``, ``path`` and ``received_at`` of each file at or below the paths, without reading any."""
+    files = spark.read.load(list(paths), "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    return files.select(_file_id(), "path", F.col("modificationTime").cast("timestamp_ntz").alias("received_at"))
 
 
 def scan_csv_files(
-    spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES
+    spark: SparkSession, paths: Sequence[str], is_usable: Callable[[Column], Column], names: str = CSV_NAMES
 ) -> tuple[DataFrame, DataFrame]:
     """The files at or below the paths whose names match a glob, and their records.
 
-    A ``file_id`` is a hash of the file's path, and a ``record_id`` is the line of its file on which the
-    record begins. Finding no file is an error, so that a mistyped path cannot pass for an empty delivery.
+    A ``file_id`` is a hash of the file's path, and a ``record_id`` is the line of its file on which the record
+    begins. A blank file has an empty ``header_line``. If a file's header fails ``is_usable``, its ``header_line`` is
+    null and that line is its first record. Finding no file is an error, so that a mistyped path cannot pass for an
+    empty delivery.
     """
-    text = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    lines = _mark_lines(text)
-    blocks = checkpointed(_summarize_blocks(lines))
-    if blocks.isEmpty():
+    listed = list_csv_files(spark, paths, names)
+    if listed.isEmpty():
         raise FileNotFoundError(f"no CSV files in {', '.join(paths)}")
-    header = _without_line_end(F.col("first.text")).alias("header_line")
-    files = blocks.where(F.col("block") == 0).select("file_id", "first.file_name", header, "first.received_at")
-    placed = _place_lines(lines, _block_starts(blocks))
-    return files, _assemble_records(placed.where(F.col("record_id") > 1))
+    # Both passes must cut the files alike, even if executors come or go in between.
+    spark.conf.set(_SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    lines = _lines(spark.read.text(list(paths), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
+    summaries = checkpointed(_summarize_chunks(lines))
+    chunks = checkpointed(_place_chunks(summaries, is_usable))
+
+    header = F.when(F.col("header").isNull(), "").when(F.col("usable"), F.col("header")).alias("header_line")
+    headed = listed.join(chunks.select("file_id", "header", "usable").distinct(), "file_id", "left")
+    files = checkpointed(headed.select("file_id", F.col("path").alias("file_name"), header, "received_at"))
+    return files, _records(lines, chunks, checkpointed(_spans(summaries, chunks)))
 
 
 def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file_id")
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _field_count(record: Column) -> Column:
-    """The number of fields, or null if the record is malformed."""
-    return F.array_size(split_record(_without_line_end(record)))
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("block", "chunk")
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("order")
-
-
-def _mark_lines(lines: DataFrame) -> DataFrame:
-    """Mark the lines with an ``unpaired`` quote. Such a line ``closes`` a field if it cannot open one."""
-    return lines.select(
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line's ``text`` and ``ending``. One task reads a block, so ``order`` rises by one with each of its lines."""
+    value, ends_in_cr = F.col("value"), F.col("value").endswith("\r")
+    cut = text.select(
         _file_id(),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        # One task reads a block from start to end, so this rises by one with each of its lines.
-        F.monotonically_increasing_id().alias("order"),
-        F.col("value").alias("text"),
-        has_unpaired_quote(F.col("value")).alias("unpaired"),
-    ).withColumn("closes", F.col("unpaired") & ~ends_inside_quotes(F.col("text")))
-
-
-def _summarize_blocks(lines: DataFrame) -> DataFrame:
-    """Per block, its ``first`` line and what later blocks have to know about it.
-
-    That is its number of ``lines`` and of ``marks`` (lines with an unpaired quote), which of the marks was
-    the last to close a field, and on which line the last mark stands. All other lines are merged into one
-    row before the shuffle.
-    """
-    first_line = F.struct("order", "text", "file_name", "received_at")
-    order_if_marked = F.when(F.col("unpaired"), F.col("order")).alias("order")
-    marks = lines.groupBy(*_BLOCK, "closes", order_if_marked).agg(
-        F.count("*").alias("lines"), F.min(first_line).alias("first")
-    )
-    return (
-        marks.withColumn("mark", F.count("order").over(_in_block()))
-        .groupBy(*_BLOCK)
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("lines").alias("lines"),
-            F.max("mark").alias("marks"),
-            F.max(F.when(F.col("closes"), F.col("mark"))).alias("last_closing_mark"),
-            (F.max("order") - F.min("first.order") + 1).alias("last_marked_line"),
-        )
+        F.when(ends_in_cr, "\r\n").otherwise("\n").alias("last_ending"),
+        F.when(value.contains("\r"), F.split(value, "\r")).otherwise(F.array(value)).alias("parts"),
+        ends_in_cr.cast("int").alias("surplus"),
     )
-
-
-def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block, the ``width`` of its file's header and the summary of all earlier blocks taken together."""
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    earlier = _before(in_file)
-    counted = blocks.withColumns(
-        {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("lines", "marks")}
-    )
-    return counted.select(
-        *_BLOCK,
-        F.first(_field_count(F.col("first.text"))).over(in_file).alias("width"),
-        "lines_before",
-        "marks_before",
-        F.max(F.col("marks_before") + F.col("last_closing_mark")).over(earlier).alias("last_closing_mark"),
-        F.max(F.col("lines_before") + F.col("last_marked_line")).over(earlier).alias("last_marked_line"),
-    )
-
-
-def _place_lines(lines: DataFrame, block_starts: DataFrame) -> DataFrame:
-    """Each line with its number and the ``record_id`` of the record that it is part of."""
-    numbered = lines.join(block_starts, _BLOCK).withColumns(
-        {
-            "line": F.col("lines_before") + F.row_number().over(_in_block()),
-            "marks_before": F.col("marks_before") + F.count_if("unpaired").over(_before(_in_block())),
-        }
+    counted = cut.withColumn("count", F.size("parts") - F.col("surplus"))
+    lines = counted.select("*", F.posexplode(F.slice("parts", 1, "count")).alias("place", "text"))
+    ending = F.when(F.col("place") + 1 < F.col("count"), "\r").otherwise(F.col("last_ending")).alias("ending")
+    ordered = lines.select("file_id", "block", "text", ending, F.monotonically_increasing_id().alias("order"))
+    return ordered.withColumn("chunk", F.shiftright("order", _CHUNK_BITS))
+
+
+def _has(mark: Column, flag: int) -> Column:
+    return mark.bitwiseAND(flag) != 0
+
+
+def _is_open_after(was_open: Column, mark: Column) -> Column:
+    return _has(mark, _OPENS) & ~(was_open & _has(mark, _CLOSES))
+
+
+def _summarize_chunks(lines: DataFrame) -> DataFrame:
+    """Per chunk its ``lines``, the first that is ``filled``, and the ``marks`` that can matter."""
+    text, order = F.col("text"), F.col("order")
+    continued = F.concat(F.lit('"'), text)
+    flags = ends_inside_quotes(text).cast("int") * _OPENS + is_well_formed(continued).cast("int") * _CLOSES
+    kind = F.when(has_unpaired_quote(text), flags).when(~ends_inside_quotes(continued), 0)
+    order_if_filled = F.when(strip(text) != "", order)
+    marked = lines.withColumns({"mark": F.when(text.contains('"'), order * 4 + kind), "filled": order_if_filled})
+    summaries = marked.groupBy(*_CHUNK).agg(
+        F.count("*").alias("lines"),
+        F.min(order).alias("first"),
+        F.min("filled").alias("filled"),
+        F.min_by(text, "filled").alias("filled_text"),
+        F.sort_array(F.collect_list("mark")).alias("marks"),
     )
 
-    def latest(flag: str, value: Column, in_earlier_blocks: str) -> Column:
-        in_this_block = F.max(F.when(F.col(flag), value)).over(_before(_in_block()))
-        return F.coalesce(in_this_block, F.col(in_earlier_blocks), F.lit(0))
+    def matters(mark: Column, place: Column) -> Column:
+        return _has(mark, _OPENS | _CLOSES) | (place == 0) | _has(F.get("marks", place - 1), _OPENS)
 
-    # Since the last line that surely closed a field, marked lines have opened and closed one in turn.
-    turns = F.col("marks_before") - latest("closes", F.col("marks_before") + 1, "last_closing_mark")
-    opened_on = latest("unpaired", F.col("line"), "last_marked_line")
-    return numbered.withColumn("record_id", F.when(turns % 2 == 1, opened_on).otherwise(F.col("line")))
+    return summaries.withColumn("marks", F.filter("marks", matters))
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    stands_alone = (F.col("line") == F.col("record_id")) & ~F.col("unpaired")
-    joined = _join_lines(lines.where(~stands_alone))
-    records = lines.where(stands_alone).select(*joined.columns).unionByName(joined)
-    text = _without_line_end(F.col("text")).alias("record_text")
-    return records.select(F.col("line").alias("record_id"), "file_id", text)
+def _with_was_open(steps: DataFrame, in_order: WindowSpec, at_start: Column) -> DataFrame:
+    """Set ``was_open`` before each step, given whether it leaves a span open ``if_closed`` and ``if_open`` before.
 
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The ``text`` and first ``line`` of each record of several lines.
-
-    If that text is malformed, its quote was never meant to span them. Those of its lines that are complete
-    records by themselves are then given back as such.
+    A step either settles the matter, or keeps it, or flips it. So the last one that settled it, and the number of
+    flips since, say it all.
     """
-    piece = F.floor((F.col("line") - F.col("record_id")) / _LINES_PER_PIECE).alias("piece")
-    grouped = lines.groupBy("file_id", "width", "record_id", piece).agg(
-        F.sort_array(F.collect_list(F.struct("line", "text"))).alias("lines")
+    if_closed, if_open, flips = F.col("if_closed"), F.col("if_open"), F.col("flips")
+    counted = steps.withColumn("flips", F.count_if(if_closed & ~if_open).over(_before(in_order)))
+    settled = F.last(F.when(if_closed == if_open, if_closed.cast("int") + flips), True).over(_before(in_order))
+    return counted.withColumn("was_open", (F.coalesce(settled, at_start.cast("int")) + flips) % 2 == 1)
+
+
+def _place_chunks(summaries: DataFrame, is_usable: Callable[[Column], Column]) -> DataFrame:
+    """What each chunk has to know of the others. Its lines' numbers are their ``order`` plus its ``shift``."""
+    outcomes = {
+        "if_closed": F.aggregate("marks", F.lit(False), _is_open_after),
+        "if_open": F.aggregate("marks", F.lit(True), _is_open_after),
+        "last_marked": F.shiftright(F.array_max("marks"), 2),
+    }
+    chunks = _with_was_open(summaries.withColumns(outcomes).drop("marks"), _in_file(), F.lit(False))
+    shift, whole_file = F.col("shift"), _in_file().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = {
+        "marked_before": F.max(F.col("last_marked") + shift).over(_before(_in_file())),
+        "header_at": F.min(F.col("filled") + shift).over(whole_file),
+        "header": F.first("filled_text", True).over(whole_file),
+    }
+    shifted = chunks.withColumn("shift", F.sum("lines").over(_in_file()) - F.col("lines") - F.col("first") + 1)
+    return shifted.withColumns(known).withColumn("usable", is_usable(F.col("header")).eqNullSafe(True))
+
+
+def _spans(summaries: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` line of each record of several lines, with the chunk in which it ends."""
+    mark, line = F.col("mark"), F.col("line")
+    entered = summaries.select(*_CHUNK, "marks").join(chunks, _CHUNK)
+    marks = entered.select(*_CHUNK, "shift", "was_open", "marked_before", F.explode("marks").alias("mark"))
+    outcomes = {"if_closed": _is_open_after(F.lit(False), mark), "if_open": _is_open_after(F.lit(True), mark)}
+    in_chunk = Window.partitionBy(*_CHUNK).orderBy(mark)
+    return (
+        _with_was_open(marks.withColumns(outcomes), in_chunk, F.col("was_open"))
+        .withColumn("line", F.shiftright(mark, 2) + F.col("shift"))
+        .withColumn("start", F.coalesce(F.lag(line).over(in_chunk), "marked_before"))
+        .where(F.col("was_open") & _has(mark, _CLOSES))
+        .select(*_CHUNK, "start", line.alias("end"))
     )
-    # A later piece begins inside the quotes. They are opened again, so that it cannot pass for a record.
-    reopened = F.when(F.col("piece") > 0, '"').otherwise("")
 
-    def joined(parts: Column) -> Column:
-        return F.concat(reopened, F.array_join(parts["text"], "\n"))
 
-    def is_given_back(line: Column) -> Column:
-        return F.coalesce(F.col("is_malformed") & (_field_count(line["text"]) == F.col("width")), F.lit(False))
-
-    rest = F.col("rest")
-    record = fields(line=F.get(rest, 0)["line"], text=joined(rest))
-    return (
-        grouped.withColumn("is_malformed", _field_count(joined(F.col("lines"))).isNull())
-        .withColumn("rest", F.filter("lines", lambda line: ~is_given_back(line)))
-        .select("file_id", F.inline(F.array_append(F.filter("lines", is_given_back), record)))
-        .where(F.col("line").isNotNull())
+def _numbered(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lines below the header, each with its ``line`` number and whether its chunk ``has_spans``."""
+    first_line = F.col("first") + F.col("shift")
+    backwards = Window.partitionBy("file_id").orderBy(F.desc("block"), F.desc("chunk"))
+    starts = spans.groupBy(*_CHUNK).agg(F.min("start").alias("start"))
+    lookup = chunks.join(starts, _CHUNK, "left").select(
+        *_CHUNK,
+        "first",
+        "lines",
+        "shift",
+        (F.col("header_at") + F.col("usable").cast("int")).alias("records_from"),
+        (F.min("start").over(backwards) < first_line + F.col("lines")).eqNullSafe(True).alias("has_spans"),
+    )
+    is_expected = (F.col("order") - F.col("first")).between(0, F.col("lines") - 1)
+    changed = F.raise_error("the CSV files or their split size changed while they were read")
+    line = F.when(is_expected, F.col("order") + F.col("shift")).otherwise(changed)
+    numbered = join_lookup(lines, checkpointed(lookup), _CHUNK, "left").withColumn("line", line)
+    # A plain comparison would let Spark make the join an inner one, and drop the lines that should raise.
+    return numbered.where(F.col("line") >= F.coalesce("records_from", F.col("line") + 1))
+
+
+def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame:
+    line, text = F.col("line"), F.col("text")
+    numbered = _numbered(lines, chunks, spans)
+
+    def one_each(single_lines: DataFrame) -> DataFrame:
+        return single_lines.select(line.alias("record_id"), "file_id", text.alias("record_text"))
+
+    if not spans.count():
+        return one_each(numbered)
+    page = F.explode(F.sequence(F.shiftright("start", _PAGE_BITS), F.shiftright("end", _PAGE_BITS)))
+    paged = spans.withColumn("page", page).groupBy("file_id", "page")
+    pages = checkpointed(paged.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    fits = fits_broadcast(pages)
+    # Looking lines up in a broadcast moves none of them, and saves reading the plain chunks separately.
+    is_looked_up = F.lit(True) if fits else F.col("has_spans")
+    by_page = numbered.where(is_looked_up).withColumn("page", F.shiftright(line, _PAGE_BITS))
+    around = F.get(F.filter("spans", lambda span: line.between(span.start, span.end)), 0)
+    placed = join_lookup(by_page, pages, ["file_id", "page"], "left", fits).withColumn("span", around)
+
+    part = F.struct(line, F.when(line < F.col("span.end"), F.concat(text, "ending")).otherwise(text).alias("text"))
+    joined = (
+        placed.where(F.col("span").isNotNull())
+        .groupBy(F.col("span.start").alias("record_id"), "file_id")
+        .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("record_text"))
     )
+    return one_each(numbered.where(~is_looked_up)).union(one_each(placed.where(F.col("span").isNull()))).union(joined)

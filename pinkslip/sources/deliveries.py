@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pinkslip import schemas
 from pinkslip.functions.cells import cell_values, split_record
 from pinkslip.functions.dates import parse_date
-from pinkslip.functions.numbers import parse_number, truncate
+from pinkslip.functions.numbers import parse_number
 from pinkslip.functions.rows import named
 from pinkslip.functions.text import column_name
 from pinkslip.scaling.concurrency import spread
@@ -26,7 +26,13 @@ from pinkslip.sources.tables import DELIVERED_FILES, DELIVERED_RECORDS
 _VERDICT = ("reject_reason", "record_text", "junk_numbers")
 
 # The columns that reading or a later step creates.
-_RESERVED_NAMES = {*_VERDICT, *schemas.RECORDS.names, *schemas.EVENTS.names, *schemas.MART_FACT.names}
+_RESERVED_NAMES = {*_VERDICT, *schemas.RECORDS.names, *schemas.EVENTS.names, *schemas.MART_FACT.names, "_once"}
+
+# Sets a delivered column apart from a reserved one of the same name. No normalized heading holds a space.
+_AS_DELIVERED = " as delivered"
+
+# Beyond this many further columns, the headers are surely not what they seem.
+_MAX_FURTHER_COLUMNS = 1_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +42,30 @@ class Delivery:
     files: DataFrame
     records: DataFrame
 
+    def unusable_files(self) -> DataFrame:
+        """The CSV files whose first line is badly quoted or names no event column, as with other separators."""
+        return self.files.where(F.col("header_line").isNull())
+
+
+def _headings(cells: Column) -> Column:
+    def normalized(heading: Column) -> Column:
+        name = column_name(F.replace(heading, F.lit('""'), F.lit('"')))
+        return F.when(name == schemas.FUNDS_IN_MILLIONS, "funds_raised").otherwise(name)
+
+    return F.transform(cells, normalized)
+
+
+def _file_headings() -> Column:
+    header = F.col("header_line")
+    return _headings(F.coalesce(split_record(header), F.split(header, ",")))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> Delivery:
+    def is_usable(header: Column) -> Column:
+        return F.arrays_overlap(_headings(split_record(header)), F.lit(schemas.EVENTS.names))
+
+    return Delivery(*scan_csv_files(spark, paths, is_usable, names))
+
 
 def _is_landed(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, DELIVERED_RECORDS.path(folder))
@@ -46,22 +76,20 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     if _is_landed(spark, folder):
         records = spread(DELIVERED_RECORDS.read(spark, folder), "record_id")
         return Delivery(DELIVERED_FILES.read(spark, folder), records)
-    return Delivery(*scan_csv_files(spark, [folder]))
+    return _scan(spark, [folder])
 
 
-def open_new_files(spark: SparkSession, folder: str, known: DataFrame, due: Column) -> Delivery | None:
-    """The files of a folder that are ``due`` and whose ``file_id`` is not ``known``, or None without any.
+def open_new_files(spark: SparkSession, folder: str, known: DataFrame, due: Column, max_paths: int) -> Delivery | None:
+    """Files of a folder that are ``due`` and whose ``file_id`` is not ``known``, or None without any.
 
-    Known CSV files are not opened. Known landed records are skipped as far as the range of the new ids allows.
+    Of CSV files it opens the first ``max_paths``, so ask again until there are none. Known ones are not opened.
+    Landed files come all at once, and their known records are skipped as far as the range of the new ids allows.
     """
-    if _is_landed(spark, folder):
-        offered = open_delivery(spark, folder)
-    else:
-        # Spark keeps the paths of every file that it reads in this process anyway.
-        unread = list_csv_files(spark, folder).join(known, "file_id", "anti").select("path").collect()
-        if not unread:
-            return None
-        offered = Delivery(*scan_csv_files(spark, [filesystem.escape_glob(row.path) for row in unread]))
+    if not _is_landed(spark, folder):
+        unread = list_csv_files(spark, [folder]).where(due).join(known, "file_id", "anti")
+        paths = [filesystem.escape_glob(row.path) for row in unread.orderBy("received_at", "path").take(max_paths)]
+        return _scan(spark, paths) if paths else None
+    offered = open_delivery(spark, folder)
     files = checkpointed(offered.files.where(due).join(known, "file_id", "anti"))
     lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
     if lowest is None:
@@ -76,26 +104,35 @@ def header_columns(files: DataFrame) -> DataFrame:
     return headings.withColumn("column_name", column_name(F.col("raw_name")))
 
 
-def _layouts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each file's number of headings, and the ``places`` of the columns among them; -1 for an absent one."""
+def further_columns(delivery: Delivery) -> list[str]:
+    """The normalized headings of all files that lie outside the event schema, in code point order."""
+    headings = delivery.files.select(F.explode(F.array_except(_file_headings(), F.lit(["", *schemas.EVENTS.names]))))
+    names = sorted(row[0] for row in headings.distinct().take(_MAX_FURTHER_COLUMNS + 1))
+    if len(names) > _MAX_FURTHER_COLUMNS:
+        raise ValueError(f"the files have over {_MAX_FURTHER_COLUMNS} further columns; name those to be kept")
+    return names
 
-    def normalized(heading: Column) -> Column:
-        name = column_name(heading)
-        return F.when(name == schemas.FUNDS_IN_MILLIONS, "funds_raised").otherwise(name)
 
-    header = F.col("header_line")
-    names = F.transform(F.coalesce(split_record(header), F.split(header, ",")), normalized)
+def with_further_as_text(events: DataFrame) -> DataFrame:
+    """The event columns, and all other values that a row has as one text ``further``, like ``desk=a|notes=b``."""
+    headings = {name.removesuffix(_AS_DELIVERED): name for name in events.columns if name not in schemas.EVENTS.names}
+    pairs = (F.concat(F.lit(f"{heading}="), named(name)) for heading, name in sorted(headings.items()))
+    return events.select(*schemas.EVENTS.names, F.concat_ws("|", *pairs).alias("further"))
+
+
+def _layouts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file's number of headings, 0 if unusable, and the ``places`` of the columns among them, -1 if absent."""
     places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
-    return files.select("file_id", names.alias("names")).select(
-        "file_id", F.size("names").alias("width"), places.alias("places")
-    )
+    width = F.coalesce(F.array_size("names"), F.lit(0)).alias("width")
+    return files.select("file_id", _file_headings().alias("names")).select("file_id", width, places.alias("places"))
 
 
-def _read_cells(delivery: Delivery, columns: Sequence[str]) -> DataFrame:
-    """Every record with its ``reject_reason``, if it has one, and the text of each column."""
+def _read_cells(delivery: Delivery, headings: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every record with its ``reject_reason``, if it has one, and the text under each heading in a column."""
     text, cells = F.col("record_text"), F.col("cells")
     reason = (
         F.when(F.col("width").isNull(), "unknown file")
+        .when(F.col("width") == 0, "unusable header")
         .when(text == "", "empty record")
         .when(cells.isNull(), "broken quoting")
         .when(F.size(cells) > F.col("width"), "too many fields")
@@ -103,7 +140,7 @@ def _read_cells(delivery: Delivery, columns: Sequence[str]) -> DataFrame:
     values = cell_values(F.get(cells, F.col("places")[index]) for index in range(len(columns)))
     # Separate steps also keep each generated method short enough for the JVM to compile it.
     return (
-        join_lookup(delivery.records, _layouts(delivery.files, columns), ["file_id"], "left")
+        join_lookup(delivery.records, _layouts(delivery.files, headings), ["file_id"], "left")
         .transform(with_columns_once, {"cells": split_record(text)})
         .transform(with_columns_once, {"reject_reason": reason, **dict(zip(columns, values, strict=True))})
     )
@@ -114,23 +151,23 @@ def parse_records(delivery: Delivery, extra_columns: Sequence[str] = ()) -> Data
 
     Columns are found by their normalized heading, in any order; of equal headings the first counts. Absent
     columns, missing-value tokens and junk numbers give null. Headings outside the event schema are ignored,
-    unless their normalized names are listed in ``extra_columns``, to be carried along as text.
+    unless their normalized names are listed in ``extra_columns``, to be carried along as text. One that has the
+    name of a derived column, such as ``year``, is called ``year as delivered``.
 
     A malformed record never fails the job. It gets a ``reject_reason`` and keeps its ``record_text``.
     """
-    taken = _RESERVED_NAMES.intersection(extra_columns)
-    if taken:
-        raise ValueError(f"extra columns cannot be named {', '.join(sorted(taken))}")
-    columns = [*schemas.EVENTS.names, *extra_columns]
+    extras = [name + _AS_DELIVERED if name in _RESERVED_NAMES else name for name in extra_columns]
+    columns = [*schemas.EVENTS.names, *extras]
+    cells = _read_cells(delivery, [*schemas.EVENTS.names, *extra_columns], columns)
     numbers = {name: parse_number(F.col(name)) for name in schemas.NUMBERS}
     filled_numbers = sum(F.col(name).isNotNull().cast("int") for name in schemas.NUMBERS)
-    typed = with_columns_once(_read_cells(delivery, columns), {"filled_as_text": filled_numbers, **numbers})
+    typed = with_columns_once(cells, {"filled as text": filled_numbers, **numbers})
     return typed.select(
         "record_id",
         "file_id",
         "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("record_text")).alias("record_text"),
-        (F.col("filled_as_text") - filled_numbers).alias("junk_numbers"),
+        (F.col("filled as text") - filled_numbers).alias("junk_numbers"),
         *map(named, columns),
     )
 
@@ -152,8 +189,7 @@ def read_csv(
 
     This is the short way for a look at some files. It leaves malformed records out; the jobs keep them.
     """
-    delivery = Delivery(*scan_csv_files(spark, [path], names))
-    return accepted(parse_records(delivery, extra_columns)).drop("record_id")
+    return accepted(parse_records(_scan(spark, [path], names), extra_columns)).drop("record_id")
 
 
 def delivery_quality(delivery: Delivery) -> DataFrame:
@@ -168,14 +204,14 @@ def delivery_quality(delivery: Delivery) -> DataFrame:
         F.count_if(~sound).alias("rejected"),
         F.sum(F.when(sound, F.col("junk_numbers"))).alias("junk_numbers"),
         F.count_if(sound & F.col("date").isNotNull() & ~dated).alias("bad_dates"),
-        F.count_if(sound & dated & truncate(F.col("total_laid_off")).isNotNull()).alias("usable"),
+        F.count_if(sound & dated & F.col("total_laid_off").isNotNull()).alias("usable"),
     )
     return delivery.files.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
 def number_readings(delivery: Delivery) -> DataFrame:
     """Each distinct text in the numeric cells of accepted records, how often it occurs and what it gives."""
-    cells = _read_cells(delivery, schemas.NUMBERS).where(F.col("reject_reason").isNull())
+    cells = _read_cells(delivery, schemas.NUMBERS, schemas.NUMBERS).where(F.col("reject_reason").isNull())
     texts = cells.unpivot([], list(schemas.NUMBERS), "column_name", "number_text").dropna()
     counted = texts.groupBy("column_name", "number_text").agg(F.count("*").alias("cell_count"))
     return counted.withColumn("parsed", parse_number(F.col("number_text")))
