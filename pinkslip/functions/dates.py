@@ -21,8 +21,14 @@ def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
     )
-    readings = [year_first, *(F.try_to_timestamp(text, F.lit(pattern)) for pattern in other_formats)]
-    return F.coalesce(*(reading.try_cast("timestamp_ntz") for reading in readings))
+    return F.coalesce(year_first.try_cast("timestamp_ntz"), *(_parse_as(text, form) for form in other_formats))
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    """Spark's lenient parser yields an instant, so the text is read as UTC, where every clock time exists."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}'|'X"))
+    clock_time = moment(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.when(F.year(clock_time).between(1, 9999), clock_time)
 
 
 def moment(value: datetime) -> Column:

@@ -51,9 +51,10 @@ def exact_mean_sql(column: str, digits: int, rounding: str) -> str:
     """SQL for a rounded mean that does not depend on the order of the rows.
 
     Summed as doubles, a mean that is exactly a half lands on either side of it from run to run, so the
-    values are summed as decimals. Groups with values too large for that use doubles. ``rounding`` names the
-    SQL function, ``round`` or ``bround``.
+    values are summed as decimals. Only a group with a value or a sum that overflows them, from 1e20 on, uses
+    doubles. ``rounding`` names the SQL function, ``round`` or ``bround``.
     """
     decimal = f"try_cast({column} AS DECIMAL(38, 18))"
     exact = f"{rounding}(try_divide(try_sum({decimal}), count({column})), {digits})"
-    return f"if(max(abs({column})) < 1e6, double({exact}), {rounding}(avg({column}), {digits}))"
+    unless_overflown = f"if(count({decimal}) = count({column}), double({exact}), NULL)"
+    return f"coalesce({unless_overflown}, {rounding}(avg({column}), {digits}))"

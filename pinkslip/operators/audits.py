@@ -25,7 +25,7 @@ def _dated_and_counted(rows: DataFrame) -> DataFrame:
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """The rows before, after and removed at each dropping step of both flows, from a single pass."""
     dated = F.col("date").isNotNull()
-    counted = truncate(F.col("total_laid_off")).isNotNull()
+    counted = F.col("total_laid_off").isNotNull()
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
@@ -80,19 +80,19 @@ def flow_reconciliation(raw: DataFrame) -> DataFrame:
     """Why the two flows differ, month by month.
 
     The reporting total is the analysis total plus ``repeat_effect``, the surplus copies that only reporting
-    counts, plus ``truncation_effect``, the fractions that only reporting cuts off.
+    counts, plus ``truncation_effect``, the fractions that only reporting cuts off. A headcount beyond the 64-bit
+    integers is cut off whole, and a reporting total beyond them is null.
     """
     count, copies = F.col("total_laid_off"), F.col("copies")
-    whole = truncate(count)
-    reported = F.coalesce(whole, F.lit(0))
+    reported = F.coalesce(truncate(count), F.lit(0))
     return (
         _dated_and_counted(count_copies(raw))
         .groupBy(month_label(F.col("date")).alias("year_month"))
         .agg(
             F.count("*").alias("analysis_events"),
             F.sum(count).alias("analysis_total"),
-            F.sum(F.when(whole.isNotNull(), copies).otherwise(0)).alias("reporting_events"),
-            F.sum(reported * copies).alias("reporting_total"),
+            F.sum(copies).alias("reporting_events"),
+            truncate(F.sum(reported.cast("decimal(19)") * copies)).alias("reporting_total"),
             F.sum(count * (copies - 1)).alias("repeat_effect"),
             F.sum((reported - count) * copies).alias("truncation_effect"),
         )

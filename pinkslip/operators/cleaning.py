@@ -122,31 +122,32 @@ def _rename_unless_present(rows: DataFrame, other_name: str, name: str) -> DataF
     return rows if name in rows.columns else rows.withColumnRenamed(other_name, name)
 
 
-def tidy_for_analysis(distinct: DataFrame) -> DataFrame:
+def tidy_for_analysis(distinct: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The steps of the analysis flow that follow the removal of repeats. They need no shuffle or state."""
     return (
         drop_all_null(distinct)
         .transform(_rename_unless_present, FUNDS_IN_MILLIONS, "funds_raised")
         .transform(fill_categories)
         .transform(fill_numeric, ["funds_raised"])
-        .transform(parse_dates)
+        .transform(parse_dates, other_formats=date_formats)
         .transform(strip_strings)
     )
 
 
-def clean_for_analysis(raw: DataFrame) -> DataFrame:
+def clean_for_analysis(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The analysis flow: drop repeats and rows without figures, fill gaps, parse dates and trim text.
 
     Trimming comes last. So rows that differ only in padding both stay, a padded date is no date, and a blank
     category ends as empty text rather than as ``Unknown``.
     """
-    return tidy_for_analysis(drop_duplicate_rows(raw))
+    return tidy_for_analysis(drop_duplicate_rows(raw), date_formats)
 
 
-def clean_for_reporting(raw: DataFrame) -> DataFrame:
+def clean_for_reporting(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The reporting flow: every row with a headcount and a date, with whole counts and calendar columns.
 
-    Repeats stay and nothing is trimmed, so the flow needs no shuffle and also runs on a stream.
+    Repeats stay and nothing is trimmed, so the flow needs no shuffle and also runs on a stream. A headcount
+    beyond the 64-bit integers becomes null, but its row stays and counts as an event.
     """
     return (
         normalize_headers(raw)
@@ -154,9 +155,9 @@ def clean_for_reporting(raw: DataFrame) -> DataFrame:
         .transform(require_not_null, ["total_laid_off", "date"])
         .transform(_rename_unless_present, "funds_raised", FUNDS_IN_MILLIONS)
         .transform(coerce_numeric, [*FIGURES, FUNDS_IN_MILLIONS])
-        .transform(truncate_to_int)
-        .transform(parse_dates)
+        .transform(parse_dates, other_formats=date_formats)
         .transform(require_not_null, ["total_laid_off", "date"])
+        .transform(truncate_to_int)
         .transform(add_calendar)
         .transform(fill_categories)
     )

@@ -118,7 +118,7 @@ def monthly_totals(reported: DataFrame) -> DataFrame:
 
 def finish_rolling_trend(monthly: DataFrame) -> DataFrame:
     """The monthly mart, from :func:`monthly_totals`. Every month with the highest rounded mean is a peak."""
-    mean = HALF_EVEN(F.avg("total_laid_off").over(trailing("year_month")), 0).cast("long")
+    mean = HALF_EVEN(F.avg("total_laid_off").over(trailing("year_month")), 0).try_cast("long")
     is_peak = F.col("rolling_3m") == F.max("rolling_3m").over(Window.partitionBy())
     first_day = month_start(F.col("year_month"))
     return (
@@ -148,7 +148,7 @@ def build_marts(reported: DataFrame) -> dict[str, DataFrame]:
 
 def control_totals(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Each table's name, ``row_count`` and sum of ``total_laid_off``, to see that they agree."""
-    figures = F.count("*").alias("row_count"), F.sum("total_laid_off").alias("total_laid_off")
+    figures = F.count("*").alias("row_count"), F.try_sum("total_laid_off").alias("total_laid_off")
     return stack(*(table.agg(F.lit(name).alias(label), *figures) for name, table in tables.items()))
 
 

@@ -5,6 +5,6 @@ SELECT
     coalesce(sum(list_count(number_texts) - list_count(numbers)) FILTER (reject_reason IS NULL), 0)::BIGINT
         AS junk_numbers,
     count(date) FILTER (reject_reason IS NULL AND $parsed_date IS NULL) AS bad_dates,
-    count(*) FILTER (reject_reason IS NULL AND $parsed_date IS NOT NULL AND abs(numbers[1]) < 2 ** 63) AS usable
+    count(*) FILTER (reject_reason IS NULL AND $parsed_date IS NOT NULL AND numbers[1] IS NOT NULL) AS usable
 FROM layoff_files LEFT JOIN $judged_records USING (file_id)
 GROUP BY file_id

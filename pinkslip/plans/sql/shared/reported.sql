@@ -13,4 +13,4 @@ SELECT
     strftime(happened_at, '%Y-%m') AS month,
     strftime(happened_at, '%Y-%m') AS year_month
 FROM (SELECT *, $parsed_date AS happened_at FROM layoffs_raw)
-WHERE happened_at IS NOT NULL AND abs(total_laid_off) < 2 ** 63
+WHERE happened_at IS NOT NULL AND total_laid_off IS NOT NULL

@@ -30,7 +30,7 @@ def test_reporting_takes_untyped_columns_under_any_spelling(spark):
     schema = "` Company ` string, `Total Laid Off` string, DATE string, `Funds Raised Millions` string"
     counts = ["12.7", "-2.7", "1e3", "1,200", "12d", "NaN", "1e30"]
     reported = cleaning.clean_for_reporting(frame(spark, schema, [("A", n, "3/5/2023", "$4") for n in counts]))
-    assert values(reported, "total_laid_off") == [12, -2, 1000]
+    assert values(reported, "total_laid_off") == [12, -2, 1000, None]
     assert set(tuples(reported, "funds_raised_millions", "year", "month")) == {(None, 2023, "2023-03")}
 
 
