@@ -1,6 +1,7 @@
 """Keeping the fact table and the yearly mart current by loading only the files that are new."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pinkslip.operators.marts import finish_yearly_trend
 from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.scaling.joins import narrow_if_cheap
-from pinkslip.scaling.reuse import cached
-from pinkslip.sources.batches import BatchTable, SnapshotTable
-from pinkslip.sources.deliveries import accepted, open_new_files, parse_records, rejected
+from pinkslip.scaling.reuse import cached, checkpointed
+from pinkslip.sources.batches import BatchTable, SnapshotTable, YearlyTable
+from pinkslip.sources.deliveries import Delivery, accepted, open_new_files, parse_records, rejected
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _MEMBERS = schemas.layout(year=schemas.INT, kind=schemas.TEXT, name=schemas.TEXT
 class IncrementalMarts:
     """The stored facts and yearly mart in a folder, and the record of the files that they were built from.
 
-    Each run is one numbered load that adds a batch to every table. The mart is written last, and a load
+    A run consists of numbered loads, each adding a batch to every table. The mart is written last, and a load
     counts only once its mart is there. The next run after a stop therefore takes the same number and the
     same files again, and replaces whatever the stopped one left. Only one run may be active at a time.
     A file is known by its id or path, so it must not change once it has been delivered.
@@ -40,8 +41,8 @@ class IncrementalMarts:
         self._spark = spark
         self._files = BatchTable(spark, f"{folder}/loaded_files", schemas.FILES)
         self._rejects = BatchTable(spark, f"{folder}/rejects", schemas.REJECTS)
-        self._facts = BatchTable(spark, f"{folder}/facts", schemas.MART_FACT)
-        self._members = BatchTable(spark, f"{folder}/members", _MEMBERS)
+        self._facts = YearlyTable(spark, f"{folder}/facts", schemas.MART_FACT)
+        self._members = YearlyTable(spark, f"{folder}/members", _MEMBERS)
         self._yearly = SnapshotTable(spark, f"{folder}/yearly_trend", schemas.MART_YEARLY_TREND)
 
     def loaded_files(self) -> DataFrame:
@@ -60,39 +61,49 @@ class IncrementalMarts:
         """The yearly mart over those files."""
         return self._yearly.read().orderBy("year")
 
-    def refresh(self, input_folder: str, received_before: datetime | None = None) -> int:
-        """Load the files that are not loaded yet, up to any cut-off, and return their number."""
-        load = self._yearly.next_number()
+    def refresh(
+        self,
+        input_folder: str,
+        received_before: datetime | None = None,
+        date_formats: Sequence[str] = (),
+        files_per_load: int = 10_000,
+    ) -> int:
+        """Load all files that are not loaded yet, up to any cut-off, and return their number.
+
+        A long backlog of CSV files is committed in loads of ``files_per_load``.
+        """
         due = F.lit(True) if received_before is None else F.col("received_at") < moment(received_before)
-        delivery = open_new_files(self._spark, input_folder, self.loaded_files(), due)
-        if delivery is None:
-            log.info("no new files in %s", input_folder)
-            return 0
+        added = 0
+        while delivery := open_new_files(self._spark, input_folder, self.loaded_files(), due, files_per_load):
+            added += self._load(delivery, date_formats)
+        log.info("added %d files from %s", added, input_folder)
+        return added
 
+    def _load(self, delivery: Delivery, date_formats: Sequence[str]) -> int:
+        load = self._yearly.next_number()
         files = RowCounter()
         self._files.write(files.watch(delivery.files), load)
         with cached(parse_records(delivery)) as parsed:
             self._rejects.write(rejected(parsed), load)
-            self._facts.write(clean_for_reporting(accepted(parsed)), load)
+            self._facts.write(clean_for_reporting(accepted(parsed), date_formats), load)
         self._store_new_members(load)
         self._yearly.write(self._updated_mart(load), load)
-        log.info("load %d added %d files from %s", load, files.count, input_folder)
         return files.count
 
     def _store_new_members(self, load: int) -> None:
-        named = self._facts.read_batches([load]).unpivot("year", list(_DISTINCT_COUNTS), "kind", "name")
-        members = named.where(F.col("name").isNotNull())
-        known = narrow_if_cheap(self._members.read(before=load), members).withColumn("is_known", F.lit(True))
-        # One aggregation drops both the repeats and the known members, and merges a frequent name early.
-        is_new = (F.count("is_known") == 0).alias("is_new")
-        self._members.write(stack(members, known).groupBy(*_MEMBERS.names).agg(is_new).where("is_new"), load)
+        named = self._facts.read_batch(load).unpivot("year", list(_DISTINCT_COUNTS), "kind", "name")
+        members = checkpointed(named.where(F.col("name").isNotNull()).distinct())
+        # The calendar bounds the list of years.
+        years = [row.year for row in members.select("year").distinct().collect()]
+        known = narrow_if_cheap(self._members.read(before=load).where(F.col("year").isin(years)), members)
+        self._members.write(members.join(known, _MEMBERS.names, "anti"), load)
 
     def _updated_mart(self, load: int) -> DataFrame:
         counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in _DISTINCT_COUNTS.items())
         parts = stack(
             self._yearly.read(before=load),
-            totals_by(self._facts.read_batches([load]), ["year"]),
-            self._members.read_batches([load]).groupBy("year").agg(*counts),
+            totals_by(self._facts.read_batch(load), ["year"]),
+            self._members.read_batch(load).groupBy("year").agg(*counts),
         )
         sums = (F.sum(name).alias(name) for name in _DISTINCT_COUNTS.values())
         return finish_yearly_trend(roll_up(parts, ["year"], *sums))

@@ -12,6 +12,9 @@ from pinkslip.sources.batches import UpsertTable
 
 log = logging.getLogger(__name__)
 
+# Reports are numbered as they come in and mostly changed soon after, so a batch touches few ranges of ids.
+_REPORTS_PER_RANGE = 1_000_000
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -28,7 +31,7 @@ def report_table(spark: SparkSession, folder: str) -> UpsertTable:
     A retraction stays in the table like any other change. That is what keeps an older change, arriving late,
     from bringing the report back.
     """
-    return UpsertTable(spark, folder, schemas.FEED, "report_id", PRECEDENCE)
+    return UpsertTable(spark, folder, schemas.FEED, "report_id", PRECEDENCE, _REPORTS_PER_RANGE)
 
 
 def merge_corrections(changes: DataFrame, folder: str) -> MergeReport:

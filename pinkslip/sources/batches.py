@@ -1,84 +1,133 @@
 """Parquet tables that are written in numbered batches and can be stopped at any moment.
 
-Each batch has a folder of its own and counts only once a marker file stands in it. Writing a number again
-replaces that batch. So a half-written batch is never read, and a replayed one is never counted twice.
+A *segment* is a folder with the rows of a range of batches, and counts only once a marker file stands in it. Writing
+a number again replaces that batch. So a half-written batch is never read, and a replayed one is never counted twice.
+
+Every ``fan_in`` segments of one length are folded into a longer one, and their folders are then used again. A million
+batches take about a hundred folders, and each row has been rewritten six times.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pinkslip import schemas
 from pinkslip.scaling.joins import narrow_if_cheap
+from pinkslip.scaling.reuse import checkpointed
 from pinkslip.sources import filesystem
 
-_MARKER = "_BATCH_"
+_MARKER = "_BATCHES_"
 
+# Ranges of keys share this many partitions in turn.
+_KEY_PARTITIONS = 1024
 
-class BatchTable:
-    """A table that consists of all its batches.
 
-    With ``slots``, that many folders are used in turn, and each batch replaces the oldest one.
-    """
+class BatchTable:
+    """A table that consists of all its batches."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, slots: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = 8) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._slots = slots
-
-    def _path(self, number: int) -> str:
-        name = f"slot-{number % self._slots}" if self._slots else f"batch-{number}"
-        return f"{self.folder}/{name}"
+        self._fan_in = fan_in
 
     def write(self, rows: DataFrame, number: int) -> None:
-        """Store the rows as the batch with this number."""
-        rows.select(*self.schema.names).write.parquet(self._path(number), mode="overwrite")
-        filesystem.touch(self.spark, f"{self._path(number)}/{_MARKER}{number}")
-
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending; only those below ``before`` if that is given."""
-        markers = filesystem.file_names(self.spark, self.folder, f"*/{_MARKER}*")
-        numbers = sorted(int(marker.removeprefix(_MARKER)) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        """Store the rows as the batch with this number, which is the next one or the last again."""
+        length = self._fan_in
+        while length <= number:
+            end = number - number % length
+            if (due := range(end - length, end)) not in self._segments():
+                self._store(self._grouped(self._fold(self._cover(due))), due)
+            length *= self._fan_in
+        self._store(rows, range(number, number + 1))
 
     def next_number(self) -> int:
         """The number after that of the last complete batch."""
-        return max(self.numbers(), default=-1) + 1
+        return max((segment.stop for segment in self._segments()), default=0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood before one of the latest batches."""
+        return self._fold(self._cover(range(self.next_number() if before is None else before)))
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one of the latest batches."""
+        return self._fold([range(number, number + 1)])
+
+    def _partitions(self) -> dict[str, Column]:
+        """The integers by which the files of a segment are parted."""
+        return {}
+
+    def _fold(self, segments: Sequence[range]) -> DataFrame:
+        """What consecutive segments amount to."""
+        return self._scan(segments).select(*self.schema.names)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together in tasks of a good size, so that they make few files."""
+        return rows.withColumns(self._partitions()).hint("rebalance", *self._partitions())
+
+    def _path(self, segment: range) -> str:
+        # With twice as many folders as are folded at once, a slow reader can finish.
+        return f"{self.folder}/segment={len(segment)}x{segment.start // len(segment) % (2 * self._fan_in)}"
 
-    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows of the given batches."""
-        paths = [self._path(number) for number in numbers]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+    def _store(self, rows: DataFrame, segment: range) -> None:
+        writer = rows.select(*self.schema.names).withColumns(self._partitions()).write.partitionBy(*self._partitions())
+        writer.option("partitionOverwriteMode", "static").parquet(self._path(segment), mode="overwrite")
+        filesystem.touch(self.spark, f"{self._path(segment)}/{_MARKER}{segment.start}_{segment.stop}")
+
+    def _segments(self) -> list[range]:
+        markers = filesystem.file_names(self.spark, self.folder, f"*/{_MARKER}*")
+        return [range(*map(int, marker.removeprefix(_MARKER).split("_"))) for marker in markers]
+
+    def _cover(self, batches: range) -> list[range]:
+        """The fewest complete segments that hold these batches, oldest first."""
+        chosen, reached = [], batches.start
+        for segment in sorted(self._segments(), key=lambda segment: (segment.start, -segment.stop)):
+            if reached <= segment.start and segment.stop <= batches.stop:
+                chosen.append(segment)
+                reached = segment.stop
+        return chosen
+
+    def _scan(self, segments: Sequence[range]) -> DataFrame:
+        added = {name: schemas.INT for name in self._partitions() if name not in self.schema.names}
+        stored = schemas.layout(*self.schema, **added)
+        if not segments:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(stored).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, segments)).select(*stored.names)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it stood before a batch."""
-        return self.read_batches(self.numbers(before))
+
+class YearlyTable(BatchTable):
+    """A table that consists of all its batches, partitioned by its ``year`` or else by that of its ``date``."""
+
+    def _partitions(self) -> dict[str, Column]:
+        return {"year": F.col("year") if "year" in self.schema.names else F.year("date")}
 
 
 class SnapshotTable(BatchTable):
     """A table of which each batch is a whole new version. Readers switch once the version is complete.
 
-    The latest versions are kept: a replay builds on the one before it, and slow readers can finish.
+    The four latest versions are kept: a replay builds on the one before it, and slow readers can finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, slots: int = 4) -> None:
-        super().__init__(spark, folder, schema, slots)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        super().__init__(spark, folder, schema, fan_in=2)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest before a batch."""
-        return self.read_batches(self.numbers(before)[-1:])
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store the rows as the version with this number."""
+        self._store(rows, range(number, number + 1))
 
+    def _fold(self, segments: Sequence[range]) -> DataFrame:
+        return super()._fold(segments[-1:])
 
-class UpsertTable:
+
+class UpsertTable(BatchTable):
     """A table with one row per key, in which a row gives way to one with greater ``version`` columns.
 
-    A batch stores only the rows that it changes. After every cycle of ``compact_every`` batches they are
-    folded into a new base, so the space taken and the rows per key stay bounded.
+    A batch stores only the rows that it changes, one per key. With ``keys_per_range``, the table is partitioned by
+    ranges of its integer key, and a batch is compared only with the partitions that it touches.
     """
 
     def __init__(
@@ -88,61 +137,47 @@ class UpsertTable:
         schema: StructType,
         key: str,
         version: Sequence[str],
-        compact_every: int = 24,
+        keys_per_range: int | None = None,
+        fan_in: int = 8,
     ) -> None:
-        self._base = SnapshotTable(spark, f"{folder}/base", schema, slots=2)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema, slots=2 * compact_every)
-        self._columns = schema.names
+        super().__init__(spark, folder, schema, fan_in)
         self._key = key
         self._version = version
-        self._compact_every = compact_every
-
-    def next_number(self) -> int:
-        """The number for the next batch."""
-        return self._changes.next_number()
-
-    def read(self) -> DataFrame:
-        """The row in force for each key."""
-        return self._in_force(before=self.next_number())
+        self._keys_per_range = keys_per_range
 
     def replacements(self, offered: DataFrame, number: int) -> DataFrame:
         """Each ``new`` row that would take effect as batch ``number``, beside the ``old`` row of its key.
 
         Offered and stored rows meet in an aggregation, so a key that is offered very often burdens no task.
         """
-        base, changes = self._base_and_changes(before=number)
-        stored = base.unionByName(changes)
+        stored = self._scan(self._cover(range(number)))
         if number > 0:
-            stored = narrow_if_cheap(stored, offered.select(self._key))
+            keys = checkpointed(offered.select(self._key).distinct())
+            for name, partition in self._partitions().items():
+                touched = [row[0] for row in keys.select(partition).distinct().collect()]
+                stored = stored.where(F.col(name).isin(touched))
+            stored = narrow_if_cheap(stored, keys)
         pairs = (
-            offered.select(*self._columns, F.lit(True).alias("_offered"))
-            .unionByName(stored.withColumn("_offered", F.lit(False)))
+            offered.select(*self.schema.names, F.lit(True).alias("_offered"))
+            .union(stored.select(*self.schema.names, F.lit(False)))
             .groupBy(self._key)
             .agg(self._newest(F.col("_offered")).alias("new"), self._newest(~F.col("_offered")).alias("old"))
             .where(F.col("new").isNotNull())
         )
         new, old = (F.struct(*(f"{side}.{name}" for name in self._version)) for side in ("new", "old"))
-        return pairs.where(F.col("old").isNull() | (new > old)).select("new", "old")
+        return self._grouped(pairs.where(F.col("old").isNull() | (new > old))).select("new", "old")
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store rows that are newer than those in force, one per key, as the next batch or the last again."""
-        finished_cycles = number // self._compact_every
-        if finished_cycles and finished_cycles not in self._base.numbers():
-            self._base.write(self._in_force(before=finished_cycles * self._compact_every), finished_cycles)
-        self._changes.write(rows, number)
-
-    def _base_and_changes(self, before: int) -> tuple[DataFrame, DataFrame]:
-        """The latest base before a batch, and the changes since. Base ``n`` holds the first ``n`` cycles."""
-        base = self._base.numbers(before // self._compact_every + 1)[-1:]
-        first_unfolded = max(base, default=0) * self._compact_every
-        changes = (number for number in self._changes.numbers(before) if number >= first_unfolded)
-        return self._base.read_batches(base), self._changes.read_batches(changes)
-
-    def _in_force(self, before: int) -> DataFrame:
-        base, changes = self._base_and_changes(before)
+    def _partitions(self) -> dict[str, Column]:
+        if self._keys_per_range is None:
+            return {}
+        return {"key_range": F.pmod(F.floor(F.col(self._key) / self._keys_per_range), _KEY_PARTITIONS).cast("int")}
+
+    def _fold(self, segments: Sequence[range]) -> DataFrame:
+        """The row in force for each key. The oldest segment is the largest, and is only filtered."""
+        base, changes = super()._fold(segments[:1]), super()._fold(segments[1:])
         changed = changes.groupBy(self._key).agg(self._newest(F.lit(True)).alias("row")).select("row.*")
         return changed.unionByName(base.join(changes, self._key, "anti"))
 
     def _newest(self, among: Column) -> Column:
         """The aggregate that picks the row with the greatest version, of those that meet a condition."""
-        return F.max_by(F.struct(*self._columns), F.when(among, F.struct(*self._version)))
+        return F.max_by(F.struct(*self.schema.names), F.when(among, F.struct(*self._version)))

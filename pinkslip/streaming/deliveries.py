@@ -6,7 +6,7 @@ from pinkslip import schemas
 from pinkslip.operators.cleaning import clean_for_reporting
 from pinkslip.scaling.concurrency import spread
 from pinkslip.scaling.reuse import cached
-from pinkslip.sources.batches import BatchTable
+from pinkslip.sources.batches import BatchTable, YearlyTable
 from pinkslip.sources.deliveries import Delivery, accepted, parse_records, rejected
 from pinkslip.sources.tables import DELIVERED_FILES
 from pinkslip.streaming.live_table import LiveTable
@@ -21,7 +21,7 @@ class LiveDeliveredFacts(LiveTable):
     """
 
     schema = schemas.layout(schemas.RECORDS["record_id"], *schemas.MART_FACT)
-    stored_as = BatchTable
+    stored_as = YearlyTable
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str) -> None:
         super().__init__(spark, folder)

@@ -9,7 +9,7 @@ from pinkslip.operators import marts
 from pinkslip.operators.cleaning import clean_for_reporting, drop_all_null, require_not_null, tidy_for_analysis
 from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.reuse import cached
-from pinkslip.sources.batches import BatchTable, UpsertTable
+from pinkslip.sources.batches import UpsertTable, YearlyTable
 from pinkslip.streaming.arrivals import batch_time, first_arrivals
 from pinkslip.streaming.live_table import LiveTable
 
@@ -18,7 +18,7 @@ class LiveCleanTable(LiveTable):
     """The output of the analysis flow. The state holds each distinct row that has a figure."""
 
     schema = schemas.CLEAN_EVENTS
-    stored_as = BatchTable
+    stored_as = YearlyTable
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:

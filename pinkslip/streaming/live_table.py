@@ -78,7 +78,7 @@ class LiveTable:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or without one until all is read."""
         checkpoint = f"{self.folder}/checkpoint"
-        if not filesystem.exists(self.spark, checkpoint) and self.table.numbers():
+        if not filesystem.exists(self.spark, checkpoint) and self.table.next_number():
             raise FileNotFoundError(f"{checkpoint} is gone, so the table cannot be continued; use a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

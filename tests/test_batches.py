@@ -3,8 +3,8 @@
 import pytest
 
 from pinkslip import schemas
-from pinkslip.sources.batches import BatchTable, SnapshotTable, UpsertTable
-from tests.support import Stopped, frame, stopping_before_commit, tuples
+from pinkslip.sources.batches import BatchTable, SnapshotTable, UpsertTable, YearlyTable
+from tests.support import Stopped, frame, stopping_before_commit, tuples, values
 
 LAYOUT = schemas.layout(key=schemas.INT, version=schemas.INT)
 
@@ -14,23 +14,34 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
     assert tuples(table.read()) == []
     for number in (0, 1, 1):
         table.write(frame(spark, LAYOUT, [(number, 0)]), number)
-    with stopping_before_commit("batch-2"), pytest.raises(Stopped):
+    with stopping_before_commit("segment=1x2"), pytest.raises(Stopped):
         table.write(frame(spark, LAYOUT, [(2, 0)]), 2)
     assert sorted(tuples(table.read())) == [(0, 0), (1, 0)]
     assert tuples(table.read(before=1)) == [(0, 0)]
     assert table.next_number() == 2
 
 
+def test_many_batches_are_folded_into_few_folders_by_year(spark, tmp_path):
+    layout = schemas.layout(year=schemas.INT, number=schemas.INT)
+    table = YearlyTable(spark, str(tmp_path), layout, fan_in=3)
+    for number in range(26):
+        table.write(frame(spark, layout, [(2020 + number % 2, number)]), number)
+    assert sorted(values(table.read(), "number")) == list(range(26))
+    assert sorted(values(table.read(before=24).where("year = 2021"), "number")) == list(range(1, 24, 2))
+    assert len(list(tmp_path.iterdir())) == 6 + 6 + 2
+    assert {path.name for path in tmp_path.glob("segment=9x0/year=*")} == {"year=2020", "year=2021"}
+
+
 def test_snapshots_take_bounded_space(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), LAYOUT, slots=2)
-    for number in range(5):
+    table = SnapshotTable(spark, str(tmp_path), LAYOUT)
+    for number in range(6):
         table.write(frame(spark, LAYOUT, [(0, number)]), number)
-    assert (tuples(table.read()), tuples(table.read(before=4))) == ([(0, 4)], [(0, 3)])
-    assert len(list(tmp_path.iterdir())) == 2
+    assert (tuples(table.read()), tuples(table.read(before=5))) == ([(0, 5)], [(0, 4)])
+    assert len(list(tmp_path.iterdir())) == 4
 
 
 def test_upserts_stay_right_through_compactions_stops_and_replays(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), LAYOUT, "key", ["version"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), LAYOUT, "key", ["version"], keys_per_range=100, fan_in=2)
 
     def merge(number):
         offered = frame(spark, LAYOUT, [(number, 0), (100, number), (200, -number)])
@@ -38,9 +49,18 @@ def test_upserts_stay_right_through_compactions_stops_and_replays(spark, tmp_pat
 
     for number in range(4):
         merge(number)
-    with stopping_before_commit("base"), pytest.raises(Stopped):
+    with stopping_before_commit("segment=4x0"), pytest.raises(Stopped):
         merge(4)
     for number in (4, 4, 5, 6):
         merge(number)
     assert sorted(tuples(table.read())) == [*((number, 0) for number in range(7)), (100, 6), (200, 0)]
-    assert len(list(tmp_path.glob("*/slot-*"))) == 6
+    assert len(list(tmp_path.iterdir())) == 4 + 3 + 1
+
+
+def test_a_small_merge_opens_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), LAYOUT, "key", ["version"], keys_per_range=10)
+    table.write(frame(spark, LAYOUT, [(key, 0) for key in range(30)]), 0)
+    # The other partitions are corrupted on purpose, so that reading them would fail.
+    for file in tmp_path.glob("*/key_range=[02]/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert tuples(table.replacements(frame(spark, LAYOUT, [(15, 1)] * 3), 1)) == [((15, 1), (15, 0))]
