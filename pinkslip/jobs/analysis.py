@@ -1,14 +1,14 @@
 """The analysis job: profile a delivery, clean and store it, audit the result and answer the five reports."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinkslip.functions.rows import fields, one_row_each
-from pinkslip.jobs.intake import intake
+from pinkslip.jobs.intake import Reading, intake
 from pinkslip.jobs.load import LoadReport, store_clean_table
 from pinkslip.operators import profiling
 from pinkslip.operators.analysis import standard_reports
@@ -33,14 +33,14 @@ def run_analysis(
     input_folder: str,
     output_folder: str,
     table: str = "layoffs",
-    extra_columns: Sequence[str] = (),
+    reading: Reading = Reading(),
 ) -> AnalysisResult:
     """Take a delivery all the way to the answers behind the charts.
 
     ``output_folder`` receives the files of ``table`` in ``clean``, the malformed records in ``rejects``, and
     a Parquet table per result under ``profile``, ``audit`` and ``reports``. All replace earlier output.
     """
-    with intake(spark, input_folder, output_folder, extra_columns) as source:
+    with intake(spark, input_folder, output_folder, reading) as source:
         profile = _deliver(_raw_profile(source.raw), f"{output_folder}/profile")
         load = store_clean_table(source, table, output_folder)
     clean = read_table(spark, table)

@@ -5,43 +5,66 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pinkslip.jobs.intake import intake
-from pinkslip.operators.cleaning import clean_for_reporting
+from pinkslip.jobs.intake import Intake, Reading, intake
+from pinkslip.operators.cleaning import clean_for_reporting, truncate_to_int
 from pinkslip.operators.marts import build_marts, mart_fact
 from pinkslip.operators.measures import Filters, all_measures
 from pinkslip.scaling.reuse import cached
 from pinkslip.sources.csv_marts import load_marts, write_marts
+from pinkslip.sources.versions import current_version
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ExportReport:
-    """The rows that an export read, kept and wrote."""
+    """The rows that an export read, kept and wrote. ``oversized_counts`` are events whose count had to be left null."""
 
     rejected_records: int
+    unusable_files: int
     raw_rows: int
     clean_rows: int
+    oversized_counts: int
     rows_written: dict[str, int]
+    folder: str
 
 
-def export_marts(spark: SparkSession, input_folder: str, output_folder: str) -> ExportReport:
-    """Clean a delivery for reporting and write the marts, replacing earlier output.
+def store_marts(source: Intake, output_folder: str) -> ExportReport:
+    """Clean raw events for reporting and write the marts. A total beyond the 64-bit integers is left null.
 
-    Each mart gets a folder of its name in ``output_folder``, and the malformed records go to ``rejects``.
+    This releases the cache of the source, so it should be the source's last use.
     """
-    with (
-        intake(spark, input_folder, output_folder) as source,
-        cached(mart_fact(clean_for_reporting(source.raw))) as reported,
-    ):
+    spark, count = source.raw.sparkSession, F.col("total_laid_off")
+    with cached(mart_fact(clean_for_reporting(source.raw, source.date_formats))) as reported:
         # Counting also fills the cache, before six writers ask for it at the same time.
-        clean_rows = reported.count()
-        log.info("%d raw rows, %d clean rows", source.raw_rows, clean_rows)
-        rows_written = write_marts(build_marts(reported), output_folder)
+        figures = F.count("*"), F.count_if(count.isNull()), F.sum(F.abs(count.cast("double"))) > 2.0**62
+        clean_rows, oversized, may_overflow = reported.agg(*figures).first()
+        source.release()
+        summable = reported.withColumn("total_laid_off", count.cast("decimal(19)")) if may_overflow else reported
+        marts = {name: truncate_to_int(mart) for name, mart in build_marts(summable).items()}
+        rows_written = write_marts(spark, marts, output_folder)
+    folder = current_version(spark, output_folder)
+    log.info("%d raw rows, %d clean rows", source.raw_rows, clean_rows)
+    if oversized:
+        log.warning("%d events have a count too large to store, and add nothing to the totals", oversized)
     for mart, rows in rows_written.items():
-        log.info("wrote %d rows to %s/%s", rows, output_folder, mart)
-    return ExportReport(source.rejected_records, source.raw_rows, clean_rows, rows_written)
+        log.info("wrote %d rows to %s/%s", rows, folder, mart)
+    read = source.rejected_records, source.unusable_files, source.raw_rows
+    return ExportReport(*read, clean_rows, oversized, rows_written, folder)
+
+
+def export_marts(
+    spark: SparkSession, input_folder: str, output_folder: str, reading: Reading = Reading()
+) -> ExportReport:
+    """Clean a delivery for reporting and write the marts, which replace the earlier ones once all are complete.
+
+    Each mart gets a folder of its name in the report's ``folder``. The malformed records go to ``rejects`` in
+    ``output_folder``.
+    """
+    with intake(spark, input_folder, output_folder, reading) as source:
+        return store_marts(source, output_folder)
 
 
 def refresh_report(

@@ -9,31 +9,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.scaling.reuse import cached
-from pinkslip.sources.deliveries import accepted, open_delivery, parse_records, rejected
+from pinkslip.sources.deliveries import accepted, further_columns, open_delivery, parse_records, rejected
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What a job takes from the files beyond the usual columns and date forms.
+
+    ``extra_columns`` are normalized headings to carry along as text, and ``all_columns`` carries every one that the
+    files have. ``date_formats`` are Spark datetime patterns, tried where a date is in none of the usual forms.
+    """
+
+    extra_columns: Sequence[str] = ()
+    all_columns: bool = False
+    date_formats: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Intake:
-    """The raw events of a delivery, and how many of its records were accepted and rejected."""
+    """The parsed records of a delivery, how many were accepted and rejected, and how many files were unusable."""
 
-    raw: DataFrame
+    parsed: DataFrame
+    date_formats: Sequence[str]
     raw_rows: int
     rejected_records: int
+    unusable_files: int
+
+    @property
+    def raw(self) -> DataFrame:
+        """The accepted events."""
+        return accepted(self.parsed).drop("record_id")
+
+    def release(self) -> None:
+        """Free the cache early, once a later step holds all that is still needed."""
+        self.parsed.unpersist()
 
 
 @contextmanager
 def intake(
-    spark: SparkSession, input_folder: str, output_folder: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession, input_folder: str, output_folder: str, reading: Reading = Reading()
 ) -> Iterator[Intake]:
     """Read a delivery and keep its events cached for the length of a block.
 
-    The malformed records go to ``rejects`` in the output folder, in place of those of the last run.
+    The malformed records, and all those of unusable files, go to ``rejects`` in the output folder, in place of those
+    of the last run. If unusable files leave no event at all, the job stops before it replaces anything else.
     """
     rejects_folder = f"{output_folder}/rejects"
-    with cached(parse_records(open_delivery(spark, input_folder), extra_columns)) as parsed:
+    delivery = open_delivery(spark, input_folder)
+    extra_columns = further_columns(delivery) if reading.all_columns else reading.extra_columns
+    with cached(parse_records(delivery, extra_columns)) as parsed:
         records, rejects = RowCounter(), RowCounter()
         rejects.watch(rejected(records.watch(parsed))).write.parquet(rejects_folder, mode="overwrite")
         log.info("read %d records and set %d aside in %s", records.count, rejects.count, rejects_folder)
-        yield Intake(accepted(parsed).drop("record_id"), records.count - rejects.count, rejects.count)
+        raw_rows, unusable = records.count - rejects.count, delivery.unusable_files().count()
+        if unusable and not raw_rows:
+            raise ValueError(f"no file in {input_folder} has both a usable header and an event; see {rejects_folder}")
+        if unusable:
+            log.warning("%d files have no usable header", unusable)
+        yield Intake(parsed, reading.date_formats, raw_rows, rejects.count, unusable)

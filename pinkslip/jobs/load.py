@@ -1,12 +1,11 @@
 """The load job: delivered CSV files become the stored clean table, and the load is verified."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pinkslip.jobs.intake import Intake, intake
+from pinkslip.jobs.intake import Intake, Reading, intake
 from pinkslip.operators.cleaning import drop_duplicate_rows, tidy_for_analysis
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.sources.catalog import save_table, table_folder
@@ -16,13 +15,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that were left after each step of a load."""
+    """The rows that were left after each step of a load, and the files that had no usable header."""
 
     rejected_records: int
     raw_rows: int
     distinct_rows: int
     clean_rows: int
     stored_rows: int
+    unusable_files: int = 0
 
     @property
     def verified(self) -> bool:
@@ -43,10 +43,11 @@ def store_clean_table(source: Intake, table: str, folder: str | None = None) ->
     """Clean raw events for analysis and replace the stored table. A wrong stored count is only a warning."""
     distinct, clean = RowCounter(), RowCounter()
     unrepeated = distinct.watch(drop_duplicate_rows(source.raw))
-    save_table(clean.watch(tidy_for_analysis(unrepeated)), table, folder)
+    save_table(clean.watch(tidy_for_analysis(unrepeated, source.date_formats)), table, folder)
     stored_rows = source.raw.sparkSession.table(table).count()
 
-    report = LoadReport(source.rejected_records, source.raw_rows, distinct.count, clean.count, stored_rows)
+    rows = source.raw_rows, distinct.count, clean.count, stored_rows
+    report = LoadReport(source.rejected_records, *rows, source.unusable_files)
     for step, before, after in report.steps:
         log.info("%s: %d rows before, %d after, %d removed", step, before, after, before - after)
     if report.verified:
@@ -61,12 +62,12 @@ def load_clean_table(
     input_folder: str,
     table: str,
     folder: str | None = None,
-    extra_columns: Sequence[str] = (),
+    reading: Reading = Reading(),
 ) -> LoadReport:
     """Replace ``table`` with the delivery in ``input_folder``, cleaned for analysis.
 
     ``folder``, by default in the warehouse, receives the table's files in ``clean`` and the malformed records
     in ``rejects``.
     """
-    with intake(spark, input_folder, table_folder(spark, table, folder), extra_columns) as source:
+    with intake(spark, input_folder, table_folder(spark, table, folder), reading) as source:
         return store_clean_table(source, table, folder)

@@ -11,7 +11,7 @@ from pinkslip.sources.csv_marts import load_marts, write_marts
 def mart_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact mart as the report receives it: written as CSV and read back with its declared types."""
     folder = fresh_folder(spark, "marts")
-    write_marts({"mart_fact": marts.mart_fact(reported(spark, data_dir))}, folder)
+    write_marts(spark, {"mart_fact": marts.mart_fact(reported(spark, data_dir))}, folder)
     return load_marts(spark, folder, ["mart_fact"])["mart_fact"]
 
 

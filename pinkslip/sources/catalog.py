@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from pinkslip.operators.views import FACT_VIEW, view_definitions
 from pinkslip.sources import filesystem
+from pinkslip.sources.versions import current_version, new_version
 
 # The stored table has this one column more than the clean rows, so that a slice reads only its own years.
 PARTITION_COLUMN = "year"
 
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
 # The start and length of each strftime field in the text 'yyyy-MM-dd HH:mm:ss'.
 _STRFTIME_FIELDS = {"%Y": (1, 4), "%m": (6, 2), "%d": (9, 2), "%H": (12, 2), "%M": (15, 2), "%S": (18, 2)}
 
@@ -20,24 +23,33 @@ def _quoted(*parts: str) -> str:
 
 
 def table_folder(spark: SparkSession, table: str, folder: str | None = None) -> str:
-    """The folder for all that belongs to a table: the one given, or else one in the warehouse."""
-    return filesystem.absolute(spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}")
+    """The folder for all that belongs to a table: the one given, or else one in the warehouse.
+
+    A cluster cannot use Spark's default warehouse, which lies on the machine where the application starts.
+    """
+    warehouse = filesystem.absolute(spark, spark.conf.get(_WAREHOUSE_SETTING))
+    is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if not folder and is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"give a folder that all executors share, or set {_WAREHOUSE_SETTING} to one")
+    return filesystem.absolute(spark, folder or f"{warehouse}/{table}")
 
 
-def _location(spark: SparkSession, table: str, folder: str | None) -> str:
-    """The table's files get a subfolder of their own, because a load replaces everything in it."""
+def _versions(spark: SparkSession, table: str, folder: str | None) -> str:
     return f"{table_folder(spark, table, folder)}/clean"
 
 
 def save_table(clean: DataFrame, table: str, folder: str | None = None) -> None:
     """Store clean events as a catalog table, replacing whatever it held.
 
-    The table is an external one. Spark would refuse to create a managed table on the files that a stopped
-    run has left behind.
+    The rows go to another folder, as an external table of another name, which then takes the table's place. So the
+    table and its views stay readable while a load runs, and after one has failed.
     """
-    path = _location(clean.sparkSession, table, folder)
-    writer = clean.withColumn(PARTITION_COLUMN, F.year("date")).write.partitionBy(PARTITION_COLUMN)
-    writer.options(path=path, partitionOverwriteMode="static").saveAsTable(table, "parquet", "overwrite")
+    spark, incoming = clean.sparkSession, f"{table}__incoming"
+    with new_version(spark, _versions(spark, table, folder)) as path:
+        writer = clean.withColumn(PARTITION_COLUMN, F.year("date")).write.partitionBy(PARTITION_COLUMN)
+        writer.options(path=path, partitionOverwriteMode="static").saveAsTable(incoming, "parquet", "overwrite")
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(*table.split('.'))}")
+    spark.sql(f"ALTER TABLE {_quoted(*incoming.split('.'))} RENAME TO {_quoted(*table.split('.'))}")
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -48,7 +60,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def attach_table(spark: SparkSession, table: str, folder: str | None = None) -> None:
     """Enter a saved table into a catalog that does not know it, such as that of a new local session."""
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, _location(spark, table, folder), "parquet")
+        spark.catalog.createTable(table, current_version(spark, _versions(spark, table, folder)), "parquet")
         spark.catalog.recoverPartitions(table)
 
 
@@ -78,14 +90,16 @@ def _register_strftime(spark: SparkSession) -> None:
     text = "pattern"
     for field, (start, length) in _STRFTIME_FIELDS.items():
         text = f"replace({text}, '{field}', substr(string(moment), {start}, {length}))"
-    spark.sql(f"CREATE TEMPORARY FUNCTION strftime(pattern STRING, moment TIMESTAMP_NTZ) RETURN {text}")
+    refusal = f"raise_error('strftime knows only {' '.join(_STRFTIME_FIELDS)}, not all of ' || pattern)"
+    checked = f"if(contains({text}, '%'), {refusal}, {text})"
+    spark.sql(f"CREATE TEMPORARY FUNCTION strftime(pattern STRING, moment TIMESTAMP_NTZ) RETURN {checked}")
 
 
 def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run a statement with ``:name`` parameters. The values are bound as data and never become SQL text.
 
     Statements that analysts bring from other databases may go on using ``strftime('%Y-%m', date)``. To sort
-    by it, Spark needs it under a column name.
+    by it, Spark needs it under a column name. A field that is not known here, such as ``%W``, is an error.
     """
     if "strftime" in statement.lower() and not spark.catalog.functionExists("strftime"):
         _register_strftime(spark)

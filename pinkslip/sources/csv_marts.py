@@ -4,7 +4,6 @@ Every value survives the trip, with its padding, quotes, backslashes and line br
 empty text, which comes back as null.
 """
 
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinkslip import schemas
 from pinkslip.scaling.concurrency import for_each_table
 from pinkslip.scaling.counting import RowCounter
-from pinkslip.sources import filesystem
+from pinkslip.sources.versions import current_version, new_version
 
 # Spark's defaults would escape with a backslash, trim cells, and alter line ends and NULs inside them.
 _DIALECT = {
@@ -28,34 +27,25 @@ _DIALECT = {
 # A file with quoted line breaks is read by a single task, so files are kept to about 100 MB.
 _MAX_ROWS_PER_FILE = 1_000_000
 
-_STAMP = "_EXPORT_"
 
+def write_marts(spark: SparkSession, marts: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write marts side by side as the folder's next version, and return their numbers of rows.
 
-def write_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
-    """Write marts side by side, each in place of its earlier output, and return their numbers of rows.
-
-    Each finished mart is stamped, so that :func:`load_marts` can tell whether the export was completed.
+    The export before it stays the current one until all of them are complete.
     """
-    stamp = f"{_STAMP}{uuid.uuid4().hex}"
+    with new_version(spark, folder) as version:
 
-    def write(name: str, mart: DataFrame) -> int:
-        written = RowCounter()
-        writer = written.watch(mart.to(schemas.MARTS[name])).write.options(**_DIALECT)
-        writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
-        filesystem.touch(mart.sparkSession, f"{folder}/{name}/{stamp}")
-        return written.count
+        def write(name: str, mart: DataFrame) -> int:
+            written = RowCounter()
+            writer = written.watch(mart.to(schemas.MARTS[name])).write.options(**_DIALECT)
+            writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(f"{version}/{name}", mode="overwrite")
+            return written.count
 
-    return for_each_table(marts, write)
+        return for_each_table(marts, write)
 
 
 def load_marts(spark: SparkSession, folder: str, names: Iterable[str] = schemas.MARTS) -> dict[str, DataFrame]:
-    """Read marts with their declared types.
-
-    A wrong header or an unreadable value is an error, and so are marts that one export did not all finish.
-    """
-    paths = {name: f"{folder}/{name}" for name in names}
-    stamps = {tuple(filesystem.file_names(spark, path, f"{_STAMP}*")) for path in paths.values()}
-    if len(stamps) > 1 or () in stamps:
-        raise FileNotFoundError(f"{folder} holds no complete export; run the export again")
+    """Read marts of the last complete export with their declared types. A wrong header or value is an error."""
+    version = current_version(spark, folder)
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return {name: reader.csv(path, schemas.MARTS[name]) for name, path in paths.items()}
+    return {name: reader.csv(f"{version}/{name}", schemas.MARTS[name]) for name in names}

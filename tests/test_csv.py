@@ -5,7 +5,6 @@ The file contents are made up for the tests, and many are corrupted on purpose.
 
 import gzip
 import random
-import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,10 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pinkslip import schemas
 from pinkslip.operators.cleaning import clean_for_reporting
 from pinkslip.operators.marts import build_marts, mart_fact
-from pinkslip.sources import csv_folder, deliveries
+from pinkslip.sources import deliveries
 from pinkslip.sources.csv_marts import load_marts, write_marts
 from pinkslip.sources.tables import DELIVERED_FILES, DELIVERED_RECORDS
-from tests.support import assert_same_rows, event, events, read_table, settings, tuples, values
+from pinkslip.sources.versions import current_version
+from tests.plain_csv import plain_records
+from tests.support import AS_IF_LARGE, assert_same_rows, event, events, read_table, settings, tuples, values
 
 
 def records_in(spark, folder):
@@ -41,56 +42,75 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_malformed_records_are_set_aside_with_their_line_and_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('company,industry\n5" Disks,Hardware\nAcme,AI\n\na,b,c\nBolt,"cut\noff')
+    (tmp_path / "a.csv").write_text('company,industry\n5" Disks,Hardware\nAcme,AI\n\na,b,c\nBolt,"cut off')
     parsed = deliveries.parse_records(deliveries.open_delivery(spark, str(tmp_path / "a.csv")))
     assert values(deliveries.accepted(parsed), "company") == ["Acme"]
     assert sorted(tuples(deliveries.rejected(parsed), "record_id", "reject_reason", "record_text")) == [
         (2, "broken quoting", '5" Disks,Hardware'),
         (4, "empty record", ""),
         (5, "too many fields", "a,b,c"),
-        (6, "broken quoting", 'Bolt,"cut\noff'),
+        (6, "broken quoting", 'Bolt,"cut off'),
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [23, 400, 1 << 20])
-def test_records_are_whole_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes):
-    pieces = ["plain,line", 'a,"opens', 'closes",b', '",both', 'x","y', '"whole",""', 'str"ay', "", "z" * 70]
-    lines = random.Random(block_bytes).choices(pieces, k=150)
-    (tmp_path / "a.csv").write_text("".join(f"{line}\n" for line in ["company,industry,country", *lines]))
+@pytest.mark.parametrize(("block_bytes", "scale"), [(23, {}), (400, AS_IF_LARGE), (1 << 20, {})])
+def test_records_are_whole_wherever_the_blocks_are_cut(spark, tmp_path, block_bytes, scale):
+    pieces = ["plain,line", 'a,"opens', 'closes",b', '",both', 'x","y', '"whole",""', 'str"ay', '""', "", "z" * 70]
+    rng = random.Random(block_bytes)
+    lines = ["", " " * 30, "company,industry,country", *rng.choices(pieces, k=150), *["plain,line"] * 80]
+    content = "".join(line + rng.choice(["\n", "\n", "\r\n", "\r"]) for line in lines)
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes), **scale}):
+        assert records_in(spark, tmp_path) == plain_records(content)[1:]
 
-    expected, is_open = [], False
-    for number, line in enumerate(lines, 2):
-        start, text = expected.pop() if is_open else (number, None)
-        expected.append((start, line if text is None else f"{text}\n{line}"))
-        if line.count('"') % 2:
-            is_open = not is_open and re.search(r'(^|,)"[^"]*$', line) is not None
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        assert records_in(spark, tmp_path) == expected
-
-
-def test_a_record_that_is_cut_off_does_not_swallow_the_next_ones(spark, tmp_path):
-    lines = ["company,stage", '"Two', "look,complete", 'Lines",Seed', '"Cut', "off", "A,Seed", '"B",Seed', 'Str"ay']
+def test_short_and_multi_line_records_after_a_cut_off_one_survive(spark, tmp_path):
+    lines = ["company,stage", 'Acme,"Cut', "Short", '"Two', "look,complete", 'Lines",Seed', '"Cut', "A,Seed"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
     assert records_in(spark, tmp_path) == [
-        (2, '"Two\r\nlook,complete\r\nLines",Seed'),
-        (5, '"Cut\r\noff\r\nStr"ay'),
-        (7, "A,Seed"),
-        (8, '"B",Seed'),
+        (2, 'Acme,"Cut'),
+        (3, "Short"),
+        (4, '"Two\r\nlook,complete\r\nLines",Seed'),
+        (7, '"Cut'),
+        (8, "A,Seed"),
     ]
 
 
-def test_the_rest_of_a_file_after_an_unclosed_quote_is_handled_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_folder, "_LINES_PER_PIECE", 3)
-    (tmp_path / "a.csv").write_text('company,stage\nAcme\n"b\nc\nd\ne\nf\ng\n' + "Bolt,Seed\n" * 4 + "h\n")
-    parsed = deliveries.parse_records(deliveries.open_delivery(spark, str(tmp_path)))
-    assert sorted(values(deliveries.accepted(parsed), "company")) == ["Acme", *["Bolt"] * 4]
-    assert sorted(values(deliveries.rejected(parsed), "record_text")) == ['"b\nc\nd', '"e\nf\ng', '"h']
+def test_a_record_of_very_many_lines_is_one_event(spark, tmp_path):
+    quoted = "False,Seed\n" * 150_000
+    (tmp_path / "a.csv").write_text(f'company,stage\nAcme,"{quoted}"\nBolt,Seed\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300000"}):
+        read = tuples(deliveries.read_csv(spark, str(tmp_path)), "company", "stage")
+    assert sorted(read) == [("Acme", quoted), ("Bolt", "Seed")]
+
+
+def test_files_without_a_usable_header_are_rejected_whole(spark, tmp_path):
+    contents = {"cr": "\r \rcompany\rAcme\r", "semicolons": "company;stage\nB;Seed", "bare": "C,Seed", "blank": "\n"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    delivery = deliveries.open_delivery(spark, str(tmp_path))
+    parsed = deliveries.parse_records(delivery)
+    assert values(deliveries.accepted(parsed), "company") == ["Acme"]
+    rejects = sorted(tuples(deliveries.rejected(parsed), "record_text", "reject_reason"))
+    assert rejects == [(text, "unusable header") for text in ("B;Seed", "C,Seed", "company;stage")]
+    assert (delivery.files.count(), delivery.unusable_files().count()) == (4, 2)
+
 
+@pytest.mark.parametrize(("last_record", "shuffles"), [('"Bolt"', 0), ('"Two\nlines"', 1)])
+def test_only_the_lines_of_spans_are_shuffled(spark, tmp_path, capsys, last_record, shuffles):
+    (tmp_path / "a.csv").write_text(f"company\nAcme\n{last_record}\n")
+    deliveries.read_csv(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    single_lines = plan.partition("collect_list")[0]
+    assert "FileScan text" in single_lines and "Exchange hashpartitioning" not in single_lines
+    assert plan.count("Exchange hashpartitioning") == shuffles and "Sort" not in plan
 
-def test_an_extra_column_cannot_take_the_name_of_a_derived_one(spark, small_data):
-    with pytest.raises(ValueError, match="year"):
-        deliveries.parse_records(deliveries.open_delivery(spark, small_data), ["year"])
+
+def test_files_that_are_cut_differently_in_the_second_pass_are_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("company\n" + "Acme\n" * 50)
+    read = deliveries.read_csv(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}), pytest.raises(Exception, match="split size"):
+        read.collect()
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
@@ -115,24 +135,21 @@ def test_every_text_survives_the_trip_through_a_mart(spark, tmp_path):
     names = ["".join(rng.choices('a ,"\\\n\r\t#\'\ufeff\x00é🚀', k=rng.randint(1, 5))) for _ in range(3000)]
     rows = [event(name, -3, "0099-01-02 03:04:05", stage=name, funds_raised=1e-7) for name in [*names, "NA", "null"]]
     fact = mart_fact(clean_for_reporting(events(spark, rows)))
-    assert write_marts({"mart_fact": fact}, str(tmp_path)) == {"mart_fact": len(rows)}
+    assert write_marts(spark, {"mart_fact": fact}, str(tmp_path)) == {"mart_fact": len(rows)}
     assert_same_rows(load_marts(spark, str(tmp_path), ["mart_fact"])["mart_fact"], fact)
 
 
 def test_all_marts_come_back_as_they_were_written(spark, tmp_path, example):
     marts = build_marts(clean_for_reporting(example))
-    write_marts(marts, str(tmp_path))
+    write_marts(spark, marts, str(tmp_path))
     for name, loaded in load_marts(spark, str(tmp_path)).items():
         assert loaded.schema == schemas.MARTS[name]
         assert_same_rows(loaded, marts[name])
 
-    write_marts({"mart_fact": marts["mart_fact"]}, str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="no complete export"):
-        load_marts(spark, str(tmp_path))
-
 
 def test_a_file_with_another_header_is_not_read_as_a_mart(spark, tmp_path, example):
-    write_marts({"mart_fact": mart_fact(clean_for_reporting(example))}, str(tmp_path))
-    (tmp_path / "mart_fact" / "stray.csv").write_text(",".join(reversed(schemas.MART_FACT.names)) + "\n")
+    write_marts(spark, {"mart_fact": mart_fact(clean_for_reporting(example))}, str(tmp_path))
+    stray = tmp_path / current_version(spark, str(tmp_path)) / "mart_fact" / "stray.csv"
+    stray.write_text(",".join(reversed(schemas.MART_FACT.names)) + "\n")
     with pytest.raises(Py4JJavaError, match="header"):
         load_marts(spark, str(tmp_path), ["mart_fact"])["mart_fact"].collect()

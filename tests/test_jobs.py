@@ -3,21 +3,26 @@
 The CSV files are made up for the tests, and some of their records are corrupted on purpose.
 """
 
+import gzip
 import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinkslip import schemas
-from pinkslip.jobs import load
+from pinkslip.jobs import export, load
 from pinkslip.jobs.analysis import audit_missing_metrics, run_analysis
 from pinkslip.jobs.export import export_marts, refresh_report
 from pinkslip.jobs.incremental import IncrementalMarts
+from pinkslip.jobs.intake import Reading
 from pinkslip.jobs.merge import MergeReport, current_reports, merge_corrections
 from pinkslip.jobs.publish import publish_views
-from pinkslip.operators.marts import mart_fact, mart_yearly_trend
+from pinkslip.operators.marts import build_marts, mart_fact, mart_yearly_trend
 from pinkslip.plans.deliveries import clean_for_reporting
 from pinkslip.sources import catalog
+from pinkslip.sources.csv_marts import load_marts
+from pinkslip.sources.deliveries import with_further_as_text
 from tests.support import Stopped, assert_same_rows, change, frame, stopping_before_commit, tuples, values
 
 HEADER = "company,country,date,total_laid_off\n"
@@ -65,6 +70,47 @@ def test_load_overwrites_the_files_that_a_stopped_run_left(spark, inbox, other_i
     assert load.load_clean_table(spark, other_inbox, "interrupted").stored_rows == 1
 
 
+def failing(rows):
+    return rows.withColumn("company", F.raise_error("failed midway").cast("string"))
+
+
+def test_a_failed_load_leaves_the_table_and_its_views_readable(spark, inbox, other_inbox):
+    load.load_clean_table(spark, inbox, "sturdy")
+    catalog.register_views(spark, "sturdy", temporary=True)
+    for _ in range(2):
+        with pytest.raises(Exception, match="failed midway"):
+            catalog.save_table(failing(catalog.read_table(spark, "sturdy")), "sturdy")
+    assert (spark.table("sturdy").count(), spark.table("v_layoffs_clean").count()) == (3, 2)
+    assert load.load_clean_table(spark, other_inbox, "sturdy").stored_rows == 1
+
+
+def test_unusable_files_are_reported_and_cannot_empty_the_table(spark, inbox, tmp_path):
+    unusable = tmp_path / "inbox" / "semicolons.csv"
+    unusable.write_text("company;total_laid_off\nGale;4\n")
+    report = load.load_clean_table(spark, inbox, "guarded")
+    assert (report.unusable_files, report.rejected_records) == (1, 3)
+    with pytest.raises(ValueError, match="usable header"):
+        load.load_clean_table(spark, str(unusable), "guarded")
+    assert spark.table("guarded").count() == 3
+
+
+def test_a_cluster_refuses_the_default_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: "spark-warehouse")
+    with pytest.raises(RuntimeError, match="executors share"):
+        catalog.table_folder(spark, "layoffs")
+    assert catalog.table_folder(spark, "layoffs", "/shared") == "file:/shared"
+
+
+def test_all_columns_are_stored_and_count_when_repeats_are_dropped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("total_laid_off,Site No.,Year,,Cells\n1, x ,FY23,lost\n1,y,,,z\n1,y,NA,,z\n")
+    (tmp_path / "b.csv").write_text("cells,total_laid_off,site no.\nz,1.0,y\n,1\n")
+    load.load_clean_table(spark, str(tmp_path), "wide", reading=Reading(all_columns=True))
+    stored = catalog.read_table(spark, "wide")
+    assert stored.columns[10:] == ["cells", "site_no.", "year as delivered"]
+    assert sorted(values(with_further_as_text(stored), "further")) == ["", "cells=z|site_no.=y", "site_no.=x|year=FY23"]
+
+
 def test_a_wrong_stored_count_is_a_warning(spark, inbox, monkeypatch, caplog):
     def save_twice(clean, table, folder):
         catalog.save_table(clean, table, folder)
@@ -97,6 +143,8 @@ def test_statements_may_use_strftime(spark, inbox):
     """
     for year, row in {2022: ("2022-05", "01 00:00:00"), 2023: ("2023-01", "02 00:00:00")}.items():
         assert tuples(catalog.run_sql(spark, statement, {"year": year})) == [row]
+    with pytest.raises(Exception, match="not all of %Y-%W"):
+        catalog.run_sql(spark, "SELECT strftime('%Y-%W', date) FROM formatted").collect()
 
 
 def test_analysis_delivers_profile_audit_and_reports(spark, inbox, tmp_path):
@@ -117,7 +165,7 @@ def test_the_audit_of_missing_figures_stores_examples(spark, example, tmp_path):
 
 def test_a_stopped_export_is_not_reported_on_and_a_rerun_replaces_it(spark, inbox, other_inbox, tmp_path):
     marts = str(tmp_path / "new" / "marts")
-    with stopping_before_commit("mart_yearly_trend"), pytest.raises(Stopped):
+    with stopping_before_commit("marts"), pytest.raises(Stopped):
         export_marts(spark, other_inbox, marts)
     with pytest.raises(FileNotFoundError):
         refresh_report(spark, marts)
@@ -128,6 +176,32 @@ def test_a_stopped_export_is_not_reported_on_and_a_rerun_replaces_it(spark, inbo
     assert tuples(refresh_report(spark, marts), "total_layoffs", "top_company_name") == [(207, "Acme")]
 
 
+def test_a_failed_export_leaves_the_one_before_it(spark, inbox, other_inbox, tmp_path, monkeypatch):
+    export_marts(spark, inbox, str(tmp_path / "marts"))
+    monkeypatch.setattr(export, "build_marts", lambda rows: build_marts(rows) | {"mart_fact": failing(rows)})
+    with pytest.raises(Exception, match="failed midway"):
+        export_marts(spark, other_inbox, str(tmp_path / "marts"))
+    report = refresh_report(spark, str(tmp_path / "marts"))
+    assert tuples(report, "total_layoffs", "top_company_name") == [(207, "Acme")]
+
+
+def test_counts_and_totals_beyond_64_bits_are_exported_as_null(spark, tmp_path):
+    counts = [("Acme", "9e18"), ("Acme", "9e18"), ("Bolt", "1e30"), ("Bolt", "7")]
+    inbox = delivery(tmp_path / "inbox", huge=[f"{company},India,2022-05-01,{count}" for company, count in counts])
+    report = export_marts(spark, inbox, str(tmp_path / "marts"))
+    assert (report.clean_rows, report.oversized_counts) == (4, 1)
+    companies = load_marts(spark, str(tmp_path / "marts"))["mart_company_rankings"]
+    assert tuples(companies, "company", "total_laid_off", "layoff_events") == [("Acme", None, 2), ("Bolt", 7, 2)]
+
+
+def test_a_backlog_with_an_empty_archive_is_loaded_in_steps_and_only_once(spark, other_inbox, tmp_path):
+    (tmp_path / "other" / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "other" / "empty.csv").touch()
+    marts = IncrementalMarts(spark, str(tmp_path / "store"))
+    assert [marts.refresh(other_inbox, files_per_load=1), marts.refresh(other_inbox)] == [2, 0]
+    assert values(marts.facts(), "company") == ["Fern"]
+
+
 def test_each_csv_file_is_loaded_once(spark, inbox, tmp_path):
     marts = IncrementalMarts(spark, str(tmp_path / "store"))
     assert marts.refresh(inbox) == 2
@@ -163,7 +237,7 @@ def test_merges_insert_update_and_withdraw(spark, tmp_path):
     assert (merge(*entered), stored()) == (MergeReport(2, 0, 0), {1: 10, 2: 10})
 
     corrected = change(4, 1, day=5, total=None), change(5, 2, day=6, retracted=True)
-    with stopping_before_commit("changes"), pytest.raises(Stopped):
+    with stopping_before_commit(tmp_path.name), pytest.raises(Stopped):
         merge(*corrected)
     assert stored() == {1: 10, 2: 10}
     assert (merge(*corrected), stored()) == (MergeReport(0, 1, 1), {1: None})
