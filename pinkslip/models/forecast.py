@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pinkslip.functions.dates import numbered_month_label
+from pinkslip.functions.dates import month_number, month_start, numbered_month_label
 from pinkslip.functions.numbers import clamp
 from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators.totals import trailing
-from pinkslip.operators.trends import SEGMENT, calendar_months
+from pinkslip.operators.trends import SEGMENT, busy_months, calendar_months
 from pinkslip.scaling.reuse import checkpointed
 
 # The default comes first.
@@ -27,8 +27,12 @@ METHODS = ("share_of_overall_wave", "own_momentum", "mean_of_3_months", "mean_of
 # The default's squared errors must be this many times those of another method for it to be replaced.
 _CLEAR_LEAD = 1.5
 
-# With fewer past errors of its own size, a forecast takes its range from those of all sizes.
-_MIN_ERRORS_PER_SIZE = 20
+# In a range, the errors of all sizes weigh as much as this many errors of the forecast's own size.
+_POOLED_ERRORS = 20
+
+# A month holds only stray dates if it has under this share of the usual events, or follows so long a silence.
+_STRAY_SHARE = 0.2
+_STRAY_SILENCE_MONTHS = 12
 
 
 def _in_time(segment: Sequence[str]) -> WindowSpec:
@@ -36,6 +40,11 @@ def _in_time(segment: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*segment).orderBy("month_number")
 
 
+def _months_on(value: Column | str, months: int, segment: Sequence[str]) -> Column:
+    """The value so many calendar months later, or earlier if negative. Null if that month is not on record."""
+    return F.first(value).over(_in_time(segment).rangeBetween(months, months))
+
+
 def _with_momentum(series: DataFrame, value: str, segment: Sequence[str], horizon: int) -> DataFrame:
     """Add ``VALUE_ahead``, the values to expect in each coming month if the latest growth carries over.
 
@@ -43,7 +52,7 @@ def _with_momentum(series: DataFrame, value: str, segment: Sequence[str], horizo
     logarithm on the growth before it. It never amounts to more than doubling or halving each month.
     """
     in_time = _in_time(segment)
-    logs = F.array(*(F.lag(F.log1p(value), months).over(in_time) for months in range(horizon + 2)))
+    logs = F.array(*(_months_on(F.log1p(value), -months, segment) for months in range(horizon + 2)))
     ago = F.col("logs")
 
     def expected(months: int) -> Column:
@@ -57,19 +66,32 @@ def _with_momentum(series: DataFrame, value: str, segment: Sequence[str], horizo
     return series.withColumn("logs", logs).withColumn(f"{value}_ahead", ahead).drop("logs")
 
 
-def _history(facts: DataFrame, segment: Sequence[str], horizon: int) -> DataFrame:
+def _last_regular_month(monthly: DataFrame) -> Column:
+    """The number of the last month that holds more than stray dates."""
+    months = monthly.groupBy("busy").agg(F.sum("layoff_events").alias("events"))
+    is_filled = F.col("events") >= _STRAY_SHARE * F.median("events").over(Window.partitionBy())
+    filled = months.withColumn("is_filled", is_filled).where("is_filled")
+    silence = F.coalesce(F.col("busy") - F.lag("busy").over(Window.orderBy("busy")), F.lit(0))
+    regular = filled.withColumn("silence", silence).where(F.col("silence") <= _STRAY_SILENCE_MONTHS)
+    return F.lit(regular.agg(F.max("busy")).first()[0])
+
+
+def _history(facts: DataFrame, segment: Sequence[str], horizon: int, origin: str | None) -> DataFrame:
     """Each segment's ``total`` per month, beside the ``wave``, which is the number of all events in it.
 
     A month without any event is a gap in the record and is left out. A negative total counts as zero.
     """
-    months = calendar_months(facts, segment).withColumn("total", F.greatest("monthly_total", F.lit(0.0)))
+    monthly = busy_months(facts, segment)
+    last = _last_regular_month(monthly) if origin is None else month_number(month_start(F.lit(origin)))
+    months = calendar_months(monthly.where(F.col("busy") <= last), segment)
+    months = months.withColumn("total", F.greatest("monthly_total", F.lit(0.0)))
     wave = months.groupBy("month_number").agg(F.sum("layoff_events").alias("wave")).where(F.col("wave") > 0)
     # The wave has one row per month, so the calendar bounds both its window and its broadcast.
     history = months.join(F.broadcast(_with_momentum(wave, "wave", [], horizon)), "month_number")
     return _with_momentum(history, "total", segment, horizon)
 
 
-def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) -> DataFrame:
+def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int, origin: str | None = None) -> DataFrame:
     """What would have been forecast at the end of each month, beside the ``actual`` total once it is known.
 
     Methods are compared by their one-month errors until then, so no forecast knows anything of its future.
@@ -89,17 +111,18 @@ def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) ->
         return fields(loss=loss * (_CLEAR_LEAD if method else 1.0), method=method)
 
     chosen = (
-        _history(facts, segment, horizon)
+        _history(facts, segment, horizon, origin)
         .withColumns({"total_3": mean("total", 3), "total_12": mean("total", 12), "wave_12": mean("wave", 12)})
-        .withColumn("was_expected", F.lag(expectations(0)).over(in_time))
+        .withColumn("was_expected", _months_on(expectations(0), -1, segment))
         .withColumn("best", F.least(*map(standing, range(len(METHODS))))["method"])
-        .withColumn("actuals", F.array(*(F.lead("total", step + 1).over(in_time) for step in range(horizon))))
+        .withColumn("actuals", F.array(*(_months_on("total", step + 1, segment) for step in range(horizon))))
+        .withColumn("is_latest", F.lead("month_number").over(in_time).isNull())
     )
     best, actuals = F.col("best"), F.col("actuals")
     return chosen.select(
         *segment,
         F.col("month_number").alias("origin"),
-        actuals[0].isNull().alias("is_latest"),
+        "is_latest",
         F.col("total").alias("last_total"),
         F.lit(list(METHODS))[best].alias("method"),
         one_row_each(
@@ -110,26 +133,33 @@ def rolling_forecasts(facts: DataFrame, segment: Sequence[str], horizon: int) ->
 
 
 def forecast_monthly_layoffs(
-    facts: DataFrame, segment: Sequence[str] = SEGMENT, horizon: int = 3, coverage: float = 0.8
+    facts: DataFrame,
+    segment: Sequence[str] = SEGMENT,
+    horizon: int = 3,
+    coverage: float = 0.8,
+    origin: str | None = None,
 ) -> DataFrame:
-    """Each segment's expected layoffs in the ``horizon`` months after the last month of the facts.
+    """Each segment's expected layoffs in the ``horizon`` months after ``origin``, a month given as ``yyyy-MM``.
+
+    Later facts are ignored. The default is the last month that holds more than a few stray dates. It is taken to be
+    complete, so name the one before if it is still running. An origin without events gives way to the last with any.
 
     ``lower`` and ``upper`` should hold the real total in at least ``coverage`` of the cases. They are null
-    if the history is too short to have shown any error. The last month is taken to be complete, so leave a
-    month that is still running out of the facts.
+    if the history is too short to have shown any error.
     """
     forecast = F.col("forecast")
     size = F.floor(F.log2(forecast + 1)).alias("size")
-    forecasts = checkpointed(rolling_forecasts(facts, segment, horizon).select("*", size))
+    forecasts = checkpointed(rolling_forecasts(facts, segment, horizon, origin).select("*", size))
 
     # The square root evens out errors between the larger and the smaller forecasts of a class.
     error = F.sqrt("actual") - F.sqrt(forecast)
     tails = F.percentile_approx(error, [(1 - coverage) / 2, (1 + coverage) / 2], 1000)
-    trusted_tails = F.when(F.count(error) >= _MIN_ERRORS_PER_SIZE, tails)
+    trust = (F.count(error) / (F.count(error) + _POOLED_ERRORS)).alias("trust")
     # Both tables have at most one row per horizon and power of two.
-    by_size = F.broadcast(forecasts.groupBy("horizon", "size").agg(trusted_tails.alias("of_size")))
+    by_size = F.broadcast(forecasts.groupBy("horizon", "size").agg(tails.alias("of_size"), trust))
     by_horizon = F.broadcast(forecasts.groupBy("horizon").agg(tails.alias("of_horizon")))
-    errors = F.coalesce("of_size", "of_horizon")
+    own_errors = F.coalesce("of_size", "of_horizon")
+    errors = F.zip_with(own_errors, "of_horizon", lambda own, pooled: pooled + F.col("trust") * (own - pooled))
 
     def bound(miss: Column, widens: Column) -> Column:
         return F.when(widens, F.greatest(F.sqrt(forecast) + miss, F.lit(0.0)) ** 2).when(~widens, forecast)

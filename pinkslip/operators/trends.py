@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import month_number, numbered_month_label
 from pinkslip.functions.numbers import HALF_AWAY
+from pinkslip.functions.rows import fields, one_row_each
 from pinkslip.operators.totals import totals_by, trailing, with_yearly_change
 from pinkslip.scaling.ordering import largest_first, position
 from pinkslip.scaling.reuse import checkpointed
@@ -26,13 +27,17 @@ def segment_rolling_trends(facts: DataFrame, segment: Sequence[str] = SEGMENT) -
     return _with_rolling_mean(monthly, "year_month", segment).withColumn("is_peak", is_peak)
 
 
-def calendar_months(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Each segment's ``monthly_total`` and ``layoff_events`` for every ``month_number`` that the facts span.
+def busy_months(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Each segment's totals for each month in which it has events, whose number is ``busy``."""
+    return checkpointed(totals_by(facts, [*segment, month_number(F.col("date")).alias("busy")]))
+
+
+def calendar_months(monthly: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Each segment's ``monthly_total`` and ``layoff_events`` for every ``month_number`` that :func:`busy_months` span.
 
     Each month with events emits itself and the quiet months after it, and a segment's first also those
     before it, so no grid of segments and months has to be built and joined.
     """
-    monthly = checkpointed(totals_by(facts, [*segment, month_number(F.col("date")).alias("busy")]))
     first_month, last_month = (monthly.agg(bound("busy")).scalar() for bound in (F.min, F.max))
     in_time = Window.partitionBy(*segment).orderBy("busy")
     start = F.when(F.col("before").isNull(), first_month).otherwise(F.col("busy"))
@@ -56,7 +61,7 @@ def calendar_months(facts: DataFrame, segment: Sequence[str]) -> DataFrame:
 
 def calendar_rolling_trend(facts: DataFrame, segment: Sequence[str] = ("industry",)) -> DataFrame:
     """Each segment's trend over true calendar months, so that quiet months lower the three-month mean."""
-    trend = _with_rolling_mean(calendar_months(facts, segment), "month_number", segment)
+    trend = _with_rolling_mean(calendar_months(busy_months(facts, segment), segment), "month_number", segment)
     label = numbered_month_label(F.col("month_number")).alias("year_month")
     return trend.select(*segment, label, "monthly_total", "rolling_3m_avg")
 
@@ -66,3 +71,37 @@ def industry_yearly_change(facts: DataFrame) -> DataFrame:
     yearly = totals_by(facts, ["industry", "year"]).drop("layoff_events")
     ranked = yearly.withColumn("rank", position(largest_first("total_laid_off", "industry"), ["year"]))
     return with_yearly_change(ranked, HALF_AWAY, ["industry"])
+
+
+def yearly_change_drivers(facts: DataFrame) -> DataFrame:
+    """Split each year's change from the previous year present by what the companies did.
+
+    A company has ``continued`` if it has events in both years, and ``stopped`` if only in the earlier one. Otherwise
+    it has ``resumed``, or cuts for the ``first_time``. Each driver names the company that moved the total most,
+    up or down. A null company counts as one, and comes last in a tie.
+    """
+    yearly = checkpointed(totals_by(facts, ["company", "year"]))
+    calendar, own = Window.orderBy("year"), Window.partitionBy("company").orderBy("year")
+    neighbours = {"year_before": F.lag("year").over(calendar), "year_after": F.lead("year").over(calendar)}
+    # The calendar bounds the number of years.
+    years = F.broadcast(yearly.select("year").distinct().withColumns(neighbours))
+    total, last_cut = F.col("total_laid_off"), F.lag("year").over(own)
+    continued = last_cut == F.col("year_before")
+    this_year = fields(
+        year=F.when(F.col("year_before").isNotNull(), F.col("year")),
+        driver=F.when(continued, "continued").when(last_cut.isNull(), "first_time").otherwise("resumed"),
+        change=F.when(continued, total - F.lag(total).over(own)).otherwise(total),
+    )
+    stops = ~F.lead("year").over(own).eqNullSafe(F.col("year_after"))
+    next_year = fields(year=F.when(stops, F.col("year_after")), driver="stopped", change=0 - total)
+    both = yearly.join(years, "year").select("company", this_year.alias("this"), next_year.alias("next"))
+    moves = both.select("company", one_row_each([F.col("this"), F.col("next")])).where(F.col("year").isNotNull())
+
+    company, change = F.col("company"), F.col("change")
+    top = F.min(fields(handicap=-F.abs(change), is_nameless=company.isNull(), company=company, change=change))
+    return moves.groupBy("year", "driver").agg(
+        F.count("*").alias("companies"),
+        F.sum(change).alias("total_change"),
+        top["company"].alias("top_company"),
+        top["change"].alias("top_company_change"),
+    )

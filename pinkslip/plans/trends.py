@@ -22,6 +22,11 @@ def industry_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.industry_yearly_change(facts(spark, data_dir))
 
 
+def yearly_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change is due to companies that began, resumed, continued or stopped cutting."""
+    return trends.yearly_change_drivers(facts(spark, data_dir))
+
+
 def forecast_monthly_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three months of each country and industry pair, with 80% ranges."""
     return forecast.forecast_monthly_layoffs(facts(spark, data_dir))

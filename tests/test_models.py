@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import moment, parse_date
 from pinkslip.functions.text import strip
-from pinkslip.models.forecast import forecast_monthly_layoffs
+from pinkslip.models.forecast import forecast_monthly_layoffs, rolling_forecasts
 from pinkslip.models.headcount import estimate_missing_headcount
 from pinkslip.models.industry import predict_missing_industry
 from pinkslip.models.segments import cluster_companies
@@ -141,6 +141,20 @@ def test_forecasts_continue_what_each_segment_does(spark):
     assert all(0 <= row.lower <= row.forecast <= row.upper for row in forecast)
 
 
+@pytest.mark.parametrize("stray", ["2062-01-15", "2026-05-02"])
+def test_one_stray_date_moves_neither_the_months_nor_the_figures(spark, medium_data, stray):
+    facts = inputs.facts(spark, medium_data)
+    with_stray = facts.union(fact_view(clean_for_analysis(events(spark, [event(date=stray)]))))
+    assert_same_rows(forecast_monthly_layoffs(with_stray, ["stage"]), forecast_monthly_layoffs(facts, ["stage"]))
+
+
+def test_each_horizon_is_scored_against_its_calendar_month(spark):
+    facts = monthly_facts(spark, {"Gap": [10, 20, None, 40, 50, 60]})
+    forecasts = rolling_forecasts(facts, ["industry"], 2, origin="2020-05").orderBy("origin", "horizon")
+    assert values(forecasts, "actual") == [20, None, None, 40, 50, None, None, None]
+    assert values(forecasts.where("is_latest"), "last_total") == [50, 50]
+
+
 def test_a_single_month_gives_a_forecast_without_a_range(spark):
     forecast = forecast_monthly_layoffs(monthly_facts(spark, {"New": [8]}))
     assert tuples(forecast, "forecast", "lower", "upper") == [(8, None, None)] * 3
