@@ -13,11 +13,15 @@ from pinkslip import schemas
 from pinkslip.jobs.analysis import run_analysis
 from pinkslip.jobs.export import export_marts, refresh_report
 from pinkslip.jobs.incremental import IncrementalMarts
+from pinkslip.jobs.intake import Reading
 from pinkslip.jobs.load import load_clean_table
 from pinkslip.jobs.merge import current_reports, merge_corrections
 from pinkslip.jobs.publish import publish_views
+from pinkslip.jobs.rebuild import rebuild, totals_by_date
+from pinkslip.jobs.slicing import answer_requests, answer_slice
 from pinkslip.operators.analysis import stack_reports
 from pinkslip.operators.measures import Filters
+from pinkslip.operators.saved_requests import SLICES
 from pinkslip.plans.index import QUERIES
 from pinkslip.sources import catalog
 from pinkslip.sources.tables import CHANGE_FEED, DELIVERED_RECORDS, RAW_EVENTS
@@ -45,14 +49,18 @@ _STREAMS = {
 }
 
 
+def _reading(args: Namespace) -> Reading:
+    return Reading(args.extra_column, args.all_columns, args.date_format)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered CSV files for analysis, replace the stored table and verify the load."""
-    load_clean_table(spark, args.input, args.table, args.folder, args.extra_column)
+    load_clean_table(spark, args.input, args.table, args.folder, _reading(args))
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile, clean, store and audit delivered CSV files, and answer the five standard reports."""
-    return stack_reports(run_analysis(spark, args.input, args.output, args.table, args.extra_column).reports)
+    return stack_reports(run_analysis(spark, args.input, args.output, args.table, _reading(args)).reports)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,9 +76,29 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.run_sql(spark, args.statement, {name: _json_or_text(value) for name, value in args.param})
 
 
+def _slice(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer one slice from the stored table with your own values."""
+    catalog.attach_table(spark, args.table, args.folder)
+    values = args.of_industry, args.of_country, args.from_year, args.to_year, args.top
+    return answer_slice(spark, args.table, args.slice, *values)
+
+
+def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the slices from the stored table for a whole table of saved requests."""
+    catalog.attach_table(spark, args.table, args.folder)
+    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    return answer_requests(args.table, requests, args.only or list(SLICES))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Clean delivered CSV files for reporting and write the six CSV marts."""
-    export_marts(spark, args.input, args.output)
+    export_marts(spark, args.input, args.output, Reading(date_formats=args.date_format))
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read delivered CSV files once, replace both the stored table and the marts, and compare them by date."""
+    rebuild(spark, args.input, args.output, args.table, _reading(args))
+    return totals_by_date(spark, args.output, args.table).orderBy("date")
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,7 +110,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the files that are not loaded yet to the stored facts and the yearly mart."""
     marts = IncrementalMarts(spark, args.store)
-    marts.refresh(args.input, args.received_before)
+    marts.refresh(args.input, args.received_before, args.date_format)
     return marts.yearly_trend()
 
 
@@ -134,9 +162,19 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder with the input tables"},
     "statement": {"help": "Spark SQL with :name parameters"},
     "stream": {"choices": _STREAMS},
+    "slice": {"choices": SLICES},
+    "requests": {"help": "Parquet files with saved slice requests"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the list command shows"},
     "--folder": {"help": "the folder that holds the table, by default in the warehouse"},
     "--extra-column": _repeatable("a further CSV column to carry along as text"),
+    "--all-columns": {"action": "store_true", "help": "carry every further CSV column along as text"},
+    "--date-format": _repeatable("a further form of dates, as a Spark pattern such as dd.MM.yyyy"),
+    "--of-industry": {"default": "%", "help": "a name for the sector slice, and otherwise a pattern in any case"},
+    "--of-country": {"default": "%", "help": "a name for the region slice, and otherwise a pattern in any case"},
+    "--from-year": {"type": int, "default": 1, "help": "the first year of the slice"},
+    "--to-year": {"type": int, "default": 9999, "help": "the last year of the slice"},
+    "--top": {"type": int, "default": 10, "help": "the length of the sector slice; negative for all rows"},
+    "--only": _repeatable("a slice to answer instead of all five", choices=SLICES),
     "--param": _repeatable("a parameter, as JSON or else as text", type=_assignment, metavar="NAME=VALUE"),
     "--industry": _repeatable("an industry to pick"),
     "--year": _repeatable("a year to pick", type=int),
@@ -148,15 +186,20 @@ _ARGUMENTS = {
     "--save": {"help": "write the whole result to this new folder as Parquet, instead of showing it"},
 }
 
+_READING = ("--extra-column", "--all-columns", "--date-format")
+_SLICE_VALUES = ("--of-industry", "--of-country", "--from-year", "--to-year", "--top")
 _RESULT = ("--rows", "--save")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "load": (_load, ("input", "table", "--folder", "--extra-column")),
-    "analyse": (_analyse, ("input", "output", "table", "--extra-column", *_RESULT)),
+    "load": (_load, ("input", "table", "--folder", *_READING)),
+    "analyse": (_analyse, ("input", "output", "table", *_READING, *_RESULT)),
     "publish": (_publish, ("table", "--folder", *_RESULT)),
     "sql": (_sql, ("table", "statement", "--param", "--folder", *_RESULT)),
-    "export": (_export, ("input", "output")),
+    "slice": (_slice, ("table", "slice", *_SLICE_VALUES, "--folder", *_RESULT)),
+    "answer": (_answer, ("table", "requests", "--only", "--folder", *_RESULT)),
+    "export": (_export, ("input", "output", "--date-format")),
+    "rebuild": (_rebuild, ("input", "output", "table", *_READING, *_RESULT)),
     "report": (_report, ("marts", "--industry", "--year", "--country", *_RESULT)),
-    "refresh": (_refresh, ("input", "store", "--received-before", *_RESULT)),
+    "refresh": (_refresh, ("input", "store", "--received-before", "--date-format", *_RESULT)),
     "merge": (_merge, ("changes", "store", *_RESULT)),
     "stream": (_stream, ("stream", "data_dir", "store", "--every", *_RESULT)),
     "query": (_query, ("query", "data_dir", *_RESULT)),

@@ -123,27 +123,25 @@ def key_findings(facts: DataFrame) -> DataFrame:
         .groupBy("kind", "subject")
         .agg(F.sum("total_laid_off").alias("total"), F.avg("total_laid_off").alias("mean"))
     )
-    # The months form one series. Every other subject is a series of its own and stays spread out.
-    series = [F.col("kind"), F.when(F.col("kind") != "month", F.col("subject"))]
-    totals = totals.withColumn("rolling", F.sum("total").over(trailing("subject", within=series)))
 
-    def entry(finding: str, kind: str, figure: str, lowest_wins: bool = False) -> Column:
-        value = F.col(figure)
-        handicap = value if lowest_wins else -value
-        return F.when(F.col("kind") == kind, fields(finding=finding, handicap=handicap, value=value))
+    def entry(finding: str, kind: str, figure: str, sign: int = -1) -> Column:
+        return F.when(F.col("kind") == kind, fields(finding=finding, sign=sign, value=F.col(figure)))
+
+    def winners(contenders: DataFrame, *heats: Column) -> DataFrame:
+        standing = F.struct((F.col("sign") * F.col("value")).alias("handicap"), "subject", "value")
+        best = contenders.groupBy("finding", "sign", *heats).agg(F.min(standing).alias("winner"))
+        return best.select("finding", "sign", "winner.subject", "winner.value")
 
     entries = F.array(
         entry("top_country", "country", "total"),
         entry("top_company", "company", "total"),
         entry("peak_year", "year", "total"),
         entry("severest_industry", "industry", "mean"),
-        entry("least_hit_industry", "industry", "total", lowest_wins=True),
-        entry("peak_rolling_month", "month", "rolling"),
-    )
-    return (
-        totals.select("subject", F.inline(entries))
-        .where(F.col("finding").isNotNull())
-        .groupBy("finding")
-        .agg(F.min(F.struct("handicap", "subject", "value")).alias("winner"))
-        .select("finding", "winner.subject", "winner.value")
+        entry("least_hit_industry", "industry", "total", sign=1),
+        entry("peak_rolling_month", "month", "total"),
     )
+    contenders = totals.select("kind", "subject", F.inline(entries)).where(F.col("finding").isNotNull())
+    # Every month goes on, but of all other subjects only the winners. A trailing sum leaves those as they are.
+    finalists = winners(contenders, F.when(F.col("kind") == "month", F.col("subject")))
+    summed = finalists.withColumn("value", F.sum("value").over(trailing("subject", within=["finding"])))
+    return winners(summed).drop("sign")

@@ -1,16 +1,40 @@
 """The slices that analysts have saved, all answered in one run instead of one query each."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinkslip import schemas
 from pinkslip.functions.numbers import HALF_AWAY
 from pinkslip.functions.text import ascii_lower, pattern_regex
-from pinkslip.operators.totals import avg_per_event, company_count, roll_up, totals_by
+from pinkslip.operators.totals import avg_per_event, company_count, roll_up, stack, totals_by, trailing
 from pinkslip.scaling.joins import join_lookup
-from pinkslip.scaling.ordering import largest_first, rank_all
+from pinkslip.scaling.ordering import LONGEST_TOP_LIST, largest_first, rank_all, rank_top
 from pinkslip.scaling.reuse import checkpointed
 
 _SEGMENT = ["industry", "country", "year"]
+_FIRST_YEAR, _LAST_YEAR = 1, 9999
+
+
+def _sector_rows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Only the industries of which a request wants all rows, or very many, are sorted in full."""
+    top_n, industry = F.col("top_n"), ["industry"]
+    limits = requests.select("request_id", "industry", top_n).where(top_n != 0)
+    is_short = top_n.between(1, LONGEST_TOP_LIST)
+    longest_short, any_in_full = limits.agg(F.max(F.when(is_short, top_n)), F.bool_or(~is_short)).first()
+    depths = limits.groupBy(industry).agg(F.bool_or(~is_short).alias("in_full"))
+    period = F.min("date").alias("first_event"), F.max("date").alias("last_event")
+    totals = totals_by(join_lookup(facts, depths, industry), ["industry", "in_full", "company", "country"], *period)
+
+    order = largest_first("total_laid_off", "company", "country")
+    if any_in_full:
+        totals = checkpointed(totals)
+    ranked = rank_top(totals.where(~F.col("in_full")), order, longest_short or 0, industry)
+    if any_in_full:
+        ranked = ranked.unionByName(rank_all(totals.where("in_full"), order, industry))
+    wanted = join_lookup(ranked, limits, industry).where((top_n < 0) | (F.col("rank") <= top_n))
+    return wanted.withColumn("avg_per_event", avg_per_event(HALF_AWAY)).drop("industry")
 
 
 def requested_sector_leaders(facts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -19,15 +43,8 @@ def requested_sector_leaders(facts: DataFrame, requests: DataFrame) -> DataFrame
     The industry has to match exactly, and a negative ``top_n`` asks for all. Each requested industry is
     ranked once, however many requests name it.
     """
-    limits = requests.select("request_id", "industry", "top_n").where(F.col("top_n") != 0)
-    totals = totals_by(join_lookup(facts, limits, ["industry"], "semi"), ["industry", "company", "country"])
-    ranked = rank_all(totals, largest_first("total_laid_off", "company", "country"), ["industry"])
-    return (
-        join_lookup(ranked, limits, ["industry"])
-        .where((F.col("top_n") < 0) | (F.col("rank") <= F.col("top_n")))
-        .withColumn("avg_per_event", avg_per_event(HALF_AWAY))
-        .select("request_id", "company", "country", "total_laid_off", "layoff_events", "avg_per_event", "rank")
-    )
+    figures = "total_laid_off", "layoff_events", "avg_per_event", "rank"
+    return _sector_rows(facts, requests).select("request_id", "company", "country", *figures)
 
 
 def requested_slice_totals(facts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -72,3 +89,56 @@ def _requested_segments(segments: DataFrame, requests: DataFrame) -> DataFrame:
         .where(F.rlike("industry", "industry_regex") & F.rlike("country", "country_regex"))
         .select(*_SEGMENT, "request_id")
     )
+
+
+def _region_rows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    wanted = requests.select("request_id", "country", "year_start", "year_end")
+    totals = join_lookup(totals_by(facts, _SEGMENT), wanted, ["country"]).drop("country")
+    in_years = totals.where(F.col("year").between(F.col("year_start"), F.col("year_end")))
+    return in_years.withColumn("avg_per_event", avg_per_event(HALF_AWAY))
+
+
+def _timeline_rows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    first, last = F.greatest("year_start", F.lit(_FIRST_YEAR)), F.least("year_end", F.lit(_LAST_YEAR))
+    ranges = requests.where((F.col("year_start") <= F.col("year_end")) & (first <= last))
+    years = ranges.select("request_id", F.explode(F.sequence(first, last)).alias("year"))
+    totals = totals_by(facts, ["year", "quarter", "industry"], company_count().alias("companies_affected"))
+    return join_lookup(totals, years, ["year"])
+
+
+def _under_patterns(facts: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals by segment and further keys, once for each request that covers the segment."""
+    totals = checkpointed(totals_by(facts, [*_SEGMENT, *keys]))
+    requested = checkpointed(_requested_segments(totals.select(*_SEGMENT).distinct(), requests))
+    return join_lookup(totals, requested, _SEGMENT)
+
+
+def _combined_rows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    totals = _under_patterns(facts, requests, ["company", "quarter"])
+    return totals.withColumn("avg_per_event", avg_per_event(HALF_AWAY))
+
+
+def _rolling_rows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    timeless = requests.withColumns({"year_start": F.lit(_FIRST_YEAR), "year_end": F.lit(_LAST_YEAR)})
+    months = _under_patterns(facts, timeless, ["year_month"]).groupBy("request_id", "year_month")
+    mean = F.avg("monthly_total").over(trailing("year_month", within=["request_id"]))
+    return months.agg(F.sum("total_laid_off").alias("monthly_total")).withColumn("rolling_3m_avg", HALF_AWAY(mean, 0))
+
+
+SLICES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "slice_by_sector": _sector_rows,
+    "slice_by_region": _region_rows,
+    "slice_by_timeline": _timeline_rows,
+    "slice_combined": _combined_rows,
+    "slice_rolling_trend": _rolling_rows,
+}
+
+
+def requested_slices(facts: DataFrame, requests: DataFrame, names: Sequence[str] = tuple(SLICES)) -> DataFrame:
+    """The rows that the named functions of :mod:`pinkslip.operators.slices` give with each request's values.
+
+    A row has its ``request_id`` and ``slice``, and null in the columns of the other slices. A slice ignores the
+    values that it does not take. A null among those it takes, or a reversed range of years, gives it no rows.
+    """
+    answers = stack(*(SLICES[name](facts, requests).withColumn("slice", F.lit(name)) for name in names))
+    return answers.to(schemas.SLICE_ANSWERS)

@@ -16,6 +16,7 @@ from pinkslip.operators.marts import TOP_COMPANIES, company_order
 from pinkslip.operators.totals import roll_up, stack, totals_by
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.ordering import rank_top
+from pinkslip.scaling.reuse import checkpointed
 
 # The column that each of a state's lists restricts.
 SLICERS = {"industry": "picked_industries", "year": "picked_years", "country": "picked_countries"}
@@ -53,10 +54,29 @@ def _pair_with_states(totals: DataFrame, states: DataFrame, always_seen: Sequenc
     )
 
 
+def _settings(states: DataFrame) -> DataFrame:
+    """The distinct lists, so that equal states are answered once. A ``setting`` is the smallest of their ids."""
+    return states.groupBy(*SLICERS.values()).agg(F.min("state_id").alias("setting"))
+
+
+def _for_each_state(answers: DataFrame, states: DataFrame, how: str) -> DataFrame:
+    """The answers of each setting, under the ``state_id`` of each state that has it."""
+    lists = F.struct(*SLICERS.values()).alias("lists")
+    ids = states.select("state_id", lists).join(_settings(states).select("setting", lists), "lists").drop("lists")
+    return ids.join(answers, "setting", how).drop("setting")
+
+
 def _visible_companies(reported: DataFrame, states: DataFrame) -> DataFrame:
-    """Each company's layoffs and events under each state that shows any of them."""
-    paired = _pair_with_states(totals_by(reported, [*SLICERS, "company"]), states)
-    return roll_up(paired.where(_state_filters().passed()), ["state_id", "company"])
+    """Each company's layoffs and events under each ``setting`` that shows any of them.
+
+    Settings are tried on the distinct cells of industry, year and country only. The companies then find their
+    settings by an equi-join on the cell.
+    """
+    cell = list(SLICERS)
+    companies = checkpointed(totals_by(reported, [*cell, "company"]))
+    paired = _pair_with_states(companies.select(*cell).distinct(), _settings(states))
+    shown = checkpointed(paired.where(_state_filters().passed()).select(*cell, "setting"))
+    return roll_up(join_lookup(companies, shown, cell), ["setting", "company"])
 
 
 def _count_cards() -> list[Column]:
@@ -75,15 +95,15 @@ def _with_average_card(cards: DataFrame) -> DataFrame:
 
 def sliced_kpis(reported: DataFrame, states: DataFrame) -> DataFrame:
     """Layoffs, events, companies and average event size under each state."""
-    cards = _visible_companies(reported, states).groupBy("state_id").agg(*_count_cards())
-    every_state = states.select("state_id").join(cards, "state_id", "left")
+    cards = _visible_companies(reported, states).groupBy("setting").agg(*_count_cards())
+    every_state = _for_each_state(cards, states, "left")
     return _with_average_card(every_state.fillna(0, ["total_events", "total_companies"]))
 
 
 def sliced_company_rankings(reported: DataFrame, states: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
     """The named companies with the most layoffs under each state, ranked."""
     companies = _visible_companies(require_not_null(reported, ["company"]), states)
-    return rank_top(companies, company_order(), limit, ["state_id"])
+    return _for_each_state(rank_top(companies, company_order(), limit, ["setting"]), states, "inner")
 
 
 def focus_kpis(reported: DataFrame, states: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import moment
-from pinkslip.jobs import analysis, export, load, merge, publish
+from pinkslip.jobs import analysis, export, load, merge, publish, slicing
 from pinkslip.jobs.incremental import IncrementalMarts
 from pinkslip.operators.analysis import stack_reports
 from pinkslip.operators.marts import control_totals
@@ -18,7 +18,7 @@ from pinkslip.plans.inputs import clean
 from pinkslip.scaling.reuse import fresh_folder
 from pinkslip.sources import catalog
 from pinkslip.sources.csv_marts import load_marts
-from pinkslip.sources.tables import CHANGE_FEED
+from pinkslip.sources.tables import CHANGE_FEED, SLICE_REQUESTS
 
 _COUNTRY_COMPARISON = """
     SELECT country, year, sum(total_laid_off) AS total_laid_off, count(*) AS layoff_events
@@ -80,6 +80,11 @@ def run_bound_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.run_sql(spark, _COUNTRY_COMPARISON, parameters)
 
 
+def self_serve_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five slices for every saved request, answered from the stored clean events."""
+    return slicing.answer_requests(_stored_clean_table(spark, data_dir), SLICE_REQUESTS.read(spark, data_dir))
+
+
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and total of each CSV mart that is exported from the delivered files."""
     return control_totals(load_marts(spark, _exported_marts(spark, data_dir)), "mart")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pinkslip.scaling.reuse import checkpointed
 
+# Up to this length, Spark cuts the top list of each group ahead of the shuffle.
+LONGEST_TOP_LIST = 1000
+
 
 def largest_first(total: str, *keys: str) -> list[Column]:
     """The order of every ranking: by total descending, ties by the keys ascending, nulls last."""

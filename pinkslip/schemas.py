@@ -52,6 +52,24 @@ SLICER_STATES = layout(
 )
 
 REJECTS = layout(record_id=LONG, file_id=LONG, reject_reason=TEXT, record_text=TEXT)
+SLICE_ANSWERS = layout(
+    request_id=LONG,
+    slice=TEXT,
+    company=TEXT,
+    industry=TEXT,
+    country=TEXT,
+    year=INT,
+    quarter=TEXT,
+    year_month=TEXT,
+    total_laid_off=REAL,
+    layoff_events=LONG,
+    companies_affected=LONG,
+    avg_per_event=REAL,
+    first_event=MOMENT,
+    last_event=MOMENT,
+    monthly_total=REAL,
+    rolling_3m_avg=REAL,
+)
 
 MART_FACT = layout(
     company=TEXT,

@@ -1,11 +1,13 @@
 """The command line reaches every job."""
 
+from datetime import datetime
+
 import pytest
 
 from pinkslip.cli import main
 from pinkslip.plans.index import QUERIES
-from pinkslip.sources.tables import CHANGE_FEED
-from tests.support import assert_matches_sql, tuples
+from pinkslip.sources.tables import CHANGE_FEED, SLICE_REQUESTS
+from tests.support import assert_matches_sql, tuples, write_table
 
 
 @pytest.fixture
@@ -41,6 +43,22 @@ def test_sql_finds_a_loaded_table_even_without_a_lasting_catalog(spark, run, csv
     assert run("publish", "typed_in").count() == 5
 
 
+def test_slices_take_the_users_own_values(run, csv_file, tmp_path):
+    main(["load", csv_file, "sliced_by_hand"])
+    sliced = run("slice", "sliced_by_hand", "slice_combined", "--of-country", "pe%", "--from-year", "2023")
+    assert tuples(sliced, "company", "total_laid_off") == [("Bolt", 7)]
+    write_table(tmp_path, SLICE_REQUESTS, [(1, None, "India", 2020, 2022, None)])
+    answers = run("answer", "sliced_by_hand", SLICE_REQUESTS.path(str(tmp_path)), "--only", "slice_by_region")
+    assert tuples(answers, "slice", "year", "total_laid_off", "company") == [("slice_by_region", 2022, 100, None)]
+
+
+def test_rebuild_takes_further_date_forms_and_all_columns(spark, run, tmp_path):
+    (tmp_path / "a.csv").write_text("date,total_laid_off,desk\n11.09.2022,5,a\n11.09.2022,5,b\n")
+    options = "--date-format", "dd.MM.yyyy", "--all-columns"
+    totals = run("rebuild", str(tmp_path / "a.csv"), str(tmp_path / "out"), "rebuilt", *options)
+    assert tuples(totals) == [(datetime(2022, 9, 11), 2, 10, 2, 10)]
+
+
 def test_export_then_report_with_a_slicer(run, csv_file, tmp_path):
     main(["export", csv_file, str(tmp_path / "marts")])
     assert run("report", str(tmp_path / "marts"), "--year", "2023").first().total_layoffs == 7

@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "company_concentration",
     "requested_sector_leaders",
     "requested_slice_totals",
+    "self_serve_slices",
     "sliced_kpis",
     "focus_kpis",
     "resolve_company_names",

@@ -1,11 +1,15 @@
 """Properties of the physical plans that only matter, and would only be noticed, on large tables."""
 
+import re
+
 import pytest
 
-from pinkslip.operators import slices, views
+from pinkslip import schemas
+from pinkslip.operators import saved_requests, slices, views
 from pinkslip.operators.cleaning import clean_for_analysis
 from pinkslip.plans.index import QUERIES
 from pinkslip.sources import catalog
+from tests.support import frame
 
 
 @pytest.fixture
@@ -52,6 +56,20 @@ def test_top_lists_per_state_are_cut_ahead_of_the_shuffle(plan):
     assert "row_number(), 30, Partial" in plan("sliced_company_rankings")
 
 
+def test_companies_meet_slicer_settings_by_their_whole_cell(plan):
+    assert re.search(r"Left keys \[3\]: \[industry#\d+, year#\d+, country#\d+\]", plan("sliced_kpis"))
+
+
+def test_short_requested_lists_are_cut_ahead_of_the_shuffle(spark, example, explain):
+    requests = frame(spark, schemas.REQUESTS, [{"request_id": n, "industry": "AI", "top_n": n} for n in (3, 10)])
+    leaders = saved_requests.requested_sector_leaders(views.fact_view(clean_for_analysis(example)), requests)
+    assert "row_number(), 10, Partial" in explain(leaders)
+
+
+def test_only_the_finalists_of_the_key_findings_pass_through_a_window(plan):
+    assert re.findall(r"windowspecdefinition\((\w+)#\d+, subject", plan("key_findings")) == ["finding"]
+
+
 @pytest.mark.parametrize(
     "name", ["column_info", "cleaning_funnel", "key_findings", "mart_company_rankings", "restated_monthly_totals"]
 )
