@@ -7,15 +7,15 @@ to guess. Such a value counts as a secret only if even its cheapest segmentation
 
 import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pinkslip.functions.rows import fields
 from pinkslip.llm.arrays import Batches, text_slices
 from pinkslip.llm.guessing import COMMON_WORDS, LONGEST_WORD, SHORTEST_WORD, cheapest_segmentation
 
@@ -83,49 +83,48 @@ def _spans(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     return spans
 
 
-def secret_spans(spark: SparkSession, text: Column, words: Sequence[str], min_bits: float) -> Column:
-    """The secrets of a text by their start, and for equal starts in the order assign, access, hex, costly.
-
-    Each has its ``kind``, the ``start`` and exclusive ``end`` of its value in code points, the ``bits`` that it
-    costs to guess, and its cheapest ``shape``, such as ``word+date``. ``words`` come most frequent first.
-    """
-    known = dict.fromkeys([*COMMON_WORDS, *words])
-    ranks = spark.sparkContext.broadcast({word: rank for rank, word in enumerate(known, 1)})
+def _over_texts(
+    docs: DataFrame, words: Sequence[str] | None, min_bits: float, result: Callable, result_type: pa.DataType
+) -> Column:
+    """What ``result`` makes of each text and its secrets, or null for a text without any."""
+    known = dict.fromkeys([*COMMON_WORDS, *(frequent_words(docs) if words is None else words)])
+    ranks = docs.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(known, 1)})
     anywhere = "|".join([*(pattern for pattern, _ in _FIXED_KINDS.values()), *_CONTEXTS])
 
-    @F.arrow_udf(from_arrow_type(_SPANS))
+    @F.arrow_udf(from_arrow_type(result_type))
     def find_secrets(texts: pa.Array) -> pa.Array:
+        results = [None] * len(texts)
         # Arrow's matcher takes linear time and clears most texts before Python sees them.
-        found = [[] for _ in range(len(texts))]
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, anywhere)).to_pylist():
-            found[row] = _spans(texts[row].as_py(), ranks.value, min_bits)
-        return pa.array(found, _SPANS)
+            text = texts[row].as_py()
+            if spans := _spans(text, ranks.value, min_bits):
+                results[row] = result(text, spans)
+        return pa.array(results, result_type)
 
-    return find_secrets(text)
+    return find_secrets("text")
 
 
 def scan_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = 30.0) -> DataFrame:
-    """For each row its ``doc_id`` and its ``secrets``; see :func:`secret_spans`.
-
-    Unless ``words`` are given, they are counted in the documents themselves. A null or empty text has an empty list.
-    Null and repeated ids keep their rows, other columns are ignored, and an empty table gives no rows.
-    """
-    words = frequent_words(docs) if words is None else words
-    return docs.select("doc_id", secret_spans(docs.sparkSession, F.col("text"), words, min_bits).alias("secrets"))
-
+    """For each row its ``doc_id`` and its ``secrets``, by their start and then as assign, access, hex, costly.
 
-def redacted(text: Column, spans: Column, mask: str) -> Column:
-    """The text with the mask in place of each span. Spans that overlap share one mask."""
+    Each has its ``kind``, the ``start`` and exclusive ``end`` of its value in code points, the ``bits`` that it costs
+    to guess, and its cheapest ``shape``, such as ``word+date``. Unless ``words`` are given, most frequent first, they
+    are counted in the documents themselves.
 
-    def cut_out(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["read"] + 1, span["start"] - so_far["read"])
-        added = F.when(span["start"] >= so_far["read"], F.concat(kept, F.lit(mask))).otherwise("")
-        return fields(text=F.concat(so_far["text"], added), read=F.greatest(so_far["read"], span["end"]))
+    A null or empty text has an empty list. Null and repeated ids keep their rows, other columns are ignored, and an
+    empty table gives no rows.
+    """
+    secrets = _over_texts(docs, words, min_bits, lambda _, spans: spans, _SPANS)
+    return docs.select("doc_id", F.coalesce(secrets, F.array()).alias("secrets"))
 
-    def with_rest(so_far: Column) -> Column:
-        return F.concat(so_far["text"], F.substr(text, so_far["read"] + 1))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, fields(text="", read=0), cut_out, with_rest)).otherwise(text)
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    kept, read = [], 0
+    for _, start, end, *_ in spans:
+        if start >= read:
+            kept.append(text[read:start])
+        read = max(read, end)
+    return mask.join([*kept, text[read:]])
 
 
 def redact_secrets(
@@ -133,8 +132,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with every secret that :func:`scan_secrets` finds in ``text`` masked.
 
-    Texts without a secret, null ones included, stay exactly as they are.
+    Secrets that overlap share one mask. Texts without a secret, null ones included, stay exactly as they are.
     """
-    words = frequent_words(docs) if words is None else words
-    spans = secret_spans(docs.sparkSession, F.col("text"), words, min_bits)
-    return docs.withColumn("text", redacted(F.col("text"), spans, mask))
+    changed = _over_texts(docs, words, min_bits, partial(_masked, mask=mask), pa.string())
+    return docs.withColumn("text", F.coalesce(changed, "text"))
