@@ -34,6 +34,8 @@ _SHINGLES_AT_ONCE = 0xFFFF
 # Cells are at least this many bits wide, and a crowded one is widened by as many.
 _CELL_STEP = 10
 
+_FINGERPRINTS_PER_TASK = 100_000
+
 
 def _shingles(text: bytes, length: int) -> Iterator[bytes]:
     words = chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
@@ -127,11 +129,13 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 4, cell_variant
 
     ``cell_variants`` bounds what a task spells out at once. It changes the plan, never what is connected.
     """
-    radius = (max_distance + 1) // 2
+    radius, count = (max_distance + 1) // 2, distinct.count()
     # Evenly spread variants fill an eighth of a cell, so only real crowds have to be split.
-    cells_needed = 8 * distinct.count() * _ball_sizes(_BITS, radius)[-1] // cell_variants
+    cells_needed = 8 * count * _ball_sizes(_BITS, radius)[-1] // cell_variants
     width, wider = 0, min(max(cells_needed.bit_length(), _CELL_STEP), _BITS - 1)
     bundles = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
+    # Spark sizes tasks by their input, and these multiply theirs a hundredfold.
+    bundles = checkpointed(bundles.repartition(count // _FINGERPRINTS_PER_TASK + 1, "fingerprint"))
     pairs = bundles.limit(0).toDF("one", "other")
     while True:
         bundles = _widen(bundles, width, wider, radius)
