@@ -21,11 +21,14 @@ _TOP_LISTS = "query_id long, shard long, top array<struct<handicap: long, vec_id
 
 
 class Tiling(NamedTuple):
-    """How the work is cut up. It changes the plan, never the result."""
+    """How the work is cut up. It changes the plan, never the result.
 
-    block_rows: int = 16_384
-    shard_rows: int = 16_384
-    tile_scores: int = 1 << 20
+    Blocks and shards are measured in components. The larger they are, the fewer copies of each are shuffled.
+    """
+
+    block_values: int = 1 << 22
+    shard_values: int = 1 << 21
+    tile_scores: int = 1 << 22
     merge_fan_in: int = 64
 
 
@@ -90,6 +93,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return staged(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
 
 
+def _parts(vectors: DataFrame, values_per_part: int) -> int:
+    return (vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // values_per_part + 1
+
+
 def _dealt(vectors: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int) -> DataFrame:
     """Put each vector into one part of its own side, with a copy for every part of the other side."""
     return vectors.select(
@@ -115,7 +122,7 @@ def top_k(
     if k < 1 or tiling.merge_fan_in < 2:
         raise ValueError("k must be at least 1, and the merge must join at least 2 lists")
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks, shards = queries.count() // tiling.block_rows + 1, candidates.count() // tiling.shard_rows + 1
+    blocks, shards = _parts(queries, tiling.block_values), _parts(candidates, tiling.shard_values)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, skip_own, tiling.tile_scores)

@@ -1,18 +1,14 @@
 """The tables of a data folder that hold a training corpus."""
 
-from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
+from pinkslip.schemas import INT, LONG, REAL, TEXT, layout
 from pinkslip.sources.tables import InputTable
 
-_ID, _TEXT, _FLAG = LongType(), StringType(), IntegerType()
+DOCUMENTS = InputTable("documents", layout(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG))
+LABELS = InputTable("labels", layout(doc_id=LONG, quality=INT, toxic=INT))
+BENCHMARK = InputTable("benchmark", layout(item_id=LONG, text=TEXT))
+PAGES = InputTable("pages", layout(page_id=LONG, url=TEXT, html=TEXT))
 
-
-def _table(name: str, **columns: DataType) -> InputTable:
-    return InputTable(name, StructType([StructField(column, kind) for column, kind in columns.items()]))
-
-
-DOCUMENTS = _table("documents", doc_id=_ID, text=_TEXT, lang=_TEXT, source=_TEXT, n_chars=LongType())
-LABELS = _table("labels", doc_id=_ID, quality=_FLAG, toxic=_FLAG)
-BENCHMARK = _table("benchmark", item_id=_ID, text=_TEXT)
-PAGES = _table("pages", page_id=_ID, url=_TEXT, html=_TEXT)
-EMBEDDINGS = _table("embeddings", vec_id=_ID, embedding=ArrayType(FloatType()))
+# Components that are stored in single precision are widened as they are read.
+EMBEDDINGS = InputTable("embeddings", layout(vec_id=LONG, embedding=ArrayType(REAL)))

@@ -28,9 +28,10 @@ def brute_force(asked, vectors, k, skip_own=True):
 @pytest.mark.parametrize(("largest", "skip_own"), [(1, True), (10**5, False), (10**9, True), (10**10, True)])
 def test_many_tiles_and_a_deep_tree_give_the_exact_lists(spark, largest, skip_own):
     rng = random.Random(largest)
-    vectors = {number: [rng.randint(-largest, largest) for _ in range(rng.choice([0, 3, 4, 4]))] for number in range(90)}
+    lengths = rng.choices([0, 3, 4, 4], k=90)
+    vectors = {number: [rng.randint(-largest, largest) for _ in range(size)] for number, size in enumerate(lengths)}
     table = with_clashes(frame(spark, VECTORS, vectors.items()))
-    found = top_k(table.where("vec_id < 25"), table, 4, skip_own, Tiling(8, 10, 20, 3))
+    found = top_k(table.where("vec_id < 25"), table, 4, skip_own, Tiling(30, 35, 20, 3))
     assert_same_rows(found, brute_force(range(25), vectors, 4, skip_own))
 
 
