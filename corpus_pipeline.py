@@ -5,6 +5,8 @@ further ones included. Decisions are made by ``doc_id``: rows that share one, or
 A null text counts as an empty one, a long text is read whole, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over the data folder that the command line names, and store the result."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
