@@ -10,8 +10,8 @@ from pinkslip.llm.tables import DOCUMENTS
 from tests.support import frame
 
 # Names that the operators use for their own working columns and results, and one that needs quoting.
-CLASHING_NAMES = """row copy key range place size count score rejected fingerprint component_id doc item seeds col digest
-canonical block sha1 original page tokens position verdict secrets _key _part _once a.b""".split()
+CLASHING_NAMES = """row copy key range place size count score rejected fingerprint component_id doc item seeds col
+digest canonical block sha1 original page tokens position verdict secrets _key _part _once a.b""".split()
 
 
 def vocabulary(size: int, seed: int = 0) -> list[str]:
@@ -33,8 +33,3 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of ``doc_id, text`` and optionally ``lang``, with further columns whose names invite a clash."""
     return with_clashes(frame(spark, DOCUMENTS.schema, rows))
-
-
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Greedy string tiling and the search for benchmark items, against brute force."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,11 +23,11 @@ def plain_tiles(item, doc, min_match):
         return size
 
     while item and doc:
-        longest, start, at = min((-common(start, at), start, at) for start in range(len(item)) for at in range(len(doc)))
-        if -longest < min_match:
+        start, at = max(product(range(len(item)), range(len(doc))), key=lambda places: common(*places))
+        if (longest := common(start, at)) < min_match:
             break
-        tiles.append((start, at, -longest))
-        item[start : start - longest], doc[at : at - longest] = ["item tile"] * -longest, ["doc tile"] * -longest
+        tiles.append((start, at, longest))
+        item[start : start + longest], doc[at : at + longest] = ["item tile"] * longest, ["doc tile"] * longest
     return tiles
 
 

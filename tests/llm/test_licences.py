@@ -1,12 +1,13 @@
 """Recognising licences by their canonical digest. The copyright holders are made up for the tests."""
 
+import re
 import textwrap
 
 from pinkslip.llm import queries
 from pinkslip.llm.licence_texts import BSD_3_CLAUSE, MIT, MPL_HEADER
 from pinkslip.llm.licences import scan_licences
 from pinkslip.llm.tables import DOCUMENTS
-from tests.llm.support import documents, plan_of, prose
+from tests.llm.support import documents, prose
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, read_table, settings, tuples
 
 
@@ -67,4 +68,5 @@ def test_the_notices_of_a_sample_are_found_without_python(spark, medium_data, ca
     for row in read_table(medium_data, DOCUMENTS):
         assert {notices[line] for line in row["text"].split("\n") if line in notices} <= set(found[row["doc_id"]])
         assert not found[row["doc_id"]] or "icense" in row["text"].lower() or "rights" in row["text"].lower()
-    assert not any(node in plan_of(result, capsys) for node in ("Python", "Arrow"))
+    result.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)

@@ -17,7 +17,7 @@ from tests.llm.support import documents, prose, with_clashes
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, lose_executor_data, read_table, settings, tuples
 
 # Made up to probe white space, combining marks, special tokens and the mark that parts words in bulk calls.
-ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ İ\t\u0301e\u0301 a\xa0b\x1cc", "x<|endoftext|>y 12.5%", "a \x01 b\x01", "語🚀\x00"]
+ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ İ\t\u0301e\u0301 a\xa0b\x1cc", "x<|endoftext|>y 1.5%語🚀\x00", "a \x01 b\x01"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):

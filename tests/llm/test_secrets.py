@@ -95,7 +95,8 @@ def test_fixed_kinds_match_plain_patterns_on_odd_rows(spark, tmp_path):
 
 
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
-    texts = {f'🚀 token = "{HEX}" é {HEX}': '🚀 token = "*" é *', "secret: abcdef#Vq2Lm!": "secret: *", "": "", None: None}
+    texts = {f'🚀 token = "{HEX}" é {HEX}': '🚀 token = "*" é *', "secret: abcdef#Vq2Lm!": "secret: *"}
+    texts |= {"": "", None: None, f"{HEX}\n" * 3000: "*\n" * 3000}
     docs = documents(spark, enumerate(texts))
     assert_same_rows(redact_secrets(docs, mask="*"), documents(spark, enumerate(texts.values())))
 

@@ -56,10 +56,11 @@ def test_held_out_documents_of_a_sample_are_told_apart(spark, medium_data):
     rows = queries.toxicity_scores(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    clean, bad = ([row.predicted for row in rows if row.held_out and toxic.get(row.doc_id) == label] for label in (0, 1))
+    held_out = [row for row in rows if row.held_out]
+    clean, bad = ([row.predicted for row in held_out if toxic.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(bad) >= 0.85 and np.mean(clean) <= 0.03
     learnt_from = {row.doc_id for row in queries.training_labels(spark, medium_data).collect()}
-    assert learnt_from == toxic.keys() - {row.doc_id for row in rows if row.held_out}
+    assert learnt_from == toxic.keys() - {row.doc_id for row in held_out}
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):

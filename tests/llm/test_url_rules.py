@@ -7,7 +7,7 @@ from pinkslip.llm import queries
 from pinkslip.llm.tables import LABELS, PAGES
 from pinkslip.llm.url_rules import judge_urls, mine_rules
 from tests.llm.support import vocabulary, with_clashes
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings, tuples, write_table
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings, values, write_table
 
 LABELLED = "url string, verdict string"
 RULES = "antecedent array<string>, consequent string, support double, confidence double"
@@ -63,8 +63,8 @@ def test_rules_from_labelled_pages_block_unlabelled_ones(spark, tmp_path):
     urls += [*(f"http://lucky-casino.example.com/?{number}" for number in range(6)), "http://lucky.example.com/"]
     write_table(tmp_path, PAGES, enumerate(urls))
     write_table(tmp_path, LABELS, [(number, int(number >= 12), 0) for number in range(0, 24, 2)] + [(None, None, 1)])
-    judged = queries.url_verdicts(spark, str(tmp_path))
-    assert sorted(tuples(judged, "page_id", "verdict")) == list(enumerate(["block"] * 12 + ["allow"] * 12 + ["block"] * 7))
+    judged = queries.url_verdicts(spark, str(tmp_path)).orderBy("page_id")
+    assert values(judged, "verdict") == ["block"] * 12 + ["allow"] * 12 + ["block"] * 7
 
 
 def test_empty_tables_give_no_verdicts(spark, tmp_path):
