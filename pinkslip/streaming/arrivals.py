@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def batch_time() -> Column:
-    """The mark of the current micro-batch. Spark logs it, so a replayed batch has the same one."""
+    """The mark of the current micro-batch. Spark logs it, so a replayed batch has the same one.
+
+    Marks are only compared for equality, so the clock may be set back. Two batches cannot fall into the same
+    millisecond, because each commits several files before the next begins.
+    """
     return F.current_timestamp()
 
 

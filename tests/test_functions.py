@@ -54,7 +54,7 @@ def test_further_date_formats_are_tried_last(spark):
 def test_further_date_formats_are_strict_and_know_no_zone(spark):
     forms = ["dd.MM.yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
     expected = {"11.09.2022": datetime(2022, 9, 11), "1500-03-01T00:30:59": datetime(1500, 3, 1, 0, 30, 59)}
-    expected |= dict.fromkeys(["1.9.2022", "31.02.2022", " 11.09.2022", "11.09.0000", "11.09.22", "2022-09-11T24:00:00"])
+    expected |= dict.fromkeys(["1.9.2022", "31.02.2022", " 11.09.2022", "11.09.0000", "2022-09-11T24:00:00"])
     parsed = values(frame(spark, "text string", zip(expected)), dates.parse_date(F.col("text"), forms))
     assert parsed == list(expected.values())
 

@@ -86,6 +86,14 @@ def test_an_unchanged_company_enters_the_list_when_a_leader_falls(spark, tmp_pat
     assert values(fallen, "total_laid_off") == [41, *range(39, 10, -1)]
 
 
+def test_a_row_that_comes_again_in_back_to_back_batches_is_stored_once(spark, tmp_path):
+    for number in range(10):
+        write_table(tmp_path, RAW_EVENTS, [event(total=0), event(total=number)])
+    table = LiveCleanTable(spark, str(tmp_path / "store"))
+    stored = table.catch_up(RAW_EVENTS.stream(spark, str(tmp_path), max_bytes=1))
+    assert (table.table.next_number(), sorted(values(stored, "total_laid_off"))) == (10, list(range(10)))
+
+
 def test_a_corrected_report_leaves_its_group(spark, tmp_path):
     table = LiveCorrectedTotals(spark, str(tmp_path / "store"))
     assert tuples(feed(spark, table, CHANGE_FEED, tmp_path, [change(1, 1, day=2)])) == [("Retail", 2023, 1, 10)]
