@@ -1,3 +1,3 @@
 """Load, clean, analyse and report layoff events with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
