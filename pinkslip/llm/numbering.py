@@ -17,6 +17,11 @@ def with_identity(rows: DataFrame) -> DataFrame:
     return checkpointed(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("copy")))
 
 
+def tie_breakers() -> list[Column]:
+    """A total order of the rows of :func:`with_identity`: by their content, of any type, and then by their copy."""
+    return [F.xxhash64(F.col("row").cast("string")), F.col("copy")]
+
+
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into ranges of equal size. Adds their ``range``, and a ``place`` that rises by one within it.
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinkslip.llm.numbering import range_sorted, with_identity
+from pinkslip.llm.numbering import range_sorted, tie_breakers, with_identity
 from pinkslip.scaling.reuse import checkpointed
 
 # Wide gaps are offered in shares. Beyond about this many for each waiting piece, further shares would stay empty.
@@ -69,7 +69,7 @@ def _offers(pending: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFra
 
 def _with_levels(offers: DataFrame) -> DataFrame:
     """Sort the offers and add the ``level`` that each gap rises to and each piece falls from."""
-    order = [F.desc("size"), F.desc("step"), "sequence_id", "share", F.xxhash64("row"), "copy"]
+    order = [F.desc("size"), F.desc("step"), "sequence_id", "share", *tie_breakers()]
     placed = range_sorted(offers, order)
     run = ["range", "size", "step"]
     runs = placed.groupBy(*run).agg(F.sum("step").alias("rise"), F.min("place").alias("first"))

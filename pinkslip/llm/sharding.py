@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinkslip.llm.numbering import with_identity, with_row_number
+from pinkslip.llm.numbering import tie_breakers, with_identity, with_row_number
 
 _ROUNDS = 6
 
@@ -54,7 +54,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     if shards < 1:
         raise ValueError("there must be at least one shard")
     told_apart = with_identity(rows)
-    numbered = with_row_number(told_apart, [F.col("row")[key], F.xxhash64("row"), "copy"])
+    numbered = with_row_number(told_apart, [F.col("row")[key], *tie_breakers()])
     position = permuted(F.col("row_number"), told_apart.count(), seed).alias("position")
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return numbered.select("row", position).select(

@@ -28,7 +28,10 @@ _COPY_SHINGLE = 5
 
 
 class SampleBound(NamedTuple):
-    """The most that the classifier is fitted on, for each of the two labels. Texts are taken whole or not at all."""
+    """The most that the classifier is fitted on, for each of the two labels.
+
+    Texts are taken whole or not at all, and none may use more than a sixteenth of the bytes.
+    """
 
     documents: int = 4_000
     text_bytes: int = 16 << 20

@@ -38,14 +38,14 @@ def test_each_seed_gives_an_order_of_its_own(spark):
 
 def test_odd_rows_get_level_shards_however_the_table_is_stored(spark):
     rows = [*((number, f"text {number}") for number in range(60)), *[(5, "copy")] * 30, (None, None), (None, "")]
-    docs = documents(spark, rows).withColumn("shard", F.lit("old"))
+    docs = documents(spark, rows).withColumns({"tags": F.create_map(F.lit("a"), "text"), "shard": F.lit("old")})
     with settings(spark, AS_IF_LARGE):
         assigned = assign_shards(docs.repartition(5), "doc_id", 7)
         lose_executor_data(spark)
     assert sorted(slot * 7 + shard for shard, slot in tuples(assigned, "shard", "slot")) == list(range(len(rows)))
     assert Counter(tuples(assigned, "doc_id", "text")) == Counter(rows)
     assert assigned.columns == [*docs.columns, "slot"]
-    assert_same_rows(assigned, assign_shards(docs.orderBy(F.desc("text")), "doc_id", 7))
+    assert_same_rows(assigned.drop("tags"), assign_shards(docs.orderBy(F.desc("text")), "doc_id", 7).drop("tags"))
 
 
 def test_written_shards_hold_their_rows_by_slot(spark, tmp_path):
