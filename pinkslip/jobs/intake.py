@@ -67,5 +67,6 @@ def intake(
         if unusable and not raw_rows:
             raise ValueError(f"no file in {input_folder} has both a usable header and an event; see {rejects_folder}")
         if unusable:
-            log.warning("%d files have no usable header", unusable)
+            examples = ", ".join(file.file_name for file in delivery.unusable_files().take(5))
+            log.warning("%d files have no usable header, such as %s", unusable, examples)
         yield Intake(parsed, reading.date_formats, raw_rows, rejects.count, unusable)
