@@ -12,12 +12,13 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pinkslip.llm.arrays import Batches, text_slices
 from pinkslip.llm.guessing import COMMON_WORDS, LONGEST_WORD, SHORTEST_WORD, cheapest_segmentation
+from pinkslip.scaling.reuse import checkpointed
 
 # The fixed kinds in their order of precedence: a pattern whose last group is the secret, and its least length.
 _FIXED_KINDS = {
@@ -47,6 +48,7 @@ def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 5) ->
     """The most frequent words of all texts, most frequent first: the dictionary of an attacker who has read them.
 
     Only words that stand in lower case count, so that a secret in a much-copied text does not pass for one.
+    Equally frequent words are taken all or not at all, up to ``limit`` words in total.
     """
     is_word = rf"^\p{{Ll}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$"
 
@@ -57,8 +59,13 @@ def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 5) ->
             yield counts.filter(pc.match_substring_regex(counts["values"], is_word)).rename_columns(["word", "count"])
 
     counts = docs.select("text").mapInArrow(count_words, "word string, count long")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return [row.word for row in totals.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    totals = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    totals = checkpointed(totals.where(F.col("uses") >= min_count))
+    # A plain top list would gather one from every task. There are few different counts, so the cut is found first.
+    ranks = totals.groupBy("uses").count().withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+    least_uses = ranks.where(F.col("rank") <= limit).agg(F.min("uses")).first()[0]
+    frequent = totals.where(F.col("uses") >= least_uses).select(-F.col("uses"), "word")
+    return [word for _, word in sorted(frequent.collect())]
 
 
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
