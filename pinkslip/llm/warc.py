@@ -150,7 +150,7 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
             done = [_normalize_file(path, target_uri, level) for path in batch["file_path"].to_pylist()]
             yield pa.RecordBatch.from_pylist(done, _MANIFEST)
 
-    a_task_each = paths.repartition(max(paths.count(), 1))
+    a_task_each = paths.repartitionByRange(max(paths.count(), 1), "file_path")
     return checkpointed(a_task_each.mapInArrow(normalize, from_arrow_schema(_MANIFEST)))
 
 
@@ -169,11 +169,11 @@ def _parse_member(member: bytes) -> dict:
     return {"headers": fields, "payload": block.read()}
 
 
-def read_records(entries: DataFrame, folder: str, stretch_bytes: int = 1 << 20) -> DataFrame:
+def read_records(entries: DataFrame, folder: str, task_bytes: int = 32 << 20) -> DataFrame:
     """The ``archive``, ``offset``, ``headers`` and ``payload`` of the records that some index entries point at.
 
     Filter :func:`read_index` to fetch only a few. Header names are in lower case, and a payload comes without its
-    HTTP header. Records within a stretch of ``stretch_bytes`` of an archive are read by one task, in order.
+    HTTP header. Each task reads neighbouring records, in order, of about ``task_bytes`` as they are stored.
     """
     folder_uri = _folder_uri(entries.sparkSession, folder)
 
@@ -193,5 +193,8 @@ def read_records(entries: DataFrame, folder: str, stretch_bytes: int = 1 << 20)
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
     places = entries.select("archive", "offset", "length")
-    dealt = places.repartition("archive", F.floor(F.col("offset") / stretch_bytes))
+    # Left to itself, Spark would size the tasks by the small index and not by what it points at.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // task_bytes + 1
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    dealt = places.repartitionByRange(max(tasks, cores), "archive", "offset")
     return dealt.sortWithinPartitions("archive", "offset").mapInArrow(fetch, from_arrow_schema(_RECORDS))
