@@ -1,16 +1,28 @@
 """Moving between the Arrow batches that a task receives and numpy."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+# Texts reach a task in batches of this size. Numpy works fastest on slices that are smaller still.
+BATCH_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Batches:
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches, unless the session does. Both sides hold several copies of one, all outside the heap."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or BATCH_BYTES)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Batches:
     """The same rows in batches of about ``size`` bytes of the column ``text``. No text is cut."""
     for batch in batches:
         if batch.num_rows:
@@ -20,6 +32,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Batch
                 yield batch.slice(start, end - start)
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = _SLICE_BYTES
+) -> DataFrame:
+    """Apply a function to the :func:`text_slices` of a table, on the executors and in little memory."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from map(function, text_slices([batch], size))
+            # A worker outlives its task, and would otherwise keep the most that any operator ever needed.
+            pa.default_memory_pool().release_unused()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs with these lengths begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

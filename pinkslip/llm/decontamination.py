@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pinkslip.functions.rows import highest_scoring
-from pinkslip.llm.arrays import Batches, lists, text_slices
+from pinkslip.llm.arrays import lists, map_texts
 from pinkslip.llm.tiling import Tile, greedy_tiles, karp_rabin
 from pinkslip.llm.words import Words, hash_words
 from pinkslip.scaling.joins import join_lookup
@@ -40,16 +40,14 @@ def _seeds(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    def split_items(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            words = hash_words(batch["text"])
-            starts, seeds = _seeds(words, min_match)
-            seeds_by_item = lists(seeds, starts.searchsorted(words.bounds))
-            columns = [batch["item_id"], lists(words.hashes, words.bounds), seeds_by_item]
-            yield pa.record_batch(columns, ["item_id", "item_words", "seeds"])
+    def split_items(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = hash_words(batch["text"])
+        starts, seeds = _seeds(words, min_match)
+        columns = [batch["item_id"], lists(words.hashes, words.bounds), lists(seeds, starts.searchsorted(words.bounds))]
+        return pa.record_batch(columns, ["item_id", "item_words", "seeds"])
 
     texts = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    items = texts.mapInArrow(split_items, "item_id long, item_words array<long>, seeds array<long>")
+    items = map_texts(texts, split_items, "item_id long, item_words array<long>, seeds array<long>")
     return checkpointed(items.withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -72,23 +70,22 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
     """For each row the ``seeds`` that pass the filter, and the ``doc_words`` under them with their ``positions``."""
     shared = docs.sparkSession.sparkContext.broadcast(bloom)
 
-    def excerpt(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            words = hash_words(batch["text"])
-            starts, seeds = _seeds(words, min_match)
-            passed = _may_hold(shared.value, seeds)
-            covered = np.unique(starts[passed, None] + np.arange(min_match))
-            bounds = covered.searchsorted(words.bounds)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "seeds": lists(seeds[passed], starts[passed].searchsorted(words.bounds)),
-                "doc_words": lists(words.hashes[covered], bounds),
-                "positions": lists(covered - np.repeat(words.bounds[:-1], np.diff(bounds)), bounds),
-            }
-            yield pa.record_batch(columns)
+    def excerpt(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = hash_words(batch["text"])
+        starts, seeds = _seeds(words, min_match)
+        passed = _may_hold(shared.value, seeds)
+        covered = np.unique(starts[passed, None] + np.arange(min_match))
+        bounds = covered.searchsorted(words.bounds)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "seeds": lists(seeds[passed], starts[passed].searchsorted(words.bounds)),
+            "doc_words": lists(words.hashes[covered], bounds),
+            "positions": lists(covered - np.repeat(words.bounds[:-1], np.diff(bounds)), bounds),
+        }
+        return pa.record_batch(columns)
 
     schema = "doc_id long, seeds array<long>, doc_words array<long>, positions array<long>"
-    excerpts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(excerpt, schema)
+    excerpts = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), excerpt, schema)
     return staged(excerpts.withColumn("doc", F.monotonically_increasing_id()), "excerpts")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pinkslip.llm.arrays import Batches, text_slices
+from pinkslip.llm.arrays import BATCH_BYTES, limit_batches, map_texts
 from pinkslip.llm.guessing import COMMON_WORDS, LONGEST_WORD, SHORTEST_WORD, cheapest_segmentation
 from pinkslip.scaling.reuse import checkpointed
 
@@ -52,13 +52,12 @@ def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 5) ->
     """
     is_word = rf"^\p{{Ll}}{{{SHORTEST_WORD},{LONGEST_WORD}}}$"
 
-    def count_words(batches: Batches) -> Batches:
-        for batch in text_slices(batches, 16 << 20):
-            spaced = pc.ascii_split_whitespace(batch["text"]).flatten()
-            counts = pa.RecordBatch.from_struct_array(pc.ascii_trim(spaced, string.punctuation).value_counts())
-            yield counts.filter(pc.match_substring_regex(counts["values"], is_word)).rename_columns(["word", "count"])
+    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        spaced = pc.ascii_split_whitespace(batch["text"]).flatten()
+        counts = pa.RecordBatch.from_struct_array(pc.ascii_trim(spaced, string.punctuation).value_counts())
+        return counts.filter(pc.match_substring_regex(counts["values"], is_word)).rename_columns(["word", "count"])
 
-    counts = docs.select("text").mapInArrow(count_words, "word string, count long")
+    counts = map_texts(docs.select("text"), count_words, "word string, count long", 2 * BATCH_BYTES)
     totals = counts.groupBy("word").agg(F.sum("count").alias("uses"))
     totals = checkpointed(totals.where(F.col("uses") >= min_count))
     # A plain top list would gather one from every task. There are few different counts, so the cut is found first.
@@ -108,6 +107,7 @@ def _over_texts(
                 results[row] = result(text, spans)
         return pa.array(results, result_type)
 
+    limit_batches(docs.sparkSession)
     return find_secrets("text")
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinkslip.llm.arrays import Batches, text_slices
+from pinkslip.llm.arrays import map_texts
 from pinkslip.scaling.components import connected_components
 from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed, staged
@@ -61,14 +61,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     than half the shingles. A text with too few words is one shingle, and a null or blank text has fingerprint 0.
     """
 
-    def fingerprint_batches(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            prints = pa.array([_simhash(text or b"", shingle_words) for text in texts], pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
+    def fingerprint(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["text"].cast(pa.large_binary()).to_pylist()
+        prints = pa.array([_simhash(text or b"", shingle_words) for text in texts], pa.int64())
+        return pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(fingerprint_batches, "doc_id long, fingerprint long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), fingerprint, "doc_id long, fingerprint long")
 
 
 def _flips(bits: int, most: int) -> list[int]:

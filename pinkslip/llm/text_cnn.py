@@ -130,7 +130,8 @@ def _untrained(settings: Settings, random: np.random.Generator) -> TextCnn:
 
 def _evidence(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """The smoothed log ratio of each hash's frequency in positive and in negative texts."""
-    negative, positive = np.log1p(counts / (_PRIOR_TEXTS * (class_sizes + 1) / (class_sizes + 1).sum())).T
+    imagined = _PRIOR_TEXTS * (class_sizes + 1) / (class_sizes + 1).sum()
+    negative, positive = (np.log1p(counts[:, label] / imagined[label], dtype=np.float32) for label in (0, 1))
     return positive - negative
 
 
@@ -147,7 +148,7 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[int], settings: Settings
     for rows, label in zip(distinct, labels, strict=True):
         counts[rows, label] += 1
     # While a text is learnt, its own words are taken out of the counts. Otherwise they would give its label away.
-    unaided = [_evidence((counts - own).clip(0), class_sizes).astype(np.float32) for own in np.eye(2, dtype=np.int32)]
+    unaided = [_evidence((counts - own).clip(0), class_sizes) for own in np.eye(2, dtype=np.int32)]
 
     steps = max(settings.epochs * len(texts) // settings.batch_size, settings.min_steps) if texts else 0
     means, squares = ([np.zeros_like(weights) for weights in model.dense()] for _ in range(2))

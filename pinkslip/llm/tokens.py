@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pinkslip.llm.arrays import Batches, bounds_of, flat_bytes, text_slices
+from pinkslip.llm.arrays import BATCH_BYTES, bounds_of, flat_bytes, map_texts
 
 _ID = np.dtype("<u4")
 _PIECES = pa.schema(
@@ -45,7 +45,10 @@ def _encode_by_word(tokenizer: Tokenizer, known: dict[str, pa.Array], texts: pa.
     """The ids of each text. Only words that are not ``known`` reach the tokenizer, and they are added to it."""
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     words = split.flatten().dictionary_encode()
-    places = pc.index_in(words.dictionary, known["words"]).fill_null(-1).to_numpy().copy()
+    # The known words are looked up among these, since a hash table of the far longer list would take much memory.
+    met = pc.index_in(known["words"], words.dictionary)
+    places = np.full(len(words.dictionary), -1)
+    places[met.drop_null()] = np.flatnonzero(met.is_valid())
     new = words.dictionary.filter(places < 0)
     places[places < 0] = len(known["words"]) + np.arange(len(new))
     calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
@@ -81,14 +84,12 @@ def token_pieces(
             own = ids[start : start + piece_bytes]
             yield doc_id, piece, piece * max_tokens, len(own) // _ID.itemsize, own
 
-    def tokenize(batches: Batches) -> Batches:
-        tokenizer, known = shared.value
-        for batch in text_slices(batches, 12 << 20):
-            texts = batch["text"].fill_null("")
-            encoded = _encode_by_word(tokenizer, known, texts) if by_word else _encode_each(tokenizer, texts.tolist())
-            documents = zip(batch["doc_id"].to_pylist(), encoded, strict=True)
-            pieces = [piece for doc_id, ids in documents for piece in cut(doc_id, ids + end)]
-            yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECES)
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
+        (tokenizer, known), texts = shared.value, batch["text"].fill_null("")
+        encoded = _encode_by_word(tokenizer, known, texts) if by_word else _encode_each(tokenizer, texts.tolist())
+        documents = zip(batch["doc_id"].to_pylist(), encoded, strict=True)
+        pieces = [piece for doc_id, ids in documents for piece in cut(doc_id, ids + end)]
+        return pa.record_batch(list(zip(*pieces, strict=True)), _PIECES)
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_texts(rows, tokenize, "doc_id long, piece int, start long, length long, ids binary", 2 * BATCH_BYTES)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinkslip.functions.rows import fields
-from pinkslip.llm.arrays import Batches, text_slices
+from pinkslip.llm.arrays import map_texts, text_slices
 from pinkslip.llm.text_cnn import Settings, TextCnn, sigmoid, table_rows, train
 from pinkslip.llm.tiling import karp_rabin
 from pinkslip.llm.words import hash_words
@@ -57,6 +57,18 @@ def _sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> pa.Tabl
     return sample.toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
 
 
+def _examples(sample: pa.Table, table_bits: int) -> dict[tuple[int, int], np.ndarray]:
+    """The first text of each group of near copies, under the group's hash and its label."""
+    examples = {}
+    for batch in text_slices(sample.to_batches()):
+        words = hash_words(batch["text"])
+        texts, runs = table_rows(words, table_bits), np.split(words.hashes, words.bounds[1:-1])
+        for text, hashes, label in zip(texts, runs, batch["toxic"].tolist(), strict=True):
+            shingles = karp_rabin(hashes, min(_COPY_SHINGLE, len(hashes)))
+            examples.setdefault((int(shingles.min()), label), text)
+    return examples
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), settings: Settings = Settings()
 ) -> TextCnn:
@@ -67,13 +79,8 @@ def fit_toxicity(
     all texts then get about the share of toxic labels as their score.
     """
     labelled = checkpointed(_known_labels(labels).join(docs.select("doc_id").distinct(), "doc_id"))
-    examples = {}
-    for batch in text_slices(_sample(docs, labelled, bound).to_batches()):
-        words = hash_words(batch["text"])
-        texts, runs = table_rows(words, settings.table_bits), np.split(words.hashes, words.bounds[1:-1])
-        for text, hashes, label in zip(texts, runs, batch["toxic"].tolist(), strict=True):
-            shingles = karp_rabin(hashes, min(_COPY_SHINGLE, len(hashes)))
-            examples.setdefault((int(shingles.min()), label), text)
+    examples = _examples(_sample(docs, labelled, bound), settings.table_bits)
+    pa.default_memory_pool().release_unused()
     sampled = [label for _, label in examples]
     overall = {0: 0, 1: 0} | dict(labelled.groupBy("toxic").count().collect())
     if len(set(sampled)) < 2:
@@ -92,14 +99,12 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(vars(model))
     table_bits = len(model.table).bit_length() - 1
 
-    def score(batches: Batches) -> Batches:
-        network = TextCnn(**weights.value)
-        for batch in text_slices(batches):
-            logits = [network.logit(text) for text in table_rows(hash_words(batch["text"]), table_bits)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], "score": sigmoid(logits)})
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        logits = list(map(TextCnn(**weights.value).logit, table_rows(hash_words(batch["text"]), table_bits)))
+        return pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], "score": sigmoid(logits)})
 
     texts = docs.select(F.col("doc_id").cast("long"), "lang", "text")
-    return texts.mapInArrow(score, "doc_id long, lang string, score double")
+    return map_texts(texts, score, "doc_id long, lang string, score double")
 
 
 def calibrate(scores: DataFrame, labels: DataFrame, default: float, inertia: float = 10.0) -> DataFrame:
