@@ -6,7 +6,7 @@ nothing, and a null element matches nothing. All states are answered from one pa
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinkslip.functions.numbers import ratio_or_zero
@@ -54,16 +54,13 @@ def _pair_with_states(totals: DataFrame, states: DataFrame, always_seen: Sequenc
     )
 
 
-def _settings(states: DataFrame) -> DataFrame:
-    """The distinct lists, so that equal states are answered once. A ``setting`` is the smallest of their ids."""
-    return states.groupBy(*SLICERS.values()).agg(F.min("state_id").alias("setting"))
+def _with_setting(states: DataFrame) -> DataFrame:
+    """Add ``setting``, the smallest id among the states with the same lists, so that those are answered once."""
+    return checkpointed(states.withColumn("setting", F.min("state_id").over(Window.partitionBy(*SLICERS.values()))))
 
 
 def _for_each_state(answers: DataFrame, states: DataFrame, how: str) -> DataFrame:
-    """The answers of each setting, under the ``state_id`` of each state that has it."""
-    lists = F.struct(*SLICERS.values()).alias("lists")
-    ids = states.select("state_id", lists).join(_settings(states).select("setting", lists), "lists").drop("lists")
-    return ids.join(answers, "setting", how).drop("setting")
+    return states.select("state_id", "setting").join(answers, "setting", how).drop("setting")
 
 
 def _visible_companies(reported: DataFrame, states: DataFrame) -> DataFrame:
@@ -74,7 +71,7 @@ def _visible_companies(reported: DataFrame, states: DataFrame) -> DataFrame:
     """
     cell = list(SLICERS)
     companies = checkpointed(totals_by(reported, [*cell, "company"]))
-    paired = _pair_with_states(companies.select(*cell).distinct(), _settings(states))
+    paired = _pair_with_states(companies.select(*cell).distinct(), states.where("state_id = setting"))
     shown = checkpointed(paired.where(_state_filters().passed()).select(*cell, "setting"))
     return roll_up(join_lookup(companies, shown, cell), ["setting", "company"])
 
@@ -95,6 +92,7 @@ def _with_average_card(cards: DataFrame) -> DataFrame:
 
 def sliced_kpis(reported: DataFrame, states: DataFrame) -> DataFrame:
     """Layoffs, events, companies and average event size under each state."""
+    states = _with_setting(states)
     cards = _visible_companies(reported, states).groupBy("setting").agg(*_count_cards())
     every_state = _for_each_state(cards, states, "left")
     return _with_average_card(every_state.fillna(0, ["total_events", "total_companies"]))
@@ -102,6 +100,7 @@ def sliced_kpis(reported: DataFrame, states: DataFrame) -> DataFrame:
 
 def sliced_company_rankings(reported: DataFrame, states: DataFrame, limit: int = TOP_COMPANIES) -> DataFrame:
     """The named companies with the most layoffs under each state, ranked."""
+    states = _with_setting(states)
     companies = _visible_companies(require_not_null(reported, ["company"]), states)
     return _for_each_state(rank_top(companies, company_order(), limit, ["setting"]), states, "inner")
 
