@@ -2,15 +2,17 @@
 
 The idea is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016). Every stretch of the value that
 is a word, date, repeat or keyboard walk gets a price in bits. Dynamic programming then finds the cheapest way to cover
-the value with such stretches, paying for the rest by brute force. Time and memory grow linearly with its length.
+the value with such stretches, paying for the rest by brute force. It takes a single pass over the value.
 """
 
+import heapq
 import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 # Well-known passwords and the words of placeholders, the most common first.
@@ -65,23 +67,44 @@ class Segment(NamedTuple):
     bits: float
 
 
+class _Cover(NamedTuple):
+    """A way to cover a value up to ``end``: its total cost, its last segment and the cover before that."""
+
+    bits: float = 0.0
+    end: int = 0
+    last: Segment | None = None
+    before: "_Cover | None" = None
+
+
+def _extended(cover: _Cover, segment: Segment) -> _Cover:
+    return _Cover(cover.bits + segment.bits + SEGMENT_BITS, segment.end, segment, cover)
+
+
+def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """Number the common words and then these, from 1. What is only the beginning of a word has rank 0."""
+    known = dict.fromkeys([*COMMON_WORDS, *words])
+    beginnings = {word[:end]: 0 for word in known for end in range(SHORTEST_WORD, len(word))}
+    return beginnings | {word: rank for rank, word in enumerate(known, 1)}
+
+
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     for start in range(len(value)):
-        for end in range(start + SHORTEST_WORD, min(start + LONGEST_WORD, len(value)) + 1):
+        for end in range(start + SHORTEST_WORD, len(value) + 1):
             written = value[start:end]
             lower = written.lower()
-            word = lower if lower in ranks else lower.translate(_LOOKALIKES)
-            if word in ranks:
+            word = lower if ranks.get(lower) else lower.translate(_LOOKALIKES)
+            if lower not in ranks and word not in ranks:
+                break
+            if ranks.get(word):
                 swaps = sum(one != other for one, other in zip(word, lower, strict=True))
                 usual_case = written.isupper() or written == lower.capitalize()
                 capitals = 0 if written == lower else 1 if usual_case else len(word)
                 yield Segment("word", start, end, math.log2(ranks[word]) + swaps + capitals)
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, texts in _DATE_FORMS.items():
-        for match in re.finditer(f"(?=({form}))", value, re.ASCII):
-            yield Segment("date", *match.span(1), math.log2(texts))
+def _dates(value: str, form: str) -> Iterator[Segment]:
+    for match in re.finditer(f"(?=({form}))", value, re.ASCII):
+        yield Segment("date", *match.span(1), math.log2(_DATE_FORMS[form]))
 
 
 def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
@@ -113,8 +136,9 @@ def _walks(value: str) -> Iterator[Segment]:
 
 
 def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """All stretches of the value that follow a pattern. ``ranks`` numbers the known words from 1, by frequency."""
-    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
+    """All stretches of the value that follow a pattern, by their start. ``ranks`` come from :func:`word_ranks`."""
+    dates = (_dates(value, form) for form in _DATE_FORMS)
+    return heapq.merge(_words(value, ranks), *dates, _repeats(value, ranks), _walks(value), key=attrgetter("start"))
 
 
 def bits_per_character(value: str) -> float:
@@ -126,23 +150,23 @@ def bits_per_character(value: str) -> float:
 
 def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """The segments that cover the value at the lowest total cost. Their ``bits`` include ``SEGMENT_BITS``."""
-    ending_at = defaultdict(list)
-    for segment in patterns(value, ranks):
-        ending_at[segment.end].append(segment)
-    rate = bits_per_character(value)
-    cost, last_segment, brute_start = [0.0], [None], 0
-    for end in range(1, len(value) + 1):
+    rate, ending_at = bits_per_character(value), defaultdict(list)
+    upcoming = patterns(value, ranks)
+    pattern = next(upcoming, None)
+    best = before_brute = _Cover()
+    for place in range(len(value)):
+        while pattern and pattern.start == place:
+            ending_at[pattern.end].append(_extended(best, pattern))
+            pattern = next(upcoming, None)
         # Brute force costs the same everywhere, so only the best place to have begun it has to be remembered.
-        if cost[end - 1] < cost[brute_start] + rate * (end - 1 - brute_start):
-            brute_start = end - 1
-        options = [*ending_at.pop(end, ()), Segment("brute", brute_start, end, rate * (end - brute_start))]
-        best = min(options, key=lambda segment: cost[segment.start] + segment.bits)
-        last_segment.append(best._replace(bits=best.bits + SEGMENT_BITS))
-        cost.append(cost[best.start] + best.bits + SEGMENT_BITS)
-    segments, end = [], len(value)
-    while end:
-        segments.append(last_segment[end])
-        end = segments[-1].start
+        if best.bits < before_brute.bits + rate * (place - before_brute.end):
+            before_brute = best
+        brute = Segment("brute", before_brute.end, place + 1, rate * (place + 1 - before_brute.end))
+        best = min([*ending_at.pop(place + 1, ()), _extended(before_brute, brute)], key=attrgetter("bits"))
+    segments = []
+    while best.last:
+        segments.append(best.last._replace(bits=best.last.bits + SEGMENT_BITS))
+        best = best.before
     return segments[::-1]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pinkslip.llm.arrays import BATCH_BYTES, limit_batches, map_texts
-from pinkslip.llm.guessing import COMMON_WORDS, LONGEST_WORD, SHORTEST_WORD, cheapest_segmentation
+from pinkslip.llm.guessing import LONGEST_WORD, SHORTEST_WORD, cheapest_segmentation, word_ranks
 from pinkslip.scaling.reuse import checkpointed
 
 # The fixed kinds in their order of precedence: a pattern whose last group is the secret, and its least length.
@@ -93,8 +93,7 @@ def _over_texts(
     docs: DataFrame, words: Sequence[str] | None, min_bits: float, result: Callable, result_type: pa.DataType
 ) -> Column:
     """What ``result`` makes of each text and its secrets, or null for a text without any."""
-    known = dict.fromkeys([*COMMON_WORDS, *(frequent_words(docs) if words is None else words)])
-    ranks = docs.sparkSession.sparkContext.broadcast({word: rank for rank, word in enumerate(known, 1)})
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(frequent_words(docs) if words is None else words))
     anywhere = "|".join([*(pattern for pattern, _ in _FIXED_KINDS.values()), *_CONTEXTS])
 
     @F.arrow_udf(from_arrow_type(result_type))

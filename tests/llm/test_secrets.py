@@ -13,7 +13,7 @@ from pinkslip.llm.tables import DOCUMENTS
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, tuples, values, write_table
 
-RANKS = {word: rank for rank, word in enumerate(guessing.COMMON_WORDS, 1)}
+RANKS = guessing.word_ranks()
 HEX = "0f3a9c1d7e5b2a8c4d6e1f90"
 
 
