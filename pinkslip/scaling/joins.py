@@ -72,7 +72,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         return side.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_part"))
+    # Only the rows of hot keys are hashed, and as text, because Spark refuses to hash a map.
+    own_part = F.when(parts > 1, F.pmod(F.xxhash64(F.struct(*rows.columns).cast("string")), parts)).otherwise(0)
+    dealt = with_parts(rows).select(*rows.columns, own_part.alias("_part"))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     copied = with_parts(lookup).select(*lookup.columns, every_part.alias("_part"))
     # Spark's own estimate does not see the copies and must not bring the broadcast back.

@@ -39,6 +39,13 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
         assert largest_task_share(join_lookup(skewed, skewed.select("key").distinct(), ["key"])) < 0.25
 
 
+def test_rows_with_maps_can_be_dealt_over_tasks(spark, skewed):
+    tagged = skewed.withColumn("tags", F.create_map(F.lit("key"), "key"))
+    with settings(spark, AS_IF_LARGE):
+        joined = join_lookup(tagged, frame(spark, "key string", [("hot",)]), ["key"])
+        assert values(joined, "tags") == [{"key": "hot"}] * 300
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         join_lookup(skewed, skewed, ["key"], "full")
