@@ -87,49 +87,43 @@ def date_coverage(rows: DataFrame, column: str = "date") -> DataFrame:
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
-    numeric = (field.name for field in rows.schema if isinstance(field.dataType, T.NumericType))
-    values = {name: named(name).cast("double") for name in numeric}
-    if not values:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column.
+
+    The table is read once, to count how often each value occurs. All figures follow from those counts.
+    """
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
+    if not numeric:
         raise ValueError("the table has no numeric column to describe")
-    moments = (
-        fields(
-            column_name=name,
-            value_count=F.count(value),
-            mean=F.avg(value),
-            stddev=F.stddev_samp(value),
-            min=F.min(value),
-            max=F.max(value),
-        )
-        for name, value in values.items()
-    )
-    quartiles_per_column = _exact_quartiles(rows, values)
-    return (
-        rows.agg(F.array(*moments).alias("columns"))
-        .select(F.inline("columns"))
-        .join(F.broadcast(quartiles_per_column), "column_name", "left")
-        .select("column_name", "value_count", "mean", "stddev", "min", *QUARTILES, "max")
-    )
+    cells = one_row_each(fields(column_name=name, value=named(name).cast("double")) for name in numeric)
+    frequencies = rows.select(cells).where(F.col("value").isNotNull()).groupBy("column_name", "value").count()
+    every_column = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(numeric)).alias("column_name"))
+    return every_column.join(F.broadcast(_summaries(frequencies)), "column_name", "left").fillna(0, "value_count")
 
 
-def _exact_quartiles(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """One row per column with its interpolated quartiles.
+def _summaries(frequencies: DataFrame) -> DataFrame:
+    """One row per column that has values, from the ``count`` of each ``value``.
 
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Counting how often each value
-    occurs, and summing those counts in order, finds the same places and stays distributed.
+    Spark's ``percentile`` gathers all distinct values of a column in one task. Summing their counts in order finds
+    the same places and stays distributed.
     """
-    cells = one_row_each(fields(column_name=name, value=value) for name, value in values.items())
-    present = rows.select(cells).where(F.col("value").isNotNull())
-    frequencies = present.groupBy("column_name", "value").count()
-    cumulative = with_running_sum(frequencies, F.col("count"), [F.asc("value")], ["column_name"])
+    value, count = F.col("value"), F.col("count")
+    cumulative = with_running_sum(frequencies, count, [value.asc()], ["column_name"])
+    means = cumulative.groupBy("column_name").agg(F.sum(count / F.col("group_sum") * value).alias("mean"))
+    variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), F.sum(count) - 1)
 
     def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("running_sum") > index, F.col("value")))
+        return F.min(F.when(F.col("running_sum") > index, value))
 
     def quantile(fraction: float) -> Column:
         place = (F.col("group_sum") - 1) * fraction
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return below + (above - below) * F.max(place - F.floor(place))
 
-    quartiles = (quantile(fraction).alias(name) for name, fraction in QUARTILES.items())
-    return cumulative.groupBy("column_name").agg(*quartiles)
+    return cumulative.join(F.broadcast(means), "column_name").groupBy("column_name").agg(
+        F.sum(count).alias("value_count"),
+        F.max("mean").alias("mean"),
+        F.sqrt(variance).alias("stddev"),
+        F.min(value).alias("min"),
+        *(quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
+        F.max(value).alias("max"),
+    )

@@ -114,3 +114,9 @@ def test_numeric_summary_agrees_with_numpy(spark, size):
     quantiles = np.quantile(numbers, [0, 0.25, 0.5, 0.75, 1])
     assert summary["x.y"] == pytest.approx((size, numbers.mean(), deviation, *quantiles))
     assert summary["never"] == (0, *[None] * 7)
+
+
+def test_numeric_summary_keeps_a_small_spread_of_large_values(spark):
+    rows = frame(spark, "large double, constant double", [(1e12 + step, 0.1) for step in (1, 2, 3)])
+    spread = dict(tuples(profiling.describe_numeric(rows), "column_name", "stddev"))
+    assert spread == {"large": pytest.approx(1), "constant": 0}

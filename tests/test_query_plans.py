@@ -77,6 +77,10 @@ def test_many_figures_come_from_one_scan(plan, name):
     assert plan(name).count("ReadSchema") == 1
 
 
+def test_the_numeric_summary_needs_only_its_stored_value_counts(plan):
+    assert "ReadSchema" not in plan("describe_numeric")
+
+
 def test_slices_of_the_stored_table_read_only_their_years(spark, example, explain):
     catalog.save_table(clean_for_analysis(example), "pruned")
     sliced = slices.slice_by_timeline(views.fact_view(spark.table("pruned")), 2022, 2023)
