@@ -18,7 +18,8 @@ from pinkslip.scaling.joins import join_lookup
 from pinkslip.scaling.reuse import checkpointed
 
 # FP-growth lists every subset of a frequent basket, so a URL with more tokens than this fills several baskets.
-_BASKET_TOKENS = 12
+# That changes the work, never the rules.
+_BASKET_TOKENS = 9
 
 
 def _holds_all(tokens: Column | str, wanted: Column | str) -> Column:
@@ -32,16 +33,36 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(_holds_all("tokens", "antecedent"))
 
 
+def _baskets(examples: DataFrame, max_tokens: int) -> DataFrame:
+    """Short lists of ``items`` that between them hold each example's verdict with any ``max_tokens`` of its tokens.
+
+    The tokens are cut into parts, and each choice of that many parts is a basket. A usual URL gives only one.
+    """
+    size, part = max(_BASKET_TOKENS // max_tokens, 1), F.col("part")
+    parts = F.greatest(F.ceil(F.size("tokens") / size).cast("int"), F.lit(max_tokens))
+    baskets = examples.select("tokens", F.array("verdict").alias("items"), F.lit(-1).alias("part"))
+    for to_choose in range(max_tokens, 0, -1):
+        chosen = baskets.withColumn("part", F.explode(F.sequence(part + 1, parts - to_choose)))
+        baskets = chosen.withColumn("items", F.concat("items", F.slice("tokens", part * size + 1, size)))
+    return baskets.select("items")
+
+
 def _frequent_combinations(examples: DataFrame, min_count: int, max_tokens: int) -> DataFrame:
-    """Each ``antecedent``, rarest token first, with a ``consequent`` verdict that it often comes with."""
+    """Each ``antecedent``, rarest token first, with a ``consequent`` verdict that it may often come with.
+
+    The baskets of a long URL overlap, so some combinations are rarer than they seem here.
+    """
     postings = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    frequent = checkpointed(postings.groupBy("token").count().where(F.col("count") >= min_count))
+    is_block = F.col("verdict") == BLOCK
+    is_decisive = (F.bool_and(is_block) == F.bool_or(is_block)).alias("is_decisive")
+    counted = postings.groupBy("token").agg(F.count("*").alias("count"), is_decisive)
+    frequent = checkpointed(counted.where(F.col("count") >= min_count))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
 
-    known = join_lookup(postings, frequent, ["token"]).groupBy("example", "verdict").agg(rarest_first.alias("tokens"))
-    starts = known.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(_BASKET_TOKENS))))
-    basket = F.array_append(F.slice("tokens", "start", _BASKET_TOKENS), F.col("verdict"))
-    baskets = checkpointed(starts.select(basket.alias("items")))
+    # No combination predicts better than a token that always has one verdict, so such a token stands alone.
+    alone = F.when(F.col("is_decisive"), F.col("token"))
+    known = join_lookup(postings, frequent, ["token"]).groupBy("example", "verdict", alone)
+    baskets = checkpointed(_baskets(known.agg(rarest_first.alias("tokens")), max_tokens))
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / max(baskets.count(), min_count)).fit(baskets).freqItemsets
 
     verdicts = F.lit([ALLOW, BLOCK])
@@ -66,16 +87,20 @@ def mine_rules(
     ``min_support`` of all. Support and confidence are counted on all tokens of all labelled URLs. A repeated row
     counts once, and rows whose verdict is neither ``allow`` nor ``block`` not at all. No labels give no rules.
     """
+    if max_tokens < 1:
+        raise ValueError("a rule must be allowed at least one token")
     distinct = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     described = {"example": F.monotonically_increasing_id(), "tokens": tokens_of(F.col("url"))}
     examples = checkpointed(distinct.withColumns(described).drop("url"))
     total = examples.count()
-    candidates = _frequent_combinations(examples, max(min_count, math.ceil(min_support * total), 1), max_tokens)
+    least_right = max(min_count, math.ceil(min_support * total), 1)
+    candidates = _frequent_combinations(examples, least_right, max_tokens)
 
     right = F.count_if(F.col("verdict") == F.col("consequent"))
     measured = _matches(examples, candidates).groupBy("antecedent", "consequent")
     rules = measured.agg((right / max(total, 1)).alias("support"), (right / F.count("*")).alias("confidence"))
-    rules = checkpointed(rules.where(F.col("confidence") >= min_confidence))
+    is_supported = F.col("support") >= least_right / max(total, 1)
+    rules = checkpointed(rules.where(is_supported & (F.col("confidence") >= min_confidence)))
 
     within = _matches(rules.drop("support").toDF("tokens", "verdict", "own_confidence"), rules)
     redundant = within.where(

@@ -56,6 +56,20 @@ def test_mined_rules_equal_those_of_exhaustive_search(spark):
     assert {(frozenset(rule.antecedent), rule.consequent, rule.confidence) for rule in rules.collect()} == expected
 
 
+def test_tokens_far_apart_in_long_urls_make_a_rule_only_with_enough_support(spark):
+    middle = "/".join(f"m{letter}" for letter in "abcdefghijklmnopqrst")
+    ends = [("a", "z", "block"), ("a", "y", "allow"), ("b", "z", "allow")] * 5 + [("b", "y", "block")] * 4
+    rows = [(f"http://{n}/{first}/{middle}/{last}", verdict) for n, (first, last, verdict) in enumerate(ends)]
+    # These make the last tokens the most frequent, so that all others rank between them and the first.
+    rows += [(f"http://{n}/y/z", ("allow", "block")[n % 2]) for n in range(40)]
+    rules = mine_rules(frame(spark, LABELLED, rows)).collect()
+    assert sorted((*rule.antecedent, rule.consequent) for rule in rules) == [
+        ("path:a", "path:y", "allow"),
+        ("path:a", "path:z", "block"),
+        ("path:b", "path:z", "allow"),
+    ]
+
+
 def test_rules_from_labelled_pages_block_unlabelled_ones(spark, tmp_path):
     template = "/".join(vocabulary(60))
     urls = [f"http://farm.example.com/{template}/{number}" for number in range(12)]
