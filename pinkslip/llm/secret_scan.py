@@ -39,9 +39,8 @@ _CONTEXTS = (
     r"://[^\s/:@]*:([^\s/@]+)@",
 )
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "shape": pa.string()})
-)
+_PLACES = dict.fromkeys(("start", "value_start", "end"), pa.int32())
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), **_PLACES, "bits": pa.float64(), "shape": pa.string()}))
 
 
 def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 5) -> list[str]:
@@ -67,25 +66,26 @@ def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 5) ->
     return [word for _, word in sorted(frequent.collect())]
 
 
-def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
-    """The kind, start and end of each value: first those of the fixed kinds, then other ones in a context."""
+def _candidates(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """The kind, start, value's start and end of each match: first of the fixed kinds, then of values in a context."""
     seen = set()
     for kind, (pattern, least) in _FIXED_KINDS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= least:
                 seen.add(match.span(1))
-                yield kind, *match.span(1)
+                yield kind, match.start(), *match.span(1)
     matches = (match for context in _CONTEXTS for match in re.finditer(context, text, re.ASCII))
-    yield from ((COSTLY, *span) for span in sorted({match.span(match.lastindex) for match in matches} - seen))
+    for start, end in sorted({match.span(match.lastindex) for match in matches} - seen):
+        yield COSTLY, start, start, end
 
 
 def _spans(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     spans = []
-    for kind, start, end in sorted(_candidates(text), key=lambda candidate: candidate[1]):
-        segments = cheapest_segmentation(text[start:end], ranks)
+    for kind, start, value_start, end in sorted(_candidates(text), key=lambda candidate: candidate[1]):
+        segments = cheapest_segmentation(text[value_start:end], ranks)
         bits = sum(segment.bits for segment in segments)
         if kind != COSTLY or bits >= min_bits:
-            spans.append((kind, start, end, bits, "+".join(segment.kind for segment in segments)))
+            spans.append((kind, start, value_start, end, bits, "+".join(segment.kind for segment in segments)))
     return spans
 
 
@@ -113,9 +113,10 @@ def _over_texts(
 def scan_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits: float = 30.0) -> DataFrame:
     """For each row its ``doc_id`` and its ``secrets``, by their start and then as assign, access, hex, costly.
 
-    Each has its ``kind``, the ``start`` and exclusive ``end`` of its value in code points, the ``bits`` that it costs
-    to guess, and its cheapest ``shape``, such as ``word+date``. Unless ``words`` are given, most frequent first, they
-    are counted in the documents themselves.
+    Each has its ``kind``, and its ``start`` and exclusive ``end`` in code points. An assignment begins with its name,
+    so ``value_start`` tells where the credential itself does. ``bits`` is what that costs to guess, and ``shape`` its
+    cheapest segmentation, such as ``word+date``. Unless ``words`` are given, most frequent first, they are counted in
+    the documents themselves.
 
     A null or empty text has an empty list. Null and repeated ids keep their rows, other columns are ignored, and an
     empty table gives no rows.
@@ -126,7 +127,7 @@ def scan_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits:
 
 def _masked(text: str, spans: list[tuple], mask: str) -> str:
     kept, read = [], 0
-    for _, start, end, *_ in spans:
+    for start, end in sorted((value_start, end) for _, _, value_start, end, *_ in spans):
         if start >= read:
             kept.append(text[read:start])
         read = max(read, end)
@@ -138,7 +139,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with every secret that :func:`scan_secrets` finds in ``text`` masked.
 
-    Secrets that overlap share one mask. Texts without a secret, null ones included, stay exactly as they are.
+    An assignment keeps its name, and secrets that overlap share one mask. Texts without a secret, null ones
+    included, stay exactly as they are.
     """
     changed = _over_texts(docs, words, min_bits, partial(_masked, mask=mask), pa.string())
     return docs.withColumn("text", F.coalesce(changed, "text"))

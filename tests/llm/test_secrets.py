@@ -69,7 +69,7 @@ def test_only_costly_values_in_a_context_are_added(spark):
 
 def fixed_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
@@ -94,6 +94,11 @@ def test_fixed_kinds_match_plain_patterns_on_odd_rows(spark, tmp_path):
         assert hashlib.sha256(fixed.encode()).hexdigest() == digest
 
 
+def test_an_assignment_spans_its_name_but_is_priced_by_its_value(spark):
+    [[span]] = values(scan_secrets(documents(spark, [(1, "é Token = 'dragon'")]), []), "secrets")
+    assert (span.kind, span.start, span.value_start, span.end, span.shape) == ("assign", 2, 11, 17, "word")
+
+
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     texts = {f'🚀 token = "{HEX}" é {HEX}': '🚀 token = "*" é *', "secret: abcdef#Vq2Lm!": "secret: *"}
     texts |= {"": "", None: None, f"{HEX}\n" * 3000: "*\n" * 3000}
