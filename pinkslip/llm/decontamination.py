@@ -5,11 +5,14 @@ that shares enough is tiled, and the document is contaminated if the tiles cover
 
 The corpus is read once and never shuffled. A Bloom filter of the benchmark's seeds, whose size is bounded, cuts each
 document down to the *excerpt* that its shared seeds cover. Every tile lies within it, so nothing is lost.
+
+Benchmarks repeat their instructions in many items, and such a phrase would pair each of them with every document
+that has it. So an item is not joined on its most common seeds, as long as these alone cannot cover enough of it.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -51,6 +54,21 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return checkpointed(items.withColumn("item", F.monotonically_increasing_id()))
 
 
+def _telling_seeds(item_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds of which any leak of an item must hold one, and the number of its words ``granted`` to the others."""
+    uses = F.col("uses")
+    repeated = checkpointed(item_seeds.groupBy("seed").agg(F.count("*").alias("uses")).where(uses > 1))
+    counted = join_lookup(item_seeds, repeated, ["seed"], "left")
+    word = F.explode(F.sequence("start", F.col("start") + min_match - 1))
+    under_repeats = counted.where(uses.isNotNull()).withColumn("word", word)
+    by_word = under_repeats.groupBy("item", "words", "word").agg(F.max(uses).alias("uses"))
+    covered = by_word.withColumn("granted", F.count("*").over(Window.partitionBy("item").orderBy(uses.desc())))
+    too_few = covered.where(F.col("granted") / F.col("words") < min_coverage)
+    cuts = too_few.groupBy("item").agg(F.min(uses).alias("cut"), F.max("granted").alias("granted"))
+    telling = counted.join(cuts, "item", "left").where(F.coalesce(uses < F.col("cut"), F.lit(True)))
+    return checkpointed(telling.select("item", "words", "granted", "seed").fillna(0, "granted"))
+
+
 def _bloom_filter(item_seeds: DataFrame) -> np.ndarray:
     """A seed's leading bits choose a word of the filter, and its last twelve choose two bits in it."""
     bits = min((_FILTER_WORDS_PER_SEED * item_seeds.count() + 1).bit_length(), _MAX_FILTER_BITS)
@@ -89,6 +107,13 @@ def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
     return staged(excerpts.withColumn("doc", F.monotonically_increasing_id()), "excerpts")
 
 
+def _candidate_pairs(doc_seeds: DataFrame, item_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Each ``doc`` and ``item`` that can reach the threshold, given that a shared seed covers only its own words."""
+    shared = join_lookup(doc_seeds, _telling_seeds(item_seeds, min_match, min_coverage), ["seed"])
+    counted = shared.groupBy("doc", "item", "words", "granted").count()
+    return counted.where((F.col("count") * min_match + F.col("granted")) / F.col("words") >= min_coverage)
+
+
 def _tiles(min_match: int) -> Column:
     def tile_pair(item: np.ndarray, excerpt: np.ndarray, positions: np.ndarray) -> list[tuple]:
         breaks = np.flatnonzero(np.diff(positions) > 1) + 1
@@ -119,14 +144,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
     items = _items(benchmark, min_match)
-    item_seeds = items.select("item", F.size("item_words").alias("words"), F.explode("seeds").alias("seed"))
+    item_seeds = items.select("item", F.size("item_words").alias("words"), F.posexplode("seeds").alias("start", "seed"))
     excerpts = _excerpts(docs, _bloom_filter(item_seeds), min_match)
 
     suspects = excerpts.where(F.size("seeds") > 0)
     doc_seeds = suspects.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared_seeds = join_lookup(doc_seeds, item_seeds, ["seed"]).groupBy("doc", "item", "words").count()
-    # A shared seed covers at most its own words of the item, so no other pair can reach the threshold.
-    pairs = shared_seeds.where(F.col("count") * min_match / F.col("words") >= min_coverage)
+    pairs = _candidate_pairs(doc_seeds, item_seeds, min_match, min_coverage)
     with_item = join_lookup(pairs, items.drop("seeds"), ["item"])
     tiled = checkpointed(
         with_item.join(suspects.select("doc", "doc_words", "positions"), "doc").select(

@@ -89,5 +89,19 @@ def test_excerpts_and_pruning_lose_no_leak(spark, monkeypatch, filter_bits):
         assert_same_rows(found.drop("contaminated", "tiles"), expected)
 
 
+def test_a_phrase_common_to_all_items_pairs_no_document_with_them(spark):
+    items = [(item, 12, start, start if start < 2 else 100 * item + start) for item in (1, 2, 3) for start in range(9)]
+    item_seeds = frame(spark, "item long, words int, start int, seed long", items)
+    doc_seeds = frame(spark, "doc long, seed long", [*product(range(20), (0, 1)), (7, 202)])
+    assert tuples(decontamination._candidate_pairs(doc_seeds, item_seeds, 4, 0.5), "doc", "item") == [(7, 2)]
+
+
+def test_shared_instructions_still_count_towards_coverage(spark):
+    instruction, questions = prose(9, 1), [prose(11, number) for number in range(2, 8)]
+    rows = [(1, instruction), (2, f"{instruction} {questions[3].split()[0]}"), (3, questions[5])]
+    found = contamination(spark, rows, enumerate(f"{instruction} {question}" for question in questions))
+    assert_same_rows(found.select("doc_id", "item_id", "coverage"), [(1, None, 0.0), (2, 3, 0.5), (3, 5, 0.55)])
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     assert tuples(contamination(spark, [(1, prose(9, 1))], []), "doc_id", "contaminated") == [(1, False)]
