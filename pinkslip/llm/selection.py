@@ -18,11 +18,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that are the ``component_id`` of a group. Of rows equal in id and text, the smallest stays."""
+    """The documents that are the ``component_id`` of a group. Of rows equal in id and text, one stays."""
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
     ids = checkpointed(groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows")).where("NOT leads OR rows > 1"))
     kept = without(docs, ids.where(~F.col("leads")))
     # Unique ids are the rule, and then the texts need no shuffle.
     if not ids.where("leads").count():
         return kept
-    return kept.groupBy("doc_id", F.sha2("text", 256)).agg(F.min(F.struct("*")).alias("row")).select("row.*")
+    # Rows are ordered as text, because maps have no order of their own.
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    rows = kept.select(F.struct("*").alias("row"))
+    return rows.groupBy("row.doc_id", F.sha2("row.text", 256)).agg(first).select("row.*")
