@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinkslip.llm.numbering import range_sorted, tie_breakers, with_identity
-from pinkslip.scaling.reuse import checkpointed
+from pinkslip.scaling.reuse import checkpointed, staged
 
 # Wide gaps are offered in shares. Beyond about this many for each waiting piece, further shares would stay empty.
 _SHARES_PER_PIECE = 4
@@ -107,26 +107,19 @@ def _superstep(offers: DataFrame, capacity: int, shortest: int) -> DataFrame:
     )
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add to each piece the ``sequence_id`` that holds it and its ``offset`` there, without holes from 0.
-
-    Every ``length`` must lie between 1 and ``capacity``. Other columns may hold anything and travel through every
-    superstep, so leave the token ids out and let :func:`assemble_sequences` add them. Columns with the two new
-    names are replaced. Equal lengths are ranked by a hash of the row, so the result does not depend on how the
-    table is stored. Every copy of a repeated row is placed, and an empty table stays empty.
-    """
+def _place(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Run supersteps until every ``row`` and ``copy`` has its ``sequence_id`` and ``offset``."""
     length = F.col("row")["length"]
     size = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"lengths must be 1 to {capacity}"))
     unset = F.lit(None).cast("long")
-    state = with_identity(pieces.drop("sequence_id", "offset"))
-    state = state.withColumns({"sequence_id": unset, "size": size.cast("int"), "offset": unset})
+    state = pieces.withColumns({"sequence_id": unset, "size": size.cast("int"), "offset": unset})
     is_placed = _is_piece() & F.col("sequence_id").isNotNull()
     placed, sequences = [state.limit(0)], 0
     while True:
         pending = state.where(~is_placed)
         waiting, gaps = _census(pending, capacity)
         if not waiting.any():
-            return reduce(DataFrame.union, placed).select("row.*", "sequence_id", "offset")
+            return reduce(DataFrame.union, placed).drop("size")
         opened = _sequences_to_open(waiting, gaps)
         empty = pieces.sparkSession.range(sequences, sequences + opened).toDF("sequence_id")
         pending = pending.unionByName(empty.withColumn("size", F.lit(capacity)), allowMissingColumns=True)
@@ -136,14 +129,28 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         placed.append(state.where(is_placed))
 
 
-def assemble_sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its token ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add to each piece the ``sequence_id`` that holds it and its ``offset`` there, without holes from 0.
+
+    Every ``length`` must lie between 1 and ``capacity``. Other columns may hold anything and travel through every
+    superstep, so leave the token ids out, or use :func:`packed_sequences`. Columns with the two new names are
+    replaced. Equal lengths are ranked by a hash of the row, so the result does not depend on how the table is
+    stored. Every copy of a repeated row is placed, and an empty table stays empty.
+    """
+    placed = _place(with_identity(pieces.drop("sequence_id", "offset")), capacity)
+    return placed.select("row.*", "sequence_id", "offset")
+
+
+def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack rows of ``doc_id, length, ids``: each ``sequence_id`` with its token ``ids``, ``doc_ids`` and ``offsets``.
 
-    ``pieces`` holds the ids by ``doc_id`` and ``piece``, which must tell the pieces apart.
+    The pieces are computed once and stored, and their ids are joined in only when all have a place. Every row is
+    packed exactly once, also with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
-    key = F.struct("doc_id", "piece").alias("key")
-    filled = placed.select(key, "sequence_id", "offset").join(pieces.select(key, "ids"), "key")
-    parts = F.sort_array(F.collect_list(F.struct("offset", "key.doc_id", "ids"))).alias("parts")
+    row = F.struct("doc_id", "length", F.xxhash64("ids").alias("content")).alias("row")
+    stored = staged(pieces.select(row, F.monotonically_increasing_id().alias("copy"), "ids"), "pieces")
+    filled = _place(stored.drop("ids"), capacity).join(stored.drop("row"), "copy")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "row.doc_id", "ids"))).alias("parts")
     return filled.groupBy("sequence_id").agg(parts).select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pinkslip.llm import queries, tokens
-from pinkslip.llm.packing import assemble_sequences, pack_best_fit
+from pinkslip.llm.packing import pack_best_fit, packed_sequences
 from pinkslip.llm.tables import DOCUMENTS
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, lose_executor_data, read_table, settings, tuples
@@ -81,11 +81,24 @@ def test_packing_is_as_tight_as_serial_best_fit(spark, shape):
 def test_each_piece_goes_into_the_smallest_gap_that_holds_it(spark):
     rows = [(number, 0, length, bytes([number]) * 4 * length) for number, length in enumerate([9, 7, 6, 4, 3, 1])]
     pieces = frame(spark, "doc_id long, piece int, length long, ids binary", rows)
-    sequences = assemble_sequences(pack_best_fit(pieces.drop("ids"), 10), pieces).drop("sequence_id")
+    sequences = packed_sequences(pieces, 10).drop("sequence_id")
     pairs = [(0, 5), (1, 4), (2, 3)]
     assert_same_rows(sequences, [(rows[a][3] + rows[b][3], [a, b], [0, rows[a][2]]) for a, b in pairs])
 
 
+@pytest.mark.parametrize("contents", [[], [*[(1, b"a")] * 3, (1, b"b"), (None, b"c"), (None, b"d")]])
+def test_sequences_hold_each_piece_once_whatever_its_id(spark, contents):
+    rows = [(doc_id, 5, letter * 4 * 5) for doc_id, letter in contents]
+    sequences = packed_sequences(with_clashes(frame(spark, "doc_id long, length long, ids binary", rows)), 10).collect()
+    assert [(len(sequence.ids), sequence.offsets) for sequence in sequences] == [(40, [0, 5])] * (len(rows) // 2)
+    unpacked = (
+        (doc_id, 5, sequence.ids[4 * offset : 4 * (offset + 5)])
+        for sequence in sequences
+        for doc_id, offset in zip(sequence.doc_ids, sequence.offsets, strict=True)
+    )
+    assert Counter(unpacked) == Counter(rows)
+
+
 def test_a_piece_that_fits_no_sequence_is_an_error(spark):
     with pytest.raises(Exception, match="lengths must be 1 to 10"):
         pack_best_fit(frame(spark, "length long", [(11,)]), 10)
