@@ -1,7 +1,11 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,35 @@ _REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 2_000
 _SEPARATOR = "\x01"
 
+# A plain word is a run of Latin letters, and may end in one of these signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_CLOSING_SIGNS = ".,;:!?"
+
+
+class _Spelling(NamedTuple):
+    """The words that a tokenizer prepares letter by letter, what each letter becomes, and the ids of their endings."""
+
+    plain: re.Pattern
+    symbols: dict[int, str]
+    endings: dict[str, list[int]]
+
+
+def _spelling(tokenizer: Tokenizer) -> _Spelling | None:
+    """Try out which letters hold a word together and which signs stand apart. None if no word is that simple."""
+
+    def prepared(text: str) -> list[str]:
+        normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    alone = {letter: "".join(prepared(letter)) for letter in _LETTERS}
+    letters = "".join(one for one, seen in alone.items() if prepared(f"{one}a{one}") == [seen + alone["a"] + seen])
+    signs = ["", *(sign for sign in _CLOSING_SIGNS if prepared(f"a{sign}") == prepared(f"a {sign}"))]
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not letters or any(set(token) <= {*_LETTERS, *signs} for token in added):
+        return None
+    endings = {sign: tokenizer.encode(sign, add_special_tokens=False).ids for sign in signs}
+    return _Spelling(re.compile(f"([{letters}]++)({'|'.join(map(re.escape, signs))})"), str.maketrans(alone), endings)
+
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
     for text in texts:
@@ -41,8 +74,26 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, pa.Array], texts: pa.Array) -> Iterator[bytes]:
-    """The ids of each text. Only words that are not ``known`` reach the tokenizer, and they are added to it."""
+def _encode_new_words(tokenizer: Tokenizer, spelling: _Spelling | None, words: pa.Array) -> pa.Array:
+    """The ids of each word. Plain ones go straight to the model, since preparing a word costs more than merging it."""
+    if spelling is None:
+        return _encode_words(tokenizer, words.to_pylist())
+    merge, (plain, symbols, endings) = tokenizer.model.tokenize, spelling
+
+    def encode(stem: str, ending: str) -> bytes:
+        ids = [token.id for token in merge(stem.translate(symbols))] + endings[ending]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    matches = map(plain.fullmatch, words.to_numpy(zero_copy_only=False))
+    encoded = pa.array([match and encode(*match.groups()) for match in matches], pa.binary())
+    is_odd = encoded.is_null()
+    return pc.replace_with_mask(encoded, is_odd, _encode_words(tokenizer, words.filter(is_odd).to_pylist()))
+
+
+def _encode_by_word(
+    encode: Callable[[pa.Array], pa.Array], known: dict[str, pa.Array], texts: pa.Array
+) -> Iterator[bytes]:
+    """The ids of each text. Only words that are not ``known`` are encoded, and they are added to it."""
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     words = split.flatten().dictionary_encode()
     # The known words are looked up among these, since a hash table of the far longer list would take much memory.
@@ -51,8 +102,8 @@ def _encode_by_word(tokenizer: Tokenizer, known: dict[str, pa.Array], texts: pa.
     places[met.drop_null()] = np.flatnonzero(met.is_valid())
     new = words.dictionary.filter(places < 0)
     places[places < 0] = len(known["words"]) + np.arange(len(new))
-    calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
-    ids = pa.concat_arrays([known["ids"], *(_encode_words(tokenizer, call) for call in calls)])
+    calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+    ids = pa.concat_arrays([known["ids"], *map(encode, calls)])
     # A full memory keeps its older half, since frequent words are the first to be met.
     keep = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
     known.update(words=pa.concat_arrays([known["words"], new])[:keep], ids=ids[:keep])
@@ -74,9 +125,11 @@ def token_pieces(
     ``by_word`` gives the same ids many times faster, by encoding each distinct word once per worker. It is only
     for tokenizers that drop white space and let no token span it.
     """
+    loaded = Tokenizer.from_file(tokenizer_file)
+    spelling = _spelling(loaded) if by_word else None
     # A broadcast value stays with a worker from task to task, and with it the words that it has learnt.
     nothing_known = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), nothing_known))
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, nothing_known))
     end, piece_bytes = np.array([end_id], _ID).tobytes(), max_tokens * _ID.itemsize
 
     def cut(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -86,7 +139,8 @@ def token_pieces(
 
     def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
         (tokenizer, known), texts = shared.value, batch["text"].fill_null("")
-        encoded = _encode_by_word(tokenizer, known, texts) if by_word else _encode_each(tokenizer, texts.tolist())
+        encode = partial(_encode_new_words, tokenizer, spelling)
+        encoded = _encode_by_word(encode, known, texts) if by_word else _encode_each(tokenizer, texts.tolist())
         documents = zip(batch["doc_id"].to_pylist(), encoded, strict=True)
         pieces = [piece for doc_id, ids in documents for piece in cut(doc_id, ids + end)]
         return pa.record_batch(list(zip(*pieces, strict=True)), _PIECES)

@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,6 +59,20 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark, monkeypatch, name, by
         assert_same_rows(pieces, list(plain_pieces(rows, tokenizer_file(name), 64)))
 
 
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_words_that_go_straight_to_the_model_get_the_usual_ids(added):
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file()), random.Random(0)
+    tokenizer.add_tokens(added)
+    alphabets = [tokens._LETTERS, "abSsTtßİǅéÑ", "abst'.,1Σ\u0301"]
+    stems = ["".join(rng.choices(alphabet, k=rng.randint(0, 8))) for alphabet in alphabets * 3000]
+    words = [stem + rng.choice(["", "", "...", "'s", *tokens._CLOSING_SIGNS]) for stem in [*tokens._LETTERS, *stems]]
+    spelling = tokens._spelling(tokenizer)
+    assert spelling is None if added else spelling.plain.fullmatch("Señor,")
+    for some in (words, ["plain"], ["1"]):
+        encoded = tokens._encode_new_words(tokenizer, spelling, pa.array(some))
+        assert encoded.to_pylist() == list(tokens._encode_each(tokenizer, some))
+
+
 LENGTHS = {
     "none": [],
     "just over a third": [683] * 301,
