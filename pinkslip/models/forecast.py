@@ -147,9 +147,17 @@ def forecast_monthly_layoffs(
     ``lower`` and ``upper`` should hold the real total in at least ``coverage`` of the cases. They are null
     if the history is too short to have shown any error.
     """
+    return latest_with_ranges(rolling_forecasts(facts, segment, horizon, origin), segment, coverage)
+
+
+def latest_with_ranges(rolling: DataFrame, segment: Sequence[str], coverage: float) -> DataFrame:
+    """The latest of the :func:`rolling_forecasts`, with the range that the errors of the earlier ones suggest.
+
+    The more errors a class of size has shown, the more they count against those of all sizes.
+    """
     forecast = F.col("forecast")
     size = F.floor(F.log2(forecast + 1)).alias("size")
-    forecasts = checkpointed(rolling_forecasts(facts, segment, horizon, origin).select("*", size))
+    forecasts = checkpointed(rolling.select("*", size))
 
     # The square root evens out errors between the larger and the smaller forecasts of a class.
     error = F.sqrt("actual") - F.sqrt(forecast)

@@ -20,6 +20,8 @@ from pinkslip.models.holdout import split_by_time
 from pinkslip.scaling.joins import fits_broadcast, join_lookup
 from pinkslip.scaling.reuse import checkpointed
 
+_LEARNT_FROM = ("company", "industry", "stage", "percentage_laid_off", "funds_raised", "total_laid_off")
+
 _RIDGE_PENALTY = 0.01
 
 # Events whose logarithmic inputs agree to within this step share one weighted row of the regression.
@@ -68,7 +70,7 @@ def estimate_missing_headcount(raw: DataFrame, cutoff: datetime) -> DataFrame:
     of those counts. Without any such event the estimate is null.
     """
     count = F.col("total_laid_off")
-    known, asked = split_by_time(raw, count.isNotNull(), cutoff)
+    known, asked = split_by_time(raw, count.isNotNull(), cutoff, _LEARNT_FROM)
     training = known.where(count > 0)
     smallest, largest = training.agg(F.min(count), F.max(count)).first()
     if smallest == largest:

@@ -1,23 +1,30 @@
 """The split by time that the gap-filling models share."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import moment, parse_date
+from pinkslip.functions.rows import named
 from pinkslip.operators.cleaning import drop_duplicate_rows
 from pinkslip.scaling.reuse import staged, with_columns_once
 
 
-def split_by_time(raw: DataFrame, is_known: Column, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+def split_by_time(
+    raw: DataFrame, is_known: Column, cutoff: datetime, learnt_from: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """The distinct dated events as two tables: those to learn from, and those to answer for.
 
     A model learns from the events before ``cutoff`` whose answer is known. It answers for all others: the
-    gaps, and the recent events, on which it can be checked because it has never seen them.
+    gaps, and the recent events, on which it can be checked because it has never seen them. The former
+    are most of the table, so only their columns ``learnt_from`` are stored and returned.
     """
     is_early = parse_date(F.col("date")) < moment(cutoff)
     events = with_columns_once(drop_duplicate_rows(raw), {"_is_early": is_early})
-    dated = staged(events.where(F.col("_is_early").isNotNull()), "dated-events")
     teaches = F.col("_is_early") & F.coalesce(is_known, F.lit(False))
-    return dated.where(teaches).drop("_is_early"), dated.where(~teaches).drop("_is_early")
+    needed = (named(name) if name in learnt_from else F.when(~teaches, named(name)).alias(name) for name in raw.columns)
+    dated = events.where(F.col("_is_early").isNotNull()).select(*needed, teaches.alias("_teaches"))
+    stored = staged(dated, "dated-events")
+    return stored.where("_teaches").select(*learnt_from), stored.where("NOT _teaches").drop("_teaches")

@@ -69,7 +69,7 @@ def predict_missing_industry(raw: DataFrame, cutoff: datetime) -> DataFrame:
     ``predicted_industry`` is always one that the earlier events name, and null only if they name none.
     """
     label = strip(F.col("industry"))
-    known, asked = split_by_time(raw, ~label.isin("", UNKNOWN), cutoff)
+    known, asked = split_by_time(raw, ~label.isin("", UNKNOWN), cutoff, ["company", "industry", *_SETTING])
     ballots = known.withColumns({"label": label, "votes": F.lit(1)})
 
     by_name = _suggestions_by_name(ballots, asked.select("company").distinct()).toDF("company", "by_name")

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from pinkslip.functions.dates import moment, parse_date
 from pinkslip.functions.text import strip
-from pinkslip.models.forecast import forecast_monthly_layoffs, rolling_forecasts
+from pinkslip.models.forecast import forecast_monthly_layoffs, latest_with_ranges, rolling_forecasts
 from pinkslip.models.headcount import estimate_missing_headcount
+from pinkslip.models.holdout import split_by_time
 from pinkslip.models.industry import predict_missing_industry
 from pinkslip.models.segments import cluster_companies
 from pinkslip.operators.cleaning import clean_for_analysis, clean_for_reporting
 from pinkslip.operators.views import fact_view
 from pinkslip.plans import companies, estimates, inputs, trends
-from tests.support import assert_same_rows, event, events, tuples, values
+from tests.support import assert_same_rows, event, events, frame, tuples, values
 
 CUTOFF = datetime(2025, 1, 1)
 RECENT = "2025-03-01"
@@ -30,6 +31,15 @@ def early_and_recent(spark, data_dir):
     return distinct.where(is_early), distinct.where(~is_early)
 
 
+def test_only_the_columns_that_teach_are_stored_of_the_events_learnt_from(spark):
+    cases = {"early": (10, "2023-01-15"), "gap": (None, "2023-01-15"), "recent": (7, "2025-01-01"), "undated": (3, "")}
+    raw = events(spark, [event(name, *case, source_url=name) for name, case in cases.items()] * 2)
+    known, asked = split_by_time(raw, F.col("total_laid_off") > 0, datetime(2025, 1, 1), ["company"])
+    assert tuples(known) == [("early",)]
+    assert_same_rows(asked, raw.where("company IN ('gap', 'recent')").distinct())
+    assert set(values(spark.read.parquet(*known.inputFiles()), "source_url")) == {None, "gap", "recent"}
+
+
 def test_headcount_estimates_beat_the_median(spark, small_data):
     early, recent = early_and_recent(spark, small_data)
     estimated = estimates.estimate_missing_headcount(spark, small_data)
@@ -160,6 +170,19 @@ def test_a_single_month_gives_a_forecast_without_a_range(spark):
     assert tuples(forecast, "forecast", "lower", "upper") == [(8, None, None)] * 3
 
 
+def test_a_range_moves_smoothly_toward_the_errors_of_its_own_size(spark):
+    # In square roots, the many forecasts of 100 fell short by 2, and the few of 10,000 by 10.
+    counts = [0, 5, 19, 20, 21, 60]
+    rows = [
+        (horizon, 24_000, "any", actual is None, forecast, actual)
+        for horizon, count in enumerate(counts, 1)
+        for forecast, actual in [*[(100, 144)] * 900, *[(10_000, 12_100)] * count, (10_000, None)]
+    ]
+    layout = "horizon int, origin int, method string, is_latest boolean, forecast double, actual double"
+    ranges = latest_with_ranges(frame(spark, layout, rows), [], 0.8).orderBy("horizon")
+    assert values(ranges, F.sqrt("upper")) == pytest.approx([102, 103.6, 105.897, 106, 106.098, 108], abs=1e-3)
+
+
 def test_ranges_hold_about_four_fifths_of_the_months_held_back(spark):
     rng = random.Random(4)
     levels = {f"Industry {number}": rng.choice([20, 300, 5000]) for number in range(150)}
