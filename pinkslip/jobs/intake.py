@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinkslip.scaling.counting import RowCounter
-from pinkslip.scaling.reuse import cached
-from pinkslip.sources.deliveries import accepted, further_columns, open_delivery, parse_records, rejected
+from pinkslip.sources.deliveries import accepted, further_columns, open_delivery, parsed_once, rejected
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +35,7 @@ class Intake:
     raw_rows: int
     rejected_records: int
     unusable_files: int
+    cache: ExitStack
 
     @property
     def raw(self) -> DataFrame:
@@ -44,7 +44,7 @@ class Intake:
 
     def release(self) -> None:
         """Free the cache early, once a later step holds all that is still needed."""
-        self.parsed.unpersist()
+        self.cache.close()
 
 
 @contextmanager
@@ -59,7 +59,8 @@ def intake(
     rejects_folder = f"{output_folder}/rejects"
     delivery = open_delivery(spark, input_folder)
     extra_columns = further_columns(delivery) if reading.all_columns else reading.extra_columns
-    with cached(parse_records(delivery, extra_columns)) as parsed:
+    with ExitStack() as cache:
+        parsed = cache.enter_context(parsed_once(delivery, extra_columns))
         records, rejects = RowCounter(), RowCounter()
         rejects.watch(rejected(records.watch(parsed))).write.parquet(rejects_folder, mode="overwrite")
         log.info("read %d records and set %d aside in %s", records.count, rejects.count, rejects_folder)
@@ -69,4 +70,4 @@ def intake(
         if unusable:
             examples = ", ".join(file.file_name for file in delivery.unusable_files().take(5))
             log.warning("%d files have no usable header, such as %s", unusable, examples)
-        yield Intake(parsed, reading.date_formats, raw_rows, rejects.count, unusable)
+        yield Intake(parsed, reading.date_formats, raw_rows, rejects.count, unusable, cache)

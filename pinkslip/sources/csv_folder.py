@@ -22,6 +22,9 @@ from pinkslip.scaling.reuse import checkpointed
 
 CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
+# The line number of a piece of a span; null for a whole record. No normalized heading holds a space.
+SPAN_LINE = "line in span"
+
 # A block is summarized in chunks of 2 ** 20 lines, and spans are looked up by pages of 2 ** 6.
 _CHUNK_BITS, _PAGE_BITS = 20, 6
 _CHUNK = ["file_id", "block", "chunk"]
@@ -40,13 +43,16 @@ def list_csv_files(spark: SparkSession, paths: Sequence[str], names: str = CSV_N
 
 def scan_csv_files(
     spark: SparkSession, paths: Sequence[str], is_usable: Callable[[Column], Column], names: str = CSV_NAMES
-) -> tuple[DataFrame, DataFrame]:
-    """The files at or below the paths whose names match a glob, and their records.
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The files at or below the paths whose names match a glob, their records, and the same records in pieces.
 
     A ``file_id`` is a hash of the file's path, and a ``record_id`` is the line of its file on which the record
     begins. A blank file has an empty ``header_line``. If a file's header fails ``is_usable``, its ``header_line`` is
     null and that line is its first record. Finding no file is an error, so that a mistyped path cannot pass for an
     empty delivery.
+
+    If there are spans, the records scan the files once for their lines and once for all others. The *pieces* take a
+    single scan, because they leave each span as one row per line, for :func:`join_spans`. Without spans they are None.
     """
     listed = list_csv_files(spark, paths, names)
     if listed.isEmpty():
@@ -60,7 +66,17 @@ def scan_csv_files(
     header = F.when(F.col("header").isNull(), "").when(F.col("usable"), F.col("header")).alias("header_line")
     headed = listed.join(chunks.select("file_id", "header", "usable").distinct(), "file_id", "left")
     files = checkpointed(headed.select("file_id", F.col("path").alias("file_name"), header, "received_at"))
-    return files, _records(lines, chunks, checkpointed(_spans(summaries, chunks)))
+    return files, *_records(lines, chunks, checkpointed(_spans(summaries, chunks)))
+
+
+def join_spans(pieces: DataFrame) -> DataFrame:
+    """The records of several lines, put together from the pieces that have a ``SPAN_LINE``."""
+    in_order = F.sort_array(F.collect_list(F.struct(SPAN_LINE, "record_text")))
+    return (
+        pieces.where(F.col(SPAN_LINE).isNotNull())
+        .groupBy("record_id", "file_id")
+        .agg(F.array_join(in_order["record_text"], "").alias("record_text"))
+    )
 
 
 def _file_id() -> Column:
@@ -189,7 +205,7 @@ def _numbered(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFram
     return numbered.where(F.col("line") >= F.coalesce("records_from", F.col("line") + 1))
 
 
-def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     line, text = F.col("line"), F.col("text")
     numbered = _numbered(lines, chunks, spans)
 
@@ -197,7 +213,7 @@ def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame
         return single_lines.select(line.alias("record_id"), "file_id", text.alias("record_text"))
 
     if not spans.count():
-        return one_each(numbered)
+        return one_each(numbered), None
     page = F.explode(F.sequence(F.shiftright("start", _PAGE_BITS), F.shiftright("end", _PAGE_BITS)))
     paged = spans.withColumn("page", page).groupBy("file_id", "page")
     pages = checkpointed(paged.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -208,10 +224,12 @@ def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame
     around = F.get(F.filter("spans", lambda span: line.between(span.start, span.end)), 0)
     placed = join_lookup(by_page, pages, ["file_id", "page"], "left", fits).withColumn("span", around)
 
-    part = F.struct(line, F.when(line < F.col("span.end"), F.concat(text, "ending")).otherwise(text).alias("text"))
-    joined = (
-        placed.where(F.col("span").isNotNull())
-        .groupBy(F.col("span.start").alias("record_id"), "file_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("record_text"))
+    plain, in_span = one_each(numbered.where(~is_looked_up)), F.col("span").isNotNull()
+    pieces = placed.select(
+        F.coalesce("span.start", line).alias("record_id"),
+        "file_id",
+        F.when(line < F.col("span.end"), F.concat(text, "ending")).otherwise(text).alias("record_text"),
+        F.when(in_span, line).alias(SPAN_LINE),
     )
-    return one_each(numbered.where(~is_looked_up)).union(one_each(placed.where(F.col("span").isNull()))).union(joined)
+    records = plain.union(one_each(placed.where(~in_span))).union(join_spans(pieces))
+    return records, plain.unionByName(pieces, allowMissingColumns=True)

@@ -138,6 +138,11 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """The bytes that a local session has read from files so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -17,7 +17,17 @@ from pinkslip.sources.csv_marts import load_marts, write_marts
 from pinkslip.sources.tables import DELIVERED_FILES, DELIVERED_RECORDS
 from pinkslip.sources.versions import current_version
 from tests.plain_csv import plain_records
-from tests.support import AS_IF_LARGE, assert_same_rows, event, events, read_table, settings, tuples, values
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    event,
+    events,
+    lose_executor_data,
+    read_table,
+    settings,
+    tuples,
+    values,
+)
 
 
 def records_in(spark, folder):
@@ -76,6 +86,29 @@ def test_short_and_multi_line_records_after_a_cut_off_one_survive(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("scale", [{}, AS_IF_LARGE])
+def test_records_parsed_from_their_pieces_are_the_same_as_parsed_whole(spark, tmp_path, scale):
+    repeated = '"Two\r\n\nNA\rLines",5,"a ""b"""\n'
+    contents = {
+        "spans": f'company,total_laid_off,Line in span\n{repeated * 2}\n,NA,\n"Too\nlong",1,2,3\nA,"1\n2"\n"Cut',
+        "plain": "company\n" + "Acme\n" * 30,
+        "unusable": '"com\npany"\n"B\nC"\n',
+        "blank": "\n",
+        "empty": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50", **scale}):
+        delivery = deliveries.open_delivery(spark, str(tmp_path))
+        whole = deliveries.parse_records(delivery, ["line_in_span"])
+        expected = tuples(whole)
+        with deliveries.parsed_once(delivery, ["line_in_span"]) as parsed:
+            assert (parsed.dtypes, len(expected)) == (whole.dtypes, 39)
+            assert_same_rows(parsed, expected)
+            lose_executor_data(spark)
+            assert_same_rows(parsed, expected)
+
+
 def test_a_record_of_very_many_lines_is_one_event(spark, tmp_path):
     quoted = "False,Seed\n" * 150_000
     (tmp_path / "a.csv").write_text(f'company,stage\nAcme,"{quoted}"\nBolt,Seed\n')

@@ -15,7 +15,7 @@ from pinkslip.jobs import export, load
 from pinkslip.jobs.analysis import audit_missing_metrics, run_analysis
 from pinkslip.jobs.export import export_marts, refresh_report
 from pinkslip.jobs.incremental import IncrementalMarts
-from pinkslip.jobs.intake import Reading
+from pinkslip.jobs.intake import Reading, intake
 from pinkslip.jobs.merge import MergeReport, current_reports, merge_corrections
 from pinkslip.jobs.publish import publish_views
 from pinkslip.operators.marts import build_marts, mart_fact, mart_yearly_trend
@@ -23,7 +23,7 @@ from pinkslip.plans.deliveries import clean_for_reporting
 from pinkslip.sources import catalog
 from pinkslip.sources.csv_marts import load_marts
 from pinkslip.sources.deliveries import with_further_as_text
-from tests.support import Stopped, assert_same_rows, change, frame, stopping_before_commit, tuples, values
+from tests.support import Stopped, assert_same_rows, bytes_read, change, frame, stopping_before_commit, tuples, values
 
 HEADER = "company,country,date,total_laid_off\n"
 
@@ -59,6 +59,24 @@ def test_load_reports_each_step_and_replaces_the_table(spark, inbox, other_inbox
     assert values(catalog.read_table(spark, "loaded"), "company") == ["Fern"]
 
 
+def test_files_with_quoted_line_breaks_are_read_only_twice(spark, tmp_path):
+    records = [f"{'Acme' * 50},India,2022-05-01,{count}" for count in range(5000)]
+    inbox = delivery(tmp_path / "inbox", long=[*records, '"Two\nLines",India,2022-05-01,7'])
+    before = bytes_read(spark)
+    with intake(spark, inbox, str(tmp_path / "out")) as source:
+        assert source.raw_rows == source.raw.count() == 5001
+    assert round((bytes_read(spark) - before) / (tmp_path / "inbox" / "long.csv").stat().st_size) == 2
+
+
+@pytest.mark.parametrize("company", ["Acme", '"Two\nLines"'])
+def test_a_released_intake_leaves_nothing_cached(spark, tmp_path, company):
+    before = set(spark._jsc.getPersistentRDDs())
+    with intake(spark, delivery(tmp_path / "inbox", only=[company]), str(tmp_path / "out")) as source:
+        assert len(set(spark._jsc.getPersistentRDDs()) - before) == 1
+        source.release()
+        assert set(spark._jsc.getPersistentRDDs()) <= before
+
+
 def test_load_leaves_other_files_in_its_folder_alone(spark, inbox, tmp_path):
     load.load_clean_table(spark, inbox, "beside_its_input", str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == {"inbox", "clean", "rejects"}
