@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinkslip.scaling.concurrency import merge_small_partitions
 from pinkslip.scaling.counting import RowCounter
 from pinkslip.sources.deliveries import accepted, further_columns, open_delivery, parsed_once, rejected
 
@@ -70,4 +71,5 @@ def intake(
         if unusable:
             examples = ", ".join(file.file_name for file in delivery.unusable_files().take(5))
             log.warning("%d files have no usable header, such as %s", unusable, examples)
-        yield Intake(parsed, reading.date_formats, raw_rows, rejects.count, unusable, cache)
+        merged = merge_small_partitions(parsed, records.count)
+        yield Intake(merged, reading.date_formats, raw_rows, rejects.count, unusable, cache)

@@ -1,5 +1,6 @@
-"""Keeping all cores busy when a single table or action would not."""
+"""Keeping all cores busy when a single table or action would not, with tasks that are worth starting."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 
 Result = TypeVar("Result")
 
+# A few megabytes of rows. With fewer, starting a task and opening its output cost more than the rows do.
+_MIN_ROWS_PER_TASK = 25_000
+
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal the rows out to all cores ahead of costly work. Rows that already fill them are not shuffled."""
@@ -16,6 +20,15 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, unique_key)
 
 
+def merge_small_partitions(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of a cached table without a shuffle if they are nearly empty, keeping one per core at least.
+
+    A scan of small files leaves such partitions, and every later pass would start a task for each of them.
+    """
+    enough = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+    return rows.coalesce(enough) if rows.rdd.getNumPartitions() > 2 * enough else rows
+
+
 def for_each_table(
     tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
 ) -> dict[str, Result]:

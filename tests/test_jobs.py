@@ -23,7 +23,17 @@ from pinkslip.plans.deliveries import clean_for_reporting
 from pinkslip.sources import catalog
 from pinkslip.sources.csv_marts import load_marts
 from pinkslip.sources.deliveries import with_further_as_text
-from tests.support import Stopped, assert_same_rows, bytes_read, change, frame, stopping_before_commit, tuples, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    bytes_read,
+    change,
+    frame,
+    settings,
+    stopping_before_commit,
+    tuples,
+    values,
+)
 
 HEADER = "company,country,date,total_laid_off\n"
 
@@ -77,6 +87,16 @@ def test_a_released_intake_leaves_nothing_cached(spark, tmp_path, company):
         assert set(spark._jsc.getPersistentRDDs()) <= before
 
 
+def test_small_files_do_not_cost_a_task_each_in_later_passes(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    records = ["Acme,India,2022-05-01,1", "Acme,India,2022-05-01,1", ",,,", ""]
+    inbox = delivery(tmp_path / "inbox", **{f"day_{day}": records for day in range(3 * cores)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), intake(spark, inbox, str(tmp_path)) as source:
+        assert source.raw.rdd.getNumPartitions() == cores
+        assert source.rejected_records == 3 * cores
+        assert_same_rows(source.raw.select("company"), [("Acme",), ("Acme",), (None,)] * 3 * cores)
+
+
 def test_load_leaves_other_files_in_its_folder_alone(spark, inbox, tmp_path):
     load.load_clean_table(spark, inbox, "beside_its_input", str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == {"inbox", "clean", "rejects"}

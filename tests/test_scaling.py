@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinkslip.scaling.components import connected_components
-from pinkslip.scaling.concurrency import for_each_table, spread
+from pinkslip.scaling.concurrency import for_each_table, merge_small_partitions, spread
 from pinkslip.scaling.joins import fits_broadcast, join_lookup, narrow_if_cheap
 from pinkslip.scaling.ordering import largest_first, rank_all, with_running_sum
 from pinkslip.scaling.reuse import fresh_folder, shared_folder
@@ -118,6 +118,16 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_merged_partitions_grow_in_number_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def partitions_per_core(rows_per_core):
+        rows = spark.range(rows_per_core * cores, numPartitions=10 * cores)
+        return merge_small_partitions(rows, rows_per_core * cores).rdd.getNumPartitions() / cores
+
+    assert [partitions_per_core(rows) for rows in (10, 100_000, 1_000_000)] == [1, 4, 10]
+
+
 def test_a_failed_action_is_raised_after_the_others_have_ended(skewed):
     finished = []
 
