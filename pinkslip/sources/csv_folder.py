Drop the CSV reader's passes whose results go unused

Symptom: load_all_columns went through the whole list of files twice, and over the reader's span tables again and again, before it parsed a record.
Evidence: on the large input, asking whether there is any file took 383 tasks, asking whether there is any span took a full count, and five stages built a has_spans flag that is read only if the spans do not fit a broadcast.
Fix: both questions now stop at the first row, and the flag is built only on the path that reads it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 909 -> 665 s, shuffle 0.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.69 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3772 -> 2235 s, shuffle 7.79 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 27.33 -> 30.03 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 916 -> 606 s, shuffle 0.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.68 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -55,7 +55,8 @@ def scan_csv_files(
     single scan, because they leave each span as one row per line, for :func:`join_spans`. Without spans they are None.
     """
     listed = list_csv_files(spark, paths, names)
-    if listed.isEmpty():
+    # ``take`` stops at the first file, where ``isEmpty`` starts a task for every split.
+    if not listed.take(1):
         raise FileNotFoundError(f"no CSV files in {', '.join(paths)}")
     # Both passes must cut the files alike, even if executors come or go in between.
     spark.conf.set(_SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
@@ -184,41 +185,45 @@ def _spans(summaries: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> DataFrame:
-    """The lines below the header, each with its ``line`` number and whether its chunk ``has_spans``."""
+def _numbering(chunks: DataFrame) -> DataFrame:
+    """Per chunk, what it takes to number its lines and to leave out the header."""
+    records_from = F.col("header_at") + F.col("usable").cast("int")
+    return chunks.select(*_CHUNK, "first", "lines", "shift", records_from.alias("records_from"))
+
+
+def _with_has_spans(numbering: DataFrame, spans: DataFrame) -> DataFrame:
     first_line = F.col("first") + F.col("shift")
     backwards = Window.partitionBy("file_id").orderBy(F.desc("block"), F.desc("chunk"))
     starts = spans.groupBy(*_CHUNK).agg(F.min("start").alias("start"))
-    lookup = chunks.join(starts, _CHUNK, "left").select(
-        *_CHUNK,
-        "first",
-        "lines",
-        "shift",
-        (F.col("header_at") + F.col("usable").cast("int")).alias("records_from"),
-        (F.min("start").over(backwards) < first_line + F.col("lines")).eqNullSafe(True).alias("has_spans"),
-    )
+    has_spans = (F.min("start").over(backwards) < first_line + F.col("lines")).eqNullSafe(True)
+    return numbering.join(starts, _CHUNK, "left").withColumn("has_spans", has_spans).drop("start")
+
+
+def _numbered(lines: DataFrame, numbering: DataFrame) -> DataFrame:
+    """The lines below the header, each with its ``line`` number and the columns of its chunk's numbering."""
     is_expected = (F.col("order") - F.col("first")).between(0, F.col("lines") - 1)
     changed = F.raise_error("the CSV files or their split size changed while they were read")
     line = F.when(is_expected, F.col("order") + F.col("shift")).otherwise(changed)
-    numbered = join_lookup(lines, checkpointed(lookup), _CHUNK, "left").withColumn("line", line)
+    numbered = join_lookup(lines, numbering, _CHUNK, "left").withColumn("line", line)
     # A plain comparison would let Spark make the join an inner one, and drop the lines that should raise.
     return numbered.where(F.col("line") >= F.coalesce("records_from", F.col("line") + 1))
 
 
 def _records(lines: DataFrame, chunks: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     line, text = F.col("line"), F.col("text")
-    numbered = _numbered(lines, chunks, spans)
+    numbering = _numbering(chunks)
 
     def one_each(single_lines: DataFrame) -> DataFrame:
         return single_lines.select(line.alias("record_id"), "file_id", text.alias("record_text"))
 
-    if not spans.count():
-        return one_each(numbered), None
+    if not spans.take(1):
+        return one_each(_numbered(lines, numbering)), None
     page = F.explode(F.sequence(F.shiftright("start", _PAGE_BITS), F.shiftright("end", _PAGE_BITS)))
     paged = spans.withColumn("page", page).groupBy("file_id", "page")
     pages = checkpointed(paged.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     fits = fits_broadcast(pages)
-    # Looking lines up in a broadcast moves none of them, and saves reading the plain chunks separately.
+    # Looking lines up in a broadcast moves none of them, and saves finding the plain chunks to read them separately.
+    numbered = _numbered(lines, numbering if fits else checkpointed(_with_has_spans(numbering, spans)))
     is_looked_up = F.lit(True) if fits else F.col("has_spans")
     by_page = numbered.where(is_looked_up).withColumn("page", F.shiftright(line, _PAGE_BITS))
     around = F.get(F.filter("spans", lambda span: line.between(span.start, span.end)), 0)

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -143,6 +144,21 @@ def bytes_read(spark: SparkSession) -> int:
     return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of tasks of each stage that ran in it."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks += [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Make Spark forget all shuffle output and cached blocks, as it does when executors die."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

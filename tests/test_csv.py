@@ -25,6 +25,7 @@ from tests.support import (
     lose_executor_data,
     read_table,
     settings,
+    tasks_per_stage,
     tuples,
     values,
 )
@@ -139,6 +140,16 @@ def test_only_the_lines_of_spans_are_shuffled(spark, tmp_path, capsys, last_reco
     assert plan.count("Exchange hashpartitioning") == shuffles and "Sort" not in plan
 
 
+def test_opening_a_folder_lists_and_scans_each_file_once(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text('company\nAcme\nAcme\n\n"Two\nlines"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        with tasks_per_stage(spark) as tasks:
+            delivery = deliveries.open_delivery(spark, str(tmp_path))
+        assert sorted(values(delivery.records, "record_text")) == sorted(["Acme", "Acme", "", '"Two\nlines"'] * 20)
+    assert tasks.count(20) == 2 and len(tasks) <= 20
+
+
 def test_files_that_are_cut_differently_in_the_second_pass_are_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("company\n" + "Acme\n" * 50)
     read = deliveries.read_csv(spark, str(tmp_path))
