@@ -13,6 +13,7 @@ from pinkslip.jobs.load import LoadReport, store_clean_table
 from pinkslip.operators import profiling
 from pinkslip.operators.analysis import standard_reports
 from pinkslip.scaling.concurrency import for_each_table
+from pinkslip.scaling.reuse import checkpointed_summary
 from pinkslip.sources.catalog import read_table
 
 log = logging.getLogger(__name__)
@@ -56,12 +57,13 @@ def audit_missing_metrics(raw: DataFrame, output_folder: str) -> DataFrame:
 
 
 def _raw_profile(raw: DataFrame) -> dict[str, DataFrame]:
+    tallied = checkpointed_summary(profiling.tally(raw, profiling.missing_rows()))
     return {
         "preview": profiling.preview(raw, largest="total_laid_off"),
-        "columns": profiling.column_info(raw),
+        "columns": profiling.column_info(raw, tallied),
         "numeric_summary": profiling.describe_numeric(raw),
-        "nulls": profiling.null_report(raw),
-        "missing_metrics": profiling.all_null_audit(raw),
+        "nulls": profiling.null_report(raw, tallied),
+        "missing_metrics": profiling.all_null_audit(raw, tallied=tallied),
         "missing_metrics_examples": profiling.all_null_examples(raw),
     }
 
@@ -72,10 +74,11 @@ def _final_audit(clean: DataFrame, load: LoadReport) -> dict[str, DataFrame]:
         for step, before, after in load.steps
     )
     funnel = clean.sparkSession.range(1, numPartitions=1).select(steps)
+    tallied = checkpointed_summary(profiling.tally(clean, *profiling.date_range()))
     return {
         "rows_removed": funnel.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")),
-        "remaining_nulls": profiling.remaining_nulls(clean),
-        "date_coverage": profiling.date_coverage(clean),
+        "remaining_nulls": profiling.remaining_nulls(clean, tallied),
+        "date_coverage": profiling.date_coverage(clean, tallied=tallied),
         "preview": profiling.preview(clean, 5, largest="total_laid_off"),
     }
 

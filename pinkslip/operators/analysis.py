@@ -12,19 +12,41 @@ from pinkslip.functions.rows import fields
 from pinkslip.operators.cleaning import require_not_null
 from pinkslip.operators.totals import ROLLING_MONTHS, stack, trailing
 from pinkslip.scaling.ordering import largest_first, position
+from pinkslip.scaling.reuse import checkpointed_summary
 from pinkslip.schemas import UNKNOWN
 
+# The number of events that a subtotal stands for. No normalized heading holds a space.
+_EVENTS_SUMMED = "events summed"
+
+
+def _subtotals(clean: DataFrame) -> DataFrame:
+    """The counted events summed per country, per industry and per month, whose first day is the ``date``.
+
+    A row has one of these keys and null for the others, so a report that drops null keys sees each event once.
+    """
+    keys = ["country", "industry", "date"]
+    return (
+        require_not_null(clean, ["total_laid_off"])
+        .withColumn("date", F.trunc(F.col("date").cast("date"), "month"))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.sum("total_laid_off").alias("total_laid_off"), F.count("*").alias(_EVENTS_SUMMED))
+    )
+
+
+def _event_count(rows: DataFrame) -> Column:
+    return F.sum(_EVENTS_SUMMED) if _EVENTS_SUMMED in rows.columns else F.count("*")
+
 
 def _totals(rows: DataFrame, keys: list[str | Column], *more: Column) -> DataFrame:
     return (
         require_not_null(rows, ["total_laid_off"])
         .groupBy(*keys)
-        .agg(F.sum("total_laid_off").alias("total_layoffs"), F.count("*").alias("total_events"), *more)
+        .agg(F.sum("total_laid_off").alias("total_layoffs"), _event_count(rows).alias("total_events"), *more)
     )
 
 
 def _hardest_hit(clean: DataFrame, category: str) -> DataFrame:
-    average = HALF_AWAY(F.avg("total_laid_off"), 0).alias("avg_layoffs_per_event")
+    average = HALF_AWAY(F.sum("total_laid_off") / _event_count(clean), 0).alias("avg_layoffs_per_event")
     totals = _totals(clean.where(F.col(category) != UNKNOWN), [category], average)
     return totals.orderBy(*largest_first("total_layoffs", category))
 
@@ -67,9 +89,14 @@ def rolling_total(clean: DataFrame, months: int = ROLLING_MONTHS) -> DataFrame:
 
 
 def standard_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """The five reports behind the charts, by name."""
-    reports = (top_companies, totals_by_country, totals_by_industry, yearly_totals, rolling_total)
-    return {report.__name__: report(clean) for report in reports}
+    """The five reports behind the charts, by name.
+
+    Four of them share one pass over the events, which is made at once. The companies get a pass of their own, because
+    their subtotals grow with the events and are not worth storing.
+    """
+    subtotals = checkpointed_summary(_subtotals(clean))
+    reports = (totals_by_country, totals_by_industry, yearly_totals, rolling_total)
+    return {"top_companies": top_companies(clean)} | {report.__name__: report(subtotals) for report in reports}
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Profiles of any table. However many columns it has, each profile reads it a fixed number of times."""
+"""Profiles of any table. However many columns it has, each profile reads it a fixed number of times.
+
+Those that take ``tallied`` do not read it at all if they are given its :func:`tally`, so they can share one pass.
+"""
 
 from collections.abc import Sequence
 
@@ -34,44 +37,61 @@ def preview(
     return shown.orderBy(*leading, *others).limit(limit)
 
 
-def column_info(rows: DataFrame) -> DataFrame:
+def tally(rows: DataFrame, *more: Column) -> DataFrame:
+    """One row with the ``row_count`` and each column's number of values, followed by any further aggregates."""
+    non_null = (F.count(named(name)).alias(f"non_null_{position}") for position, name in enumerate(rows.columns))
+    return rows.agg(F.count("*").alias("row_count"), *non_null, *more)
+
+
+def missing_rows(columns: Sequence[str] = FIGURES) -> Column:
+    """The aggregate that :func:`all_null_audit` needs in a tally."""
+    return F.count_if(all_null(columns)).alias("missing_rows")
+
+
+def date_range(column: str = "date") -> tuple[Column, Column]:
+    """The aggregates that :func:`date_coverage` needs in a tally."""
+    return F.min(named(column)).alias("earliest"), F.max(named(column)).alias("latest")
+
+
+def column_info(rows: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
     """Each column's position, name, type and number of values, beside the shape of the table."""
     described = (
         fields(
             position=position,
             column_name=name,
             data_type=kind,
-            non_null=F.count(named(name)),
-            row_count=F.count("*"),
+            non_null=F.col(f"non_null_{position}"),
+            row_count=F.col("row_count"),
             column_count=len(rows.columns),
         )
         for position, (name, kind) in enumerate(rows.dtypes)
     )
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return (tallied or tally(rows)).select(one_row_each(described))
 
 
-def _columns_with_nulls(rows: DataFrame) -> DataFrame:
-    counted = column_info(rows).withColumn("null_count", F.col("row_count") - F.col("non_null"))
+def _columns_with_nulls(rows: DataFrame, tallied: DataFrame | None) -> DataFrame:
+    counted = column_info(rows, tallied).withColumn("null_count", F.col("row_count") - F.col("non_null"))
     return counted.where(F.col("null_count") > 0)
 
 
-def null_report(rows: DataFrame) -> DataFrame:
+def null_report(rows: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
     """The columns that have nulls, with their number and percentage, the emptiest first."""
     share = HALF_EVEN(percent(F.col("null_count"), F.col("row_count")), 2)
-    report = _columns_with_nulls(rows).orderBy(F.desc("null_count"), "position")
+    report = _columns_with_nulls(rows, tallied).orderBy(F.desc("null_count"), "position")
     return report.select("column_name", "null_count", share.alias("null_pct"))
 
 
-def remaining_nulls(rows: DataFrame) -> DataFrame:
+def remaining_nulls(rows: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
     """The columns that have nulls, with their number, in table order."""
-    return _columns_with_nulls(rows).select("position", "column_name", "null_count").orderBy("position")
+    return _columns_with_nulls(rows, tallied).select("position", "column_name", "null_count").orderBy("position")
 
 
-def all_null_audit(rows: DataFrame, columns: Sequence[str] = FIGURES) -> DataFrame:
+def all_null_audit(rows: DataFrame, columns: Sequence[str] = FIGURES, tallied: DataFrame | None = None) -> DataFrame:
     """One row that says how many rows, and what percentage of them, have none of the columns."""
-    total, missing = F.count("*"), F.count_if(all_null(columns))
+    total, missing = F.col("row_count"), F.col("missing_rows")
     share = HALF_EVEN(percent(missing, total), 2)
-    return rows.agg(total.alias("total_rows"), missing.alias("missing_rows"), share.alias("missing_pct"))
+    counts = tallied or tally(rows, missing_rows(columns))
+    return counts.select(total.alias("total_rows"), missing, share.alias("missing_pct"))
 
 
 def all_null_examples(rows: DataFrame, columns: Sequence[str] = FIGURES, limit: int = 10) -> DataFrame:
@@ -79,11 +99,10 @@ def all_null_examples(rows: DataFrame, columns: Sequence[str] = FIGURES, limit:
     return preview(rows.where(all_null(columns)), limit)
 
 
-def date_coverage(rows: DataFrame, column: str = "date") -> DataFrame:
+def date_coverage(rows: DataFrame, column: str = "date", tallied: DataFrame | None = None) -> DataFrame:
     """One row with the earliest and latest timestamp and the whole days between them."""
-    earliest, latest = F.min(named(column)), F.max(named(column))
-    span = whole_days(earliest, latest)
-    return rows.agg(earliest.alias("earliest"), latest.alias("latest"), span.alias("span_days"))
+    span = whole_days(F.col("earliest"), F.col("latest"))
+    return (tallied or tally(rows, *date_range(column))).select("earliest", "latest", span.alias("span_days"))
 
 
 def describe_numeric(rows: DataFrame) -> DataFrame:

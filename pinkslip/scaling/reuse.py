@@ -40,6 +40,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_summary(rows: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate. If it came out as one partition, Spark is told so, and groups and sorts it in place."""
+    summary = checkpointed(rows)
+    return summary.coalesce(1) if summary.rdd.getNumPartitions() == 1 else summary
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder as Parquet. Unlike a checkpoint, it can be read column by column."""
     folder = fresh_folder(rows.sparkSession, purpose)

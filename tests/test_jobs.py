@@ -18,11 +18,13 @@ from pinkslip.jobs.incremental import IncrementalMarts
 from pinkslip.jobs.intake import Reading, intake
 from pinkslip.jobs.merge import MergeReport, current_reports, merge_corrections
 from pinkslip.jobs.publish import publish_views
+from pinkslip.operators import analysis, profiling
 from pinkslip.operators.marts import build_marts, mart_fact, mart_yearly_trend
 from pinkslip.plans.deliveries import clean_for_reporting
+from pinkslip.scaling.concurrency import for_each_table
 from pinkslip.sources import catalog
 from pinkslip.sources.csv_marts import load_marts
-from pinkslip.sources.deliveries import with_further_as_text
+from pinkslip.sources.deliveries import read_csv, with_further_as_text
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -196,6 +198,53 @@ def test_analysis_delivers_profile_audit_and_reports(spark, inbox, tmp_path):
         assert {path.name for path in (tmp_path / "out" / part).iterdir()} == set(getattr(result, part))
 
 
+def test_only_the_top_lists_of_an_analysis_scan_the_events_themselves(spark, inbox, tmp_path, monkeypatch, capsys):
+    scanning = set()
+
+    def note_scans(tables, action):
+        for name, table in tables.items():
+            table.explain()
+            if "FileScan" in capsys.readouterr().out:
+                scanning.add(name)
+        return for_each_table(tables, action)
+
+    monkeypatch.setattr("pinkslip.jobs.analysis.for_each_table", note_scans)
+    run_analysis(spark, inbox, str(tmp_path / "out"), "scanned")
+    assert scanning == {"preview", "missing_metrics_examples", "top_companies"}
+
+
+ODD_RECORDS = [
+    *["Acme,India,2022-09-11,2"] * 2,
+    " Acme,India,2022-09-30 23:59:59,3",
+    ",India,2022-10-01,2.5",
+    "Bolt,,0099-01-01,-4",
+    "Cora, ,,7",
+    "Dune,Chile,2023-01-01,",
+    ",,,",
+    "",
+]
+
+
+@pytest.mark.parametrize("records", [ODD_RECORDS, []])
+def test_shared_passes_give_what_each_operator_gives_alone(spark, tmp_path, records):
+    inbox = delivery(tmp_path / "inbox", odd=records)
+    if records:
+        (tmp_path / "inbox" / "more.csv").write_text("industry,total_laid_off,percentage_laid_off\nAI,1\nAI,2\nHR,,1\n")
+    result = run_analysis(spark, inbox, str(tmp_path / "out"), "shared")
+    raw, clean = read_csv(spark, inbox), catalog.read_table(spark, "shared")
+    pairs = [
+        (result.profile["columns"], profiling.column_info(raw)),
+        (result.profile["nulls"], profiling.null_report(raw)),
+        (result.profile["missing_metrics"], profiling.all_null_audit(raw)),
+        (result.audit["remaining_nulls"], profiling.remaining_nulls(clean)),
+        (result.audit["date_coverage"], profiling.date_coverage(clean)),
+        *((report, getattr(analysis, name)(clean)) for name, report in result.reports.items()),
+    ]
+    for shared, alone in pairs:
+        assert shared.dtypes == alone.dtypes
+        assert_same_rows(shared, alone)
+
+
 def test_the_audit_of_missing_figures_stores_examples(spark, example, tmp_path):
     audit_missing_metrics(example, str(tmp_path))
     assert values(spark.read.parquet(str(tmp_path / "missing_metrics_examples")), "company") == ["Fern"]

@@ -77,6 +77,10 @@ def test_many_figures_come_from_one_scan(plan, name):
     assert plan(name).count("ReadSchema") == 1
 
 
+def test_a_single_audit_reads_only_its_own_columns(plan):
+    assert "ReadSchema: struct<total_laid_off:double,percentage_laid_off:double>" in plan("missing_metrics_audit")
+
+
 def test_the_numeric_summary_needs_only_its_stored_value_counts(plan):
     assert "ReadSchema" not in plan("describe_numeric")
 
