Read further columns in a step of their own

Symptom: load_all_columns spent almost twice the CPU on parsing as a job that reads the same files without their four further columns.
Evidence: one generated method took the cells of all columns; it was 6,203 bytes for ten and 8,503 for fourteen, past the 8,000 that the JVM compiles.
Fix: the further columns are taken in a second step, so the ten event columns are always parsed by compiled code; without further columns the plan is unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 909 -> 665 s, shuffle 0.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.69 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3772 -> 2235 s, shuffle 7.79 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 27.33 -> 30.03 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 916 -> 606 s, shuffle 0.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.68 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -147,12 +147,15 @@ def _read_cells(
         .when(F.size(cells) > F.col("width"), "too many fields")
     )
     values = cell_values(F.get(cells, F.col("places")[index]) for index in range(len(columns)))
+    known = dict(zip(columns, values, strict=True))
+    further = {name: known.pop(name) for name in list(known) if name not in schemas.EVENTS.names}
     # Separate steps also keep each generated method short enough for the JVM to compile it.
-    return (
+    read = (
         join_lookup(delivery.records, _layouts(delivery.files, headings), ["file_id"], "left", fits)
         .transform(with_columns_once, {"cells": F.when(is_whole, split_record(text))})
-        .transform(with_columns_once, {"reject_reason": reason, **dict(zip(columns, values, strict=True))})
+        .transform(with_columns_once, {"reject_reason": reason, **known})
     )
+    return with_columns_once(read, further) if further else read
 
 
 def parse_records(delivery: Delivery, extra_columns: Sequence[str] = (), fits: bool | None = None) -> DataFrame:

@@ -150,6 +150,17 @@ def test_opening_a_folder_lists_and_scans_each_file_once(spark, tmp_path):
     assert tasks.count(20) == 2 and len(tasks) <= 20
 
 
+def test_further_columns_leave_the_parser_short_enough_to_be_compiled(spark, tmp_path):
+    further = ["cells", "places", "width", "notes", "desk", "unit"]
+    (tmp_path / "a.csv").write_text(f"company,{','.join(further)}\n" + 'Acme,1,2,3,"a ""b""",NA\n' * 2 + "\n,\n")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read = deliveries.read_csv(spark, str(tmp_path), further)
+        assert_same_rows(read.select(*further), [("1", "2", "3", 'a "b"', None, None)] * 2 + [(None,) * 6])
+        stages = read._jdf.queryExecution().debug().codegenToSeq()
+    # The JVM only interprets a method of more than 8000 bytes.
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) <= 8000
+
+
 def test_files_that_are_cut_differently_in_the_second_pass_are_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("company\n" + "Acme\n" * 50)
     read = deliveries.read_csv(spark, str(tmp_path))
